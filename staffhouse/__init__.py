@@ -1,3 +1 @@
 """A dimensional HR warehouse on PySpark: loads, marts, role views, audits, change feeds and models."""
-
-__version__ = "0.1.0"

@@ -63,7 +63,8 @@ def scheme_coverage(facts: DataFrame, rules: DataFrame) -> DataFrame:
     at_bounds = _totals_at_bounds(facts, rules)
     # Every fact has a salary, so the fullest measure has them all.
     all_facts = at_bounds.agg(F.max("n_total")).first()[0] or 0
-    edges = _band_contents(at_bounds, rules).selectExpr(*SCHEME, "stack(2, before, 1, before + facts, -1) AS (at, step)")
+    contents = _band_contents(at_bounds, rules)
+    edges = contents.selectExpr(*SCHEME, "stack(2, before, 1, before + facts, -1) AS (at, step)")
     along = Window.partitionBy(*SCHEME).orderBy("at")
     stretches = edges.select(
         *SCHEME, F.sum("step").over(along).alias("bands"), (F.lead("at").over(along) - F.col("at")).alias("facts")

@@ -1,18 +1,15 @@
 """One-scan estimates from mergeable sketches, for when an exact answer is not worth a shuffle of the rows."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffhouse.functions.money import AMOUNT, cents
+from staffhouse.operators.frequency import frequent_items
 from staffhouse.warehouse.facts import extract_facts
 from staffhouse.warehouse.staging import staging_typed
 
-# Sketches are merged in two steps, first within this many lanes, so that no task receives one from every other.
-_LANES = 64
-
 
 def distinct_employee_estimates(facts: DataFrame) -> DataFrame:
     """Exact facts and estimated distinct ids, to about 1%, per state and hire year and for all their totals."""
@@ -41,20 +38,8 @@ def frequent_values(
     typed: DataFrame, columns: Sequence[str] = ("emp_id", "email", "ssn", "city", "state"), share: float = 0.0025
 ) -> DataFrame:
     """Per column, the non-empty values that at least `share` of all rows hold, give or take a tenth of that share."""
-    # A frequent-items sketch that tracks k values miscounts by at most 3.5 / k of the rows.
-    tracked, reported = ceil(35 / share), ceil(2 / share)
-    lanes = typed.groupBy((F.spark_partition_id() % _LANES).alias("lane")).agg(
-        F.count("*").alias("n"),
-        *[F.expr(f"approx_top_k_accumulate(nullif(string({c}), ''), {tracked}) AS {c}") for c in columns],
-    )
-    merged = lanes.agg(F.sum("n").alias("n"), *[F.expr(f"approx_top_k_combine({c}, {tracked}) AS {c}") for c in columns])
-    leaders = ", ".join(f"'{column}', approx_top_k_estimate({column}, {reported})" for column in columns)
-    return (
-        merged.selectExpr("n", f"stack({len(columns)}, {leaders}) AS (column_name, leaders)")
-        .selectExpr("n", "column_name", "inline(leaders) AS (value, estimated_rows)")
-        .where(F.isnotnull("value") & (F.col("estimated_rows") >= F.col("n") * share))
-        .drop("n")
-    )
+    found = frequent_items(typed, {column: f"nullif(string({column}), '')" for column in columns}, share)
+    return found.selectExpr("name AS column_name", "value", "estimated_rows")
 
 
 def approx_distinct_employees(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffhouse.functions.parsing import whole_number
 from staffhouse.functions.text import is_filled
+from staffhouse.operators.lookup import split_by_group_size
+from staffhouse.operators.rows import keep_where
 from staffhouse.sources.tables import EXTRACT, PREVIOUS_EXTRACT, read_table
-from staffhouse.warehouse.dimensions import identified
 from staffhouse.warehouse.staging import typed_rows
 
 COMPARED_COLUMNS = tuple(
@@ -17,37 +19,55 @@ _EARLIER, _LATER, _BOTH = 1, 2, 3
 
 
 def _side_by_side(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The staged rows of both extracts that have a readable `id`, each marked with its `side`."""
     both = earlier.withColumn("side", F.lit(_EARLIER)).unionByName(later.withColumn("side", F.lit(_LATER)))
-    return identified(typed_rows(both))
+    return keep_where(both.withColumn("id", whole_number("emp_id")), F.isnotnull("id"), "id")
 
 
-def changed_employees(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def changed_employees(earlier: DataFrame, later: DataFrame, max_gathered: int = 1000) -> DataFrame:
     """The ids that were added, removed or changed between two staged extracts, with the `changed_columns`.
 
-    A column has changed if one of the id's values occurs in only one extract. Values are tested one by one, so an
-    id's sets of values are never gathered.
+    A column has changed if the id's set of values in it differs. Ids of up to `max_gathered` rows are compared in
+    one shuffle. Larger ones, such as a placeholder, get the same answer in a way that spreads them over all tasks.
     """
-    cells = ", ".join(f"{1 << bit}, string({column})" for bit, column in enumerate(COMPARED_COLUMNS))
-    values = _side_by_side(earlier, later).selectExpr(
-        "emp_id", "side", f"stack({len(COMPARED_COLUMNS)}, {cells}) AS (column_bit, value)"
-    )
-    per_id = (
-        values.groupBy("emp_id", "column_bit", "value")
-        .agg(F.bit_or("side").alias("sides"))
-        .groupBy("emp_id")
-        .agg(F.bit_or("sides").alias("sides"), F.expr(f"bit_or(if(sides = {_BOTH}, 0, column_bit)) AS differing"))
-    )
+    ordinary, crowded = split_by_group_size(_side_by_side(earlier, later), "id", max_gathered)
+    per_id = _compare_gathered(typed_rows(ordinary)).unionByName(_compare_value_by_value(typed_rows(crowded)))
     names = ", ".join(f"if(getbit(differing, {bit}) = 1, '{c}', NULL)" for bit, c in enumerate(COMPARED_COLUMNS))
-    return per_id.where("differing != 0").selectExpr(
+    return keep_where(per_id, F.col("differing") != 0).selectExpr(
         "emp_id",
         f"CASE sides WHEN {_EARLIER} THEN 'removed' WHEN {_LATER} THEN 'added' ELSE 'changed' END AS status",
         f"if(sides = {_BOTH}, concat_ws(',', {names}), NULL) AS changed_columns",
     )
 
 
+def _compare_gathered(rows: DataFrame) -> DataFrame:
+    """Per id, the `sides` that it is on and a bit for each `differing` column."""
+    record = F.struct(*COMPARED_COLUMNS)
+    gathered = rows.groupBy("emp_id").agg(
+        F.bit_or("side").alias("sides"),
+        F.collect_list(F.when(F.col("side") == _EARLIER, record)).alias("old"),
+        F.collect_list(F.when(F.col("side") == _LATER, record)).alias("new"),
+    )
+    same_values = "old.{0} = new.{0} OR sort_array(array_distinct(old.{0})) = sort_array(array_distinct(new.{0}))"
+    bits = [f"if({same_values.format(column)}, 0, {1 << bit})" for bit, column in enumerate(COMPARED_COLUMNS)]
+    return gathered.selectExpr("emp_id", "sides", f"{' | '.join(bits)} AS differing")
+
+
+def _compare_value_by_value(rows: DataFrame) -> DataFrame:
+    """The same as `_compare_gathered`: a column differs if one of its values occurs on one side only."""
+    cells = ", ".join(f"{1 << bit}, string({column})" for bit, column in enumerate(COMPARED_COLUMNS))
+    return (
+        rows.selectExpr("emp_id", "side", f"stack({len(COMPARED_COLUMNS)}, {cells}) AS (column_bit, value)")
+        .groupBy("emp_id", "column_bit", "value")
+        .agg(F.bit_or("side").alias("sides"))
+        .groupBy("emp_id")
+        .agg(F.bit_or("sides").alias("sides"), F.expr(f"bit_or(if(sides = {_BOTH}, 0, column_bit)) AS differing"))
+    )
+
+
 def bridge_by_state(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Per state: opening + hired + moved_in - moved_out - departed = closing, in distinct ids."""
-    placed = _side_by_side(earlier, later).where(is_filled("state"))
+    placed = typed_rows(_side_by_side(earlier, later)).where(is_filled("state"))
     pairs = placed.groupBy("emp_id", "state").agg(F.bit_or("side").alias("here"))
     # The window sees one row per state of an id.
     pairs = pairs.withColumn("anywhere", F.bit_or("here").over(Window.partitionBy("emp_id")))

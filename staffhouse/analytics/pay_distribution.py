@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staffhouse.functions.money import total
 from staffhouse.functions.text import FULL_NAME
 from staffhouse.operators.distribution import exact_percentiles, running_totals, value_ranks
-from staffhouse.operators.lookup import lookup
+from staffhouse.operators.lookup import HotKeys, lookup
 from staffhouse.sources.scratch import materialize
 from staffhouse.warehouse.dimensions import employees, identified
 from staffhouse.warehouse.facts import accepted_facts, extract_facts, with_labels
@@ -14,6 +14,7 @@ from staffhouse.warehouse.model import GENDER_IDS
 from staffhouse.warehouse.staging import staging_typed
 
 PLACE = ["estado", "cidade"]
+PAY_POINT = [*PLACE, "salario"]
 
 
 def _pay_by_place(facts: DataFrame) -> DataFrame:
@@ -51,8 +52,8 @@ def best_paid(facts: DataFrame, places: int = 3) -> DataFrame:
     """
     pay = materialize(_pay_by_place(facts))
     row = F.row_number().over(Window.partitionBy(*PLACE).orderBy(F.desc("salario")))
-    leading = pay.select(*PLACE, "salario", row.alias("row")).where(F.col("row") <= places)
-    return pay.join(materialize(leading.groupBy(*PLACE, "salario").agg(F.min("row").alias("posicao"))), [*PLACE, "salario"])
+    leading = pay.select(*PAY_POINT, row.alias("row")).where(F.col("row") <= places)
+    return pay.join(materialize(leading.groupBy(*PAY_POINT).agg(F.min("row").alias("posicao"))), PAY_POINT)
 
 
 def rank_salaries(facts: DataFrame) -> DataFrame:
@@ -60,14 +61,13 @@ def rank_salaries(facts: DataFrame) -> DataFrame:
     pay = materialize(_pay_by_place(facts))
     rank = "n_total - n_below - n + 1"
     overall = value_ranks(pay, [], "salario").selectExpr("salario", f"{rank} AS posicao_geral")
-    points = pay.groupBy(*PLACE, "salario").agg(F.count("*").alias("n"), total("salario").alias("payroll"))
+    points = pay.groupBy(*PAY_POINT).agg(F.count("*").alias("n"), total("salario").alias("payroll"))
     in_city = running_totals(points, PLACE, "salario", ["n", "payroll"]).selectExpr(
-        *PLACE,
-        "salario",
+        *PAY_POINT,
         f"{rank} AS posicao_cidade",
         "try_divide(double(salario), double(payroll_total) / n_total) AS razao_cidade",
     )
-    ranked = lookup(pay, lookup(in_city, overall, ["salario"]), [*PLACE, "salario"])
+    ranked = lookup(pay, lookup(in_city, overall, ["salario"]), PAY_POINT, hot=HotKeys.find(pay, PAY_POINT))
     return ranked.select(*pay.columns, "posicao_geral", "posicao_cidade", "razao_cidade")
 
 

@@ -1,6 +1,7 @@
 SELECT emp_id, status, if(status = 'changed', differing, NULL) AS changed_columns
 FROM (
-    SELECT emp_id, CASE WHEN p.emp_id IS NULL THEN 'added' WHEN r.emp_id IS NULL THEN 'removed' ELSE 'changed' END AS status,
+    SELECT emp_id,
+           CASE WHEN p.emp_id IS NULL THEN 'added' WHEN r.emp_id IS NULL THEN 'removed' ELSE 'changed' END AS status,
            concat_ws(',',
                if(p.city != r.city, 'city', NULL),
                if(p.date_of_birth != r.date_of_birth, 'date_of_birth', NULL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staffhouse.functions.bands import bands_below
 from staffhouse.functions.money import AMOUNT, total
-from staffhouse.operators.rows import labels_that_apply, one_row_each
+from staffhouse.operators.rows import once_per_label, one_row_each
 from staffhouse.sources.tables import EXTRACT, read_table
 from staffhouse.warehouse.facts import extract_facts, rejected_rows, with_fixed_keys
 from staffhouse.warehouse.model import AGE_BANDS, SALARY_BANDS
@@ -46,7 +46,7 @@ def implausible_dates(facts: DataFrame, extract_day: date) -> DataFrame:
         "tenure_mismatch": over_a_year_off("tempo_empresa_anos", "data_admissao"),
     }
     shown = ["emp_id", "data_nascimento", "data_admissao", "idade_anos", "tempo_empresa_anos"]
-    return facts.select(labels_that_apply(findings).alias("finding"), *shown)
+    return once_per_label(facts.select(*shown), "finding", findings)
 
 
 def audit_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from staffhouse.concurrency import run_together
 from staffhouse.functions.text import is_filled
-from staffhouse.operators.rows import keep_where, labels_that_apply, union_all
+from staffhouse.operators.lookup import split_by_group_size
+from staffhouse.operators.rows import keep_where, once_per_label, union_all
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.tables import CHANGES, read_table
 from staffhouse.warehouse import dimensions
@@ -57,7 +58,7 @@ def orphaned_changes(changes: DataFrame, members: Mapping[str, DataFrame]) -> Da
         "faixa_etaria": F.expr("faixa_etaria_id IS NULL AND age_in_yrs IS NOT NULL"),
         "faixa_salarial": F.expr("faixa_salarial_id IS NULL AND salary IS NOT NULL"),
     }
-    orphans.append(upserts.select("change_id", labels_that_apply(unlisted).alias("foreign_key")))
+    orphans.append(once_per_label(upserts, "foreign_key", unlisted).select("change_id", "foreign_key"))
     return union_all(orphans).distinct()
 
 
@@ -83,7 +84,8 @@ def conflicting_versions(typed: DataFrame) -> DataFrame:
     exactly if it differs from the first version, which one aggregation finds without gathering the versions.
     """
     sort_key = ", ".join(f"{column} IS NULL, {column}" for column in PERSONAL_COLUMNS)
-    versions = dimensions.identified(typed).groupBy("emp_id", *PERSONAL_COLUMNS).count()
+    _, repeated = split_by_group_size(dimensions.identified(typed), "emp_id", max_rows=1)
+    versions = repeated.groupBy("emp_id", *PERSONAL_COLUMNS).count()
     least = [F.min(column).alias(column) for column in PERSONAL_COLUMNS if column != "ssn"]
     per_ssn = versions.groupBy("emp_id", "ssn").agg(
         F.sum("count").alias("source_rows"),

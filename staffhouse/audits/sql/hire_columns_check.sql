@@ -3,7 +3,8 @@ SELECT column_name, count(*) FILTER (hired IS NOT NULL AND coalesce({{clean give
        count(hired) - missing - agreeing AS disagreeing
 FROM (SELECT unnest(generate_series(1, 9)) AS n,
              unnest(['quarter_of_joining', 'half_of_joining', 'year_of_joining', 'month_of_joining',
-                     'month_name_of_joining', 'short_month', 'day_of_joining', 'dow_of_joining', 'short_dow']) AS column_name)
+                     'month_name_of_joining', 'short_month', 'day_of_joining', 'dow_of_joining',
+                     'short_dow']) AS column_name)
 LEFT JOIN (
     SELECT date_of_joining AS hired, unnest(generate_series(1, 9)) AS n,
            unnest([quarter_of_joining, half_of_joining, year_of_joining, month_of_joining, month_name_of_joining,

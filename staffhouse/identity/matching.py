@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staffhouse.functions.text import letters_only
 from staffhouse.identity.persons import MAX_HOLDERS
 from staffhouse.operators.graph import connected_components, small_groups
-from staffhouse.operators.lookup import lookup
+from staffhouse.operators.lookup import HotKeys, lookup
 from staffhouse.operators.ordering import number_rows
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.tables import EXTRACT, read_table
@@ -165,8 +165,9 @@ def resolve_persons(records: DataFrame, model: MatchModel, threshold: float = 0.
         )
     )
     ids = resolved.groupBy("person_id").agg(F.count_distinct("emp_id").alias("ids_of_person"))
-    holders = resolved.dropna(subset="emp_id").groupBy("emp_id").agg(F.count_distinct("person_id").alias("persons_of_id"))
-    return lookup(lookup(resolved, ids, ["person_id"]), holders, ["emp_id"], "left")
+    holders = resolved.groupBy("emp_id").agg(F.count_distinct("person_id").alias("persons_of_id")).dropna()
+    counted = lookup(resolved, ids, ["person_id"], hot=HotKeys.find(resolved, ["person_id"]))
+    return lookup(counted, holders, ["emp_id"], "left", HotKeys.find(resolved, ["emp_id"]))
 
 
 def employee_match_model(spark: SparkSession, folder: str) -> DataFrame:

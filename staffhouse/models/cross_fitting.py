@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
+_MAX_NEWTON_STEPS = 25
 
 
 def fold_of(identifier: str) -> Column:
@@ -22,7 +23,7 @@ def clipped(value: str, low: float, high: float, missing: float) -> str:
 
 
 def cross_fit(
-    rows: DataFrame, features: Sequence[str], label: str, logistic: bool = False, ridge: float = 1.0, max_scans: int = 25
+    rows: DataFrame, features: Sequence[str], label: str, logistic: bool = False, ridge: float = 1.0
 ) -> np.ndarray:
     """Per `fold`, the intercept and coefficients learned from the other folds' rows by Newton's method.
 
@@ -33,7 +34,7 @@ def cross_fit(
     design = design.toDF(*[f"x{position}" for position in range(len(design.columns))])
     penalty = np.diag([1e-6] + [ridge] * len(features))
     weights = np.zeros((FOLDS, len(features) + 1))
-    for _ in range(max_scans):
+    for _ in range(_MAX_NEWTON_STEPS):
         sums = _curvature_and_gradient(design, weights, logistic)
         gradient = sums[:, :, -1] - weights @ penalty
         step = np.linalg.solve(sums[:, :, :-1] + penalty, gradient[..., None])[..., 0]
@@ -68,6 +69,7 @@ def _curvature_and_gradient(design: DataFrame, weights: np.ndarray, logistic: bo
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
     sums = np.zeros(shape)
-    for cell, value in design.mapInArrow(sum_partition, "cell long, value double").groupBy("cell").sum("value").collect():
+    per_partition = design.mapInArrow(sum_partition, "cell long, value double")
+    for cell, value in per_partition.groupBy("cell").sum("value").collect():
         sums.flat[cell] = value
     return sums

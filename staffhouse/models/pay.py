@@ -38,11 +38,9 @@ def gap_within_places(facts: DataFrame) -> DataFrame:
     cells = list(combinations_with_replacement(range(len(variables)), 2))
     per_city = (
         facts.where(f"genero_id IN ({female}, {male}) AND salario > 0 AND tempo_empresa_anos IS NOT NULL")
+        .selectExpr("state", "city", *[f"{variable} AS x{i}" for i, variable in enumerate(variables)])
         .groupBy("state", "city")
-        .agg(
-            F.count("*").alias("n"),
-            *[F.expr(f"count(*) * covar_pop({variables[i]}, {variables[j]}) AS s{i}{j}") for i, j in cells],
-        )
+        .agg(F.count("*").alias("n"), *[F.expr(f"count(*) * covar_pop(x{i}, x{j}) AS s{i}{j}") for i, j in cells])
     )
     observations, *sums = per_city.groupBy().sum("n", *[f"s{i}{j}" for i, j in cells]).fillna(0).first()
     scatter = np.zeros((len(variables), len(variables)))
@@ -78,9 +76,9 @@ def expected_salaries(facts: DataFrame, prior_rows: int = 30) -> DataFrame:
     states = cities.groupBy("state", "fold").agg(F.expr(f"sum(excess) / (sum(n) + {prior_rows}) AS state_effect"))
     effects = paid.join(materialize(states), ["state", "fold"], "left").join(cities, ["state", "city", "fold"], "left")
     place_effect = F.expr(f"state_effect + (excess - n * state_effect) / (n + {prior_rows})")
-    return effects.fillna(0, ["state_effect", "excess", "n"]).select(
-        "emp_id", F.col("state").alias("estado"), "salario", "fold", F.exp(score + place_effect).alias("salario_previsto")
-    )
+    expected = F.exp(score + place_effect).alias("salario_previsto")
+    known = effects.fillna(0, ["state_effect", "excess", "n"])
+    return known.select("emp_id", F.col("state").alias("estado"), "salario", "fold", expected)
 
 
 def adjusted_pay_gap(spark: SparkSession, folder: str) -> DataFrame:

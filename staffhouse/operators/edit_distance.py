@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffhouse.operators.lookup import split_by_group_size
 from staffhouse.sources.scratch import materialize
 
 _GAPS_FIT = "gap = other_gap OR gap = 0 OR other_gap = 0"
@@ -21,19 +22,34 @@ def _with_gaps(rows: DataFrame, text: str) -> DataFrame:
     return gapped.withColumn("rest", F.expr(f"if(gap = 0, {text}, overlay({text} PLACING '' FROM gap FOR 1))"))
 
 
+def _with_possible_partner(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Rule out, at four keys a text, most of the rows that have no partner, and none that has one.
+
+    An edit touches one half of the shorter text of a pair. The other half stands unchanged at the same end of both.
+    """
+    halves = []
+    for shorter in (f"length({text})", f"(length({text}) - 1)"):
+        ends = (f"0, left({text}, int({shorter} DIV 2))", f"1, right({text}, int(({shorter} + 1) DIV 2))")
+        halves += [f"xxhash64({', '.join([*block, shorter, end])})" for end in ends]
+    halved = rows.selectExpr("*", f"explode(array({', '.join(halves)})) AS _half")
+    _, shared = split_by_group_size(halved, "_half", max_rows=1)
+    return shared.drop("_half").distinct()
+
+
 def pairs_one_edit_apart(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """Each unordered pair of rows of a block whose texts are exactly one edit apart, as structs `one` and `other`.
 
-    `rows` has one row per block and text and is read three times. Only hashes go through the large shuffle; the
-    pairs that they suggest are then verified on the real values.
+    `rows` has one row per block and text and is read twice. Only hashes of the listed texts are shuffled; the pairs
+    that they suggest are then verified on the whole texts.
     """
+    rows = materialize(_with_possible_partner(rows, block, text))
     row_hash = F.xxhash64(*block, text)
     listed = _with_gaps(rows.withColumn("one_hash", row_hash), text)
-    listed = listed.select(F.xxhash64(*block, "rest").alias("key"), "gap", "one_hash")
+    listed = listed.select(F.xxhash64(*block, "rest").alias("key"), "gap", "one_hash").repartition("key")
     # Spark does not see how much the listing has grown and might broadcast it.
     others = listed.toDF("key", "other_gap", "other_hash").hint("merge")
     suggested = listed.join(others, "key").where(f"one_hash < other_hash AND ({_GAPS_FIT})")
-    pairs = materialize(suggested.select("one_hash", "other_hash").distinct())
+    pairs = suggested.select("one_hash", "other_hash").distinct()
     for side in ("one", "other"):
         pairs = pairs.join(rows.select(row_hash.alias(f"{side}_hash"), F.struct("*").alias(side)), f"{side}_hash")
     verified = [f"levenshtein(one.{text}, other.{text}, 1) = 1", *[f"one.{key} = other.{key}" for key in block]]

@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffhouse.operators.lookup import lookup
+from staffhouse.operators.lookup import lookup, split_by_group_size
 from staffhouse.sources.scratch import materialize
 
 
 def small_groups(rows: DataFrame, keys: Sequence[str], member: str, max_size: int) -> DataFrame:
     """The keys that have from two to `max_size` distinct members, with those `members` as an array.
 
-    One member too many is enough to rule a key out, so no task passes on more than that for any key.
+    Keys that occur once, as most identifiers do, are ruled out by counting hashes. Of the others, one member too many
+    is enough to rule a key out, so no task passes on more than that.
     """
+    hashed = rows.select(*keys, member, F.xxhash64(*keys).alias("_hash"))
+    _, repeated = split_by_group_size(hashed, "_hash", max_rows=1)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(member))
-    leading = rows.select(*keys, member).distinct().withColumn("_place", place).where(F.col("_place") <= max_size + 1)
+    leading = repeated.drop("_hash").distinct().withColumn("_place", place).where(F.col("_place") <= max_size + 1)
     groups = leading.groupBy(*keys).agg(F.collect_list(member).alias("members"))
     return groups.where(F.array_size("members").between(2, max_size))
 

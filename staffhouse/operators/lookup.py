@@ -1,24 +1,76 @@
-"""Joining many rows to a table with one row per key, when one key may hold a large share of the rows."""
+"""Joining many rows to a table with one row per key, when one key may hold a large share of the rows.
+
+There are two defences. Keys that `HotKeys` has found are salted. Any skew that remains is left to adaptive
+execution, in a plan shape that it can split.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffhouse.operators.frequency import frequent_items
+from staffhouse.sources.scratch import materialize
+
 
-def lookup(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to `members` on `keys`, null matching null, in a shape that adaptive execution can split.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the keys that would overload a task, each with the number of lanes to deal its rows into.
 
-    Spark splits a skewed partition only if both inputs of the join come straight from a shuffle. An aggregate
-    joined on its own grouping keys keeps its partitioning instead, and the hot key then runs as one task. The
-    null-safe comparison hashes differently, so the smaller side is shuffled anew and the split applies. There
-    is no broadcast hint: Spark broadcasts `members` only when it finds them small.
+    A row travels in one lane, and its partner in the other table is copied into all of them. Which keys are listed
+    affects only the balance of a join, never its result.
     """
+
+    lanes: Sequence[tuple[int, int]] = ()
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Scan the keys once. A lane takes a quarter of a task's fair share, and at most about 1,000 keys qualify."""
+        all_lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = frequent_items(rows, {"key": f"xxhash64({', '.join(keys)})"}, share=max(1 / all_lanes, 0.001))
+        return cls([(key, ceil(all_lanes * count / total)) for _, key, count, total in found.collect()])
+
+    def one_lane(self, keys: Sequence[str], spread_by: str) -> str:
+        """SQL for the lane of a row, dealt by the whole number `spread_by`."""
+        return f"int(pmod({spread_by}, {self._lane_count(keys)}))" if self.lanes else "0"
+
+    def every_lane(self, keys: Sequence[str]) -> str:
+        """SQL for a column that repeats a row once per lane of its key."""
+        return f"explode(sequence(0, {self._lane_count(keys)} - 1))" if self.lanes else "0"
+
+    def _lane_count(self, keys: Sequence[str]) -> str:
+        entries = ", ".join(f"{key}L, {lanes}" for key, lanes in self.lanes)
+        return f"coalesce(try_element_at(map({entries}), xxhash64({', '.join(keys)})), 1)"
+
+
+def lookup(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys = HotKeys()
+) -> DataFrame:
+    """Join `rows` to `members` on `keys`, null matching null, with the rows of `hot` keys spread over many tasks.
+
+    Spark splits a skewed partition only if both inputs of the join come straight from a shuffle, and an aggregate
+    joined on its own grouping keys does not. The null-safe comparison hashes differently, so `members` are shuffled
+    anew and the split applies. There is no broadcast hint: Spark broadcasts `members` only if it finds them small.
+    """
+    if hot.lanes:
+        # A lane depends on the row and its partition alone, so a task that is run again deals the same lanes.
+        spread_by = f"xxhash64({', '.join(rows.columns)}, spark_partition_id())"
+        dealt = rows.selectExpr("*", f"{hot.one_lane(keys, spread_by)} AS _lane")
+        copied = members.selectExpr("*", f"{hot.every_lane(keys)} AS _lane")
+        return lookup(dealt, copied, [*keys, "_lane"], how).drop("_lane")
     renamed = {key: f"_member_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {member_key}" for key, member_key in renamed.items()))
     return rows.join(members.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def split_by_group_size(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose non-null key has at most `max_rows` rows, and all the others. Sizing reads only the key."""
+    crowded = materialize(rows.groupBy(key).count().where(F.col("count") > max_rows).select(key))
+    return rows.join(crowded, key, "left_anti"), rows.join(crowded, key, "left_semi")
+
+
 def broadcast_up_to(table: DataFrame, max_rows: int) -> DataFrame:
     """Mark a stored table of short rows for broadcast if a count shows it small enough; else leave it to shuffle."""
     return F.broadcast(table) if table.count() <= max_rows else table

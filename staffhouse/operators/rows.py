@@ -25,9 +25,10 @@ def one_row_each(name_column: str, rows: Mapping[str, Iterable[Column]]) -> Colu
     return F.inline(F.array(*structs))
 
 
-def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
-    """A generator that gives every input row one output row per true condition, holding its label."""
-    return F.explode(F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()])))
+def once_per_label(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each row once per condition that holds for it, with that condition's label in a first column `name`."""
+    labels = F.array(*[F.when(holds, label) for label, holds in conditions.items()])
+    return rows.select(F.explode(labels).alias(name), "*").where(F.isnotnull(name))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

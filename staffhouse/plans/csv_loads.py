@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staffhouse.audits.values import has_unreadable_value
 from staffhouse.concurrency import run_together
 from staffhouse.operators.rows import union_all
-from staffhouse.plans.refresh import build_star, publish_warehouse
+from staffhouse.plans.refresh import load_with_reports, publish_warehouse
 from staffhouse.sources.csv_files import read_csv_records
 from staffhouse.sources.csv_records import malformed_records, parse_records, staged_records
 from staffhouse.sources.scratch import temporary_tables
@@ -87,7 +87,7 @@ def refresh_from_csv(
         refused = draft.replace(model.REFUSED_FILES, malformed.groupBy("file_name").agg(*per_file))
         sound = parse_records(records.join(refused, "file_name", "left_anti"))
         staged = draft.replace(model.STAGING, sound.selectExpr(*STAGING_COLUMNS))
-    build_star(draft, staged, language)
+    load_with_reports(draft, staged, language)
     return publish_warehouse(draft)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staffhouse.concurrency import run_together
 from staffhouse.functions.money import mean_sql
 from staffhouse.operators.lookup import lookup
-from staffhouse.plans.loads import append_facts, highest_key, load_dimensions, stored_star
+from staffhouse.plans.loads import highest_key, load_star, stored_star
 from staffhouse.sources.scratch import temporary_tables
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.sources.tables import CHANGES, read_table
@@ -46,15 +46,14 @@ def merge_into_fact(draft: Draft, changes: DataFrame) -> None:
 
     def merge() -> None:
         newer = take_newer_changes(draft, identified(typed_rows(changes)))
-        upserts = newer.where("NOT is_delete")
         last_key = draft.notes.get("last_fact_key") or highest_key(draft.read(FACT.name), FACT)
         retired = newer.selectExpr("emp_id AS retired_emp_id", f"{last_key}L AS retired_up_to")
-        run_together(
+        added, _ = run_together(
             draft.spark,
-            lambda: load_dimensions(draft, upserts, draft.notes.get("language", "en")),
+            lambda: load_star(draft, newer.where("NOT is_delete"), draft.notes.get("language", "en"), after=last_key),
             lambda: draft.append(RETIRED_FACTS, retired),
         )
-        draft.notes["last_fact_key"] = highest_key(append_facts(draft, upserts, after=last_key), FACT) or last_key
+        draft.notes["last_fact_key"] = highest_key(added, FACT) or last_key
 
     run_together(draft.spark, merge, lambda: quarantine_rejected(draft, changes))
 
@@ -80,7 +79,7 @@ def facts_with_origin(release: Release) -> DataFrame:
     """The live facts, each with the `change_id` that it came from, or null if it came from the extract."""
     facts = star.resolved_facts(release)
     if APPLIED_CHANGES.name in release:
-        facts = lookup(facts, APPLIED_CHANGES.read(release), ["emp_id"], "left")
+        facts = lookup(facts, APPLIED_CHANGES.read(release), ["emp_id"], "left", star.hot_employees(release))
     else:
         facts = facts.withColumn("change_id", F.lit(None).cast("bigint"))
     return facts.selectExpr("fato_id", "change_id", *FACT_COLUMNS)

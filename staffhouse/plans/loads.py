@@ -4,6 +4,7 @@ Each load adds what the draft lacks and leaves standing members alone, so the sa
 and extends a standing one. Keys follow the natural key's order and do not depend on how the input is split.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from staffhouse.concurrency import run_together
 from staffhouse.functions.money import AMOUNT
 from staffhouse.operators.constraints import Table
+from staffhouse.operators.lookup import HotKeys, lookup
 from staffhouse.operators.ordering import number_rows
 from staffhouse.operators.rows import one_row_each, union_all
-from staffhouse.sources.scratch import temporary_tables
+from staffhouse.sources.scratch import materialize, temporary_tables
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.warehouse import dimensions, model, star
-from staffhouse.warehouse.facts import FACT_ORDER, FIXED_KEYS, accepted_facts, with_fixed_keys
+from staffhouse.warehouse.facts import FACT_ORDER, FIXED_KEYS, accepted_facts, extract_facts, with_fixed_keys
 from staffhouse.warehouse.staging import staging_typed
 
 
@@ -25,15 +27,18 @@ def highest_key(rows: DataFrame, table: Table) -> int:
     return rows.agg(F.max(table.key)).first()[0] or 0
 
 
+def number_newcomers(members: DataFrame, standing: DataFrame | None, table: Table, by: Sequence[str]) -> DataFrame:
+    """The members whose natural key `by` is not standing yet, numbered in its order from the highest standing key."""
+    if standing is None:
+        return number_rows(members, by, table.key)
+    return number_rows(members.join(standing, list(by), "left_anti"), by, table.key, highest_key(standing, table))
+
+
 def add_members(draft: Draft, table: Table, members: DataFrame) -> None:
-    """Append the members that the dimension lacks, numbered on from its highest key."""
-    last_key = 0
-    if table.name in draft:
-        standing = draft.read(table.name)
-        members = members.join(standing, list(table.unique), "left_anti")
-        last_key = highest_key(standing, table)
+    """Append the members that the dimension lacks."""
+    standing = draft.read(table.name) if table.name in draft else None
     with temporary_tables(draft.spark):
-        draft.append(table.name, table.conform(number_rows(members, table.unique, table.key, after=last_key)))
+        draft.append(table.name, table.conform(number_newcomers(members, standing, table, table.unique)))
 
 
 def load_fixed_dimensions(draft: Draft) -> None:
@@ -45,15 +50,22 @@ def load_fixed_dimensions(draft: Draft) -> None:
 
 def load_geography(draft: Draft, typed: DataFrame) -> None:
     """Add states, then their cities, and report the cities to which these rows give more than one region."""
+    places = dimensions.places(typed)
+    standing = star.geography(draft) if model.LOCATION.name in draft else None
+    with temporary_tables(draft.spark):
+        cities, *_ = run_together(
+            draft.spark,
+            lambda: number_newcomers(places, standing, model.LOCATION, ["city", "state"]),
+            lambda: add_members(draft, model.STATE, dimensions.states(typed)),
+            lambda: draft.replace(model.DISPUTED_REGIONS, places.where("regions > 1")),
+        )
+        draft.append(model.LOCATION.name, model.LOCATION.conform(cities.join(draft.read(model.STATE.name), "state")))
 
-    def add_states_then_cities() -> None:
-        add_members(draft, model.STATE, dimensions.states(typed))
-        add_members(draft, model.LOCATION, dimensions.places(typed).join(draft.read(model.STATE.name), "state"))
-
-    def report_disputes() -> None:
-        draft.replace(model.DISPUTED_REGIONS, dimensions.places(typed).where("regions > 1"))
 
-    run_together(draft.spark, add_states_then_cities, report_disputes)
+def note_hot_employees(draft: Draft, typed: DataFrame) -> None:
+    """On a first load, note the ids that dominate, so that every later join of facts on the id is salted."""
+    if star.HOT_EMPLOYEES not in draft.notes:
+        draft.notes[star.HOT_EMPLOYEES] = HotKeys.find(typed, ["emp_id"]).lanes
 
 
 def load_dimensions(draft: Draft, typed: DataFrame, language: str = "en") -> None:
@@ -64,29 +76,46 @@ def load_dimensions(draft: Draft, typed: DataFrame, language: str = "en") -> Non
         lambda: load_geography(draft, typed),
         lambda: add_members(draft, model.CALENDAR, dimensions.calendar(typed, language)),
         lambda: load_fixed_dimensions(draft),
+        lambda: note_hot_employees(draft, typed),
     )
 
 
-def append_facts(draft: Draft, typed: DataFrame, after: int = 0) -> DataFrame:
-    """Store the accepted rows as facts, numbered from `after` + 1, and return them as stored.
+def resolve_keys(draft: Draft, facts: DataFrame) -> DataFrame:
+    """Look up the employee, location and both calendar keys of facts in the stored dimensions.
 
     The lookups are outer joins: a missing member then fails the constraint check instead of losing a fact.
     """
-    facts = accepted_facts(typed)
-    facts = facts.join(star.geography(draft).select("city", "state", "localizacao_id"), ["city", "state"], "left")
-    facts = facts.join(draft.read(model.EMPLOYEE.name).select("emp_id", "funcionario_id"), "emp_id", "left")
+    employee_keys = draft.read(model.EMPLOYEE.name).select("emp_id", "funcionario_id")
+    facts = lookup(facts, employee_keys, ["emp_id"], "left", star.hot_employees(draft))
+    facts = facts.join(draft.read(model.STATE.name), "state", "left")
+    facts = facts.join(draft.read(model.LOCATION.name), ["city", "estado_id"], "left")
     for date_column in star.CALENDAR_ROLES:
         facts = facts.join(star.calendar_in_role(draft, date_column), date_column, "left")
+    return facts
+
+
+def load_star(
+    draft: Draft, typed: DataFrame, language: str = "en", after: int = 0, before_fact: Callable[[], None] = lambda: None
+) -> DataFrame:
+    """Store the dimensions, then the accepted rows as facts numbered from `after` + 1; return those as stored.
+
+    Numbering needs no dimension, so it runs while the dimensions load.
+    """
     with temporary_tables(draft.spark):
-        numbered = number_rows(facts, FACT_ORDER, model.FACT.key, after)
-        return draft.append(model.FACT.name, model.FACT.conform(numbered))
+        numbered, _ = run_together(
+            draft.spark,
+            # Sorting reads its input twice, and stored facts are cheaper to read again than to parse again.
+            lambda: number_rows(materialize(accepted_facts(typed)), FACT_ORDER, model.FACT.key, after),
+            lambda: load_dimensions(draft, typed, language),
+        )
+        before_fact()
+        return draft.append(model.FACT.name, model.FACT.conform(resolve_keys(draft, numbered)))
 
 
 def stored_star(spark: SparkSession, folder: str) -> Release:
     """The current extract's dimensions and fact, loaded into a scratch store."""
-    draft, typed = Store.scratch(spark).draft(), staging_typed(spark, folder)
-    load_dimensions(draft, typed)
-    append_facts(draft, typed)
+    draft = Store.scratch(spark).draft()
+    load_star(draft, staging_typed(spark, folder))
     return draft.publish()
 
 
@@ -156,4 +185,4 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
 def repeatable_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that every load of this extract gives its facts, worked out from the three leading sort columns."""
     leading = FACT_ORDER[:3]
-    return number_rows(accepted_facts(staging_typed(spark, folder)).select(*leading), leading, model.FACT.key)
+    return number_rows(materialize(extract_facts(spark, folder).select(*leading)), leading, model.FACT.key)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staffhouse.concurrency import run_together
 from staffhouse.functions.parsing import whole_number
+from staffhouse.operators.lookup import HotKeys, lookup
 from staffhouse.operators.ordering import number_rows
 from staffhouse.operators.rows import union_all
 from staffhouse.plans.loads import add_members, highest_key, load_geography
@@ -27,18 +28,20 @@ def merge_into_staging(draft: Draft, changes: DataFrame) -> None:
     Staging gains a `change_id`, null for the extract's own rows. Changes without a readable id are quarantined.
     """
 
-    def merge() -> None:
-        keyed = changes.withColumnRenamed("emp_id", "written_id").withColumn("emp_id", whole_number("written_id"))
-        newer = take_newer_changes(draft, identified(keyed), MERGED_CHANGES)
-        newer = newer.withColumnRenamed("emp_id", "changed_id").withColumnRenamed("written_id", "emp_id")
-        upserts = newer.where("NOT is_delete").selectExpr("change_id", *STAGING_COLUMNS)
-        changed = whole_number("emp_id") == F.col("changed_id")
-        untouched = draft.read(STAGING).join(newer.select("changed_id"), changed, "left_anti")
-        draft.replace(STAGING, union_all([upserts, untouched]))
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("emp_id", "written_id").withColumn("emp_id", whole_number("written_id"))
 
+    staged = keyed(draft.read(STAGING))
     with temporary_tables(draft.spark):
-        nameless = changes.where(whole_number("emp_id").isNull())
-        run_together(draft.spark, merge, lambda: quarantine_rejected(draft, nameless))
+        newer, hot, _ = run_together(
+            draft.spark,
+            lambda: take_newer_changes(draft, identified(keyed(changes)), MERGED_CHANGES),
+            lambda: HotKeys.find(staged, ["emp_id"]),
+            lambda: quarantine_rejected(draft, changes.where(whole_number("emp_id").isNull())),
+        )
+        untouched = lookup(staged, newer.select("emp_id"), ["emp_id"], "left_anti", hot)
+        merged = union_all([newer.where("NOT is_delete"), untouched]).withColumn("emp_id", F.col("written_id"))
+        draft.replace(STAGING, merged.selectExpr("change_id", *STAGING_COLUMNS))
 
 
 def merge_employees(draft: Draft, typed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from staffhouse.audits.values import unreadable_value_counts
 from staffhouse.concurrency import run_together
 from staffhouse.operators.constraints import constraint_violations
 from staffhouse.operators.rows import union_all
-from staffhouse.plans.loads import append_facts, load_dimensions
+from staffhouse.plans.loads import load_star
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.sources.tables import EXTRACT, PREVIOUS_EXTRACT, literal_table, read_table
 from staffhouse.warehouse import model, star
@@ -46,27 +46,20 @@ def refresh_warehouse(
     draft = Store(source.sparkSession, destination).draft(from_scratch=True)
     run_together(
         draft.spark,
-        lambda: build_star(draft, source, language, before_step),
+        lambda: load_with_reports(draft, source, language, before_step),
         lambda: draft.replace(model.STAGING, source),
     )
     before_step("publish")
     return publish_warehouse(draft)
 
 
-def build_star(draft: Draft, staged: DataFrame, language: str = "en", before_step: StepListener = log_step) -> None:
+def load_with_reports(draft: Draft, staged: DataFrame, language: str, before_step: StepListener = log_step) -> None:
     """Store dimensions and fact, the rejected rows with their reasons, and the count of unreadable values."""
-    typed = typed_rows(staged)
     draft.notes["language"] = language
-
-    def load() -> None:
-        before_step("dimensions")
-        load_dimensions(draft, typed, language)
-        before_step("fact")
-        append_facts(draft, typed)
-
+    before_step("dimensions")
     run_together(
         draft.spark,
-        load,
+        lambda: load_star(draft, typed_rows(staged), language, before_fact=lambda: before_step("fact")),
         lambda: draft.replace(model.REJECTED_ROWS, rejected_rows(staged, shown=list(typed_columns()))),
         lambda: draft.replace(model.UNREADABLE_VALUES, unreadable_value_counts(staged)),
     )

@@ -66,7 +66,8 @@ def publish_roles(spark: SparkSession, destination: str) -> DataFrame:
         held = role_store(spark, destination, role).current()
         for name in (view.name for view in views.VIEWS):
             listing.append((role, name, name in held, len(held.schema(name)) if name in held else None))
-        rows += [held.read(name).selectExpr(f"'{role}' AS role_name", f"'{name}' AS view_name") for name in held.names()]
+        for name in held.names():
+            rows.append(held.read(name).selectExpr(f"'{role}' AS role_name", f"'{name}' AS view_name"))
     counts = union_all(rows).groupBy("role_name", "view_name").count()
     return (
         literal_table(spark, listing, "role_name string, view_name string, published boolean, column_count int")

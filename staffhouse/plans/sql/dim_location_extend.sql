@@ -10,6 +10,6 @@ cities AS (
     UNION ALL
     SELECT city, state, region, true FROM {{locations upserts}} ANTI JOIN {{locations rh_raw}} USING (city, state)
 )
-SELECT row_number() OVER (ORDER BY is_new, city, estado_id) AS localizacao_id, city, region, estado_id, state,
+SELECT row_number() OVER (ORDER BY is_new, city, state) AS localizacao_id, city, region, estado_id, state,
        is_new, new_state
 FROM cities JOIN states USING (state)

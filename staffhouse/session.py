@@ -10,8 +10,12 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Up to this measured size a dimension is broadcast, which spares the fact a shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide such a key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A load has more generated stages than the 100 that Spark keeps compiled, and each batch repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -25,23 +25,17 @@ def split_fields(text: Column) -> Column:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Leave out headers, and add `well_formed` and the staging columns, which are null for a malformed record."""
-    values = f"""
-        CASE WHEN size(fields) = {len(STAGING_COLUMNS)} THEN transform(fields, field -> CASE
-            WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-            WHEN field != '' THEN field
-        END) END
-    """
+    well_formed = f"array_size(fields) <=> {len(STAGING_COLUMNS)}"
+    unquoted = """transform(fields, field -> CASE
+        WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+        WHEN field != '' THEN field
+    END)"""
     return (
         records.where(F.col("record_no") != HEADER_NO)
-        .withColumn("fields", split_fields(F.col("record_text")))
-        .withColumn("fields", F.expr(values))
-        .selectExpr(
-            "file_name",
-            "record_no",
-            "record_text",
-            "fields IS NOT NULL AS well_formed",
-            *[f"get(fields, {position}) AS {column}" for position, column in enumerate(STAGING_COLUMNS)],
-        )
+        .select("file_name", "record_no", "record_text", split_fields(F.col("record_text")).alias("fields"))
+        .selectExpr("*", f"{well_formed} AS well_formed", f"if({well_formed}, {unquoted}, NULL) AS texts")
+        .selectExpr("*", *[f"get(texts, {position}) AS {column}" for position, column in enumerate(STAGING_COLUMNS)])
+        .drop("fields", "texts")
     )
 
 

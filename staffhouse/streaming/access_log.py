@@ -47,7 +47,9 @@ def alert_on_denials(requests: DataFrame, store: Store, every: str | None = None
     return write_to_store(periods.where(F.col("denied") >= denials), store, "alerts", ALERTS.merge, every, "update")
 
 
-def follow_visits(requests: DataFrame, store: Store, every: str | None = None, gap: str = "30 minutes") -> StreamingQuery:
+def follow_visits(
+    requests: DataFrame, store: Store, every: str | None = None, gap: str = "30 minutes"
+) -> StreamingQuery:
     """Keep in `VISITS` each login's runs of requests that are at most `gap` apart.
 
     Spark's session windows need a watermark, which would drop late requests, and sort all of a login's requests in
@@ -107,9 +109,10 @@ def catch_use_after_leaving(
     def period(moment: str) -> str:
         return f"floor(unix_date(date({moment})) / {days})"
 
-    deletes = identified(typed_rows(changes.where("is_delete"))).selectExpr("change_id", "emp_id", "changed_at AS left_at")
     offered = (
-        deletes.dropDuplicates(["change_id"])
+        identified(typed_rows(changes.where("is_delete")))
+        .selectExpr("change_id", "emp_id", "changed_at AS left_at")
+        .dropDuplicates(["change_id"])
         .withColumn("period", F.expr(f"explode(array({period('left_at')}, {period('left_at')} + 1))"))
         .withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
     )
@@ -122,7 +125,7 @@ def catch_use_after_leaving(
         .select("change_id", "request_id", "emp_id", "left_at", "requested_at", "allowed")
         .dropDuplicates(["change_id", "request_id"])
     )
-    return write_to_store(findings, store, "leavers", lambda draft, batch: draft.append(USE_AFTER_LEAVING, batch), every)
+    return write_to_store(findings, store, "leavers", lambda draft, rows: draft.append(USE_AFTER_LEAVING, rows), every)
 
 
 def stream_denied_access(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,15 +33,17 @@ def log_facts(changes: DataFrame, locations: DataFrame, store: Store, every: str
     """
     known = locations.selectExpr("city", "state", "true AS known_location", "region AS regiao")
     logged = ["change_id", "changed_at", *FACT_COLUMNS]
-    upserts = changes.where("NOT is_delete").withColumn("as_staged", F.struct(*DECIDING_COLUMNS))
-    judged = judged_rows(typed_rows(upserts)).selectExpr(*logged, "reason", "nvl2(reason, as_staged, NULL) AS as_staged")
+    upserts = typed_rows(changes.where("NOT is_delete").withColumn("as_staged", F.struct(*DECIDING_COLUMNS)))
+    judged = judged_rows(upserts).selectExpr(*logged, "reason", "nvl2(reason, as_staged, NULL) AS as_staged")
 
     def write_batch(draft: Draft, batch: DataFrame) -> None:
         arrived = materialize(batch, store.spark)
         facts = arrived.where("reason IS NULL").join(known, ["city", "state"], "left")
         facts = facts.selectExpr(*logged, "known_location IS TRUE AS known_location", "regiao")
         rejected = arrived.where("reason IS NOT NULL").select("reason", "change_id", "changed_at", "as_staged.*")
-        run_together(store.spark, lambda: draft.append(FACT_LOG, facts), lambda: draft.append(REJECTED_UPSERTS, rejected))
+        run_together(
+            store.spark, lambda: draft.append(FACT_LOG, facts), lambda: draft.append(REJECTED_UPSERTS, rejected)
+        )
 
     return write_to_store(judged.dropDuplicates(["change_id"]), store, "fact_log", write_batch, every)
 

@@ -22,10 +22,9 @@ def ingest_records(records: DataFrame, store: Store, every: str | None = None) -
 
     def write_batch(draft: Draft, batch: DataFrame) -> None:
         staged, malformed = stage_records(draft, batch)
+        accepted = ["int(reason IS NULL) AS accepted", "if(reason IS NULL, salario, 0) AS folha_total"]
         entries = [
-            judged_rows(typed_rows(staged)).selectExpr(
-                "file_name", "1 AS staged", "int(reason IS NULL) AS accepted", "nvl2(reason, NULL, salario) AS folha_total"
-            ),
+            judged_rows(typed_rows(staged)).selectExpr("file_name", "1 AS staged", *accepted),
             malformed.selectExpr("file_name", "1 AS malformed"),
             batch.where(F.col("record_no") == HEADER_NO).select("file_name"),
         ]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffhouse.concurrency import run_together
+from staffhouse.operators.lookup import HotKeys
 from staffhouse.sources.catalog import create_databases, define_view, pinned_relation
 from staffhouse.sources.store import Release
 from staffhouse.warehouse import dimensions, model
@@ -16,8 +17,28 @@ from staffhouse.warehouse.views import VIEWS, View
 # The fact's two date columns, and the calendar key that stands for each.
 CALENDAR_ROLES = {"data_admissao": "tempo_id_admissao", "data_nascimento": "tempo_id_nascimento"}
 
-# An incremental load does not rewrite the fact. It records, per changed employee, the last key it superseded.
-_IS_RETIRED = "emp_id = retired_emp_id AND fato_id <= retired_up_to"
+# The release note that lists the employee ids with so many facts that joins on the id must be salted.
+HOT_EMPLOYEES = "hot_employees"
+
+
+def hot_employees(release: Release) -> HotKeys:
+    return HotKeys(release.notes.get(HOT_EMPLOYEES, ()))
+
+
+def _live_facts_sql(release: Release) -> str:
+    """SQL over `{fact}` and `{retired}` for the facts that still count, each with its `lane` for joins on the id.
+
+    An incremental load does not rewrite the fact. It records, per changed employee, the last key that it superseded.
+    """
+    hot = hot_employees(release)
+    facts = f"SELECT *, {hot.one_lane(['emp_id'], 'fato_id')} AS lane FROM {{fact}}"
+    if model.RETIRED_FACTS not in release:
+        return facts
+    return f"""
+        SELECT * FROM ({facts})
+        LEFT ANTI JOIN (SELECT *, {hot.every_lane(["retired_emp_id"])} AS retired_lane FROM {{retired}})
+        ON emp_id = retired_emp_id AND lane = retired_lane AND fato_id <= retired_up_to
+    """
 
 
 def live_facts(release: Release) -> DataFrame:
@@ -25,7 +46,8 @@ def live_facts(release: Release) -> DataFrame:
     facts = release.read(model.FACT.name)
     if model.RETIRED_FACTS not in release:
         return facts
-    return facts.join(release.read(model.RETIRED_FACTS), F.expr(_IS_RETIRED), "left_anti")
+    retired = release.read(model.RETIRED_FACTS)
+    return release.spark.sql(_live_facts_sql(release), fact=facts, retired=retired).drop("lane")
 
 
 def geography(release: Release) -> DataFrame:
@@ -41,8 +63,14 @@ def calendar_in_role(release: Release, date_column: str) -> DataFrame:
 
 
 def resolved_facts(release: Release) -> DataFrame:
-    """The stored facts with places and dates in place of their keys: the shape that every report takes."""
-    facts = live_facts(release).join(geography(release), "localizacao_id")
+    """The stored facts with places and dates in place of their keys: the shape that every report takes.
+
+    Dimensions are joined one by one. Spark knows the size of a stored table, but takes a join of two for huge and
+    would shuffle the fact to meet it.
+    """
+    facts = live_facts(release)
+    for table in (model.LOCATION, model.STATE):
+        facts = facts.join(release.read(table.name), table.key)
     for date_column, key in CALENDAR_ROLES.items():
         facts = facts.join(calendar_in_role(release, date_column), key)
     return facts.selectExpr("fato_id", *FACT_COLUMNS)
@@ -52,22 +80,30 @@ def expose(release: Release, views: Sequence[View] = VIEWS, tables: Sequence[str
     """Point the catalog's `views`, and the names of stored `tables`, at this release."""
     spark = release.spark
     create_databases(release, model.LAYERS)
-    names = sorted({*tables, *(table.name for table in model.TABLES if views)})
+    in_star = {model.RETIRED_FACTS, *(table.name for table in model.TABLES)}
+    names = [name for name in release.names() if name in tables or name in in_star]
     pinned = dict(zip(names, run_together(spark, *[partial(pinned_relation, release, name) for name in names])))
-    if model.FACT.name in pinned and model.RETIRED_FACTS in release:
-        stored, retired = pinned[model.FACT.name], pinned_relation(release, model.RETIRED_FACTS)
-        pinned[model.FACT.name] = f"(SELECT * FROM {stored} LEFT ANTI JOIN {retired} ON {_IS_RETIRED})"
-    queries = {view.name: view.sql.format(**_stored_relations(pinned)) for view in views}
-    queries |= {table: pinned[table] for table in tables}
+    queries = {table: pinned[table] for table in tables}
+    if views or model.FACT.name in tables:
+        relations = _stored_relations(release, pinned)
+        queries |= {view.name: view.sql.format(**relations) for view in views}
+        if model.FACT.name in tables:
+            queries[model.FACT.name] = f"SELECT * EXCEPT (lane) FROM {relations['fact']}"
     run_together(spark, *[partial(define_view, spark, name, query) for name, query in queries.items()])
 
 
-def _stored_relations(pinned: dict[str, str]) -> dict[str, str]:
-    location, state, country = (pinned[table.name] for table in (model.LOCATION, model.STATE, model.COUNTRY))
+def _stored_relations(release: Release, pinned: dict[str, str]) -> dict[str, str]:
+    if model.FACT.name not in release:
+        raise LookupError(f"No warehouse has been published at {release.store.root}.")
+    facts = _live_facts_sql(release).format(fact=pinned[model.FACT.name], retired=pinned.get(model.RETIRED_FACTS))
+    lanes = hot_employees(release).every_lane(["emp_id"])
     return {
-        "fact": pinned[model.FACT.name],
-        "employee": pinned[model.EMPLOYEE.name],
-        "place": f"(SELECT * FROM {location} JOIN {state} USING (estado_id) JOIN {country} USING (pais_id))",
+        "fact": f"({facts})",
+        "employee": f"(SELECT *, {lanes} AS lane FROM {pinned[model.EMPLOYEE.name]})",
+        "location": pinned[model.LOCATION.name],
+        "state": pinned[model.STATE.name],
+        "country": pinned[model.COUNTRY.name],
+        "place": f"(SELECT * FROM {pinned[model.LOCATION.name]} JOIN {pinned[model.STATE.name]} USING (estado_id))",
         "calendar": pinned[model.CALENDAR.name],
         "gender": pinned[model.GENDER.name],
         "age_band": pinned[model.AGE_BAND.name],

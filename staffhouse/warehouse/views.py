@@ -1,6 +1,6 @@
 """The seven views that dashboards and people read, as SQL over the relations of a star.
 
-`{fact}`, `{employee}`, `{place}` and so on are placeholders; `warehouse.star` says what stands behind them.
+`{fact}`, `{employee}`, `{location}` and so on are placeholders; `warehouse.star` says what stands behind them.
 """
 
 from dataclasses import dataclass
@@ -25,21 +25,21 @@ class View:
 
 
 # What a row-level view can show, grouped by the join that provides it. The employee dimension is as large as the
-# fact, so it comes first, while the fact's rows are still narrow.
+# fact, so it comes first, while the fact's rows are still narrow; `lane` spreads an id that has very many facts.
 _FIELDS_BY_JOIN = {
-    "{employee} employee USING (funcionario_id)": {
+    "{employee} employee USING (funcionario_id, lane)": {
         "nome_completo": FULL_NAME,
         "prefixo": "employee.name_prefix",
         "email": "employee.email",
         "ssn_completo": "employee.ssn",
         "ssn_mascarado": MASKED_SSN,
     },
-    "{place} place USING (localizacao_id)": {
-        "cidade": "place.city",
-        "estado": "place.state",
-        "regiao": "place.region",
-        "pais": "place.country",
+    "{location} location USING (localizacao_id) JOIN {state} state USING (estado_id)": {
+        "cidade": "location.city",
+        "regiao": "location.region",
+        "estado": "state.state",
     },
+    "{country} country USING (pais_id)": {"pais": "country.country"},
     "{calendar} hired ON hired.tempo_id = tempo_id_admissao": {
         "data_admissao": "hired.data_completa",
         "ano_admissao": "hired.ano",

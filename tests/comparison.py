@@ -29,7 +29,7 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
-    actual, expected = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_equal, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
@@ -41,11 +41,11 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(actual, rows)
 
 
-def _in_order(rows: list) -> list[tuple]:
+def _in_order(rows: DataFrame | list) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
 
-    return sorted(map(tuple, rows), key=key)
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
 
 def _equal(one: object, other: object) -> bool:
