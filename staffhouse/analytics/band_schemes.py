@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from staffhouse.functions.money import AMOUNT, TOTAL, total
 from staffhouse.operators.distribution import running_totals
-from staffhouse.operators.rows import union_all
+from staffhouse.operators.rows import keep_where, union_all
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.tables import BAND_RULES, read_table
 from staffhouse.warehouse.facts import extract_facts
+from staffhouse.warehouse.staging import staging_typed
 
 BANDED_MEASURES = ("salario", "idade_anos", "tempo_empresa_anos")
 SCHEME = ["scheme_name", "measure_name"]
@@ -77,6 +78,29 @@ def scheme_coverage(facts: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def even_salary_bands(typed: DataFrame, bands: int = 5, step: int = 1000) -> DataFrame:
+    """At most `bands` salary bands of about equal headcount that leave no gap, with bounds at multiples of `step`.
+
+    All readable salaries from zero up count, also those that today's bands lose. The outer ends are open.
+    """
+    salaries = keep_where(typed.select("salary"), F.col("salary") >= 0).select(F.col("salary").cast(AMOUNT))
+    points = salaries.groupBy(F.expr(f"ceil(salary / {step}) AS steps")).agg(
+        F.count("*").alias("n"), total("salary").alias("payroll")
+    )
+    per_band = (
+        running_totals(points, [], "steps", ["n", "payroll"])
+        .groupBy(F.expr(f"n_below * {bands} DIV n_total AS band"))
+        .agg(F.expr(f"max(steps) * {step} AS top"), F.sum("n").alias("n"), total("payroll").alias("payroll"))
+    )
+    return per_band.selectExpr(
+        "row_number() OVER (ORDER BY band) AS nivel",
+        f"CAST(lag(top) OVER (ORDER BY band) + 0.01 AS {AMOUNT}) AS valor_min",
+        f"CAST(if(lead(top) OVER (ORDER BY band) IS NULL, NULL, top) AS {AMOUNT}) AS valor_max",
+        "n AS qtd_funcionarios",
+        "payroll AS folha_total",
+    )
+
+
 def reband_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Place the current facts into every proposed band."""
     return band_totals(extract_facts(spark, folder), read_table(spark, folder, BAND_RULES))
@@ -85,3 +109,8 @@ def reband_facts(spark: SparkSession, folder: str) -> DataFrame:
 def band_scheme_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many current facts each proposed scheme would lose in its gaps and multiply in its overlaps."""
     return scheme_coverage(extract_facts(spark, folder), read_table(spark, folder, BAND_RULES))
+
+
+def salary_band_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """Five salary bands with round bounds that divide the current extract evenly and lose nobody in a gap."""
+    return even_salary_bands(staging_typed(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffhouse.functions.money import AMOUNT, cents
-from staffhouse.operators.frequency import frequent_items
+from staffhouse.operators.frequency import frequent_items, sketch_merger
 from staffhouse.warehouse.facts import extract_facts
 from staffhouse.warehouse.staging import staging_typed
 
@@ -21,16 +21,19 @@ def distinct_employee_estimates(facts: DataFrame) -> DataFrame:
 
 
 def salary_quantile_estimates(
-    facts: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 2000
+    facts: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99), sketch_size: int = 8000
 ) -> DataFrame:
-    """Per state and overall (null state), a real salary within 1/`accuracy` in rank of each percentile."""
-    estimates = F.percentile_approx(cents("salario"), [percent / 100 for percent in percents], accuracy)
-    groups = facts.rollup("state").agg(F.count("*").alias("facts"), estimates.alias("estimates"))
-    return groups.select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))).selectExpr(
-        "state AS estado",
-        "key AS percentil",
-        "facts AS qtd_funcionarios",
-        f"CAST(value * 0.01 AS {AMOUNT}) AS salario",
+    """Per state and overall (null state), a real salary whose rank is within about 3/`sketch_size` of a percentile."""
+    partial = facts.groupBy("state", sketch_merger()).agg(F.kll_sketch_agg_bigint(cents("salario"), sketch_size))
+    merged = F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch")
+    ranks = F.lit([percent / 100 for percent in percents])
+    estimates = F.map_from_arrays(F.lit(list(percents)), F.kll_sketch_get_quantile_bigint("sketch", ranks))
+    return (
+        partial.toDF("estado", "merger", "sketch")
+        .rollup("estado")
+        .agg(merged)
+        .select("estado", F.kll_sketch_get_n_bigint("sketch").alias("qtd_funcionarios"), F.explode(estimates))
+        .selectExpr("estado", "key AS percentil", "qtd_funcionarios", f"CAST(value * 0.01 AS {AMOUNT}) AS salario")
     )
 
 

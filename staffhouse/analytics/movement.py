@@ -1,13 +1,17 @@
-"""What happened between two full extracts. All typed rows with an id count, accepted or not."""
+"""What happened between two full extracts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffhouse.functions.bands import label_at
+from staffhouse.functions.money import total
 from staffhouse.functions.parsing import whole_number
 from staffhouse.functions.text import is_filled
 from staffhouse.operators.lookup import split_by_group_size
 from staffhouse.operators.rows import keep_where
 from staffhouse.sources.tables import EXTRACT, PREVIOUS_EXTRACT, read_table
+from staffhouse.warehouse.facts import accepted_facts
+from staffhouse.warehouse.model import SALARY_BANDS
 from staffhouse.warehouse.staging import typed_rows
 
 COMPARED_COLUMNS = tuple(
@@ -17,6 +21,14 @@ COMPARED_COLUMNS = tuple(
 # Bit flags for the extracts in which something occurs.
 _EARLIER, _LATER, _BOTH = 1, 2, 3
 
+# How an id enters or leaves a state.
+_MOVEMENTS = {
+    "hired": f"anywhere = {_LATER}",
+    "moved_in": f"here = {_LATER} AND anywhere = {_BOTH}",
+    "moved_out": f"here = {_EARLIER} AND anywhere = {_BOTH}",
+    "departed": f"anywhere = {_EARLIER}",
+}
+
 
 def _side_by_side(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The staged rows of both extracts that have a readable `id`, each marked with its `side`."""
@@ -65,29 +77,60 @@ def _compare_value_by_value(rows: DataFrame) -> DataFrame:
     )
 
 
-def bridge_by_state(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Per state: opening + hired + moved_in - moved_out - departed = closing, in distinct ids."""
-    placed = typed_rows(_side_by_side(earlier, later)).where(is_filled("state"))
-    pairs = placed.groupBy("emp_id", "state").agg(F.bit_or("side").alias("here"))
+def _presence(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per id and state: the extracts that have the id `here`, and those that have it `anywhere`."""
+    pairs = rows.groupBy("emp_id", "state").agg(F.bit_or("side").alias("here"), *aggregates)
     # The window sees one row per state of an id.
-    pairs = pairs.withColumn("anywhere", F.bit_or("here").over(Window.partitionBy("emp_id")))
-    counted = {
-        "opening": f"here != {_LATER}",
-        "hired": f"anywhere = {_LATER}",
-        "moved_in": f"here = {_LATER} AND anywhere = {_BOTH}",
-        "moved_out": f"here = {_EARLIER} AND anywhere = {_BOTH}",
-        "departed": f"anywhere = {_EARLIER}",
-        "closing": f"here != {_EARLIER}",
-    }
+    return pairs.withColumn("anywhere", F.bit_or("here").over(Window.partitionBy("emp_id")))
+
+
+def headcount_bridge_by_state(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per state: opening + hired + moved_in - moved_out - departed = closing, in distinct ids, accepted or not."""
+    pairs = _presence(typed_rows(_side_by_side(earlier, later)).where(is_filled("state")))
+    counted = {"opening": f"here != {_LATER}", **_MOVEMENTS, "closing": f"here != {_EARLIER}"}
     counts = [F.count_if(F.expr(condition)).alias(name) for name, condition in counted.items()]
     return pairs.groupBy(F.col("state").alias("estado")).agg(*counts)
 
 
+def payroll_bridge_by_state(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per state: opening + hired + moved_in + pay_changes - moved_out - departed = closing, in the facts' salaries."""
+    facts = accepted_facts(typed_rows(_side_by_side(earlier, later)), "side")
+    pay = [total(F.when(F.col("side") == side, F.col("salario"))) for side in (_EARLIER, _LATER)]
+    pairs = _presence(facts, pay[0].alias("old_pay"), pay[1].alias("new_pay"))
+    amounts = {name: f"if({condition}, old_pay + new_pay, 0)" for name, condition in _MOVEMENTS.items()}
+    amounts = {"opening": "old_pay", **amounts, "pay_changes": f"if(here = {_BOTH}, new_pay - old_pay, 0)"}
+    sums = [total(F.expr(amount)).alias(name) for name, amount in (amounts | {"closing": "new_pay"}).items()]
+    return pairs.groupBy(F.col("state").alias("estado")).agg(*sums)
+
+
+def band_transitions(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Employees per earlier and later salary band, by their best-paid fact; null stands for having no fact."""
+    facts = accepted_facts(typed_rows(_side_by_side(earlier, later)), "side")
+    sides = {"faixa_anterior": _EARLIER, "faixa_atual": _LATER}
+    bands = [F.expr(f"max(faixa_salarial_id) FILTER (WHERE side = {side}) AS {name}") for name, side in sides.items()]
+    moves = facts.groupBy("emp_id").agg(*bands).groupBy(*sides).agg(F.count("*").alias("qtd_funcionarios"))
+    return moves.withColumns({name: label_at(name, [band.label for band in SALARY_BANDS]) for name in sides})
+
+
+def _both_extracts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, PREVIOUS_EXTRACT), read_table(spark, folder, EXTRACT)
+
+
 def extract_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The employees that differ between the previous and the current extract, and in what."""
-    return changed_employees(read_table(spark, folder, PREVIOUS_EXTRACT), read_table(spark, folder, EXTRACT))
+    return changed_employees(*_both_extracts(spark, folder))
 
 
 def headcount_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's change in headcount from the previous to the current extract, by hires, leavers and moves."""
-    return bridge_by_state(read_table(spark, folder, PREVIOUS_EXTRACT), read_table(spark, folder, EXTRACT))
+    return headcount_bridge_by_state(*_both_extracts(spark, folder))
+
+
+def payroll_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's change in payroll between the two extracts, by hires, leavers, moves and pay changes."""
+    return payroll_bridge_by_state(*_both_extracts(spark, folder))
+
+
+def salary_band_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How many employees moved from each salary band to each other one between the two extracts."""
+    return band_transitions(*_both_extracts(spark, folder))

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffhouse.sources.tables import ACCESS_REQUESTS, read_table
-from staffhouse.warehouse.access import decided_requests
+from staffhouse.operators.lookup import lookup
+from staffhouse.operators.ordering import as_of_join
+from staffhouse.operators.rows import union_all
+from staffhouse.operators.survivorship import latest_per_key
+from staffhouse.sources.tables import ACCESS_REQUESTS, CHANGES, literal_table, read_table
+from staffhouse.warehouse.access import ALLOWED, GRANTS, decided_requests, granted_views
+from staffhouse.warehouse.changes import CHANGE_ORDER
+from staffhouse.warehouse.dimensions import identified
 from staffhouse.warehouse.facts import extract_facts
+from staffhouse.warehouse.staging import staging_typed, typed_rows
 
 
 def anonymity_by_state(facts: DataFrame, safe_size: int = 5) -> DataFrame:
@@ -21,6 +28,50 @@ def anonymity_by_state(facts: DataFrame, safe_size: int = 5) -> DataFrame:
     )
 
 
+def usage_per_grant(requests: DataFrame) -> DataFrame:
+    """Per role and object: the decision, and its requests, logins and last use. An unused grant shows zeros."""
+    grants = [(role, name, ALLOWED) for role in GRANTS for name in granted_views(role)]
+    granted = literal_table(requests.sparkSession, grants, "role_name string, object_name string, decision string")
+    per_login = (
+        decided_requests(requests)
+        .distinct()
+        .groupBy(*granted.columns, "emp_id")
+        .agg(F.count("*").alias("requests"), F.max("requested_at").alias("requested_at"))
+    )
+    return union_all([per_login, granted]).groupBy(*granted.columns).agg(
+        F.expr("coalesce(sum(requests), 0) AS requests"),
+        F.count("emp_id").alias("logins"),
+        F.max("requested_at").alias("last_requested_at"),
+    )
+
+
+def requests_of_outsiders(requests: DataFrame, typed: DataFrame, changes: DataFrame) -> DataFrame:
+    """The requests whose login did not belong to an employee at that instant.
+
+    `status` is 'removed' if the login's last change before the request was a delete, so that a rehire clears it, and
+    'unknown' if neither the typed extract nor any change up to then has the id.
+    """
+    feed = identified(typed_rows(changes)).select("emp_id", *CHANGE_ORDER, "is_delete")
+    instants = latest_per_key(feed, ["emp_id", "changed_at"], ["change_id"])
+    asked = identified(decided_requests(requests)).select("request_id", "emp_id", "requested_at", "decision").distinct()
+    dated = as_of_join(asked, instants, ["emp_id"], at="requested_at", since="changed_at", name="change")
+    removed = dated.where("change.is_delete").withColumn("status", F.lit("removed"))
+    unknown = lookup(dated.where("change IS NULL"), typed.select("emp_id").distinct(), ["emp_id"], "left_anti")
+    outsiders = removed.unionByName(unknown.withColumn("status", F.lit("unknown")))
+    return outsiders.selectExpr(*asked.columns, "status", "change.changed_at AS removed_at")
+
+
+def grant_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """For an access review: which grants go unused, and what each role keeps asking for in vain."""
+    return usage_per_grant(read_table(spark, folder, ACCESS_REQUESTS))
+
+
+def access_outside_employment(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged requests made under the id of someone who was not employed at that moment."""
+    requests, changes = read_table(spark, folder, ACCESS_REQUESTS), read_table(spark, folder, CHANGES)
+    return requests_of_outsiders(requests, staging_typed(spark, folder), changes)
+
+
 def access_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Decide every logged read request, once, by the warehouse's grants."""
     decided = decided_requests(read_table(spark, folder, ACCESS_REQUESTS))

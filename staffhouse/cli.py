@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from staffhouse.functions.dates import MONTH_NAMES
 from staffhouse.jobs import JOBS
 from staffhouse.plans.csv_loads import refresh_from_csv
-from staffhouse.plans.incremental import catch_up, compact_warehouse, merge_into_fact
-from staffhouse.plans.refresh import layer_counts, refresh_warehouse
+from staffhouse.plans.incremental import compact_store, update_warehouse
+from staffhouse.plans.refresh import broken_constraints, layer_counts, refresh_warehouse
 from staffhouse.plans.serving import publish_roles
 from staffhouse.session import build_session
 from staffhouse.sources.store import Store
@@ -31,12 +31,19 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def apply_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring the fact up to date with the changes that arrived since the last run."""
     changes = spark.read.schema(SCHEMAS[CHANGES]).parquet(options.source)
-    return layer_counts(catch_up(Store(spark, options.warehouse), changes, merge_into_fact, options.batches))
+    if options.since:
+        changes = changes.where(changes.changed_at >= options.since)
+    return layer_counts(update_warehouse(Store(spark, options.warehouse), changes, options.batches))
+
+
+def check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the declared constraints that the standing warehouse breaks."""
+    return broken_constraints(Store(spark, options.warehouse).current())
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite the tables that incremental loads have split into many parts."""
-    return layer_counts(compact_warehouse(Store(spark, options.warehouse)))
+    return layer_counts(star.expose_all(compact_store(Store(spark, options.warehouse))))
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -72,7 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command(refresh, "source", "warehouse")
     refreshing.add_argument("--format", choices=["csv", "csv-crlf", "parquet"], default="csv")
     refreshing.add_argument("--language", choices=MONTH_NAMES, default="en", help="of month and weekday names")
-    command(apply_changes, "source", "warehouse").add_argument("--batches", type=int, default=1)
+    applying = command(apply_changes, "source", "warehouse")
+    applying.add_argument("--batches", type=int, default=1)
+    applying.add_argument("--since", help="skip changes made before this time, which the extract already holds")
+    command(check, "warehouse")
     command(compact, "warehouse")
     command(publish, "warehouse", "destination")
     command(read, "warehouse", "view").add_argument("--role", choices=GRANTS, required=True)

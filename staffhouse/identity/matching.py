@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffhouse.concurrency import run_together
 from staffhouse.functions.text import letters_only
 from staffhouse.identity.persons import MAX_HOLDERS
 from staffhouse.operators.graph import connected_components, small_groups
@@ -104,11 +105,12 @@ def pairs_per_pattern(records: DataFrame) -> np.ndarray:
 def fit_match_model(pairs: np.ndarray, iterations: int = 200) -> MatchModel:
     """Fit the model to pair counts by expectation maximization.
 
-    Only pairs that share an identifier are trusted to show what one person looks like. Namesakes and siblings agree
-    on other traits far more often than independence predicts, so among the other pairs the model expects no more
-    matches than the trusted ones imply, and takes the excess for different persons.
+    Traits are not quite independent, which matters among the pairs that share no identifier. Repeated rehires lose
+    both identifiers together, so the number of such matches is read off the pairs that agree on everything else.
+    Siblings and namesakes agree more often than chance, so any excess over the matches counts as different persons.
     """
     trusted = _PATTERNS & sum(BITS[trait] for trait in IDENTIFIERS) > 0
+    all_else = _PATTERNS[~trusted].max()
 
     def independent_fit(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         agreement = (counts @ _AGREES + 0.5) / (counts.sum() + 1)
@@ -117,6 +119,7 @@ def fit_match_model(pairs: np.ndarray, iterations: int = 200) -> MatchModel:
     matches = pairs * (trusted & (_AGREES.sum(axis=1) >= 3))
     for _ in range(iterations):
         (if_same, same), (if_different, different) = independent_fit(matches), independent_fit(pairs - matches)
+        same[~trusted] *= max((pairs[all_else] - different[all_else]) / same[all_else], 1)
         different = np.where(trusted, different, np.maximum(different, pairs - same))
         chances = same / (same + different)
         matches = pairs * chances
@@ -166,8 +169,10 @@ def resolve_persons(records: DataFrame, model: MatchModel, threshold: float = 0.
     )
     ids = resolved.groupBy("person_id").agg(F.count_distinct("emp_id").alias("ids_of_person"))
     holders = resolved.groupBy("emp_id").agg(F.count_distinct("person_id").alias("persons_of_id")).dropna()
-    counted = lookup(resolved, ids, ["person_id"], hot=HotKeys.find(resolved, ["person_id"]))
-    return lookup(counted, holders, ["emp_id"], "left", HotKeys.find(resolved, ["emp_id"]))
+    hot_persons, hot_ids = run_together(
+        records.sparkSession, lambda: HotKeys.find(resolved, ["person_id"]), lambda: HotKeys.find(resolved, ["emp_id"])
+    )
+    return lookup(lookup(resolved, ids, ["person_id"], hot=hot_persons), holders, ["emp_id"], "left", hot_ids)
 
 
 def employee_match_model(spark: SparkSession, folder: str) -> DataFrame:

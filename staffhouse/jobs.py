@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffhouse.analytics.band_schemes import band_scheme_coverage, reband_facts
+from staffhouse.analytics.band_schemes import band_scheme_coverage, reband_facts, salary_band_proposal
 from staffhouse.analytics.estimates import approx_distinct_employees, approx_frequent_values, approx_salary_quantiles
 from staffhouse.analytics.hiring import hire_birth_cohorts, hiring_calendar_pattern, hiring_trend
 from staffhouse.analytics.history import employee_history, payroll_month_end
-from staffhouse.analytics.movement import extract_diff, headcount_bridge
+from staffhouse.analytics.movement import extract_diff, headcount_bridge, payroll_bridge, salary_band_moves
 from staffhouse.analytics.pay_distribution import (
     gender_pay_gap,
     payroll_deciles,
@@ -20,7 +20,7 @@ from staffhouse.analytics.payroll import payroll_geography_rollup, raise_by_tenu
 from staffhouse.audits.facts import audit_dropped_rows, band_gap_losses, date_measure_check
 from staffhouse.audits.keys import audit_foreign_keys, audit_unique, survivorship_conflicts, unused_dimension_members
 from staffhouse.audits.payroll import salary_outlier_trim, stratified_audit_sample
-from staffhouse.audits.privacy import access_decisions, reidentification_risk
+from staffhouse.audits.privacy import access_decisions, access_outside_employment, grant_usage, reidentification_risk
 from staffhouse.audits.values import audit_not_null, audit_types, hire_columns_check, staging_profile
 from staffhouse.identity.matching import employee_match_model
 from staffhouse.identity.persons import identity_clusters
@@ -104,6 +104,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         survivorship_conflicts,
         stratified_audit_sample,
         salary_outlier_trim,
+        grant_usage,
+        access_outside_employment,
         access_decisions,
         reidentification_risk,
         audit_types,
@@ -112,6 +114,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         hire_columns_check,
         reband_facts,
         band_scheme_coverage,
+        salary_band_proposal,
         approx_distinct_employees,
         approx_salary_quantiles,
         approx_frequent_values,
@@ -122,6 +125,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         payroll_month_end,
         extract_diff,
         headcount_bridge,
+        payroll_bridge,
+        salary_band_moves,
         gender_pay_gap,
         salary_percentiles_by_city,
         top_earners_by_city,

@@ -3,11 +3,13 @@
 from collections.abc import Mapping
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sketches are merged in two steps, first into this many, so that no task receives one from every other task.
-_MERGERS = 64
+
+def sketch_merger() -> Column:
+    """A grouping key for merging sketches in two steps, so that no task receives one from every other task."""
+    return F.spark_partition_id() % 64
 
 
 def frequent_items(rows: DataFrame, values: Mapping[str, str], share: float) -> DataFrame:
@@ -17,7 +19,7 @@ def frequent_items(rows: DataFrame, values: Mapping[str, str], share: float) ->
     """
     # A sketch that tracks k values miscounts by at most 3.5 / k of the rows.
     tracked, reported = ceil(35 / share), ceil(2 / share)
-    partial = rows.groupBy(F.spark_partition_id() % _MERGERS).agg(
+    partial = rows.groupBy(sketch_merger()).agg(
         F.count("*").alias("n"),
         *[F.expr(f"approx_top_k_accumulate({value}, {tracked}) AS _{name}") for name, value in values.items()],
     )

@@ -56,7 +56,7 @@ def lookup(
     """
     if hot.lanes:
         # A lane depends on the row and its partition alone, so a task that is run again deals the same lanes.
-        spread_by = f"xxhash64({', '.join(rows.columns)}, spark_partition_id())"
+        spread_by = f"bigint(hash({', '.join(rows.columns)})) + spark_partition_id()"
         dealt = rows.selectExpr("*", f"{hot.one_lane(keys, spread_by)} AS _lane")
         copied = members.selectExpr("*", f"{hot.every_lane(keys)} AS _lane")
         return lookup(dealt, copied, [*keys, "_lane"], how).drop("_lane")

@@ -1,4 +1,4 @@
-"""Row numbers and neighbours in a global order, without a window that one task would have to hold.
+"""Row numbers, neighbours and as-of joins, without a window that one task would have to hold.
 
 The rows are sorted into *slices* of even size. Work inside a slice is local, and what a slice must know about
 the others is a row or two per slice.
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffhouse.operators.rows import union_all
 from staffhouse.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -60,3 +61,24 @@ def with_neighbour(sliced: DataFrame, keys: Sequence[str], value: Column, name:
     # `across` has at most one row per slice.
     joined = within.join(F.broadcast(across), POSITION, "left")
     return joined.withColumn(name, F.coalesce(name, "_within")).drop("_value", "_within")
+
+
+def as_of_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], at: str, since: str, name: str) -> DataFrame:
+    """Add to each row, as a struct `name`, its key's last state whose time `since` is not after the row's time `at`.
+
+    `states` has one row per key and time. Both tables are sorted into one sequence and states are carried forward,
+    inside a slice by a window and into it by each earlier slice's last state. No row meets more than one state.
+    """
+    asked = rows.select(*keys, F.col(at).alias("_time"), F.lit(1).alias("_turn"), F.struct("*").alias("_row"))
+    known = states.select(*keys, F.col(since).alias("_time"), F.lit(0).alias("_turn"), F.struct("*").alias(name))
+    sliced = sorted_slices(union_all([asked, known]), [*keys, "_time", "_turn"])
+
+    entry = F.struct(POSITION, *keys, name)
+    ends = F.array(F.min_by(entry, POSITION), F.max_by(entry, F.when(F.isnotnull(name), F.col(POSITION))))
+    edges = sliced.groupBy(SLICE).agg(F.array_compact(ends).alias("ends")).select(SLICE, F.inline("ends"))
+
+    def carried(*partition: str) -> Column:
+        return F.last(name, ignorenulls=True).over(Window.partitionBy(*partition).orderBy(POSITION))
+
+    seeded = union_all([sliced, edges.withColumn(name, carried(*keys))])
+    return seeded.withColumn(name, carried(SLICE, *keys)).where(F.isnotnull("_row")).select("_row.*", name)

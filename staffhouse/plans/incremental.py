@@ -9,6 +9,7 @@ from staffhouse.concurrency import run_together
 from staffhouse.functions.money import mean_sql
 from staffhouse.operators.lookup import lookup
 from staffhouse.plans.loads import highest_key, load_star, stored_star
+from staffhouse.sources.keyed_table import is_keyed
 from staffhouse.sources.scratch import temporary_tables
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.sources.tables import CHANGES, read_table
@@ -17,22 +18,25 @@ from staffhouse.warehouse.changes import APPLIED_CHANGES, arrival_batches, quara
 from staffhouse.warehouse.dimensions import identified
 from staffhouse.warehouse.facts import FACT_COLUMNS
 from staffhouse.warehouse.live_summary import LiveSummary
-from staffhouse.warehouse.model import DIMENSIONS, FACT, RETIRED_FACTS
+from staffhouse.warehouse.model import FACT, RETIRED_FACTS
 from staffhouse.warehouse.staging import staging_typed, typed_rows
 
 SALARY_BY_STATE = LiveSummary("salario_por_estado", ("state",), with_extremes=True)
 
 
-def catch_up(store: Store, changes: DataFrame, apply: Callable[[Draft, DataFrame], None], batches: int = 2) -> Release:
+def catch_up(
+    store: Store, changes: DataFrame, name: str, apply: Callable[[Draft, DataFrame], None], batches: int = 2
+) -> Release:
     """Apply the changes that arrived since the last run, in order of arrival, publishing after each batch.
 
-    A release notes how far the feed has been read, so a run that was stopped continues with the next batch.
+    A release notes how far the job `name` has read the feed, so a run that was stopped continues with the next batch.
     """
-    for until, batch in arrival_batches(changes, batches, after=store.current().notes.get("received_until")):
+    progress = f"feed_position_of_{name}"
+    for until, batch in arrival_batches(changes, batches, after=store.current().notes.get(progress)):
         draft = store.draft()
         with temporary_tables(store.spark):
             apply(draft, batch)
-        draft.notes["received_until"] = until
+        draft.notes[progress] = until
         draft.publish()
     return store.current()
 
@@ -63,15 +67,20 @@ def merge_into_summary(draft: Draft, changes: DataFrame) -> None:
     SALARY_BY_STATE.apply(draft, SALARY_BY_STATE.project(changes))
 
 
-def compact_warehouse(store: Store) -> Release:
-    """Rewrite the fact without its retired rows and each grown dimension as one piece. No key or value changes."""
+def update_warehouse(store: Store, changes: DataFrame, batches: int = 2) -> Release:
+    """Catch the standing warehouse up with the feed, and point the catalog at the result."""
+    return star.expose_all(catch_up(store, changes, "fact", merge_into_fact, batches))
+
+
+def compact_store(store: Store) -> Release:
+    """Rewrite the fact without its retired rows, and each appended table as one piece. No key or value changes."""
     draft = store.draft()
     if RETIRED_FACTS in draft:
         draft.replace(FACT.name, star.live_facts(draft))
         draft.omit(RETIRED_FACTS)
-    for table in DIMENSIONS:
-        if len(draft.folders(table.name)) > 1:
-            draft.replace(table.name, draft.read(table.name))
+    for table in draft.names():
+        if len(draft.folders(table)) > 1 and not is_keyed(draft, table):
+            draft.replace(table, draft.read(table))
     return draft.publish()
 
 
@@ -100,11 +109,12 @@ def salary_summary(release: Release) -> DataFrame:
 def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the extract, then bring the stored fact up to date with the change feed, batch by batch."""
     store = stored_star(spark, folder).store
-    return facts_with_origin(catch_up(store, read_table(spark, folder, CHANGES), merge_into_fact))
+    return facts_with_origin(catch_up(store, read_table(spark, folder, CHANGES), "fact", merge_into_fact))
 
 
 def mart_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the extract's salary summary per state, then keep it current through the change feed."""
     draft = Store.scratch(spark).draft()
     SALARY_BY_STATE.start(draft, staging_typed(spark, folder))
-    return salary_summary(catch_up(draft.publish().store, read_table(spark, folder, CHANGES), merge_into_summary))
+    store = draft.publish().store
+    return salary_summary(catch_up(store, read_table(spark, folder, CHANGES), "summary", merge_into_summary))

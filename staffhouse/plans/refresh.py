@@ -65,14 +65,17 @@ def load_with_reports(draft: Draft, staged: DataFrame, language: str, before_ste
     )
 
 
+def broken_constraints(release: Release) -> DataFrame:
+    """The required columns, unique keys and foreign keys that the nine stored tables violate."""
+    return constraint_violations({table: release.read(table.name) for table in model.TABLES})
+
+
 def publish_warehouse(draft: Draft) -> Release:
-    """Check required columns, unique keys and foreign keys; publish; and point the catalog at the new release."""
-    broken = constraint_violations({table: draft.read(table.name) for table in model.TABLES}).collect()
+    """Publish the draft if it breaks no constraint, and point the catalog at it."""
+    broken = broken_constraints(draft).collect()
     if broken:
         raise IntegrityError("; ".join(f"{rule} on {subject}: {rows} rows" for rule, subject, rows in broken))
-    release = draft.publish()
-    star.expose(release, tables=release.names())
-    return release
+    return star.expose_all(draft.publish())
 
 
 def layer_counts(release: Release) -> DataFrame:

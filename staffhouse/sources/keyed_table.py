@@ -42,3 +42,8 @@ class KeyedTable:
         if len(release.folders(self.name)) > 1:
             rows = latest_per_key(rows, self.keys, [_RELEASE])
         return rows.where(~F.col(DELETED))
+
+
+def is_keyed(release: Release, table: str) -> bool:
+    """Whether the stored table holds several versions of a key, and so must be read through a `KeyedTable`."""
+    return _RELEASE in release.schema(table).names

@@ -8,6 +8,7 @@ from staffhouse.sources.keyed_table import DELETED, KeyedTable
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.store import Draft, Store
 from staffhouse.sources.tables import ACCESS_REQUESTS, CHANGES, stream_table
+from staffhouse.streaming.redeliveries import first_deliveries, thin_out_copies
 from staffhouse.streaming.sink import write_to_store
 from staffhouse.warehouse.access import ALLOWED, decided_requests
 from staffhouse.warehouse.dimensions import identified
@@ -38,8 +39,7 @@ def alert_on_denials(requests: DataFrame, store: Store, every: str | None = None
     A late request corrects its periods' counts; it never raises the same alert again.
     """
     periods = (
-        _login_requests(requests)
-        .dropDuplicates(["request_id"])
+        first_deliveries(_login_requests(requests), "request_id")
         .groupBy("emp_id", F.window("requested_at", "10 minutes", "5 minutes"))
         .agg(F.count_if(~F.col("allowed")).alias("denied"), F.count("*").alias("requests"))
         .selectExpr("emp_id", "window.start AS window_start", "denied", "requests")
@@ -72,7 +72,8 @@ def follow_visits(
             pieces = pieces.unionByName(standing.withColumn("is_new", F.lit(False)))
         VISITS.merge(draft, _visit_changes(pieces, gap))
 
-    return write_to_store(_login_requests(requests).dropDuplicates(["request_id"]), store, "visits", write_batch, every)
+    distinct = first_deliveries(_login_requests(requests), "request_id")
+    return write_to_store(distinct, store, "visits", write_batch, every)
 
 
 def _visit_changes(pieces: DataFrame, gap: str) -> DataFrame:
@@ -109,14 +110,13 @@ def catch_use_after_leaving(
     def period(moment: str) -> str:
         return f"floor(unix_date(date({moment})) / {days})"
 
+    deletes = identified(typed_rows(changes.where("is_delete")))
     offered = (
-        identified(typed_rows(changes.where("is_delete")))
-        .selectExpr("change_id", "emp_id", "changed_at AS left_at")
-        .dropDuplicates(["change_id"])
+        first_deliveries(deletes.selectExpr("change_id", "emp_id", "changed_at AS left_at"), "change_id")
         .withColumn("period", F.expr(f"explode(array({period('left_at')}, {period('left_at')} + 1))"))
         .withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
     )
-    asked = _login_requests(requests).selectExpr(
+    asked = thin_out_copies(_login_requests(requests), "request_id").selectExpr(
         "*", f"{period('requested_at')} AS period", f"pmod(xxhash64(request_id), {lanes}) AS lane"
     )
     findings = (

@@ -12,6 +12,7 @@ from staffhouse.sources.keyed_table import DELETED, KeyedTable
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.sources.tables import CHANGES, stream_table
+from staffhouse.streaming.redeliveries import first_deliveries
 from staffhouse.streaming.sink import write_to_store
 from staffhouse.warehouse.changes import CHANGE_ORDER
 from staffhouse.warehouse.dimensions import identified, places
@@ -45,7 +46,7 @@ def log_facts(changes: DataFrame, locations: DataFrame, store: Store, every: str
             store.spark, lambda: draft.append(FACT_LOG, facts), lambda: draft.append(REJECTED_UPSERTS, rejected)
         )
 
-    return write_to_store(judged.dropDuplicates(["change_id"]), store, "fact_log", write_batch, every)
+    return write_to_store(first_deliveries(judged, "change_id"), store, "fact_log", write_batch, every)
 
 
 def follow_hr_records(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -91,7 +92,7 @@ def monitor_quality(changes: DataFrame, store: Store, every: str | None = None)
         "change_id", "changed_at", "received_at", "if(is_delete, 'delete', coalesce(reason, 'accepted')) AS outcome"
     )
     daily = (
-        outcomes.dropDuplicates(["change_id"])
+        first_deliveries(outcomes, "change_id")
         .groupBy(F.to_date("changed_at").alias("change_day"), "outcome")
         .agg(
             F.count("*").alias("changes"),

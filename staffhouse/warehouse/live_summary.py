@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffhouse.concurrency import run_together
 from staffhouse.functions.money import total
+from staffhouse.operators.lookup import HotKeys, lookup
 from staffhouse.operators.rows import union_all
 from staffhouse.sources.keyed_table import KeyedTable
 from staffhouse.sources.scratch import materialize
@@ -15,6 +17,7 @@ from staffhouse.warehouse.changes import CHANGE_ORDER, take_newer_changes
 from staffhouse.warehouse.dimensions import identified
 from staffhouse.warehouse.facts import accepted_facts, judged_rows
 from staffhouse.warehouse.staging import typed_rows
+from staffhouse.warehouse.star import HOT_EMPLOYEES, hot_employees
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,13 @@ class LiveSummary:
     def start(self, draft: Draft, typed: DataFrame) -> None:
         """Store the summary of a full extract."""
         entries = accepted_facts(typed).selectExpr("emp_id", *self.groups, "salario", "1L AS weight")
-        draft.replace(self.table, self._summarize(draft.replace(self._ledger, entries)))
+        ledger = draft.replace(self._ledger, entries)
+        hot, _ = run_together(
+            draft.spark,
+            lambda: HotKeys.find(ledger, ["emp_id"]),
+            lambda: draft.replace(self.table, self._summarize(ledger)),
+        )
+        draft.notes.setdefault(HOT_EMPLOYEES, hot.lanes)
 
     def project(self, changes: DataFrame) -> DataFrame:
         """What the summary needs of each change that has an id. This works on a stream as well."""
@@ -52,7 +61,8 @@ class LiveSummary:
         """Take in a batch of projected changes. Those that are not newer than the ones applied have no effect."""
         entry = ["emp_id", *self.groups, "salario"]
         newer = take_newer_changes(draft, projected, KeyedTable(f"dw.{self.name}_changes", ("emp_id",)))
-        standing = _net(draft.read(self._ledger).join(newer, "emp_id", "left_semi"), entry)
+        changed = newer.select("emp_id")
+        standing = _net(lookup(draft.read(self._ledger), changed, ["emp_id"], "left_semi", hot_employees(draft)), entry)
         added = newer.where("makes_fact").selectExpr(*entry, "1L AS weight")
         entries = draft.append(self._ledger, added.unionByName(standing.withColumn("weight", -F.col("weight"))))
 

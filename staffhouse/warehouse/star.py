@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from staffhouse.concurrency import run_together
 from staffhouse.operators.lookup import HotKeys
 from staffhouse.sources.catalog import create_databases, define_view, pinned_relation
+from staffhouse.sources.keyed_table import is_keyed
 from staffhouse.sources.store import Release
 from staffhouse.warehouse import dimensions, model
 from staffhouse.warehouse.facts import FACT_COLUMNS, accepted_facts
@@ -92,6 +93,12 @@ def expose(release: Release, views: Sequence[View] = VIEWS, tables: Sequence[str
     run_together(spark, *[partial(define_view, spark, name, query) for name, query in queries.items()])
 
 
+def expose_all(release: Release) -> Release:
+    """Point the seven views, and the name of every plain table, at this release."""
+    expose(release, tables=[table for table in release.names() if not is_keyed(release, table)])
+    return release
+
+
 def _stored_relations(release: Release, pinned: dict[str, str]) -> dict[str, str]:
     if model.FACT.name not in release:
         raise LookupError(f"No warehouse has been published at {release.store.root}.")

@@ -4,9 +4,9 @@ import pytest
 
 from staffhouse.analytics.movement import changed_employees
 from staffhouse.expected import expected_queries
-from staffhouse.operators.constraints import constraint_violations
 from staffhouse.plans import incremental, merges
 from staffhouse.plans.loads import add_members, load_geography, load_star
+from staffhouse.plans.refresh import broken_constraints
 from staffhouse.sources.tables import CHANGES, EXTRACT, PREVIOUS_EXTRACT, read_table
 from staffhouse.warehouse import model, star, views
 from staffhouse.warehouse.dimensions import employees
@@ -55,20 +55,20 @@ def test_incremental_fact_resumes_ignores_replays_and_compacts(spark, store, sta
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        incremental.catch_up(store, changes, fail_in_the_second_batch)
-    finished = incremental.catch_up(store, changes, fail_in_the_second_batch, batches=1)
+        incremental.catch_up(store, changes, "fact", fail_in_the_second_batch)
+    finished = incremental.catch_up(store, changes, "fact", fail_in_the_second_batch, batches=1)
     assert sizes == [8, 4, 4]
     facts = incremental.facts_with_origin(finished)
     assert_same_rows(facts.select("change_id", "emp_id", "salario"), FINAL_FACTS)
-    assert incremental.catch_up(store, changes, incremental.merge_into_fact).number == finished.number
+    assert incremental.update_warehouse(store, changes).number == finished.number
 
     replay = store.draft()
     incremental.merge_into_fact(replay, changes)
-    for release in (replay.publish(), incremental.compact_warehouse(store)):
+    for release in (replay.publish(), incremental.compact_store(store)):
         assert_same_rows(incremental.facts_with_origin(release), facts)
         rejected = release.read(model.REJECTED_CHANGES).select("change_id", "reason")
         assert_same_rows(rejected, [(13, "missing_required"), (14, "no_gender")])
-        assert constraint_violations({table: release.read(table.name) for table in model.TABLES}).isEmpty()
+        assert broken_constraints(release).isEmpty()
         star.expose(release, [views.SALARY_BY_STATE])
         payroll = spark.table(views.SALARY_BY_STATE.name).select("estado", "folha_total")
         assert_same_rows(payroll, [("IL", 161000), ("TX", 62000)])
@@ -80,7 +80,7 @@ def test_summary_does_not_depend_on_batching_or_replay(spark, store, awkward_tab
     draft, changes = store.draft(), read_table(spark, awkward_tables, CHANGES)
     incremental.SALARY_BY_STATE.start(draft, staging_typed(spark, awkward_tables))
     draft.publish()
-    incremental.catch_up(store, changes, incremental.merge_into_summary, batches)
+    incremental.catch_up(store, changes, "summary", incremental.merge_into_summary, batches)
     replay = store.draft()
     incremental.merge_into_summary(replay, changes)
     expected = expected_queries()["mart_incremental_refresh"]

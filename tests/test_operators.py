@@ -14,7 +14,7 @@ from staffhouse.operators.distribution import exact_percentiles, value_ranks
 from staffhouse.operators.edit_distance import least_within_one_edit, pairs_one_edit_apart
 from staffhouse.operators.graph import connected_components, small_groups
 from staffhouse.operators.lookup import lookup, split_by_group_size
-from staffhouse.operators.ordering import SLICE, number_rows, sorted_slices, with_neighbour
+from staffhouse.operators.ordering import SLICE, as_of_join, number_rows, sorted_slices, with_neighbour
 from staffhouse.operators.sampling import stratified_sample
 from tests.comparison import assert_same_rows
 from tests.records import frame
@@ -50,6 +50,15 @@ def test_neighbours_are_found_across_slices_that_a_filter_has_emptied(spark, ste
     assert_same_rows(found.select("key", "time", "near"), expected)
 
 
+def test_as_of_join_carries_a_state_through_slices_that_have_none(spark):
+    random = Random(8)
+    states = sorted({(0, 3), (0, 4), (0, 950), *((random.randrange(1, 9), random.randrange(1000)) for _ in range(30))})
+    rows = [(random.choice([0, 0, random.randrange(12)]), time) for time in range(1000)] + states
+    expected = [(k, t, max((since for key, since in states if key == k and since <= t), default=None)) for k, t in rows]
+    tables = frame(spark, rows, "key int, at int"), frame(spark, states, "key int, since int")
+    assert_same_rows(as_of_join(*tables, ["key"], "at", "since", "state").select("key", "at", "state.since"), expected)
+
+
 def test_ranks_and_percentiles_are_exact(spark):
     random = Random(2)
     owners = ["a", "a", "b", None]

@@ -55,8 +55,7 @@ def loaded(spark, tmp_path_factory):
 
 @pytest.fixture
 def release(loaded):
-    star.expose(loaded, tables=loaded.names())
-    return loaded
+    return star.expose_all(loaded)
 
 
 def test_layer_counts(release):
