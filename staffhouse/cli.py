@@ -10,7 +10,7 @@ from staffhouse.functions.dates import MONTH_NAMES
 from staffhouse.jobs import JOBS
 from staffhouse.plans.csv_loads import refresh_from_csv
 from staffhouse.plans.incremental import compact_store, update_warehouse
-from staffhouse.plans.refresh import broken_constraints, layer_counts, refresh_warehouse
+from staffhouse.plans.refresh import RefreshOptions, broken_constraints, layer_counts, refresh_warehouse
 from staffhouse.plans.serving import publish_roles
 from staffhouse.session import build_session
 from staffhouse.sources.store import Store
@@ -21,11 +21,12 @@ from staffhouse.warehouse.access import GRANTS, AccessDenied, read_as
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild the warehouse from a folder of CSV files or a Parquet extract."""
+    how = RefreshOptions(options.language, options.strict)
     if options.format == "parquet":
         source = spark.read.schema(SCHEMAS[EXTRACT]).parquet(options.source)
-        return layer_counts(refresh_warehouse(source, options.warehouse, options.language))
+        return layer_counts(refresh_warehouse(source, options.warehouse, how))
     line_ending = "\r\n" if options.format == "csv-crlf" else "\n"
-    return layer_counts(refresh_from_csv(spark, options.source, options.warehouse, options.language, line_ending))
+    return layer_counts(refresh_from_csv(spark, options.source, options.warehouse, how, line_ending))
 
 
 def apply_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -58,6 +59,12 @@ def read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_as(spark, options.role, options.view)
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a SQL statement over the warehouse's tables and views, as its owner."""
+    star.expose_all(Store(spark, options.warehouse).current())
+    return spark.sql(options.statement)
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job on a folder of input tables."""
     return JOBS[options.job](spark, options.tables)
@@ -79,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command(refresh, "source", "warehouse")
     refreshing.add_argument("--format", choices=["csv", "csv-crlf", "parquet"], default="csv")
     refreshing.add_argument("--language", choices=MONTH_NAMES, default="en", help="of month and weekday names")
+    refreshing.add_argument("--strict", action="store_true", help="fail on anything unreadable or disputed")
     applying = command(apply_changes, "source", "warehouse")
     applying.add_argument("--batches", type=int, default=1)
     applying.add_argument("--since", help="skip changes made before this time, which the extract already holds")
@@ -86,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     command(compact, "warehouse")
     command(publish, "warehouse", "destination")
     command(read, "warehouse", "view").add_argument("--role", choices=GRANTS, required=True)
+    command(sql, "warehouse", "statement")
     running = command(run)
     running.add_argument("job", choices=JOBS, metavar="job")
     running.add_argument("tables")

@@ -22,6 +22,12 @@ def expand(sql: str) -> str:
     return re.sub(r"\{\{(\w+) ?([^}]*)\}\}", piece, sql)
 
 
+def yardstick(name: str) -> str:
+    """A statement from a `sql/yardsticks` folder: exact figures against which an estimate or side table is judged."""
+    [file] = _PACKAGE.glob(f"*/sql/yardsticks/{name}.sql")
+    return expand(file.read_text(encoding="utf-8"))
+
+
 def expected_queries() -> dict[str, str]:
     """One self-contained statement per job whose result SQL can state."""
     return {file.stem: expand(file.read_text(encoding="utf-8")) for file in sorted(_PACKAGE.glob("*/sql/*.sql"))}

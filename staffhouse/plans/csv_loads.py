@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staffhouse.audits.values import has_unreadable_value
 from staffhouse.concurrency import run_together
 from staffhouse.operators.rows import union_all
-from staffhouse.plans.refresh import load_with_reports, publish_warehouse
+from staffhouse.plans.refresh import RefreshOptions, load_with_reports, publish_warehouse
 from staffhouse.sources.csv_files import read_csv_records
 from staffhouse.sources.csv_records import malformed_records, parse_records, staged_records
 from staffhouse.sources.scratch import temporary_tables
@@ -73,7 +73,11 @@ def load_valid_files(records: DataFrame, store: Store) -> DataFrame:
 
 
 def refresh_from_csv(
-    spark: SparkSession, source: str, destination: str, language: str = "en", line_ending: str = "\n"
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    options: RefreshOptions = RefreshOptions(),
+    line_ending: str = "\n",
 ) -> Release:
     """Replace the warehouse at `destination` with one built from the CSV files under `source`.
 
@@ -87,8 +91,8 @@ def refresh_from_csv(
         refused = draft.replace(model.REFUSED_FILES, malformed.groupBy("file_name").agg(*per_file))
         sound = parse_records(records.join(refused, "file_name", "left_anti"))
         staged = draft.replace(model.STAGING, sound.selectExpr(*STAGING_COLUMNS))
-    load_with_reports(draft, staged, language)
-    return publish_warehouse(draft)
+    load_with_reports(draft, staged, options)
+    return publish_warehouse(draft, options)
 
 
 def stacked_marts(spark: SparkSession) -> DataFrame:

@@ -23,6 +23,9 @@ from staffhouse.warehouse.staging import staging_typed, typed_rows
 
 SALARY_BY_STATE = LiveSummary("salario_por_estado", ("state",), with_extremes=True)
 
+# The release note that keeps the key of a retired fact from being handed out again.
+_LAST_FACT_KEY = "last_fact_key"
+
 
 def catch_up(
     store: Store, changes: DataFrame, name: str, apply: Callable[[Draft, DataFrame], None], batches: int = 2
@@ -50,14 +53,14 @@ def merge_into_fact(draft: Draft, changes: DataFrame) -> None:
 
     def merge() -> None:
         newer = take_newer_changes(draft, identified(typed_rows(changes)))
-        last_key = draft.notes.get("last_fact_key") or highest_key(draft.read(FACT.name), FACT)
+        last_key = draft.notes.get(_LAST_FACT_KEY) or highest_key(draft.read(FACT.name), FACT)
         retired = newer.selectExpr("emp_id AS retired_emp_id", f"{last_key}L AS retired_up_to")
         added, _ = run_together(
             draft.spark,
-            lambda: load_star(draft, newer.where("NOT is_delete"), draft.notes.get("language", "en"), after=last_key),
+            lambda: load_star(draft, newer.where("NOT is_delete"), after=last_key),
             lambda: draft.append(RETIRED_FACTS, retired),
         )
-        draft.notes["last_fact_key"] = highest_key(added, FACT) or last_key
+        draft.notes[_LAST_FACT_KEY] = highest_key(added, FACT) or last_key
 
     run_together(draft.spark, merge, lambda: quarantine_rejected(draft, changes))
 

@@ -22,8 +22,12 @@ from staffhouse.warehouse import dimensions, model, star
 from staffhouse.warehouse.facts import FACT_ORDER, FIXED_KEYS, accepted_facts, extract_facts, with_fixed_keys
 from staffhouse.warehouse.staging import staging_typed
 
+# The release note that holds the calendar's language, so that days added later are named alike.
+LANGUAGE = "language"
+
 
 def highest_key(rows: DataFrame, table: Table) -> int:
+    """The greatest primary key among the rows, 0 if there are none."""
     return rows.agg(F.max(table.key)).first()[0] or 0
 
 
@@ -42,6 +46,8 @@ def add_members(draft: Draft, table: Table, members: DataFrame) -> None:
 
 
 def load_fixed_dimensions(draft: Draft) -> None:
+    """Store country, gender and the two band dimensions, unless they are there."""
+
     def load(table: Table) -> None:
         draft.replace(table.name, dimensions.fixed_dimension(draft.spark, table))
 
@@ -68,13 +74,13 @@ def note_hot_employees(draft: Draft, typed: DataFrame) -> None:
         draft.notes[star.HOT_EMPLOYEES] = HotKeys.find(typed, ["emp_id"]).lanes
 
 
-def load_dimensions(draft: Draft, typed: DataFrame, language: str = "en") -> None:
+def load_dimensions(draft: Draft, typed: DataFrame) -> None:
     """Bring all eight dimensions up to date with the typed rows."""
     run_together(
         draft.spark,
         lambda: add_members(draft, model.EMPLOYEE, dimensions.employees(typed)),
         lambda: load_geography(draft, typed),
-        lambda: add_members(draft, model.CALENDAR, dimensions.calendar(typed, language)),
+        lambda: add_members(draft, model.CALENDAR, dimensions.calendar(typed, draft.notes.get(LANGUAGE, "en"))),
         lambda: load_fixed_dimensions(draft),
         lambda: note_hot_employees(draft, typed),
     )
@@ -95,7 +101,7 @@ def resolve_keys(draft: Draft, facts: DataFrame) -> DataFrame:
 
 
 def load_star(
-    draft: Draft, typed: DataFrame, language: str = "en", after: int = 0, before_fact: Callable[[], None] = lambda: None
+    draft: Draft, typed: DataFrame, after: int = 0, before_fact: Callable[[], None] = lambda: None
 ) -> DataFrame:
     """Store the dimensions, then the accepted rows as facts numbered from `after` + 1; return those as stored.
 
@@ -106,7 +112,7 @@ def load_star(
             draft.spark,
             # Sorting reads its input twice, and stored facts are cheaper to read again than to parse again.
             lambda: number_rows(materialize(accepted_facts(typed)), FACT_ORDER, model.FACT.key, after),
-            lambda: load_dimensions(draft, typed, language),
+            lambda: load_dimensions(draft, typed),
         )
         before_fact()
         return draft.append(model.FACT.name, model.FACT.conform(resolve_keys(draft, numbered)))

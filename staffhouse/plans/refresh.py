@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from contextlib import suppress
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,57 +12,64 @@ from staffhouse.audits.values import unreadable_value_counts
 from staffhouse.concurrency import run_together
 from staffhouse.operators.constraints import constraint_violations
 from staffhouse.operators.rows import union_all
-from staffhouse.plans.loads import load_star
+from staffhouse.plans.loads import LANGUAGE, load_star
 from staffhouse.sources.store import Draft, Release, Store
-from staffhouse.sources.tables import EXTRACT, PREVIOUS_EXTRACT, literal_table, read_table
+from staffhouse.sources.tables import EXTRACT, PREVIOUS_EXTRACT, STAGING_COLUMNS, literal_table, read_table
 from staffhouse.warehouse import model, star
 from staffhouse.warehouse.facts import rejected_rows
 from staffhouse.warehouse.staging import typed_columns, typed_rows
 
 logger = logging.getLogger(__name__)
 
-StepListener = Callable[[str], None]
-
 
 class IntegrityError(RuntimeError):
-    """The new tables break a declared constraint, so they were not published."""
+    """The new tables failed a check, so they were not published."""
 
 
 class RefreshStopped(Exception):
-    """Raised by a step listener to call a refresh off."""
+    """Raised from `RefreshOptions.before_step` to call a refresh off."""
 
 
-def log_step(step: str) -> None:
+def _log_step(step: str) -> None:
     logger.info("Refresh is starting its step: %s", step)
 
 
-def refresh_warehouse(
-    source: DataFrame, destination: str, language: str = "en", before_step: StepListener = log_step
-) -> Release:
-    """Replace the warehouse at `destination` with one built from the staged rows `source`, and name its views.
+@dataclass(frozen=True)
+class RefreshOptions:
+    """How to run a full refresh.
 
-    `before_step` hears of the steps 'dimensions', 'fact' and 'publish'. If it raises, or anything fails, readers
-    keep the previous warehouse and the refresh can simply be started again.
+    `language` is that of the calendar's names. With `strict`, an unreadable value, a disputed region or a refused
+    file fails the refresh instead of being reported. `before_step` hears of the steps 'dimensions', 'fact' and
+    'publish', and may raise to stop there.
+    """
+
+    language: str = "en"
+    strict: bool = False
+    before_step: Callable[[str], None] = _log_step
+
+
+def refresh_warehouse(source: DataFrame, destination: str, options: RefreshOptions = RefreshOptions()) -> Release:
+    """Replace the warehouse at `destination` with one built from the staff records `source`, and name its views.
+
+    If the refresh fails or is stopped, readers keep the previous warehouse and it can simply be started again.
     """
     draft = Store(source.sparkSession, destination).draft(from_scratch=True)
+    staged = source.selectExpr(*[f"string({column}) AS {column}" for column in STAGING_COLUMNS])
     run_together(
-        draft.spark,
-        lambda: load_with_reports(draft, source, language, before_step),
-        lambda: draft.replace(model.STAGING, source),
+        draft.spark, lambda: load_with_reports(draft, staged, options), lambda: draft.replace(model.STAGING, staged)
     )
-    before_step("publish")
-    return publish_warehouse(draft)
+    return publish_warehouse(draft, options)
 
 
-def load_with_reports(draft: Draft, staged: DataFrame, language: str, before_step: StepListener = log_step) -> None:
+def load_with_reports(draft: Draft, staged: DataFrame, options: RefreshOptions) -> None:
     """Store dimensions and fact, the rejected rows with their reasons, and the count of unreadable values."""
-    draft.notes["language"] = language
-    before_step("dimensions")
+    draft.notes[LANGUAGE] = options.language
+    options.before_step("dimensions")
     run_together(
         draft.spark,
-        lambda: load_star(draft, typed_rows(staged), language, before_fact=lambda: before_step("fact")),
+        lambda: load_star(draft, typed_rows(staged), before_fact=lambda: options.before_step("fact")),
         lambda: draft.replace(model.REJECTED_ROWS, rejected_rows(staged, shown=list(typed_columns()))),
-        lambda: draft.replace(model.UNREADABLE_VALUES, unreadable_value_counts(staged)),
+        lambda: draft.replace(model.UNREADABLE_VALUES, unreadable_value_counts(staged).where("violations > 0")),
     )
 
 
@@ -70,11 +78,16 @@ def broken_constraints(release: Release) -> DataFrame:
     return constraint_violations({table: release.read(table.name) for table in model.TABLES})
 
 
-def publish_warehouse(draft: Draft) -> Release:
-    """Publish the draft if it breaks no constraint, and point the catalog at it."""
-    broken = broken_constraints(draft).collect()
-    if broken:
-        raise IntegrityError("; ".join(f"{rule} on {subject}: {rows} rows" for rule, subject, rows in broken))
+def publish_warehouse(draft: Draft, options: RefreshOptions = RefreshOptions()) -> Release:
+    """Publish the draft if it passes its checks, and point the catalog at it."""
+    options.before_step("publish")
+    problems = [f"{rule} on {subject}: {rows} rows" for rule, subject, rows in broken_constraints(draft).collect()]
+    if options.strict:
+        reports = (model.UNREADABLE_VALUES, model.DISPUTED_REGIONS, model.REFUSED_FILES)
+        filled = [report for report in reports if report in draft and not draft.read(report).isEmpty()]
+        problems += [f"see {report} at {draft.folders(report)[0]}" for report in filled]
+    if problems:
+        raise IntegrityError("; ".join(problems))
     return star.expose_all(draft.publish())
 
 
@@ -106,7 +119,7 @@ def warehouse_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     refresh_warehouse(read_table(spark, folder, PREVIOUS_EXTRACT), store.root)
     before = seen_by_readers("before")
     with suppress(RefreshStopped):
-        refresh_warehouse(extract, store.root, before_step=stop_before_fact)
+        refresh_warehouse(extract, store.root, RefreshOptions(before_step=stop_before_fact))
     stopped = seen_by_readers("stopped")
     refresh_warehouse(extract, store.root)
     return union_all([before, stopped, seen_by_readers("restarted")])

@@ -1,25 +1,35 @@
-"""Spark settings that suit the warehouse's jobs."""
+"""Spark settings that suit the warehouse's jobs. Results do not depend on any of them."""
+
+from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+AT_STARTUP = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins on a dominant key (the head office, a placeholder id) are split at run time.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Up to this measured size a dimension is broadcast, which spares the fact a shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # Beyond 2,000 partitions Spark reports average block sizes, which would hide such a key.
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load has more generated stages than the 100 that Spark keeps compiled, and each batch repeats them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+UNLESS_SET = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Up to this size a dimension is broadcast, which spares the fact a shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session with `DEFAULTS`, which `settings` override."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("staffhouse").config(conf=conf).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or fetch a session with the settings above, which `settings` override."""
+    spark = SparkSession.builder.appName("staffhouse").config(map={**AT_STARTUP, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark, UNLESS_SET)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves open, and return their keys."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    return open_keys

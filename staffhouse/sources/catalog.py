@@ -10,6 +10,7 @@ FILES_DATABASE = "staffhouse_files"
 
 
 def create_databases(release: Release, names: Iterable[str]) -> None:
+    """Create the databases that are missing, inside the store's folder."""
     for name in {FILES_DATABASE, *names}:
         location = _quoted(f"{release.store.root}/{name}")
         release.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")

@@ -23,7 +23,8 @@ def read_csv_records(spark: SparkSession, folder: str, line_ending: str = "\n")
     lines = _place_lines(materialize(_read_lines(spark, folder, line_ending)))
     spans_lines = (F.col("odd") == 1) | (F.col("odd_before") % 2 == 1)
     single = lines.where(~spans_lines).selectExpr("file_name", "line_no AS record_no", "line AS record_text")
-    return single.unionByName(_join_lines(lines.where(spans_lines), line_ending))
+    joined = _join_lines(materialize(lines.where(spans_lines)), line_ending)
+    return single.unionByName(materialize(joined))
 
 
 def _read_lines(spark: SparkSession, folder: str, line_ending: str) -> DataFrame:

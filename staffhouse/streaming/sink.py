@@ -6,14 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from staffhouse.session import fill_in_settings
 from staffhouse.sources.scratch import temporary_tables
 from staffhouse.sources.store import Draft, Store
 
 # No event may be dropped for lateness, so there is no watermark and state outgrows the heap. RocksDB holds it on disk.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -50,18 +50,17 @@ def write_to_store(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    with _state_on_disk(stream.sparkSession):
         return writer.foreachBatch(publish_once).start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Use RocksDB unless the session has chosen another store. A stream copies the settings when it starts."""
+    uses_rocksdb = spark.conf.get(_PROVIDER, None) in (None, _STATE_ON_DISK[_PROVIDER])
+    filled = fill_in_settings(spark, _STATE_ON_DISK) if uses_rocksdb else []
     try:
         yield
     finally:
-        for key in open_keys:
+        for key in filled:
             spark.conf.unset(key)

@@ -24,6 +24,7 @@ class AccessDenied(PermissionError):
 
 
 def granted_views(role: str) -> list[str]:
+    """The qualified names that a role may read. An unknown role is refused."""
     if role not in GRANTS:
         raise AccessDenied(f"Unknown role {role!r}; the roles are {', '.join(GRANTS)}.")
     return [view.name for view in GRANTS[role]]

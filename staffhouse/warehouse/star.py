@@ -23,6 +23,7 @@ HOT_EMPLOYEES = "hot_employees"
 
 
 def hot_employees(release: Release) -> HotKeys:
+    """The ids that the release's first load found to dominate."""
     return HotKeys(release.notes.get(HOT_EMPLOYEES, ()))
 
 

@@ -6,7 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from staffhouse.expected import expand
 from staffhouse.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -19,7 +18,7 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
             path = Path(folder) / f"{table}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        result = connection.sql(expand(sql))
+        result = connection.sql(sql)
         types = [str(data_type).lower() for data_type in result.types]
         return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)], result.fetchall()
 

@@ -5,13 +5,13 @@ import pytest
 from staffhouse.analytics.movement import changed_employees
 from staffhouse.expected import expected_queries
 from staffhouse.plans import incremental, merges
-from staffhouse.plans.loads import add_members, load_geography, load_star
+from staffhouse.plans.loads import add_members, load_geography, load_star, stored_star
 from staffhouse.plans.refresh import broken_constraints
 from staffhouse.sources.tables import CHANGES, EXTRACT, PREVIOUS_EXTRACT, read_table
 from staffhouse.warehouse import model, star, views
 from staffhouse.warehouse.dimensions import employees
-from staffhouse.warehouse.facts import FACT_COLUMNS
-from staffhouse.warehouse.staging import staging_typed
+from staffhouse.warehouse.facts import accepted_facts
+from staffhouse.warehouse.staging import staging_typed, typed_rows
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.records import delete, feed, staff, staged, typed, upsert
 
@@ -36,12 +36,11 @@ def standing_warehouse(spark, store):
     return draft.publish()
 
 
-def test_incremental_fact_equals_a_load_of_the_merged_extract(spark, tables):
-    facts, columns = incremental.fact_incremental_load(spark, tables), ", ".join(FACT_COLUMNS)
-    merged = "WITH merged AS {{merged_extract}} SELECT change_id, " + columns + " FROM {{facts merged}}"
-    assert_matches_sql(facts.drop("fato_id"), tables, merged)
-    untouched = f"SELECT fato_id, {columns}" + " FROM {{facts rh_raw}} ANTI JOIN {{typed rh_changes}} USING (emp_id)"
-    assert_matches_sql(facts.where("change_id IS NULL").drop("change_id"), tables, untouched)
+def test_fact_merged_in_four_batches_equals_a_load_of_the_merged_extract(spark, awkward_tables):
+    store, changes = stored_star(spark, awkward_tables).store, read_table(spark, awkward_tables, CHANGES)
+    facts = incremental.facts_with_origin(incremental.update_warehouse(store, changes, batches=4))
+    merged = typed_rows(merges.staging_merge_changes(spark, awkward_tables))
+    assert_same_rows(facts.drop("fato_id"), accepted_facts(merged, "change_id"))
     assert facts.select("fato_id").distinct().count() == facts.count()
 
 

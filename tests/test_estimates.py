@@ -8,7 +8,7 @@ import pytest
 
 from staffhouse.analytics.estimates import approx_distinct_employees, approx_frequent_values, approx_salary_quantiles
 from staffhouse.audits.payroll import salary_outliers, stratified_audit_sample
-from staffhouse.expected import expected_queries
+from staffhouse.expected import expected_queries, yardstick
 from staffhouse.warehouse.facts import extract_facts
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.records import facts, staff
@@ -20,11 +20,7 @@ def tables(request) -> str:
 
 
 def test_distinct_employees(spark, tables):
-    exact = sql_rows(
-        tables,
-        """SELECT estado, year(data_admissao) AS hired, count(*), count(DISTINCT emp_id)
-        FROM {{facts rh_raw}} GROUP BY CUBE (estado, hired)""",
-    )
+    exact = sql_rows(tables, yardstick("distinct_employees"))
     estimates = approx_distinct_employees(spark, tables).collect()
     assert_same_rows([row[:3] for row in estimates], [row[:3] for row in exact])
     true_counts = {row[:2]: row[3] for row in exact}
@@ -33,8 +29,7 @@ def test_distinct_employees(spark, tables):
 
 
 def test_salary_quantiles(spark, tables):
-    sql = "SELECT estado, list(salario::DOUBLE ORDER BY salario) FROM {{facts rh_raw}} GROUP BY ROLLUP (estado)"
-    salaries = dict(sql_rows(tables, sql))
+    salaries = dict(sql_rows(tables, yardstick("sorted_salaries")))
     rows = approx_salary_quantiles(spark, tables).collect()
     expected = [(state, percent, len(paid)) for state, paid in salaries.items() for percent in (10, 25, 50, 75, 90, 99)]
     assert_same_rows([row[:3] for row in rows], expected)
@@ -45,24 +40,15 @@ def test_salary_quantiles(spark, tables):
 
 
 def test_frequent_values(spark, tables):
-    sql = """
-        SELECT name, value, count(*) FROM (
-            UNPIVOT (SELECT emp_id::VARCHAR AS emp_id, email, ssn, city, state FROM {{typed rh_raw}}) ON *
-        ) WHERE value != '' GROUP BY ALL"""
-    counts = {(name, value): count for name, value, count in sql_rows(tables, sql)}
-    [(n,)] = sql_rows(tables, "SELECT count(*) FROM rh_raw")
+    exact = sql_rows(tables, yardstick("value_counts"))
+    counts, n = {(name, value): count for name, value, count, _ in exact}, exact[0][3]
     found = {(name, value): count for name, value, count in approx_frequent_values(spark, tables).collect()}
     assert {key for key, count in counts.items() if count >= 0.003 * n} <= found.keys()
     assert all(counts[key] >= 0.002 * n and abs(count - counts[key]) <= 0.001 * n for key, count in found.items())
 
 
 def test_audit_sample_fills_every_quota_with_real_facts_and_without_bias(spark, tables):
-    sql = """
-        SELECT estado, faixa_salarial, emp_id, salario,
-               (rank() OVER (s ORDER BY salario) - 1 + count(*) OVER (s ORDER BY salario)) / 2 / count(*) OVER s,
-               (rank() OVER (s ORDER BY emp_id) - 1 + count(*) OVER (s ORDER BY emp_id)) / 2 / count(*) OVER s
-        FROM {{facts rh_raw}} WINDOW s AS (PARTITION BY estado, faixa_salarial)"""
-    population = sql_rows(tables, sql)
+    population = sql_rows(tables, yardstick("standing_in_stratum"))
     sample = stratified_audit_sample(spark, tables).collect()
     sizes = Counter(row[:2] for row in population)
     draws = [(*stratum, draw + 1, size) for stratum, size in sizes.items() for draw in range(ceil(size / 50))]

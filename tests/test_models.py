@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from staffhouse.expected import yardstick
 from staffhouse.models.attrition import leaver_risk_model, leaving_risk
 from staffhouse.models.cross_fitting import FOLDS, cross_fit, fold_of
 from staffhouse.models.pay import adjusted_pay_gap, expected_salaries, gap_within_places, salary_model
@@ -53,10 +54,7 @@ def test_cross_fit_equals_a_dense_fit_without_the_fold(spark, logistic):
 
 
 def test_adjusted_gap_equals_least_squares_with_a_dummy_per_city(spark, tables):
-    sql = """
-        SELECT dense_rank() OVER (ORDER BY state, city) - 1, ln(salario), gender = 'F', idade_anos, tempo_empresa_anos
-        FROM {{facts rh_raw}} WHERE gender != 'U' AND salario > 0 AND tempo_empresa_anos IS NOT NULL"""
-    data = np.array(sql_rows(tables, sql), dtype=float)
+    data = np.array(sql_rows(tables, yardstick("pay_gap_observations")), dtype=float)
     cities = data[:, 0].astype(int)
     coefficients = np.linalg.lstsq(np.column_stack([data[:, 2:], np.eye(cities.max() + 1)[cities]]), data[:, 1])[0]
     terms, found, observations = zip(*adjusted_pay_gap(spark, tables).collect())
@@ -78,12 +76,11 @@ def test_an_undetermined_gap_is_null(spark, fields):
 
 
 def test_salary_model_is_as_good_out_of_fold_as_a_linear_fit_in_sample(spark, realistic_tables):
-    sql = "SELECT ln(salario), idade_anos, coalesce(tempo_empresa_anos, 0) FROM {{facts rh_raw}} WHERE salario > 0"
-    data = np.array(sql_rows(realistic_tables, sql), dtype=float)
+    paid = sql_rows(realistic_tables, yardstick("paid_facts"))
+    data = np.array([row[3:] for row in paid], dtype=float)
     linear_error = np.sqrt(np.linalg.lstsq(with_constant(data[:, 1:]), data[:, 0])[1][0] / len(data))
     result = salary_model(spark, realistic_tables)
-    paid = "SELECT emp_id, estado, salario FROM {{facts rh_raw}} WHERE salario > 0"
-    assert_matches_sql(result.drop("fold", "salario_previsto"), realistic_tables, paid)
+    assert_same_rows(result.drop("fold", "salario_previsto"), [row[:3] for row in paid])
     assert result.selectExpr("sqrt(avg(pow(ln(salario_previsto / salario), 2)))").first()[0] <= 1.02 * linear_error
     assert all(0.16 < count / len(data) < 0.24 for _, count in result.groupBy("fold").count().collect())
 
@@ -98,11 +95,7 @@ def test_a_folds_own_salaries_and_anyones_gender_do_not_reach_its_predictions(sp
 
 
 def test_leaver_risk_is_calibrated_and_ranks_as_well_as_a_logistic_fit_in_sample(spark, realistic_tables):
-    sql = """
-        SELECT emp_id, emp_id NOT IN (SELECT emp_id FROM {{employees rh_raw}}), coalesce(min(age_in_yrs), 0),
-               coalesce(min(age_in_company), 0), coalesce(min(last_hike_percent), 0)
-        FROM {{typed rh_prev}} WHERE emp_id IS NOT NULL GROUP BY emp_id ORDER BY emp_id"""
-    employees = sql_rows(realistic_tables, sql)
+    employees = sql_rows(realistic_tables, yardstick("departures"))
     result = sorted(leaver_risk_model(spark, realistic_tables).collect())
     assert [row[:2] for row in result] == [row[:2] for row in employees]
     data, risks = np.array(employees, dtype=float), np.array([row.risk for row in result])
@@ -139,10 +132,7 @@ def best_kmeans_cost(points: np.ndarray, runs: int = 10) -> float:
 
 def test_segments_are_as_tight_as_the_best_of_ten_kmeans_runs(spark, tables):
     result = workforce_segments(spark, tables)
-    complete = """
-        SELECT emp_id, idade_anos, tempo_empresa_anos, salario, percentual_ultimo_aumento FROM {{facts rh_raw}}
-        WHERE salario > 0 AND tempo_empresa_anos + percentual_ultimo_aumento IS NOT NULL"""
-    assert_matches_sql(result.drop("segment"), tables, complete)
+    assert_matches_sql(result.drop("segment"), tables, yardstick("complete_profiles"))
     data = np.array(result.drop("emp_id").collect(), dtype=float)
     points, segments = data[:, :4], data[:, 4].astype(int)
     points[:, 2] = np.log(points[:, 2])

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from staffhouse.expected import expected_queries
+from staffhouse.expected import expected_queries, yardstick
 from staffhouse.plans.csv_loads import STAGED_RECORDS
 from staffhouse.sources.store import Draft, Store
 from staffhouse.sources.tables import ACCESS_REQUESTS, CHANGES, CSV_RECORDS, stream_table
 from staffhouse.streaming import access_log, change_feed, deliveries
+from staffhouse.streaming.redeliveries import thin_out_copies
 from staffhouse.warehouse.dimensions import places
 from staffhouse.warehouse.model import MALFORMED_RECORDS
 from staffhouse.warehouse.staging import staging_typed
@@ -59,13 +60,8 @@ STREAMS = {
 }
 SIDE_TABLES = {
     STAGED_RECORDS: expected_queries()["csv_stage"],
-    MALFORMED_RECORDS: """
-        SELECT file_name, record_no, record_text FROM rh_csv JOIN {{csv_rows}} USING (file_name, record_no)
-        WHERE NOT well_formed""",
-    change_feed.REJECTED_UPSERTS: """
-        SELECT DISTINCT reason, change_id, changed_at, raw.emp_id, raw.gender, raw.date_of_birth, raw.age_in_yrs,
-               raw.date_of_joining, raw.salary, raw.city, raw.state
-        FROM {{judged rh_changes}} WHERE NOT is_delete AND reason IS NOT NULL""",
+    MALFORMED_RECORDS: yardstick("malformed_records"),
+    change_feed.REJECTED_UPSERTS: yardstick("rejected_upserts"),
 }
 
 
@@ -140,3 +136,16 @@ def test_a_stream_refuses_to_start_over_on_tables_that_it_has_filled(spark, stor
     deliver(tmp_path, ACCESS_REQUESTS, [request(1, 0, 7)])
     with pytest.raises(StreamingQueryException, match="is behind"):
         access_log.alert_on_denials(stream_table(spark, str(tmp_path), ACCESS_REQUESTS), store).awaitTermination()
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    events = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, 0, id) AS event_id")
+    thinned = [row.event_id for row in thin_out_copies(events, "event_id").collect()]
+    assert len(set(thinned)) == 20_001 and thinned.count(0) == 3
+
+
+def test_a_session_may_choose_another_state_store(spark, awkward_tables, configure):
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    configure({"spark.sql.streaming.stateStore.providerClass": in_memory})
+    findings = access_log.stream_access_after_leaving(spark, awkward_tables)
+    assert_matches_sql(findings, awkward_tables, expected_queries()["stream_access_after_leaving"])

@@ -6,7 +6,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from staffhouse.plans.refresh import IntegrityError, RefreshStopped, layer_counts, publish_warehouse, refresh_warehouse
+from staffhouse.plans.refresh import (
+    IntegrityError,
+    RefreshOptions,
+    RefreshStopped,
+    layer_counts,
+    publish_warehouse,
+    refresh_warehouse,
+)
 from staffhouse.plans.serving import preview_views, publish_role, publish_roles, role_store
 from staffhouse.warehouse import model, star, views
 from staffhouse.warehouse.access import AccessDenied, read_as
@@ -70,7 +77,7 @@ def test_tables_have_their_declared_types_under_their_names(spark, release):
 def test_what_was_not_loaded_is_reported(release):
     reasons = Counter(row.reason for row in release.read(model.REJECTED_ROWS).collect())
     assert reasons == dict(missing_required=3, no_age_band=3, no_salary_band=2, no_gender=1, no_location=1, no_state=1)
-    assert_same_rows(release.read(model.UNREADABLE_VALUES).where("violations > 0"), [("salary", 23, 1)])
+    assert_same_rows(release.read(model.UNREADABLE_VALUES), [("salary", 23, 1)])
     disputed = release.read(model.DISPUTED_REGIONS).select("city", "state", "regions")
     assert_same_rows(disputed, [("Springfield", "IL", 2)])
 
@@ -160,8 +167,14 @@ def test_damaged_tables_are_not_published(loaded, table, damage, rule):
     assert loaded.store.current().number == loaded.number
 
 
+def test_a_strict_refresh_fails_on_what_a_lenient_one_reports(loaded):
+    with pytest.raises(IntegrityError, match="unreadable_values.*disputed_regions"):
+        publish_warehouse(loaded.store.draft(), RefreshOptions(strict=True))
+    assert loaded.store.current().number == loaded.number
+
+
 def test_a_stopped_refresh_shows_nothing_and_a_rerun_gives_the_same_keys(spark, loaded, store, as_on_a_cluster):
-    refresh_warehouse(staged(spark, [staff(99)]), store.root, language="pt")
+    refresh_warehouse(staged(spark, [staff(99)]), store.root, RefreshOptions(language="pt", strict=True))
     shuffled = staged(spark, reversed(EXTRACT)).repartition(5)
 
     def stop(step):
@@ -169,7 +182,7 @@ def test_a_stopped_refresh_shows_nothing_and_a_rerun_gives_the_same_keys(spark,
             raise RefreshStopped
 
     with pytest.raises(RefreshStopped):
-        refresh_warehouse(shuffled, store.root, before_step=stop)
+        refresh_warehouse(shuffled, store.root, RefreshOptions(before_step=stop))
     assert_same_rows(spark.table(views.FLAT.name).select("cod_funcionario", "mes_admissao"), [(99, "Março")])
 
     rerun = refresh_warehouse(shuffled, store.root)
