@@ -14,7 +14,7 @@ from staffhouse.plans.refresh import RefreshOptions, broken_constraints, layer_c
 from staffhouse.plans.serving import publish_roles
 from staffhouse.session import build_session
 from staffhouse.sources.store import Store
-from staffhouse.sources.tables import CHANGES, EXTRACT, SCHEMAS
+from staffhouse.sources.tables import CHANGES, EXTRACT, SCHEMAS, read_parquet
 from staffhouse.warehouse import star
 from staffhouse.warehouse.access import GRANTS, AccessDenied, read_as
 
@@ -23,7 +23,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild the warehouse from a folder of CSV files or a Parquet extract."""
     how = RefreshOptions(options.language, options.strict)
     if options.format == "parquet":
-        source = spark.read.schema(SCHEMAS[EXTRACT]).parquet(options.source)
+        source = read_parquet(spark, options.source, SCHEMAS[EXTRACT])
         return layer_counts(refresh_warehouse(source, options.warehouse, how))
     line_ending = "\r\n" if options.format == "csv-crlf" else "\n"
     return layer_counts(refresh_from_csv(spark, options.source, options.warehouse, how, line_ending))
@@ -31,7 +31,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def apply_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring the fact up to date with the changes that arrived since the last run."""
-    changes = spark.read.schema(SCHEMAS[CHANGES]).parquet(options.source)
+    changes = read_parquet(spark, options.source, SCHEMAS[CHANGES])
     if options.since:
         changes = changes.where(changes.changed_at >= options.since)
     return layer_counts(update_warehouse(Store(spark, options.warehouse), changes, options.batches))

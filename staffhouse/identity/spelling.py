@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staffhouse.functions.text import FULL_NAME, is_filled
 from staffhouse.operators.edit_distance import least_within_one_edit, pairs_one_edit_apart
+from staffhouse.operators.ordering import number_rows
 from staffhouse.operators.rows import keep_where
 from staffhouse.sources.scratch import materialize
 from staffhouse.warehouse.dimensions import places
@@ -13,16 +14,14 @@ from staffhouse.warehouse.staging import staging_typed
 
 def likely_spellings(locations: DataFrame) -> DataFrame:
     """For each city, the most common city of its state that has more rows and is at most one edit away, case aside."""
-    named = materialize(locations.select("state", "city", "staging_rows", F.lower("city").alias("name")))
-    preference = F.struct((-F.col("staging_rows")).alias("fewer_rows"), "city", "name")
-    best = least_within_one_edit(named, ["state"], "name", preference, "best")
-    suggestions = named.join(best, ["state", "name"]).selectExpr(
-        "state",
-        "city",
-        "staging_rows",
-        "best.city AS suggested_city",
-        "-best.fewer_rows AS suggested_rows",
-        "int(best.name != name) AS distance",
+    named = locations.selectExpr("state", "city", "staging_rows", "lower(city) AS name", "-staging_rows AS rarity")
+    ranked = number_rows(named, ["state", "rarity", "city"], "rank")
+    best = least_within_one_edit(ranked, ["state"], "name", "rank", "best_rank")
+    candidates = ranked.selectExpr(
+        "rank AS best_rank", "city AS suggested_city", "staging_rows AS suggested_rows", "name AS suggested_name"
+    )
+    suggestions = best.join(ranked, "rank").join(candidates, "best_rank").selectExpr(
+        "state", "city", "staging_rows", "suggested_city", "suggested_rows", "int(name != suggested_name) AS distance"
     )
     return suggestions.where("suggested_rows > staging_rows")
 

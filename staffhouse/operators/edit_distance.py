@@ -8,7 +8,7 @@ the join key, so a block of any size is spread over all tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffhouse.operators.lookup import split_by_group_size
@@ -56,9 +56,12 @@ def pairs_one_edit_apart(rows: DataFrame, block: Sequence[str], text: str) -> Da
     return pairs.where(" AND ".join(verified)).select("one", "other")
 
 
-def least_within_one_edit(rows: DataFrame, block: Sequence[str], text: str, value: Column, name: str) -> DataFrame:
-    """Per block and text, the least `value` among the rows whose text is equal or one edit away. No pair is listed."""
-    listed = _with_gaps(rows.select(*block, text, value.alias(name)), text).withColumn("rest", F.md5("rest"))
-    least = listed.groupBy(*block, "rest", F.col("gap").alias("other_gap")).agg(F.min(name).alias(name))
-    near = listed.drop(name).join(least.hint("merge"), [*block, "rest"]).where(_GAPS_FIT)
-    return near.groupBy(*block, text).agg(F.min(name).alias(name))
+def least_within_one_edit(rows: DataFrame, block: Sequence[str], text: str, rank: str, name: str) -> DataFrame:
+    """For each row's unique `rank`, as `name`, the least rank among its block's texts that are at most one edit away.
+
+    Every listed text keeps only its least rank, so no pair is ever formed.
+    """
+    listed = _with_gaps(rows, text).select(*block, F.unhex(F.md5("rest")).alias("rest"), "gap", rank)
+    least = listed.groupBy(*block, "rest", F.col("gap").alias("other_gap")).agg(F.min(rank).alias(name))
+    near = listed.join(least.hint("merge"), [*block, "rest"]).where(_GAPS_FIT)
+    return near.groupBy(rank).agg(F.min(name).alias(name))

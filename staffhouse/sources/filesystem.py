@@ -26,6 +26,14 @@ class Location:
         matches = self._system.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def unsplittable_rows(self) -> int:
+        """The number of rows if this is a Parquet file with a single row group, else 0."""
+        if not self._system.isFile(self._path):
+            return 0
+        reader = self._spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        row_groups = reader.readFooter(self._system.getConf(), self._path).getBlocks()
+        return row_groups[0].getRowCount() if len(row_groups) == 1 else 0
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

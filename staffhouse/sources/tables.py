@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staffhouse.sources.filesystem import Location
+
 # The 37 fields of a staff record, in the order in which files deliver them.
 STAGING_COLUMNS = tuple(
     """
@@ -43,9 +45,21 @@ SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or folder of files.
+
+    A row group is read by one task, and some exporters write a whole file as one. A large file of that kind is dealt
+    out to all cores, since parsing its text costs more than moving it. No other input is shuffled.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    if Location(spark, path).unsplittable_rows() < 100_000:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism)
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The table `<folder>/<table>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+    """The input table `<folder>/<table>.parquet`."""
+    return read_parquet(spark, f"{folder}/{table}.parquet", SCHEMAS[table])
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 2000) -> DataFrame:

@@ -120,9 +120,10 @@ def test_pairs_one_edit_apart(spark, words):
 
 
 def test_least_within_one_edit(spark, words):
-    rows = frame(spark, words, "block int, word string")
-    found = least_within_one_edit(rows, ["block"], "word", F.col("word"), "least")
-    expected = [(b, w, min(v for c, v in words if c == b and edit_distance(v, w) <= 1)) for b, w in words]
+    ranked = [(rank, *word) for rank, word in enumerate(Random(9).sample(words, len(words)))]
+    rows = frame(spark, ranked, "rank int, block int, word string")
+    found = least_within_one_edit(rows, ["block"], "word", "rank", "least")
+    expected = [(r, min(s for s, c, v in ranked if c == b and edit_distance(v, w) <= 1)) for r, b, w in ranked]
     assert_same_rows(found, expected)
 
 

@@ -5,13 +5,15 @@ import re
 from collections import Counter
 from contextlib import redirect_stdout
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffhouse.jobs import JOBS
 from staffhouse.operators.lookup import HotKeys, lookup
-from staffhouse.sources.tables import CHANGES, EXTRACT
+from staffhouse.sources.tables import CHANGES, EXTRACT, read_parquet
 from staffhouse.warehouse.facts import DECIDING_COLUMNS, extract_facts
 from tests.comparison import assert_same_rows
 from tests.records import deliver, staff, upsert
@@ -63,6 +65,15 @@ def test_ranges_and_totals_need_no_nested_loop(spark, sample_tables, job):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_only_a_large_file_of_one_row_group_is_dealt_out(spark, tmp_path):
+    numbers = pa.table({"n": range(120_000), "unused": range(120_000)})
+    for name, group_size in [("whole", 120_000), ("split", 60_000)]:
+        pq.write_table(numbers, tmp_path / name, row_group_size=group_size)
+    whole, split = (read_parquet(spark, str(tmp_path / name), "n long, unused long") for name in ("whole", "split"))
+    assert largest_share(whole) < 0.15 and "unused" not in final_plan(whole.select("n"))
+    assert "Exchange" not in final_plan(split)
+
+
 def test_lookup_lets_a_hot_key_be_split_where_a_plain_join_does_not(spark, skew_shows_early):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     sizes = rows.groupBy("key").count()
