@@ -50,22 +50,21 @@ def salary_outliers(facts: DataFrame, deviations: int = 3, bins: int = 2**17) ->
 def _next_cuts(remaining: DataFrame, deviations: int, bins: int) -> DataFrame:
     """Per state, the cuts after cut `round_no`: the bounds of what each keeps, in whole cents and exactly."""
 
-    def cut_state(summary: pd.DataFrame) -> pd.DataFrame:
-        state, round_no = summary["state"].iat[0], int(summary["round_no"].iat[0])
-        summary = summary.assign(**{power: [int(x) for x in summary[power]] for power in ("sum", "squares")})
-        cuts = []
-        while True:
-            n, total, squares = (sum(summary[column].tolist()) for column in ("n", "sum", "squares"))
+    def cut_state(key: tuple, summary: pd.DataFrame) -> pd.DataFrame:
+        state, round_no = key
+        # Python's integers keep the moments exact at any size, so a salary exactly at the limit is never removed.
+        kept = [tuple(map(int, row)) for row in summary[["n", "sum", "squares", "lowest", "highest"]].to_numpy()]
+        cuts, splits_a_bin = [], False
+        while not splits_a_bin:
+            *moments, lowest, highest = zip(*kept)
+            n, total, squares = map(sum, moments)
             reach = isqrt(deviations**2 * (n * squares - total**2))
             low, high = -((reach - total) // n), (total + reach) // n
-            kept = (summary["lowest"] >= low) & (summary["highest"] <= high)
-            if kept.all():
+            if low <= min(lowest) and max(highest) <= high:
                 break
-            splits_a_bin = bool((~kept & (summary["highest"] >= low) & (summary["lowest"] <= high)).any())
+            kept = [(*sums, least, most) for *sums, least, most in kept if most >= low and least <= high]
+            splits_a_bin = any(least < low or most > high for *_, least, most in kept)
             cuts.append((state, round_no + len(cuts) + 1, low, high, splits_a_bin))
-            if splits_a_bin:
-                break
-            summary = summary[kept]
         return pd.DataFrame(cuts, columns=["state", "round_no", "low", "high", "splits_a_bin"])
 
     binned = remaining.groupBy("state", "round_no", F.expr(f"(cents - low) DIV ((high - low) DIV {bins} + 1)")).agg(
@@ -76,7 +75,7 @@ def _next_cuts(remaining: DataFrame, deviations: int, bins: int) -> DataFrame:
         F.max("cents").alias("highest"),
     )
     schema = "state string, round_no int, low bigint, high bigint, splits_a_bin boolean"
-    return binned.groupBy("state").applyInPandas(cut_state, schema)
+    return binned.groupBy("state", "round_no").applyInPandas(cut_state, schema)
 
 
 def stratified_audit_sample(spark: SparkSession, folder: str) -> DataFrame:

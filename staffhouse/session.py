@@ -13,11 +13,7 @@ AT_STARTUP = {
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-UNLESS_SET = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Up to this size a dimension is broadcast, which spares the fact a shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
-}
+UNLESS_SET = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

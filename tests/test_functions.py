@@ -1,4 +1,4 @@
-"""Column expressions against hand-worked values. The corrupted text is made up for the tests."""
+"""Column expressions against hand-worked values. The names, numbers and corrupted text are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal

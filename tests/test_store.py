@@ -1,6 +1,6 @@
 """Releases, keyed tables and scratch space."""
 
-from pathlib import Path
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -67,10 +67,18 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_block_frees_only_its_own(
         run_together(spark, lambda: materialize(spark.range(0, 4, 1, 1)))
         assert len(list(tmp_path.rglob("*.parquet"))) == 2
     assert len(list(tmp_path.rglob("*.parquet"))) == 1
-    assert kept.count() == 4 and Path(tmp_path / "not ours").exists()
+    assert kept.count() == 4 and (tmp_path / "not ours").exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         new_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+def test_a_local_session_without_a_shared_folder_uses_a_temporary_one(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spark.conf, "get", lambda key, default=None: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    assert materialize(spark.range(3)).count() == 3
+    assert list(tmp_path.rglob("*.parquet"))

@@ -120,6 +120,7 @@ def test_a_late_request_joins_two_visits_of_a_running_stream(spark, store, tmp_p
 def test_hr_records_keep_no_secret_and_revive_nobody(spark, tmp_path):
     # Spark's state reader cannot open a path with a space in it, as the usual test store has.
     store = Store(spark, str(tmp_path / "store"))
+    # The social number is made up for the test.
     for changes in ([upsert(1, 5, 1, ssn="987-65-4321"), delete(2, 5, 2)], [upsert(3, 4, 1), upsert(4, 4, 2)]):
         deliver(tmp_path, CHANGES, changes)
         change_feed.follow_hr_records(stream_table(spark, str(tmp_path), CHANGES), store).awaitTermination()
