@@ -17,6 +17,11 @@ def is_filled(column: str) -> Column:
     return F.expr(f"({column} IS NOT NULL AND {column} != '')")
 
 
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def letters_only(text: Column | str) -> Column:
     """A name without case, accents, spaces and punctuation; null if no letter is left."""
     letters = F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _PLAIN), r"\P{L}+", "")

@@ -68,17 +68,34 @@ def expected_salaries(facts: DataFrame, prior_rows: int = 30) -> DataFrame:
     paid = facts.where("salario > 0").select("emp_id", "state", "city", "salario", *measures)
     paid = materialize(paid.withColumn("fold", fold_of("emp_id")))
     weights = cross_fit(paid, SALARY_FEATURES, "ln(salario)")
-    score = linear_score(SALARY_FEATURES, weights)
+    return _with_place_effect(paid, weights, prior_rows).select(
+        "emp_id",
+        F.col("state").alias("estado"),
+        "salario",
+        "fold",
+        F.exp(linear_score(SALARY_FEATURES, weights) + F.col("place_effect")).alias("salario_previsto"),
+    )
+
 
-    training = paid.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), fold))"))
-    sums = [F.count("*").alias("n"), F.sum(F.ln("salario") - score).alias("excess")]
-    cities = materialize(training.groupBy("state", "city", "fold").agg(*sums))
+def _with_place_effect(paid: DataFrame, weights: np.ndarray, prior_rows: int) -> DataFrame:
+    """Add how much more, in log salary, the other folds earn at the row's work place than its fold's model expects."""
+    # The model is linear, so a group's mean residual follows from its mean features.
+    means = {f"mean_{position}": F.expr(f"avg({feature})") for position, feature in enumerate(SALARY_FEATURES)}
+    groups = paid.groupBy("state", "city", "fold").agg(
+        F.count("*").alias("n"),
+        F.avg(F.ln("salario")).alias("paid"),
+        *[mean.alias(name) for name, mean in means.items()],
+    )
+    training = groups.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), fold))"))
+    excess = F.sum(F.col("n") * (F.col("paid") - linear_score(list(means), weights)))
+    cities = materialize(training.groupBy("state", "city", "fold").agg(F.sum("n").alias("n"), excess.alias("excess")))
     states = cities.groupBy("state", "fold").agg(F.expr(f"sum(excess) / (sum(n) + {prior_rows}) AS state_effect"))
-    effects = paid.join(materialize(states), ["state", "fold"], "left").join(cities, ["state", "city", "fold"], "left")
-    place_effect = F.expr(f"state_effect + (excess - n * state_effect) / (n + {prior_rows})")
-    expected = F.exp(score + place_effect).alias("salario_previsto")
-    known = effects.fillna(0, ["state_effect", "excess", "n"])
-    return known.select("emp_id", F.col("state").alias("estado"), "salario", "fold", expected)
+    return (
+        paid.join(materialize(states), ["state", "fold"], "left")
+        .join(cities, ["state", "city", "fold"], "left")
+        .fillna(0, ["state_effect", "excess", "n"])
+        .withColumn("place_effect", F.expr(f"state_effect + (excess - n * state_effect) / (n + {prior_rows})"))
+    )
 
 
 def adjusted_pay_gap(spark: SparkSession, folder: str) -> DataFrame:

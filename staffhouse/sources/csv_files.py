@@ -8,8 +8,9 @@ inside the block plus one number per earlier block. Only the lines of multi-line
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffhouse.functions.text import occurrences
 from staffhouse.operators.lookup import broadcast_up_to, lookup
-from staffhouse.sources.csv_records import HEADER_NO, split_fields
+from staffhouse.sources.csv_records import HEADER_NO, separator_count
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.tables import STAGING_COLUMNS
 
@@ -29,12 +30,12 @@ def read_csv_records(spark: SparkSession, folder: str, line_ending: str = "\n")
 
 def _read_lines(spark: SparkSession, folder: str, line_ending: str) -> DataFrame:
     """Each line, whether it has an `odd` number of quotes, and how many such lines precede it in its partition."""
-    lines = spark.read.text(folder, lineSep=line_ending, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+    lines = spark.read.text(folder, lineSep=line_ending, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+        (occurrences(F.col("value"), '"') % 2).alias("odd"),
     )
 
     # A window would shuffle all text for this running sum, although the lines are already in order.
@@ -77,9 +78,7 @@ def _place_lines(lines: DataFrame) -> DataFrame:
 def _join_lines(lines: DataFrame, line_ending: str) -> DataFrame:
     """Put multi-line records together. They are validated line by line first, so a runaway quote gathers nothing."""
     closed_line = F.expr("""concat(repeat('"', odd_before % 2), line, repeat('"', (odd_before + odd) % 2))""")
-    pieces = lines.withColumns(
-        {"span": F.expr("odd_before DIV 2"), "commas": F.array_size(split_fields(closed_line)) - 1}
-    )
+    pieces = lines.withColumns({"span": F.expr("odd_before DIV 2"), "commas": separator_count(closed_line)})
     is_record = f"""
         sum(odd) = 2 AND count(commas) = count(*)
         AND (sum(commas) = {len(STAGING_COLUMNS) - 1} OR min(line_no) = {HEADER_NO})

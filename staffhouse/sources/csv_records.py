@@ -7,6 +7,7 @@ matched against the format's grammar instead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffhouse.functions.text import occurrences
 from staffhouse.operators.rows import keep_where
 from staffhouse.sources.tables import STAGING_COLUMNS
 
@@ -16,26 +17,37 @@ HEADER_NO = 1
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
 
-def split_fields(text: Column) -> Column:
-    """A record's fields as written, quotes included; null if the text breaks the grammar."""
-    is_plain = ~(text.contains('"') | text.contains("\r") | text.contains("\n"))
+def is_well_formed(text: Column) -> Column:
+    """Whether the text is exactly one field per staging column."""
+    return text.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{len(STAGING_COLUMNS) - 1}}}+\z")
+
+
+def separator_count(text: Column) -> Column:
+    """The number of commas outside quotes in any run of fields; null if the text breaks the grammar."""
+    outside_quotes = F.regexp_replace(text, '"[^"]*+"', "")
+    return F.when(text.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), occurrences(outside_quotes, ","))
+
+
+def _values(text: Column) -> Column:
+    """The fields of a well-formed record, unquoted. A bare empty field is null."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(field != "", field)
+
     matched = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(is_plain, F.split(text, ",")).when(text.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), matched)
+    return F.transform(F.when(text.contains('"'), matched).otherwise(F.split(text, ",")), unquoted)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Leave out headers, and add `well_formed` and the staging columns, which are null for a malformed record."""
-    well_formed = f"array_size(fields) <=> {len(STAGING_COLUMNS)}"
-    unquoted = """transform(fields, field -> CASE
-        WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-        WHEN field != '' THEN field
-    END)"""
+    text = F.col("record_text")
     return (
         records.where(F.col("record_no") != HEADER_NO)
-        .select("file_name", "record_no", "record_text", split_fields(F.col("record_text")).alias("fields"))
-        .selectExpr("*", f"{well_formed} AS well_formed", f"if({well_formed}, {unquoted}, NULL) AS texts")
-        .selectExpr("*", *[f"get(texts, {position}) AS {column}" for position, column in enumerate(STAGING_COLUMNS)])
-        .drop("fields", "texts")
+        .select("file_name", "record_no", text, is_well_formed(text).alias("well_formed"))
+        .withColumn("fields", F.when(F.col("well_formed"), _values(text)))
+        .selectExpr("*", *[f"get(fields, {position}) AS {column}" for position, column in enumerate(STAGING_COLUMNS)])
+        .drop("fields")
     )
 
 

@@ -1,5 +1,6 @@
 """CSV records and files. All content, the broken records too, is made up for the tests."""
 
+from itertools import product
 from pathlib import Path
 from random import Random
 from urllib.parse import unquote
@@ -45,6 +46,21 @@ def test_anything_else_is_malformed(spark):
     assert_same_rows(malformed_records(parsed(spark, lines)).drop("file_name"), list(enumerate(lines, 2)))
 
 
+def test_every_short_ending_is_judged_like_a_writer_would(spark):
+    """Two last fields are well formed exactly if some pair of values is written that way."""
+
+    def texts(up_to: int) -> list[str]:
+        return ["".join(letters) for length in range(up_to + 1) for letters in product('a,"\n', repeat=length)]
+
+    forms = {"a" * length: "a" * length or None for length in range(7)}
+    forms |= {'"' + value.replace('"', '""') + '"': value for value in texts(4)}
+    written = {f"{one},{other}": (forms[one], forms[other]) for one, other in product(forms, repeat=2)}
+    endings = texts(7)
+    rows = staged_records(parsed(spark, [SOUND[:-1] + ending for ending in endings]))
+    expected = [(number, *written[ending]) for number, ending in enumerate(endings, 2) if ending in written]
+    assert_same_rows(rows.select("record_no", "user_name", "password"), expected)
+
+
 def test_a_very_long_field_is_read_whole(spark):
     text = 'x,"\n' * 200_000
     assert staged_records(parsed(spark, [csv_line(staff(password=text))])).first().password == text

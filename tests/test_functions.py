@@ -1,7 +1,8 @@
 """Column expressions against hand-worked values. The names, numbers and corrupted text are made up for the tests."""
 
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,18 @@ def test_numbers_stay_unrounded_but_must_fit_once_rounded(spark, either_mode):
     check(spark, exact_number("text", whole_digits=3), cases)
 
 
+def test_every_short_number_is_read_like_a_decimal(spark):
+    def read(text: str) -> Decimal | None:
+        try:
+            number = Decimal(text)
+        except InvalidOperation:
+            return None
+        return number if abs(number.quantize(Decimal("0.01"), ROUND_HALF_UP)) < 10 else None
+
+    texts = ["".join(letters) for length in range(7) for letters in product("0459.- ", repeat=length)]
+    check(spark, exact_number("text", whole_digits=1), {text: read(text) for text in texts})
+
+
 def test_bands_include_their_bounds_and_leave_gaps(spark):
     ages = map(Decimal, ["-1", "0", "25", "25.004", "26", "65.5", "200", "200.01"])
     numbers = dict(zip(ages, [(None, 0), (1, 0), (1, 0), (None, 1), (2, 1), (None, 5), (6, 5), (None, 6)]))
