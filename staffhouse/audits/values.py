@@ -9,19 +9,7 @@ from staffhouse.functions.dates import calendar_attributes
 from staffhouse.functions.parsing import month_day_year
 from staffhouse.operators.rows import keep_where
 from staffhouse.sources.tables import EXTRACT, STAGING_COLUMNS, literal_table, read_table
-from staffhouse.warehouse.staging import RAISE_TEXT, typed_columns
-
-# The columns that are converted, with the condition under which their text claims to hold a value.
-_HOLDS_A_VALUE = {
-    "emp_id": "emp_id IS NOT NULL",
-    "date_of_birth": "date_of_birth IS NOT NULL",
-    "date_of_joining": "date_of_joining IS NOT NULL",
-    "age_in_yrs": "age_in_yrs IS NOT NULL",
-    "weight_in_kgs": "(weight_in_kgs != '') IS TRUE",
-    "age_in_company": "(age_in_company != '') IS TRUE",
-    "salary": "salary IS NOT NULL",
-    "last_hike_percent": f"({RAISE_TEXT} != '') IS TRUE",
-}
+from staffhouse.warehouse.staging import HOLDS_A_VALUE, typed_columns
 
 # The extract's precomputed hire-date columns, and what each should say in terms of the calendar's attributes.
 _HIRE_COLUMNS = {
@@ -37,16 +25,6 @@ _HIRE_COLUMNS = {
 }
 
 
-def _unreadable() -> dict[str, Column]:
-    typed = typed_columns()
-    return {column: F.expr(holds_a_value) & typed[column].isNull() for column, holds_a_value in _HOLDS_A_VALUE.items()}
-
-
-def has_unreadable_value() -> Column:
-    """Whether a staged row has text that a strict load could not convert or store."""
-    return F.greatest(*_unreadable().values())
-
-
 def _count_per_column(rows: DataFrame, counts: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Aggregate once, and give one row per column of `counts` with its named counts."""
     entries = [
@@ -58,9 +36,10 @@ def _count_per_column(rows: DataFrame, counts: Mapping[str, Mapping[str, Column]
 
 def unreadable_value_counts(staged: DataFrame) -> DataFrame:
     """Per converted column: the values `checked`, and the `violations` that have a wrong shape or do not fit."""
+    typed = typed_columns()
     counts = {
-        column: {"checked": F.count(column), "violations": F.count_if(unreadable)}
-        for column, unreadable in _unreadable().items()
+        column: {"checked": F.count(column), "violations": F.count_if(F.expr(holds_a_value) & typed[column].isNull())}
+        for column, holds_a_value in HOLDS_A_VALUE.items()
     }
     return _count_per_column(staged, counts)
 

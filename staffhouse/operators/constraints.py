@@ -1,11 +1,13 @@
 """Declared tables, and a check of the constraints that Parquet does not enforce."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffhouse.functions.bands import label_at
 from staffhouse.operators.rows import union_all
 
 
@@ -32,6 +34,16 @@ class Table:
         return rows.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in self.columns.items()])
 
 
+class _Claim(NamedTuple):
+    """What a row asserts about `subject` where `applies` is true: that it holds, needs or lacks a value."""
+
+    kind: str
+    subject: str
+    applies: str
+    number: str = "NULL"
+    text: str = "NULL"
+
+
 def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per broken constraint: `rule`, `subject` and the number of offending rows, `violations`.
 
@@ -39,34 +51,47 @@ def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     Every row is turned into claims on key values, so that all constraints share one scan per table and one
     aggregation, in which the many mentions of a hot key collapse before the shuffle.
     """
-    claims = union_all(_claims(table, rows) for table, rows in tables.items())
-    per_value = claims.groupBy("subject", "number", "text").agg(
-        *[F.expr(f"count_if(claim = '{claim}') AS {claim}") for claim in ("holds", "needs", "lacks")]
-    )
-    findings = per_value.selectExpr(
-        "subject",
-        """stack(3, 'not_null', lacks,
-                    'unique', if(holds > 1, holds, 0),
-                    'foreign_key', if(holds = 0, needs, 0)) AS (rule, violations)""",
+    subjects = sorted({claim.subject for table in tables for claim in _claims(table)})
+
+    def stacked(table: Table) -> DataFrame:
+        entries = [
+            f"{applies}, '{kind}', {subjects.index(subject) + 1}, bigint({number}), string({text})"
+            for kind, subject, applies, number, text in _claims(table)
+        ]
+        columns = "applies, kind, subject, number, text"
+        return tables[table].selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS ({columns})").where("applies")
+
+    counts = [F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("holds", "needs", "lacks")]
+    findings = """
+        stack(3, 'not_null', lacks, 'unique', if(holds > 1, holds, 0), 'foreign_key', if(holds = 0, needs, 0))
+        AS (rule, violations)
+    """
+    return (
+        union_all(map(stacked, tables))
+        .groupBy("subject", "number", "text")
+        .agg(*counts)
+        .selectExpr("subject", findings)
+        .where("violations > 0")
+        .groupBy("rule", label_at("subject", subjects).alias("subject"))
+        .agg(F.sum("violations").alias("violations"))
     )
-    return findings.where("violations > 0").groupBy("rule", "subject").agg(F.sum("violations").alias("violations"))
-
 
-def _claims(table: Table, rows: DataFrame) -> DataFrame:
-    def claim(kind: str, owner: Table, columns: Sequence[str], applies: str, number: str = "0L", text: str = "''"):
-        return f"{applies}, '{kind}', '{owner.name}({', '.join(columns)})', {number}, {text}"
 
-    def present(*columns: str) -> str:
-        return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+def _claims(table: Table) -> list[_Claim]:
+    def about(owner: Table, *columns: str) -> str:
+        return f"{owner.name}({', '.join(columns)})"
 
-    claims = [claim("holds", table, [table.key], present(table.key), number=table.key)]
-    if table.unique:
-        value = " || ".join(f"octet_length(string({column})) || ':' || string({column})" for column in table.unique)
-        claims.append(claim("holds", table, table.unique, present(*table.unique), text=value))
+    claims = []
+    for key in filter(None, [(table.key,), table.unique]):
+        complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
+        if [table.columns[column] for column in key] == ["bigint"]:
+            claims.append(_Claim("holds", about(table, *key), complete, number=key[0]))
+        else:
+            value = " || ".join(f"octet_length(string({column})) || ':' || string({column})" for column in key)
+            claims.append(_Claim("holds", about(table, *key), complete, text=value))
     for column, parent in table.parents.items():
-        claims.append(claim("needs", parent, [parent.key], present(column), number=column))
+        claims.append(_Claim("needs", about(parent, parent.key), f"{column} IS NOT NULL", number=column))
     for column in table.columns:
         if column not in table.optional:
-            claims.append(claim("lacks", table, [column], f"{column} IS NULL"))
-    stacked = rows.selectExpr(f"stack({len(claims)}, {', '.join(claims)}) AS (applies, claim, subject, number, text)")
-    return stacked.where("applies").drop("applies")
+            claims.append(_Claim("lacks", about(table, column), f"{column} IS NULL"))
+    return claims

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffhouse.audits.values import has_unreadable_value
 from staffhouse.concurrency import run_together
 from staffhouse.operators.rows import union_all
 from staffhouse.plans.refresh import RefreshOptions, load_with_reports, publish_warehouse
@@ -15,7 +14,7 @@ from staffhouse.sources.tables import CSV_RECORDS, STAGING_COLUMNS, read_table
 from staffhouse.warehouse import model, views
 from staffhouse.warehouse.dimensions import names_a_place, regions_disagree
 from staffhouse.warehouse.facts import accepted_facts, judged_rows
-from staffhouse.warehouse.staging import typed_rows
+from staffhouse.warehouse.staging import checked_rows, typed_rows
 
 STAGED_RECORDS = "repositorio.staged_records"
 FILE_VERDICTS = "repositorio.file_verdicts"
@@ -34,14 +33,13 @@ def stage_records(draft: Draft, records: DataFrame) -> list[DataFrame]:
 
 def file_verdicts(records: DataFrame) -> DataFrame:
     """Judge each file alone. One malformed record, unreadable value or disputed region refuses it."""
-    parsed = parse_records(records).withColumn("bad_value", has_unreadable_value())
     per_place = (
-        judged_rows(typed_rows(parsed))
+        judged_rows(checked_rows(parse_records(records)))
         .groupBy("file_name", "city", "state")
         .agg(
             F.count("*").alias("records"),
             F.count_if(~F.col("well_formed")).alias("malformed"),
-            F.count_if("bad_value").alias("bad_values"),
+            F.count("unreadable").alias("bad_values"),
             (names_a_place() & regions_disagree()).cast("bigint").alias("region_conflicts"),
             F.count_if(F.isnull("reason")).alias("accepted"),
         )

@@ -4,7 +4,7 @@ Each load adds what the draft lacks and leaves standing members alone, so the sa
 and extends a standing one. Keys follow the natural key's order and do not depend on how the input is split.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,24 +56,19 @@ def load_fixed_dimensions(draft: Draft) -> None:
 
 def load_geography(draft: Draft, typed: DataFrame) -> None:
     """Add states, then their cities, and report the cities to which these rows give more than one region."""
-    places = dimensions.places(typed)
     standing = star.geography(draft) if model.LOCATION.name in draft else None
     with temporary_tables(draft.spark):
+        mentions = materialize(dimensions.place_mentions(typed))
+        places = mentions.where(dimensions.names_a_place())
         cities, *_ = run_together(
             draft.spark,
             lambda: number_newcomers(places, standing, model.LOCATION, ["city", "state"]),
-            lambda: add_members(draft, model.STATE, dimensions.states(typed)),
+            lambda: add_members(draft, model.STATE, dimensions.states(mentions)),
             lambda: draft.replace(model.DISPUTED_REGIONS, places.where("regions > 1")),
         )
         draft.append(model.LOCATION.name, model.LOCATION.conform(cities.join(draft.read(model.STATE.name), "state")))
 
 
-def note_hot_employees(draft: Draft, typed: DataFrame) -> None:
-    """On a first load, note the ids that dominate, so that every later join of facts on the id is salted."""
-    if star.HOT_EMPLOYEES not in draft.notes:
-        draft.notes[star.HOT_EMPLOYEES] = HotKeys.find(typed, ["emp_id"]).lanes
-
-
 def load_dimensions(draft: Draft, typed: DataFrame) -> None:
     """Bring all eight dimensions up to date with the typed rows."""
     run_together(
@@ -82,40 +77,45 @@ def load_dimensions(draft: Draft, typed: DataFrame) -> None:
         lambda: load_geography(draft, typed),
         lambda: add_members(draft, model.CALENDAR, dimensions.calendar(typed, draft.notes.get(LANGUAGE, "en"))),
         lambda: load_fixed_dimensions(draft),
-        lambda: note_hot_employees(draft, typed),
     )
 
 
-def resolve_keys(draft: Draft, facts: DataFrame) -> DataFrame:
-    """Look up the employee, location and both calendar keys of facts in the stored dimensions.
+def number_facts(draft: Draft, facts: DataFrame, after: int = 0) -> DataFrame:
+    """Give materialized facts their keys, from `after` + 1. This needs no dimension and can run while those load.
+
+    A first load also notes the ids that dominate, so that every later join of facts on the id is salted.
+    """
+
+    def note_hot_employees() -> None:
+        if star.HOT_EMPLOYEES not in draft.notes:
+            draft.notes[star.HOT_EMPLOYEES] = HotKeys.find(facts, ["emp_id"]).lanes
+
+    return run_together(draft.spark, lambda: number_rows(facts, FACT_ORDER, "fato_id", after), note_hot_employees)[0]
+
+
+def append_facts(draft: Draft, numbered: DataFrame) -> DataFrame:
+    """Look up the facts' employee, location and calendar keys, append them to the fact and return them as stored.
 
-    The lookups are outer joins: a missing member then fails the constraint check instead of losing a fact.
+    The lookups are outer joins: a missing member then shows in the constraint check instead of losing a fact.
     """
     employee_keys = draft.read(model.EMPLOYEE.name).select("emp_id", "funcionario_id")
-    facts = lookup(facts, employee_keys, ["emp_id"], "left", star.hot_employees(draft))
+    facts = lookup(numbered, employee_keys, ["emp_id"], "left", star.hot_employees(draft))
     facts = facts.join(draft.read(model.STATE.name), "state", "left")
     facts = facts.join(draft.read(model.LOCATION.name), ["city", "estado_id"], "left")
     for date_column in star.CALENDAR_ROLES:
         facts = facts.join(star.calendar_in_role(draft, date_column), date_column, "left")
-    return facts
+    return draft.append(model.FACT.name, model.FACT.conform(facts))
 
 
-def load_star(
-    draft: Draft, typed: DataFrame, after: int = 0, before_fact: Callable[[], None] = lambda: None
-) -> DataFrame:
-    """Store the dimensions, then the accepted rows as facts numbered from `after` + 1; return those as stored.
-
-    Numbering needs no dimension, so it runs while the dimensions load.
-    """
+def load_star(draft: Draft, typed: DataFrame, after: int = 0) -> DataFrame:
+    """Store the dimensions, then the accepted rows as facts numbered from `after` + 1; return those as stored."""
     with temporary_tables(draft.spark):
         numbered, _ = run_together(
             draft.spark,
-            # Sorting reads its input twice, and stored facts are cheaper to read again than to parse again.
-            lambda: number_rows(materialize(accepted_facts(typed)), FACT_ORDER, model.FACT.key, after),
+            lambda: number_facts(draft, materialize(accepted_facts(typed)), after),
             lambda: load_dimensions(draft, typed),
         )
-        before_fact()
-        return draft.append(model.FACT.name, model.FACT.conform(resolve_keys(draft, numbered)))
+        return append_facts(draft, numbered)
 
 
 def stored_star(spark: SparkSession, folder: str) -> Release:

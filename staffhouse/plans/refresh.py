@@ -8,16 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffhouse.audits.values import unreadable_value_counts
 from staffhouse.concurrency import run_together
 from staffhouse.operators.constraints import constraint_violations
 from staffhouse.operators.rows import union_all
-from staffhouse.plans.loads import LANGUAGE, load_star
+from staffhouse.plans.loads import LANGUAGE, append_facts, load_dimensions, number_facts
+from staffhouse.sources.scratch import materialize, temporary_tables
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.sources.tables import EXTRACT, PREVIOUS_EXTRACT, STAGING_COLUMNS, literal_table, read_table
 from staffhouse.warehouse import model, star
-from staffhouse.warehouse.facts import rejected_rows
-from staffhouse.warehouse.staging import typed_columns, typed_rows
+from staffhouse.warehouse.facts import DECIDING_COLUMNS, FACT_COLUMNS, judged_rows
+from staffhouse.warehouse.staging import checked_rows, typed_rows
 
 logger = logging.getLogger(__name__)
 
@@ -63,14 +63,31 @@ def refresh_warehouse(source: DataFrame, destination: str, options: RefreshOptio
 
 def load_with_reports(draft: Draft, staged: DataFrame, options: RefreshOptions) -> None:
     """Store dimensions and fact, the rejected rows with their reasons, and the count of unreadable values."""
+
+    def judge_rows() -> DataFrame:
+        verdicts = materialize(_verdicts(staged))
+        rejected = verdicts.where("reason IS NOT NULL").select("reason", "as_staged.*")
+        unreadable = verdicts.selectExpr("explode(split(unreadable, ',')) AS column_name").groupBy("column_name")
+        numbered, *_ = run_together(
+            draft.spark,
+            lambda: number_facts(draft, verdicts.where("reason IS NULL").selectExpr(*FACT_COLUMNS)),
+            lambda: draft.replace(model.REJECTED_ROWS, rejected),
+            lambda: draft.replace(model.UNREADABLE_VALUES, unreadable.agg(F.count("*").alias("violations"))),
+        )
+        return numbered
+
     draft.notes[LANGUAGE] = options.language
-    options.before_step("dimensions")
-    run_together(
-        draft.spark,
-        lambda: load_star(draft, typed_rows(staged), before_fact=lambda: options.before_step("fact")),
-        lambda: draft.replace(model.REJECTED_ROWS, rejected_rows(staged, shown=list(typed_columns()))),
-        lambda: draft.replace(model.UNREADABLE_VALUES, unreadable_value_counts(staged).where("violations > 0")),
-    )
+    with temporary_tables(draft.spark):
+        options.before_step("dimensions")
+        facts, _ = run_together(draft.spark, judge_rows, lambda: load_dimensions(draft, typed_rows(staged)))
+        options.before_step("fact")
+        append_facts(draft, facts)
+
+
+def _verdicts(staged: DataFrame) -> DataFrame:
+    """From one parse of each row: its fact columns, what was `unreadable`, and if rejected, why and how it read."""
+    judged = judged_rows(checked_rows(staged.withColumn("as_staged", F.struct(*DECIDING_COLUMNS))))
+    return judged.selectExpr(*FACT_COLUMNS, "unreadable", "reason", "nvl2(reason, as_staged, NULL) AS as_staged")
 
 
 def broken_constraints(release: Release) -> DataFrame:

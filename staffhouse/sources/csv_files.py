@@ -70,7 +70,7 @@ def _place_lines(lines: DataFrame) -> DataFrame:
         (lines_before + 1 - F.col("first_position")).alias("line_shift"),
         (odd_lines_before - F.col("first_odd_before")).alias("odd_shift"),
     )
-    return lines.join(broadcast_up_to(materialize(shifts), 2_000_000), ["file_name", "block"]).selectExpr(
+    return lines.join(broadcast_up_to(materialize(shifts), 1_000_000), ["file_name", "block"]).selectExpr(
         "file_name", "position + line_shift AS line_no", "line", "odd", "odd_before + odd_shift AS odd_before"
     )
 

@@ -39,14 +39,19 @@ def states(typed: DataFrame) -> DataFrame:
     return typed.select("state").where(is_filled("state")).distinct().withColumn("pais_id", F.lit(model.COUNTRY_ID))
 
 
-def places(typed: DataFrame) -> DataFrame:
-    """Every city of every state with its least `region`, its `staging_rows` and how many `regions` they give."""
-    claims = typed.where(names_a_place()).groupBy("city", "state", "region").count()
+def place_mentions(typed: DataFrame) -> DataFrame:
+    """Every pair of city and state, blank or not: its least `region`, its `staging_rows` and their `regions`."""
+    claims = typed.groupBy("city", "state", "region").count()
     return claims.groupBy("city", "state").agg(
         F.min("region").alias("region"), F.sum("count").alias("staging_rows"), F.count("*").alias("regions")
     )
 
 
+def places(typed: DataFrame) -> DataFrame:
+    """The members of the location dimension: the mentions that name both a city and a state."""
+    return place_mentions(typed).where(names_a_place())
+
+
 def calendar(typed: DataFrame, language: str = "en") -> DataFrame:
     """Every day that occurs as a hire or birth date, with its attributes."""
     days = typed.selectExpr("explode(array(date_of_joining, date_of_birth)) AS data_completa").dropna().distinct()

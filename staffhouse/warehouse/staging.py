@@ -6,7 +6,19 @@ from pyspark.sql import functions as F
 from staffhouse.functions.parsing import exact_number, month_day_year, whole_number
 from staffhouse.sources.tables import EXTRACT, STAGING_COLUMNS, read_table
 
-RAISE_TEXT = "replace(last_hike_percent, '%', '')"
+_RAISE_TEXT = "replace(last_hike_percent, '%', '')"
+
+# The columns that are converted, with the condition under which their text claims to hold a value.
+HOLDS_A_VALUE = {
+    "emp_id": "emp_id IS NOT NULL",
+    "date_of_birth": "date_of_birth IS NOT NULL",
+    "date_of_joining": "date_of_joining IS NOT NULL",
+    "age_in_yrs": "age_in_yrs IS NOT NULL",
+    "weight_in_kgs": "(weight_in_kgs != '') IS TRUE",
+    "age_in_company": "(age_in_company != '') IS TRUE",
+    "salary": "salary IS NOT NULL",
+    "last_hike_percent": f"({_RAISE_TEXT} != '') IS TRUE",
+}
 
 
 def typed_columns() -> dict[str, Column]:
@@ -24,7 +36,7 @@ def typed_columns() -> dict[str, Column]:
         "date_of_joining": month_day_year("date_of_joining"),
         "age_in_company": exact_number("age_in_company", whole_digits=3),
         "salary": exact_number("salary", whole_digits=10),
-        "last_hike_percent": exact_number(RAISE_TEXT, whole_digits=3),
+        "last_hike_percent": exact_number(_RAISE_TEXT, whole_digits=3),
         "ssn": F.trim("ssn"),
         "city": F.trim("city"),
         "state": F.upper(F.trim("state")),
@@ -41,6 +53,14 @@ def typed_rows(staged: DataFrame) -> DataFrame:
     return staged.select(*carried, *[value.alias(name) for name, value in typed_columns().items()])
 
 
+def checked_rows(staged: DataFrame) -> DataFrame:
+    """`typed_rows`, plus `unreadable`: the comma-separated columns whose text could not be converted, or null."""
+    claims = {f"_holds_{column}": F.expr(holds_a_value) for column, holds_a_value in HOLDS_A_VALUE.items()}
+    lost = ", ".join(f"if(_holds_{column} AND {column} IS NULL, '{column}', NULL)" for column in HOLDS_A_VALUE)
+    typed = typed_rows(staged.withColumns(claims))
+    return typed.withColumn("unreadable", F.expr(f"nullif(concat_ws(',', {lost}), '')")).drop(*claims)
+
+
 def staging_typed(spark: SparkSession, folder: str) -> DataFrame:
     """The current extract, cleaned and typed."""
     return typed_rows(read_table(spark, folder, EXTRACT))

@@ -77,7 +77,7 @@ def test_tables_have_their_declared_types_under_their_names(spark, release):
 def test_what_was_not_loaded_is_reported(release):
     reasons = Counter(row.reason for row in release.read(model.REJECTED_ROWS).collect())
     assert reasons == dict(missing_required=3, no_age_band=3, no_salary_band=2, no_gender=1, no_location=1, no_state=1)
-    assert_same_rows(release.read(model.UNREADABLE_VALUES), [("salary", 23, 1)])
+    assert_same_rows(release.read(model.UNREADABLE_VALUES), [("salary", 1)])
     disputed = release.read(model.DISPUTED_REGIONS).select("city", "state", "regions")
     assert_same_rows(disputed, [("Springfield", "IL", 2)])
 
