@@ -23,20 +23,21 @@ def audit_sample(facts: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame
 def salary_outliers(facts: DataFrame, deviations: int = 3, bins: int = 2**17) -> DataFrame:
     """The facts that repeated sigma clipping removes in each state, with the `round_no` of the cut that does it.
 
-    What remains of a state is always an interval of salaries, so a cut is just a pair of bounds. One scan sums up
-    each state's interval in at most `bins` bins, and from those as many cuts follow exactly as fall between bins.
-    A state whose last cut falls inside a bin is scanned again, over its narrower interval.
+    What remains of a state is always an interval, so a cut is just a pair of bounds and only the distinct salaries
+    are scanned. A scan sums up each state's interval in at most `bins` bins, from which cuts follow exactly for as
+    long as they fall between bins. A state whose cut splits a bin is scanned again, over its narrower interval.
     """
     pay = materialize(facts.select("state", "emp_id", "salario", cents("salario").alias("cents")))
     low, high = SALARY_BANDS[0].low * 100, SALARY_BANDS[-1].high * 100
-    remaining = pay.selectExpr("state", "cents", "0 AS round_no", f"{low}L AS low", f"{high}L AS high")
+    salaries = materialize(pay.groupBy("state", "cents").count())
+    remaining = salaries.selectExpr("*", "0 AS round_no", f"{low}L AS low", f"{high}L AS high")
     cuts = []
     while True:
         cuts.append(materialize(_next_cuts(remaining, deviations, bins)))
         unsettled = cuts[-1].where("splits_a_bin")
         if unsettled.isEmpty():
             break
-        remaining = pay.join(unsettled, "state").where("cents BETWEEN low AND high")
+        remaining = salaries.join(unsettled, "state").where("cents BETWEEN low AND high")
     per_state = union_all(cuts).groupBy("state").agg(
         F.max("low").alias("low"),
         F.min("high").alias("high"),
@@ -68,9 +69,9 @@ def _next_cuts(remaining: DataFrame, deviations: int, bins: int) -> DataFrame:
         return pd.DataFrame(cuts, columns=["state", "round_no", "low", "high", "splits_a_bin"])
 
     binned = remaining.groupBy("state", "round_no", F.expr(f"(cents - low) DIV ((high - low) DIV {bins} + 1)")).agg(
-        F.count("*").alias("n"),
-        F.expr("sum(CAST(cents AS decimal(18,0))) AS sum"),
-        F.expr("sum(CAST(cents * cents AS decimal(28,0))) AS squares"),
+        F.sum("count").alias("n"),
+        F.expr("sum(CAST(cents AS decimal(18,0)) * count) AS sum"),
+        F.expr("sum(CAST(cents * cents AS decimal(18,0)) * count) AS squares"),
         F.min("cents").alias("lowest"),
         F.max("cents").alias("highest"),
     )
