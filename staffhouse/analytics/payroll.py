@@ -40,8 +40,9 @@ def roll_up_geography(facts: DataFrame, locations: DataFrame) -> DataFrame:
 def cube_with_distinct_employees(facts: DataFrame) -> DataFrame:
     """Every slice by gender, age band and salary band, with facts, exact distinct employees and payroll.
 
-    A plain cube would shuffle every id eight times. Here employees are counted per *set of cells* that their facts
-    lie in, of which there are at most 90, and only those few sets are expanded into slices.
+    A plain cube would shuffle every id eight times. The cube has 90 cells, and nearly every employee's facts lie in
+    one or two. So employees are counted per *set of cells*, and only those sets are expanded into slices, where a
+    set's employees count once however many of its cells the slice holds.
     """
     per_cell = facts.groupBy("emp_id", *FIXED_KEYS).agg(*_facts_and_payroll())
     entries = F.collect_list(F.struct(F.struct(*FIXED_KEYS).alias("cell"), "facts", "payroll"))

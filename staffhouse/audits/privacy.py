@@ -7,13 +7,22 @@ from staffhouse.operators.lookup import lookup
 from staffhouse.operators.ordering import as_of_join
 from staffhouse.operators.rows import union_all
 from staffhouse.operators.survivorship import latest_per_key
+from staffhouse.sources.scratch import materialize
 from staffhouse.sources.tables import ACCESS_REQUESTS, CHANGES, literal_table, read_table
 from staffhouse.warehouse.access import ALLOWED, GRANTS, decided_requests, granted_views
 from staffhouse.warehouse.changes import CHANGE_ORDER
 from staffhouse.warehouse.dimensions import identified
-from staffhouse.warehouse.facts import extract_facts
+from staffhouse.warehouse.facts import extract_facts, with_labels
 from staffhouse.warehouse.staging import staging_typed, typed_rows
 
+# What a nameless pay extract may say about an employee, from the most detailed level to the least.
+DETAIL_LEVELS = (
+    ("genero_id", "estado", "cidade", "ano_admissao"),
+    ("genero_id", "estado", "ano_admissao"),
+    ("genero_id", "estado"),
+    ("genero_id",),
+)
+
 
 def anonymity_by_state(facts: DataFrame, safe_size: int = 5) -> DataFrame:
     """Per state, the sizes of the groups of employees who look alike by gender, city and hire date."""
@@ -28,6 +37,27 @@ def anonymity_by_state(facts: DataFrame, safe_size: int = 5) -> DataFrame:
     )
 
 
+def generalize_pay(facts: DataFrame, safe_size: int = 5) -> DataFrame:
+    """Every fact's salary, with only as much detail as at least `safe_size` employees share (k-anonymity).
+
+    A fact is shown at the first of `DETAIL_LEVELS`, its `nivel`, at which its group among the facts not yet shown is
+    large enough. If there is none, it keeps its salary and nothing else.
+    """
+    details = list(DETAIL_LEVELS[0])
+    shown = ["genero_id", "state AS estado", "city AS cidade", "year(data_admissao) AS ano_admissao"]
+    pay = materialize(facts.selectExpr("emp_id", *shown, "salario"))
+    exposed = pay.select("emp_id", *details)
+    for number, level in enumerate(DETAIL_LEVELS, 1):
+        sizes = exposed.groupBy(*level).agg(F.count_distinct("emp_id").alias("size"))
+        safe = materialize(sizes.where(F.col("size") >= safe_size).selectExpr(*level, f"{number} AS safe_{number}"))
+        exposed = materialize(exposed.join(safe, list(level), "left_anti"))
+        pay = pay.join(safe, list(level), "left")
+    last_level = len(DETAIL_LEVELS)
+    nivel = F.coalesce(*[f"safe_{number + 1}" for number in range(last_level)], F.lit(last_level + 1))
+    kept = [F.when(nivel <= sum(name in level for level in DETAIL_LEVELS), F.col(name)).alias(name) for name in details]
+    return with_labels(pay.select(nivel.alias("nivel"), *kept, "salario"))
+
+
 def usage_per_grant(requests: DataFrame) -> DataFrame:
     """Per role and object: the decision, and its requests, logins and last use. An unused grant shows zeros."""
     grants = [(role, name, ALLOWED) for role in GRANTS for name in granted_views(role)]
@@ -81,3 +111,8 @@ def access_decisions(spark: SparkSession, folder: str) -> DataFrame:
 def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
     """How many employees the open directory would single out in a pay extract that has no names."""
     return anonymity_by_state(extract_facts(spark, folder))
+
+
+def anonymous_pay_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """All current salaries for analysts, showing gender, place and hire year only where five people share them."""
+    return generalize_pay(extract_facts(spark, folder))

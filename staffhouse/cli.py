@@ -14,9 +14,10 @@ from staffhouse.plans.refresh import RefreshOptions, broken_constraints, layer_c
 from staffhouse.plans.serving import publish_roles
 from staffhouse.session import build_session
 from staffhouse.sources.store import Store
-from staffhouse.sources.tables import CHANGES, EXTRACT, SCHEMAS, read_parquet
+from staffhouse.sources.tables import CHANGES, EXTRACT, SCHEMAS, literal_table, read_parquet
 from staffhouse.warehouse import star
 from staffhouse.warehouse.access import GRANTS, AccessDenied, read_as
+from staffhouse.warehouse.model import FACT
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -43,8 +44,19 @@ def check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rewrite the tables that incremental loads have split into many parts."""
-    return layer_counts(star.expose_all(compact_store(Store(spark, options.warehouse))))
+    """Rewrite the tables that incremental loads or a stopped stream have left in many parts."""
+    before = Store(spark, options.destination).current()
+    after = compact_store(before.store)
+    if FACT.name in after:
+        star.expose_all(after)
+    parts = [(table, len(before.folders(table)), len(after.folders(table))) for table in after.names()]
+    return literal_table(spark, parts, "table_name string, parts_before int, parts_after int")
+
+
+def superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the folders of a warehouse or role that its current release no longer uses."""
+    folders = Store(spark, options.destination).superseded_folders()
+    return literal_table(spark, [(folder,) for folder in folders], "folder string")
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -91,7 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     applying.add_argument("--batches", type=int, default=1)
     applying.add_argument("--since", help="skip changes made before this time, which the extract already holds")
     command(check, "warehouse")
-    command(compact, "warehouse")
+    command(compact, "destination")
+    command(superseded, "destination")
     command(publish, "warehouse", "destination")
     command(read, "warehouse", "view").add_argument("--role", choices=GRANTS, required=True)
     command(sql, "warehouse", "statement")

@@ -20,7 +20,13 @@ from staffhouse.analytics.payroll import payroll_geography_rollup, raise_by_tenu
 from staffhouse.audits.facts import audit_dropped_rows, band_gap_losses, date_measure_check
 from staffhouse.audits.keys import audit_foreign_keys, audit_unique, survivorship_conflicts, unused_dimension_members
 from staffhouse.audits.payroll import salary_outlier_trim, stratified_audit_sample
-from staffhouse.audits.privacy import access_decisions, access_outside_employment, grant_usage, reidentification_risk
+from staffhouse.audits.privacy import (
+    access_decisions,
+    access_outside_employment,
+    anonymous_pay_extract,
+    grant_usage,
+    reidentification_risk,
+)
 from staffhouse.audits.values import audit_not_null, audit_types, hire_columns_check, staging_profile
 from staffhouse.identity.matching import employee_match_model
 from staffhouse.identity.persons import identity_clusters
@@ -108,6 +114,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         access_outside_employment,
         access_decisions,
         reidentification_risk,
+        anonymous_pay_extract,
         audit_types,
         audit_not_null,
         staging_profile,

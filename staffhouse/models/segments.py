@@ -66,7 +66,8 @@ def _cluster_cells(
 def _refine(points: DataFrame, axes: Sequence[str], centres: list, segments: int, max_scans: int = 100) -> list:
     """Lloyd's steps on all points, until under 0.5% of them are nearer to another segment's mean than to their own.
 
-    A missing segment is started at the point that lies farthest from all centres.
+    `centres` are the means of the segments that the `earlier` centres made, so one scan both tests those segments and
+    prepares the next step. A missing segment is started at the point that lies farthest from all centres.
     """
     earlier = None
     for _ in range(max_scans):

@@ -21,8 +21,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def matches(self) -> list[str]:
+        """Taking the path as a glob pattern, everything that it matches."""
+        return [match.getPath().toString() for match in self._system.globStatus(self._path) or []]
+
     def last_match(self) -> str | None:
-        """Taking the path as a glob pattern, the match that sorts last."""
+        """The match that sorts last, without fetching the others."""
         matches = self._system.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 

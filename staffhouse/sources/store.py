@@ -6,6 +6,7 @@ nothing that they can see, and starting it again needs no clean-up.
 """
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -111,5 +112,14 @@ class Store:
         tables, notes = ({}, {}) if from_scratch else (current._tables, current.notes)
         return Draft(self, current.number + 1, tables, notes)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier releases and stopped attempts. They may be expired once nobody still reads them."""
+        current = self.current()
+        in_use = {folder for table in current.names() for folder in current.folders(table)}
+        written = Location(self.spark, f"{self.root}/*/*/r*_*").matches()
+        numbered = {folder: re.search(r"/r(\d+)_[0-9a-f]{32}$", folder) for folder in written if folder not in in_use}
+        # A higher number belongs to a draft that may still be running.
+        return [folder for folder, number in numbered.items() if number and int(number[1]) <= current.number]
+
     def _load(self, file: str) -> Release:
         return Release(self, **json.loads(Location(self.spark, file).read_text()))

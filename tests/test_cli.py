@@ -31,6 +31,8 @@ def test_refresh_apply_changes_compact_publish_and_read(spark, tmp_path):
     main(["compact", warehouse])
     main(["check", warehouse, "--output", f"{output}-problems"])
     assert spark.read.parquet(f"{output}-problems").isEmpty()
+    main(["superseded", warehouse, "--output", f"{output}-old"])
+    assert spark.read.parquet(f"{output}-old").where("folder LIKE '%/fato_rh/%'").count() == 2
     main(["publish", warehouse, str(tmp_path / "roles")])
     main(["read", warehouse, "security.vw_diretor", "--role", "diretor", "--output", output])
     assert_same_rows(spark.read.parquet(output).select("emp_id", "salario"), [(2, 50000), (3, 70000)])

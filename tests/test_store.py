@@ -31,6 +31,18 @@ def test_writes_show_only_once_published_and_old_releases_stay_readable(spark, s
     assert store.release(1).read("dw.numbers").count() == 3
 
 
+def test_superseded_folders_spare_the_current_release_and_a_running_draft(spark, store):
+    def written(draft):
+        draft.replace("dw.numbers", spark.range(1))
+        return draft
+
+    assert store.superseded_folders() == []
+    earlier, stopped = written(store.draft()).publish(), written(store.draft())
+    written(store.draft()).publish()
+    written(store.draft())
+    assert store.superseded_folders() == earlier.folders("dw.numbers") + stopped.folders("dw.numbers")
+
+
 def test_the_second_of_two_writers_is_refused(store):
     one, other = store.draft(), store.draft()
     one.notes["writer"] = "one"

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from staffhouse.expected import expected_queries, yardstick
 from staffhouse.plans.csv_loads import STAGED_RECORDS
+from staffhouse.plans.incremental import compact_store
 from staffhouse.sources.store import Draft, Store
 from staffhouse.sources.tables import ACCESS_REQUESTS, CHANGES, CSV_RECORDS, stream_table
 from staffhouse.streaming import access_log, change_feed, deliveries
@@ -94,11 +95,11 @@ def test_restarts_neither_lose_nor_repeat(spark, awkward_tables, store, tmp_path
                 run()
         run()
 
-    release = store.current()
-    assert not result(release).isEmpty()
-    assert_matches_sql(result(release), awkward_tables, expected_queries()[job])
-    for table in SIDE_TABLES.keys() & release.names():
-        assert_matches_sql(release.read(table), awkward_tables, SIDE_TABLES[table])
+    assert not result(store.current()).isEmpty()
+    for release in (store.current(), compact_store(store)):
+        assert_matches_sql(result(release), awkward_tables, expected_queries()[job])
+        for table in SIDE_TABLES.keys() & release.names():
+            assert_matches_sql(release.read(table), awkward_tables, SIDE_TABLES[table])
 
 
 def test_a_late_request_joins_two_visits_of_a_running_stream(spark, store, tmp_path):
