@@ -65,6 +65,15 @@ def lookup(
     return rows.join(members.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def absent_from(batch: DataFrame, standing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key a much larger table lacks.
+
+    An anti join alone would shuffle the large table. Narrowed to the batch's keys first, it only has to be scanned.
+    """
+    present = standing.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
+    return batch.join(present, list(keys), "left_anti")
+
+
 def split_by_group_size(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose non-null key has at most `max_rows` rows, and all the others. Sizing reads only the key."""
     crowded = materialize(rows.groupBy(key).count().where(F.col("count") > max_rows).select(key))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staffhouse.concurrency import run_together
 from staffhouse.functions.money import AMOUNT
 from staffhouse.operators.constraints import Table
-from staffhouse.operators.lookup import HotKeys, lookup
+from staffhouse.operators.lookup import HotKeys, absent_from, lookup
 from staffhouse.operators.ordering import number_rows
 from staffhouse.operators.rows import one_row_each, union_all
 from staffhouse.sources.scratch import materialize, temporary_tables
@@ -35,7 +35,7 @@ def number_newcomers(members: DataFrame, standing: DataFrame | None, table: Tabl
     """The members whose natural key `by` is not standing yet, numbered in its order from the highest standing key."""
     if standing is None:
         return number_rows(members, by, table.key)
-    return number_rows(members.join(standing, list(by), "left_anti"), by, table.key, highest_key(standing, table))
+    return number_rows(absent_from(members, standing, by), by, table.key, highest_key(standing, table))
 
 
 def add_members(draft: Draft, table: Table, members: DataFrame) -> None:
@@ -99,6 +99,9 @@ def append_facts(draft: Draft, numbered: DataFrame) -> DataFrame:
     The lookups are outer joins: a missing member then shows in the constraint check instead of losing a fact.
     """
     employee_keys = draft.read(model.EMPLOYEE.name).select("emp_id", "funcionario_id")
+    if model.FACT.name in draft:
+        # A batch needs few of the employees, and an outer join cannot broadcast the batch's side.
+        employee_keys = employee_keys.join(numbered.select("emp_id"), "emp_id", "left_semi")
     facts = lookup(numbered, employee_keys, ["emp_id"], "left", star.hot_employees(draft))
     facts = facts.join(draft.read(model.STATE.name), "state", "left")
     facts = facts.join(draft.read(model.LOCATION.name), ["city", "estado_id"], "left")

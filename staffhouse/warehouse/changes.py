@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffhouse.functions.parsing import whole_number
+from staffhouse.operators.lookup import absent_from
 from staffhouse.operators.survivorship import latest_per_key
 from staffhouse.sources.keyed_table import KeyedTable
 from staffhouse.sources.scratch import materialize
@@ -33,7 +34,7 @@ def take_newer_changes(draft: Draft, changes: DataFrame, applied: KeyedTable = A
     latest = latest_per_key(changes, ["emp_id"], CHANGE_ORDER)
     if applied.name in draft:
         order = F.struct(*CHANGE_ORDER)
-        standing = applied.read(draft, matching=changes.select("emp_id").distinct())
+        standing = applied.read(draft, matching=materialize(changes.select("emp_id").distinct()))
         latest = latest.join(standing.select("emp_id", order.alias("standing")), "emp_id", "left")
         latest = latest.where(F.isnull("standing") | (order > F.col("standing"))).drop("standing")
     newer = materialize(latest)
@@ -46,7 +47,7 @@ def quarantine_rejected(draft: Draft, changes: DataFrame) -> None:
     suspects = changes.where(~F.col("is_delete") | whole_number("emp_id").isNull())
     rejected = rejected_rows(suspects, shown=[*CHANGE_COLUMNS, *DECIDING_COLUMNS]).distinct()
     if REJECTED_CHANGES in draft:
-        rejected = rejected.join(draft.read(REJECTED_CHANGES), "change_id", "left_anti")
+        rejected = absent_from(materialize(rejected), draft.read(REJECTED_CHANGES), ["change_id"])
     draft.append(REJECTED_CHANGES, rejected)
 
 

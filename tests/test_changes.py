@@ -1,5 +1,7 @@
 """Merges and incremental loads: any batching, replay or stop leads to the same tables."""
 
+from collections import Counter
+
 import pytest
 
 from staffhouse.analytics.movement import changed_employees
@@ -44,6 +46,17 @@ def test_fact_merged_in_four_batches_equals_a_load_of_the_merged_extract(spark,
     assert facts.select("fato_id").distinct().count() == facts.count()
 
 
+def test_a_batch_writes_only_what_it_changes(spark, store, standing_warehouse):
+    draft = store.draft()
+    incremental.merge_into_fact(draft, feed(spark, [upsert(1, 1, 2, salary=61000), upsert(2, 1, 9, city="Salem")]))
+    added = {}
+    for table in model.TABLES:
+        kept, *new = draft.folders(table.name)
+        assert [kept] == standing_warehouse.folders(table.name)
+        added[table.short_name] = sum(spark.read.parquet(folder).count() for folder in new)
+    assert +Counter(added) == {"fato_rh": 2, "dim_funcionario": 1, "dim_localizacao": 1}
+
+
 def test_incremental_fact_resumes_ignores_replays_and_compacts(spark, store, standing_warehouse):
     changes, sizes = feed(spark, FEED + FEED[:4]), []
 
