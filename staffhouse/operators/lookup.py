@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from staffhouse.operators.frequency import frequent_items
 from staffhouse.sources.scratch import materialize
 
+_ROWS_WORTH_SPLITTING = 100
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -32,6 +34,17 @@ class HotKeys:
         found = frequent_items(rows, {"key": f"xxhash64({', '.join(keys)})"}, share=max(1 / all_lanes, 0.001))
         return cls([(key, ceil(all_lanes * count / total)) for _, key, count, total in found.collect()])
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str = "count") -> "HotKeys":
+        """The same from a stored table that already has each key's number of rows."""
+        all_lanes = 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        total, most = counts.agg(F.sum(count), F.max(count)).first()
+        least = max((total or 0) * max(1 / all_lanes, 0.001), _ROWS_WORTH_SPLITTING)
+        if (most or 0) <= least:
+            return cls()
+        found = counts.where(F.col(count) > least).select(F.xxhash64(*keys), count)
+        return cls([(key, ceil(all_lanes * rows / total)) for key, rows in found.collect()])
+
     def one_lane(self, keys: Sequence[str], spread_by: str) -> str:
         """SQL for the lane of a row, dealt by the whole number `spread_by`."""
         return f"int(pmod({spread_by}, {self._lane_count(keys)}))" if self.lanes else "0"

@@ -39,18 +39,24 @@ class Location:
         return row_groups[0].getRowCount() if len(row_groups) == 1 else 0
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Make the file appear whole or not at all, and fail if it is already there."""
         pending = Location(self._spark, f"{self._path.toString()}.{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(pending._path, self._path):

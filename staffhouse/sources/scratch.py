@@ -40,14 +40,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_block_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused shared path that lasts until the application ends."""
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None, folder: str | None = None) -> DataFrame:
     """Write the rows once and read them back, through `spark` if another session is to use them.
 
     This cuts the lineage and fixes non-deterministic columns. It also tells Spark the table's true size, so a
     join broadcasts it only if it is small and otherwise shuffles it in a way that lets a hot key be split.
+    A result outlives a `temporary_tables` block in a `folder` that was taken before the block began.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "table")
+    folder = folder or new_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
