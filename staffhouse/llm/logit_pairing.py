@@ -5,8 +5,9 @@ import pyarrow as pa
 
 from staffhouse.llm.arrays import offsets_of, rows_of
 
-# What a unit of weight and its square cost, in units of one example's log loss.
-LASSO, RIDGE = 0.5, 0.05
+# What a squared unit of weight costs, in units of one example's log loss.
+_RIDGE = 0.05
+_MAX_TOXIC_EMPHASIS = 4
 _MAX_STEPS = 100_000
 _TOLERANCE = 1e-3
 
@@ -31,30 +32,33 @@ class _Lists:
 
 
 def fit_paired_logistic(
-    examples: pa.Table, changes: pa.Table, n_features: int, pairing: float
+    examples: pa.Table, changes: pa.Table, prices: np.ndarray, pairing: float
 ) -> tuple[np.ndarray, float]:
     """Weights and bias for `examples` (toxic, features), with `changes` (removed, added, count) costing little.
 
-    The bias starts from one and a half imagined examples, a third of them toxic. The method is accelerated projected
+    Each feature pays its price per unit of weight. Rare toxic examples count more, up to a third of the total, and the
+    bias starts from one and a half imagined examples, a third of them toxic. The method is accelerated projected
     gradient descent with restarts; it raises if it does not converge.
     """
+    n_features = len(prices)
     inputs, labels = _Lists(examples["features"], n_features), examples["toxic"].to_numpy().astype(float)
     removed, added = _Lists(changes["removed"], n_features), _Lists(changes["added"], n_features)
+    emphasis = 1 + labels * (np.clip((1 - labels).sum() / (2 * labels.sum() + 1), 1, _MAX_TOXIC_EMPHASIS) - 1)
     times = changes["count"].to_numpy()
     pair_weights = pairing * len(labels) * times / max(times.sum(), 1)
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
         logits, gaps = inputs.times(weights) + bias, added.times(weights) - removed.times(weights)
-        loss = (np.logaddexp(0, logits) - labels * logits).sum() + 1.5 * np.logaddexp(0, bias) - 0.5 * bias
-        loss += (pair_weights * gaps**2).sum() + (LASSO * weights + RIDGE * weights**2).sum()
-        errors, pulls = sigmoid(logits) - labels, 2 * pair_weights * gaps
+        loss = emphasis @ (np.logaddexp(0, logits) - labels * logits) + 1.5 * np.logaddexp(0, bias) - 0.5 * bias
+        loss += pair_weights @ gaps**2 + (prices + _RIDGE * weights) @ weights
+        errors, pulls = emphasis * (sigmoid(logits) - labels), 2 * pair_weights * gaps
         slopes = inputs.transposed_times(errors) + added.transposed_times(pulls) - removed.transposed_times(pulls)
-        return loss, np.append(slopes + LASSO + 2 * RIDGE * weights, errors.sum() + 1.5 * sigmoid(bias) - 0.5)
+        return loss, np.append(slopes + prices + 2 * _RIDGE * weights, errors.sum() + 1.5 * sigmoid(bias) - 0.5)
 
     def curvature_at(point: np.ndarray) -> np.ndarray:
         chances = sigmoid(inputs.times(point[:-1]) + point[-1])
-        spread = chances * (1 - chances)
+        spread = emphasis * chances * (1 - chances)
         paired = 2 * (added.transposed_times(pair_weights) + removed.transposed_times(pair_weights))
         return np.append(inputs.transposed_times(spread) + paired, spread.sum()) + 0.5
 

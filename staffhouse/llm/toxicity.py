@@ -26,6 +26,8 @@ from staffhouse.llm.words import Words, hash_strings, utf8_bytes
 from staffhouse.sources.scratch import materialize, temporary_tables
 
 STEM_CHARS = 5
+# Among very many terms, some reach this log-likelihood ratio by chance. Weight is dear below it and cheap above.
+_CHANCE_EVIDENCE = 8
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
 
@@ -68,11 +70,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with temporary_tables(spark), shuffles_freed(spark):
         sample = materialize(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
-        identities = hash_strings(pa.array(sorted({term for group in training.identity_terms for term in group}), "str"))
-        terms = _telling_terms(sample, training.max_features)
+        terms, evidence = _telling_terms(sample, training.max_features)
         examples = _examples(sample, terms)
-        changes = _counterfactual_changes(sample, terms, identities, training.identity_terms)
-    weights, bias = fit_paired_logistic(examples, changes, len(terms), training.pairing)
+        changes = _counterfactual_changes(sample, terms, training.identity_terms)
+    weights, bias = fit_paired_logistic(examples, changes, (_CHANCE_EVIDENCE / evidence) ** 2, training.pairing)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias)
 
 
@@ -138,8 +139,8 @@ def _pairs(words: Words, hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndar
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _telling_terms(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The terms whose documents are most clearly more often toxic than the others, by a likelihood ratio."""
+def _telling_terms(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms whose documents are most clearly more often toxic than others, and their log-likelihood ratios."""
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words, hashes = _words(batch["text"])
@@ -153,8 +154,9 @@ def _telling_terms(sample: DataFrame, max_features: int) -> np.ndarray:
     totals = counts.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     toxic, clean, n = F.col("toxic"), F.col("n") - F.col("toxic"), F.col("n")
     evidence = toxic * F.log(toxic / (n * rate)) + F.coalesce(clean * F.log(clean / (n * (1 - rate))), F.lit(0))
-    best = totals.where((toxic > 1) & (toxic > n * rate)).orderBy(evidence.desc(), "term").limit(max_features)
-    return np.sort(np.array([row.term for row in best.collect()], np.int64))
+    telling = totals.where((toxic > 1) & (toxic > n * rate) & (evidence > 1)).select("term", evidence.alias("evidence"))
+    best = telling.orderBy(F.desc("evidence"), "term").limit(max_features).toArrow().sort_by("term")
+    return best["term"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _examples(sample: DataFrame, terms: np.ndarray) -> pa.Table:
@@ -168,16 +170,15 @@ def _examples(sample: DataFrame, terms: np.ndarray) -> pa.Table:
     return map_texts(sample, describe, "doc_id bigint, toxic boolean, features array<int>").toArrow().sort_by("doc_id")
 
 
-def _counterfactual_changes(
-    sample: DataFrame, terms: np.ndarray, identities: np.ndarray, groups: Sequence[Sequence[str]]
-) -> pa.Table:
+def _counterfactual_changes(sample: DataFrame, terms: np.ndarray, groups: Sequence[Sequence[str]]) -> pa.Table:
     """The features that a swap `removed` and `added`, and in how many sentences.
 
     A swap changes at most a word and a stem each way, so the identity terms bound the number of distinct changes.
     """
+    identities = np.unique(hash_strings(pa.array([term for group in groups for term in group], "str")))
 
     def swap(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for doc in batch.take(np.unique(_present(batch["text"], np.sort(identities))[0])).to_pylist():
+        for doc in batch.take(np.unique(_present(batch["text"], identities)[0])).to_pylist():
             pairs = list(swapped_sentences(doc["text"], groups, turn=doc["doc_id"]))
             rows, features = _present(pa.array([sentence for pair in pairs for sentence in pair], "str"), terms)
             lists = list_column(features.astype(np.int32), offsets_of(np.bincount(rows, minlength=2 * len(pairs))))
