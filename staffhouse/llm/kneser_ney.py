@@ -11,8 +11,8 @@ A word is hashed, together with its language, to `WORD_BITS` bits, and a bigram
 word therefore has a fixed greatest size and goes to all tasks, as do the at most `1 / COMMON_SHARE` commonest bigrams.
 All other bigrams stay in their shard, as sorted arrays, and texts send their questions there.
 
-A corpus is scored against its own counts with the occurrence in question left out, as if it were new text. A bigram
-that was seen once then counts as unseen, which is why shards need not store it.
+The model scores the corpus that it has counted. A bigram that is not found was therefore seen exactly once, and shards
+need not store those.
 """
 
 from collections.abc import Iterator
@@ -63,33 +63,21 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WordTable:
-    """Per sorted word hash: its count as a context, its reserve, and the distinct words that it follows."""
+    """Per sorted word hash: its count as a context, its reserve and its lower-order probability."""
 
     words: np.ndarray
     totals: np.ndarray
     reserves: np.ndarray
-    predecessors: np.ndarray
+    lower: np.ndarray
     discounts: np.ndarray
-    lower_discounts: np.ndarray
-    lower_reserve: float
-    distinct_bigrams: int
 
     def surprise(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """-log P in units, for counted bigrams with these `counts`, each less its own occurrence."""
+        """-log P in units, for bigrams with these `counts`."""
         place = np.zeros(_WORD_SLOTS, np.int32)
         place[self.words] = np.arange(len(self.words), dtype=np.int32)
         before, after = place[keys >> WORD_BITS], place[keys & (_WORD_SLOTS - 1)]
-
-        def discounted(full: np.ndarray, own: np.ndarray | int, by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """What is left of a count without `own`, and how the reserve changes by that."""
-            taken = by[np.minimum(full - own, 3)]
-            return full - own - taken, taken - by[np.minimum(full, 3)]
-
-        alone = counts == 1
-        kept, change = discounted(self.predecessors[after], alone, self.lower_discounts)
-        lower = _interpolated(kept, self.lower_reserve + change, self.distinct_bigrams - alone, 1 / len(self.words))
-        kept, change = discounted(counts, 1, self.discounts)
-        chance = _interpolated(kept, self.reserves[before] + change, self.totals[before] - 1, lower)
+        kept = counts - self.discounts[np.minimum(counts, 3)]
+        chance = (kept + self.reserves[before] * self.lower[after]) / self.totals[before]
         return np.rint(-UNITS_PER_NAT * np.log(chance)).astype(np.int64)
 
 
@@ -119,7 +107,7 @@ def count_bigrams(docs: DataFrame, n_bigrams: int, exchange: Exchange) -> Bigram
             "shard": exchange.scatter([keys[stored], counts[stored]]),
             "words": exchange.scatter(_word_statistics(keys, counts)),
             "common": _one_packet([keys[common], counts[common]]),
-            "counts": _one_packet([np.arange(1, 5), np.bincount(np.minimum(counts, 5), minlength=5)[1:5]]),
+            "counts": _one_packet([np.arange(1, 5), _count_of_counts(counts)]),
         }
         return pa.concat_batches([rows.append_column("kind", pa.repeat(k, len(rows))) for k, rows in outputs.items()])
 
@@ -169,10 +157,6 @@ def total_surprise(docs: DataFrame, model: BigramModel) -> DataFrame:
     return exchange.gather([answers], add_up, "doc_key bigint, nats double")
 
 
-def _interpolated(kept: np.ndarray, reserve: np.ndarray, total: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-    return np.where(total > 0, (kept + reserve * lower) / np.maximum(total, 1), lower)
-
-
 def _word_statistics(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """Per word: its count as a context, its followers seen once, twice and more often, and its predecessors."""
     contexts, *as_context = sum_by_key(keys >> WORD_BITS, counts, counts == 1, counts == 2, counts > 2)
@@ -183,17 +167,14 @@ def _word_statistics(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 
 def _word_table(statistics: np.ndarray, top: np.ndarray) -> WordTable:
     words, totals, once, twice, more, predecessors = statistics
-    lower = discounts(np.bincount(np.minimum(predecessors, 5), minlength=5)[1:5])
-    return WordTable(
-        words=words.astype(np.int32),
-        totals=totals.astype(np.float32),
-        reserves=(top[1] * once + top[2] * twice + top[3] * more).astype(np.float32),
-        predecessors=predecessors.astype(np.int32),
-        discounts=top,
-        lower_discounts=lower,
-        lower_reserve=lower[np.minimum(predecessors, 3)].sum(),
-        distinct_bigrams=predecessors.sum(),
-    )
+    reserves = top[1] * once + top[2] * twice + top[3] * more
+    taken = discounts(_count_of_counts(predecessors))[np.minimum(predecessors, 3)]
+    lower = (predecessors - taken + taken.mean()) / predecessors.sum()
+    return WordTable(words.astype(np.int32), *(column.astype(np.float32) for column in (totals, reserves, lower)), top)
+
+
+def _count_of_counts(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
 
 
 def _one_packet(columns: list[np.ndarray]) -> pa.RecordBatch:

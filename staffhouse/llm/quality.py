@@ -25,21 +25,25 @@ from staffhouse.sources.scratch import materialize, new_folder, temporary_tables
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 _BROADCAST_ROWS = 100_000
+_LEAST_SPREAD = 0.1
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The base rules, and how each language's band of perplexity is set.
 
-    A band reaches `below` times the interquartile range under the language's first quartile and `above` times it over
-    the third, on a logarithmic scale and among the documents that pass the base rules. Unlike fixed percentiles, this
-    rejects nothing from a clean corpus. `bands` gives languages a (lowest, highest) perplexity outright.
+    Bands follow from the quartiles of log perplexity among a language's documents that pass the base rules. Unlike fixed
+    percentiles, they reject next to nothing from a clean corpus. The lower limit is `below` interquartile ranges under
+    the first quartile. Copies and boilerplate stretch only the lower half, so the upper limit is set by the upper half
+    alone: it lies over the third quartile by `above` times that quartile's distance from the median.
+
+    `bands` gives languages a (lowest, highest) perplexity outright.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     below: float = 3.0
-    above: float = 1.5
+    above: float = 2.0
     bands: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
 
@@ -115,14 +119,14 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     histogram = scored.groupBy("lang", F.round(F.log("perplexity"), 2).alias("level")).count()
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
-    first, third = (F.min(F.when(F.col("share") >= quartile, F.col("level"))) for quartile in (0.25, 0.75))
-    spread = F.greatest(third - first, F.lit(0.1))
+    first, median, third = (F.min(F.when(F.col("share") >= part, F.col("level"))) for part in (0.25, 0.5, 0.75))
+    whole, upper = (F.greatest(third - quartile, F.lit(_LEAST_SPREAD)) for quartile in (first, median))
 
     def limit(side: int, learnt: Column) -> Column:
         given = [F.when(F.col("lang") == lang, float(band[side])) for lang, band in rules.bands.items()]
         return F.coalesce(*given, F.exp(learnt))
 
-    lowest, highest = limit(0, first - rules.below * spread), limit(1, third + rules.above * spread)
+    lowest, highest = limit(0, first - rules.below * whole), limit(1, third + rules.above * upper)
     return histogram.withColumn("share", share).groupBy("lang").agg(lowest.alias("lowest"), highest.alias("highest"))
 
 
