@@ -4,12 +4,8 @@ With A the incidence matrix of documents by shingles, the overlap of every pair
 computed block by block, and only where bounds that follow from the set sizes leave a link possible:
 
 * Equal sets are one row. A row is dropped unless enough of its shingles occur elsewhere at all.
-* Two rows can only link if they share one of their rarest shingles, their *prefix* (Bayardo, Ma and Srikant, "Scaling
-  up all pairs similarity search", 2007). Rows that do are laid into the same block, and two blocks are multiplied only
-  if their prefixes meet. Boilerplate is in few prefixes, so it makes no work.
-* Two blocks whose sizes are too far apart are not multiplied.
-
-A product hands on link counts and a spanning forest, never the pairs themselves.
+* `jaccard_blocks` lays the other rows into blocks, and picks the pairs of blocks that have to be multiplied.
+* A product (`sparse_product`) hands on link counts and a spanning forest, never the pairs themselves.
 """
 
 from collections.abc import Iterator
@@ -18,15 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffhouse.llm.arrays import offsets_of, ranges, rows_of, run_offsets, scramble
 from staffhouse.llm.corpus import id_or_last, read_documents
 from staffhouse.llm.exchange import Exchange
-from staffhouse.llm.offsets import with_offset
+from staffhouse.llm.jaccard_blocks import link_rows
 from staffhouse.llm.repeats import find_repeats
-from staffhouse.llm.sparse_product import Incidence, link_summary
+from staffhouse.llm.sparse_product import Incidence
 from staffhouse.llm.tasks import list_column, map_texts, on_all_cores, shuffles_freed
 from staffhouse.llm.words import Words
 from staffhouse.operators.graph import connected_components
@@ -62,8 +58,8 @@ def similarity_classes(
     """Link documents whose shingle sets have a Jaccard similarity of at least `percent`, and follow the links.
 
     Returns one row per input row: `doc_id`; `n_shingles`; `component_id`, the least id that links lead to, its own
-    included; `n_links`, the number of other rows it is linked with; and `text_hash`, the `xxhash64` of the text, which
-    tells apart rows with one id. Shingles are compared by 64-bit hashes.
+    included; `n_links`, the number of other rows it is linked with; and, to tell apart rows with one id, `text_hash`
+    and a `class_key` that the linked rows of one class share. Shingles are compared by 64-bit hashes.
 
     A null text or one without words has no shingles and no links. Repeated rows are copies like any other, and a null
     id counts as the greatest. Texts are read whole, other columns are ignored, and no rows give no rows.
@@ -81,7 +77,7 @@ def similarity_classes(
     with temporary_tables(spark), shuffles_freed(spark):
         members = materialize(_with_sets(texts, words_per_shingle, shingles=False))
         rows = materialize(_linkable_rows(texts, members, words_per_shingle, percent))
-        products = materialize(_block_products(rows, _prefixes(rows, percent), percent, block_shingles))
+        products = materialize(link_rows(rows, percent, block_shingles))
         return materialize(_classes(members, rows, products), folder=result)
 
 
@@ -147,59 +143,6 @@ def _linkable_rows(texts: DataFrame, members: DataFrame, words_per_shingle: int,
     return shingled.dropDuplicates(["row"]).join(sets.drop("text_hash"), "row")
 
 
-def _prefixes(rows: DataFrame, percent: int) -> DataFrame:
-    """The (`owner`, `shingle`) of each row's rarest shingles: one more than a partner may lack, less the unshared."""
-    cells = rows.select(F.xxhash64("row").alias("owner"), "n", F.explode("shingles").alias("shingle"))
-    frequencies = materialize(cells.groupBy("shingle").count().where("count > 1"))
-    shared = lookup(cells, frequencies, ["shingle"], hot=HotKeys.from_counts(frequencies, ["shingle"]))
-    commonest_first = Window.partitionBy("owner").orderBy(F.desc("count"), "shingle")
-    ranked = shared.withColumn("place", F.row_number().over(commonest_first).cast("bigint"))
-    return materialize(ranked.where(100 * F.col("place") >= percent * F.col("n")).select("owner", "shingle"))
-
-
-def _block_products(rows: DataFrame, prefixes: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """For each row and product: the `links` it gained there, and the `root` of its tree of links."""
-    # A row's family is named after the least row with which it shares a prefix shingle.
-    leaders = materialize(prefixes.groupBy("shingle").agg(F.min("owner").alias("leader"), F.count("*").alias("count")))
-    hot = HotKeys.from_counts(leaders, ["shingle"])
-    led = lookup(prefixes, leaders.where("count > 1"), ["shingle"], hot=hot)
-    family = F.min("leader").over(Window.partitionBy("owner"))
-    cells = materialize(led.select("owner", "shingle", family.alias("family")))
-    families = cells.select("owner", "family").distinct()
-    columns = cells.select("shingle", "family").distinct()
-    meetings = columns.toDF("shingle", "a").join(columns.toDF("shingle", "b"), "shingle").select("a", "b").distinct()
-
-    related = rows.select("row", "n", F.xxhash64("row").alias("owner")).join(families, "owner")
-    placed = with_offset(related, ["family", "n", "row"], F.col("n"), "offset")
-    placed = materialize(placed.select("row", "n", "family", F.expr(f"offset div {block_shingles}").alias("block")))
-    extents = placed.groupBy("family", "block").agg(F.min("n"), F.max("n"))
-    tiles = (
-        meetings.join(extents.toDF("a", "left", "a_least", "a_most"), "a")
-        .join(extents.toDF("b", "right", "b_least", "b_most"), "b")
-        .where(f"left <= right AND 100 * least(a_most, b_most) >= {percent} * greatest(a_least, b_least)")
-    )
-    needed = tiles.selectExpr("left", "right", "stack(2, a, left, b, right) AS (family, block)").distinct()
-    factors = rows.join(placed.drop("n").join(needed, ["family", "block"]), "row")
-
-    def multiply(tile: tuple, factor_rows: pa.Table) -> pa.Table:
-        left, right = (factor_rows.filter(pc.field("block") == block) for block in tile)
-        return _tile_links(left, None if tile[0] == tile[1] else right, percent)
-
-    tiled = factors.select("left", "right", "block", "row", "copies", "shingles").groupBy("left", "right")
-    return tiled.applyInArrow(multiply, "row binary, root binary, links bigint")
-
-
-def _tile_links(left: pa.Table, right: pa.Table | None, percent: int) -> pa.Table:
-    def incidence(block: pa.Table) -> Incidence:
-        shingles = block["shingles"].combine_chunks()
-        return Incidence(shingles.flatten().to_numpy(), offsets_of(shingles.value_lengths().to_numpy()))
-
-    both = left if right is None else pa.concat_tables([left, right])
-    other = None if right is None else incidence(right)
-    links, roots = link_summary(incidence(left), other, both["copies"].to_numpy(), percent)
-    return pa.table({"row": both["row"], "root": both["row"].take(roots), "links": links}).filter(links > 0)
-
-
 def _classes(members: DataFrame, rows: DataFrame, products: DataFrame) -> DataFrame:
     components = connected_components(products.select("row", "root")).selectExpr("node AS row", "component")
     links = products.groupBy("row").agg(F.sum("links").alias("links"))

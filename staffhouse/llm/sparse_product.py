@@ -61,12 +61,13 @@ def overlap_strips(left: Incidence, right: Incidence) -> Iterator[tuple[int, np.
 
 
 def link_summary(
-    left: Incidence, right: Incidence | None, copies: np.ndarray, percent: int
+    left: Incidence, right: Incidence | None, copies: np.ndarray, cliques: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Link the rows of `left` to those of `right`, or to each other, at a Jaccard similarity of `percent` or more.
 
     Rows are numbered through both blocks, and each stands for `copies` documents. Returns for every row the number of
-    documents it is linked with, and the least row that these links lead to.
+    documents it is linked with, and the least row that these links lead to. Pairs with one number in `cliques`, other
+    than -1, are already accounted for and left out.
     """
     other, shift = (left, 0) if right is None else (right, len(left))
     left_sizes, right_sizes = left.sizes(), other.sizes()
@@ -75,7 +76,8 @@ def link_summary(
         sizes = left_sizes[first : first + len(overlaps), None] + right_sizes
         a, b = np.nonzero((100 + percent) * overlaps >= percent * sizes)
         a, b = a + first, b + shift
-        a, b = a[a < b], b[a < b]
+        counted = (a < b) & ((cliques[a] != cliques[b]) | (cliques[a] < 0))
+        a, b = a[counted], b[counted]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         roots = _joined(roots, a, b)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from staffhouse.llm.arrays import offsets_of
 from staffhouse.llm.corpus import read_documents
 from staffhouse.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similarity_classes
+from staffhouse.llm.jaccard_blocks import link_rows
 from staffhouse.llm.sparse_product import Incidence, overlap_strips
 from tests.comparison import assert_same_rows
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns, words_of
@@ -52,7 +53,8 @@ def families() -> list[tuple]:
     texts = [edited(prose(seed % 6, 60 + 20 * (seed % 6)), seed, seed % 5) for seed in range(150)]
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 300, 8)]
     texts += [f"{prose(8, 70)} {prose(seed, seed % 20, 10**9)}" for seed in range(100, 160)]
-    texts += [prose(9, 40)] * 120
+    texts += [edited(prose(10, 150), seed, seed % 4) for seed in range(80)]
+    texts += [prose(9, 40)] * 160
     random.Random(0).shuffle(texts)
     return list(enumerate(texts))
 
@@ -76,6 +78,13 @@ def test_links_and_components_match_brute_force(spark, as_on_a_cluster, percent,
     assert_same_rows(found.select(COLUMNS), brute_force(rows, percent))
 
 
+def test_a_flood_of_near_copies_is_linked_without_multiplying_it(spark):
+    own = "concat(sequence(1L, 100L), array(-id)) AS shingles"
+    rows = spark.range(1, 20_001).selectExpr("binary(string(id)) AS row", "101L AS n", own, "1L AS copies")
+    found = link_rows(rows, percent=80, block_shingles=2_000).groupBy("root", "links").count()
+    assert_same_rows(found, [(b"1", 19_999, 20_000)])
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     words = prose(11, 104, 10**9).split()
     rows = odd_rows() + [(100 + n, " ".join(words[:n])) for n in (104, 84, 67)]
