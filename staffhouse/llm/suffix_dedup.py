@@ -83,10 +83,10 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     A character that a cut runs through goes with the cut. A document goes if the cuts leave nothing of it; one that
     was null or empty to begin with stays as it is.
     """
-    joined, cuts = _with_cuts(docs.select("doc_id", "text", F.struct(F.lit(0), *_others(docs))), min_bytes, None)
-    text = F.arrow_udf(_kept_text, "string").asNondeterministic()("text", cuts)
-    cut = joined.select("doc_id", text.alias("text"), joined[2].alias("others"), (F.array_size(cuts) > 0).alias("cut"))
-    kept = cut.where("NOT cut OR text != ''").select("doc_id", "text", "others.*").select(*docs.columns)
+    others = F.struct(*docs.drop("text").columns).alias("others")
+    joined, cuts = _with_cuts(docs.select("doc_id", "text", others), min_bytes, None)
+    text = F.arrow_udf(_kept_text, "string")("text", cuts).alias("text")
+    kept = joined.where(cuts != F.array(F.lit(0), F.octet_length("text"))).select("others.*", text).select(docs.columns)
     return kept.withColumn("n_chars", F.length(text_or_empty()).cast("bigint")) if "n_chars" in docs.columns else kept
 
 
@@ -101,10 +101,6 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _others(docs: DataFrame) -> list[str]:
-    return [name for name in docs.columns if name not in ("doc_id", "text")]
-
-
 def _with_cuts(docs: DataFrame, min_bytes: int, exchange: Exchange | None) -> tuple[DataFrame, Column]:
     spans = repeated_spans(docs, min_bytes, exchange).withColumnRenamed("doc_id", "cut_id")
     same_text = (id_or_last() == F.col("cut_id")) & (F.xxhash64("text") == F.col("text_hash"))
@@ -127,8 +123,10 @@ def _sorted_runs(
 ) -> Iterator[pa.RecordBatch]:
     """Runs of the suffixes at the batch's `places`, and packets of the spans that are `settled` without a merge."""
     data, offsets, anchors = _anchored(batch["text"], window)
+    places = offsets[:-1].repeat(batch["places"].value_lengths()) + batch["places"].flatten().to_numpy()
     wanted = np.zeros(len(data), bool)
-    wanted[offsets[:-1].repeat(batch["places"].value_lengths()) + batch["places"].flatten().to_numpy()] = True
+    # Rows with one id have pooled their places, so some may lie beyond this text. A suffix too many does no harm.
+    wanted[places[places < len(data)]] = True
     doc_ids, text_hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
     for part, keys in _routed(data, anchors[wanted[anchors.place]], window, crowded):
         details = [doc_ids[part.row], text_hashes[part.row], part.place - offsets[part.row], exchange.bucket_of(keys)]

@@ -77,6 +77,12 @@ def test_odd_rows(spark):
     assert_same_rows(remove_repeats(with_clashing_columns(documents(spark, rows, 1))), brute_force(rows))
 
 
+def test_a_short_text_that_shares_its_id_with_a_long_one(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    rows = [(1, prose(1, 500)), (2, prose(1, 500)), (2, "short"), (2, None)]
+    assert_same_rows(remove_repeats(documents(spark, rows)), brute_force(rows))
+
+
 def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     passage = "0123456789" * 6
     rows = [(1, f"é{passage}é"), (2, f"<©{passage}è>"), (3, passage), (4, None), (5, "")]
