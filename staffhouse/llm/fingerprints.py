@@ -3,8 +3,8 @@
 A text is a set of lower-cased words, each weighted by its count. Two fingerprints agree in a sample with a probability
 equal to the generalised Jaccard similarity: the sum of the smaller weights over the sum of the larger ones.
 
-Following Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching", 2010, every sample draws r and c from
-Gamma(2, 1) and β from U(0, 1) for each term, and picks the term and step t with the least
+Following Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching", 2010, every sample draws r and c
+from Gamma(2, 1) and β from U(0, 1) for each term, and picks the term and step t with the least
 
     ln a = ln c - r * (t - β + 1),  where t = floor(ln weight / r + β).
 

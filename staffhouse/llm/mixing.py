@@ -99,12 +99,14 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     plan = plan_mix(docs, recipe).where("size(draws) > 0")
     rows = docs.select(*_identity(), F.struct("*").alias("row"))
-    drawn = lookup(rows, plan.select(*_IDENTITY, "draws"), _IDENTITY, hot=HotKeys.from_counts(plan, _IDENTITY, "copies"))
+    hot = HotKeys.from_counts(plan, _IDENTITY, "copies")
+    drawn = lookup(rows, plan.select(*_IDENTITY, "draws"), _IDENTITY, hot=hot)
     dealt = drawn.select("row", _lot(recipe.seed).alias("lot"), F.inline("draws"))
     shards = plan.select(F.max(F.array_max("draws.shard"))).first()[0] or 0
     ordered = dealt.repartitionById(shards + 1, "shard").sortWithinPartitions("position", "lot")
     added = ["shard", "position", "pass"]
-    return ordered.select(*(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added), *added)
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    return ordered.select(*others, *added)
 
 
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:

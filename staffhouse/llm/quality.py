@@ -32,10 +32,10 @@ _LEAST_SPREAD = 0.1
 class QualityRules:
     """The base rules, and how each language's band of perplexity is set.
 
-    Bands follow from the quartiles of log perplexity among a language's documents that pass the base rules. Unlike fixed
-    percentiles, they reject next to nothing from a clean corpus. The lower limit is `below` interquartile ranges under
-    the first quartile. Copies and boilerplate stretch only the lower half, so the upper limit is set by the upper half
-    alone: it lies over the third quartile by `above` times that quartile's distance from the median.
+    Bands follow from the quartiles of log perplexity among a language's documents that pass the base rules. Unlike
+    fixed percentiles, they reject next to nothing from a clean corpus. The lower limit is `below` interquartile ranges
+    under the first quartile. Copies and boilerplate stretch only the lower half, so the upper limit is set by the upper
+    half alone: it lies over the third quartile by `above` times that quartile's distance from the median.
 
     `bands` gives languages a (lowest, highest) perplexity outright.
     """
@@ -115,7 +115,7 @@ def _with_perplexity(texts: DataFrame, measured: DataFrame) -> DataFrame:
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Quartiles come from a histogram of all documents in steps of 1%, so a language has a few thousand rows at most."""
+    """Quartiles come from a histogram of all documents in steps of 1%, a few thousand rows per language at most."""
     histogram = scored.groupBy("lang", F.round(F.log("perplexity"), 2).alias("level")).count()
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)

@@ -1,8 +1,8 @@
 """Packing documents into shards by best-fit decreasing, without ever parting a group.
 
 Groups enter from the largest down, each into the shard with the least room that still holds it. That rule is
-sequential, but it treats groups of one size alike. So Spark sizes the groups, the packing runs on the histogram of their
-sizes, and Spark deals the groups out by their ranks. A corpus of n bytes has fewer than sqrt(2n) distinct sizes.
+sequential, but it treats groups of one size alike. So Spark sizes the groups, the packing runs on the histogram of
+their sizes, and Spark deals them out by their ranks. A corpus of n bytes has fewer than sqrt(2n) distinct sizes.
 """
 
 from bisect import bisect_left
@@ -49,7 +49,7 @@ def best_fit_decreasing(histogram: Sequence[tuple[int, int]], capacity: int) ->
 
 
 def capacity_for(histogram: Sequence[tuple[int, int]], shards: int) -> int:
-    """A capacity at which the packing needs at most `shards`: an even share if that will do, else found by bisection."""
+    """A capacity at which the packing needs at most `shards`: an even share if that will do, else by bisection."""
     left, sharing = sum(size * groups for size, groups in histogram), shards
     for size, groups in histogram:
         if size * sharing <= left or groups >= sharing:

@@ -140,7 +140,7 @@ def _pairs(words: Words, hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndar
 
 
 def _telling_terms(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms whose documents are most clearly more often toxic than others, and their log-likelihood ratios."""
+    """The sorted terms that go most clearly with toxic documents, and their log-likelihood ratios."""
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words, hashes = _words(batch["text"])

@@ -40,7 +40,7 @@ def test_no_text_or_role_can_pose_as_a_marker(spark):
         return generator.choice(["user", "assistant", "assistant", "system", hostile()])
 
     conversations = [[(role(), hostile()) for _ in range(generator.randrange(1, 8))] for _ in range(1500)]
-    rows = [(conv_id, number, *turn) for conv_id, turns in enumerate(conversations) for number, turn in enumerate(turns)]
+    rows = [(conv_id, n, *turn) for conv_id, turns in enumerate(conversations) for n, turn in enumerate(turns)]
     found = read_back(format_conversations(spark.createDataFrame(rows, CONVERSATIONS)))
     assert found == {(conv_id, 0): with_loss(turns) for conv_id, turns in enumerate(conversations)}
 

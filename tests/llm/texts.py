@@ -22,8 +22,9 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for their results and their own working columns.
 CLASHING_NAMES = """
-    block bucket class_key copies count cuts cut_id doc_key draws fingerprint group kept key lot n n_tokens number offset
-    others packet pass places position predicted row score segment shard size slot terms text_hash token_ids toxic weight
+    block bucket class_key copies count cuts cut_id doc_key draws fingerprint group kept key lot n n_tokens number
+    offset others packet pass places position predicted row score segment shard size slot terms text_hash token_ids
+    toxic weight
 """.split()
 
 
@@ -45,7 +46,7 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
 
 
 def odd_rows() -> list[tuple]:
-    """Odd and very long texts, nulls in every column, a repeated row, a repeated id, and ids at both ends of the range."""
+    """Odd and very long texts, nulls in every column, a repeated row, a repeated id, and extreme ids."""
     return [
         *[(number, text, "en", "web") for number, text in enumerate(ODD_TEXTS)],
         (20, prose(1, 60_000), "en", "books"),
