@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffhouse.models.cross_fitting import clipped, cross_fit, fold_of, linear_score
+from staffhouse.models.cross_fitting import cross_fit, fold_of, linear_score, measure_features
 from staffhouse.operators.rows import union_all
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.tables import PREVIOUS_EXTRACT, read_table
@@ -11,14 +11,7 @@ from staffhouse.warehouse.dimensions import identified
 from staffhouse.warehouse.staging import staging_typed, typed_rows
 
 _MEASURES = ("age_in_yrs", "age_in_company", "last_hike_percent", "salary")
-RISK_FEATURES = (
-    clipped("age_in_yrs", 16, 72, missing=40),
-    f"pow({clipped('age_in_yrs', 16, 72, missing=40)}, 2)",
-    clipped("age_in_company", 0, 40, missing=7),
-    clipped("age_in_company", 0, 4, missing=3),
-    clipped("last_hike_percent", -5, 30, missing=7),
-    clipped("ln(salary)", 9.5, 12.5, missing=11),
-)
+_PREDICTORS = ("age_in_yrs", "age_in_company", "last_hike_percent", "ln(salary)")
 
 
 def leaving_risk(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -34,8 +27,9 @@ def leaving_risk(earlier: DataFrame, later: DataFrame) -> DataFrame:
         *[F.min(measure).alias(measure) for measure in _MEASURES],
     )
     employees = materialize(per_id.where("known").withColumn("fold", fold_of("emp_id")))
-    weights = cross_fit(employees, RISK_FEATURES, "departed", logistic=True)
-    risk = 1 / (1 + F.exp(-linear_score(RISK_FEATURES, weights)))
+    features = measure_features(employees, _PREDICTORS)
+    weights = cross_fit(employees, features, "departed", logistic=True)
+    risk = 1 / (1 + F.exp(-linear_score(features, weights)))
     return employees.select("emp_id", "departed", "fold", risk.alias("risk"))
 
 

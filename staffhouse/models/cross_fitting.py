@@ -1,6 +1,7 @@
 """Linear and logistic regression for out-of-fold predictions, with the models of all folds fitted in the same scans."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
-_MAX_NEWTON_STEPS = 25
+_MAX_NEWTON_STEPS = 200
 
 
 def fold_of(identifier: str) -> Column:
@@ -16,10 +17,25 @@ def fold_of(identifier: str) -> Column:
     return F.pmod(F.xxhash64(identifier), F.lit(FOLDS)).cast("int")
 
 
-def clipped(value: str, low: float, high: float, missing: float) -> str:
-    """SQL for a feature held within plausible limits and scaled to run from -1 to 1."""
-    held = f"least(greatest(coalesce(double({value}), {missing}D), {low}D), {high}D)"
-    return f"(({held} - {(low + high) / 2}D) / {(high - low) / 2}D)"
+def measure_features(rows: DataFrame, measures: Sequence[str]) -> list[str]:
+    """SQL for features of the measures, whose scales and knots all come from the rows.
+
+    Each measure enters as it is, with null as 0, so a model can always be the plain linear one. It also enters as a
+    line through each third of its bulk, which follows a curve and shrugs off wild values, and as a flag for the values
+    that are wild or missing.
+    """
+    summary = "struct(avg(nvl({0}, 0)), stddev_pop(nvl({0}, 0)), approx_percentile({0}, array(0.01, 0.34, 0.66, 0.99)))"
+    features = []
+    for x, (mean, spread, knots) in zip(measures, rows.selectExpr(*map(summary.format, measures)).first()):
+        if not spread or spread < 1e-12:
+            continue
+        features.append(f"((nvl({x}, 0) - {mean!r}D) / {spread!r}D)")
+        reach = knots[-1] - knots[0]
+        tame = f"{x} BETWEEN {knots[0] - reach!r}D AND {knots[-1] + reach!r}D"
+        features.append(f"if({tame}, 0, 1)")
+        for low, high in pairwise(sorted(set(knots))):
+            features.append(f"if({tame}, least(greatest(({x} - {low!r}D) / {high - low!r}D, 0), 1) - 0.5D, 0)")
+    return features
 
 
 def cross_fit(
@@ -28,21 +44,28 @@ def cross_fit(
     """Per `fold`, the intercept and coefficients learned from the other folds' rows by Newton's method.
 
     `features` and `label` are SQL expressions that are never null. Least squares takes one scan and logistic
-    regression a handful; a scan yields only each model's gradient and curvature.
+    regression a handful; a scan yields only each model's loss, gradient and curvature. A fit that does not converge
+    raises.
     """
     design = rows.selectExpr("double(fold)", f"double({label})", "1D", *[f"double({feature})" for feature in features])
     design = design.toDF(*[f"x{position}" for position in range(len(design.columns))])
     penalty = np.diag([1e-6] + [ridge] * len(features))
     weights = np.zeros((FOLDS, len(features) + 1))
+    step, best_loss = np.zeros_like(weights), np.full(FOLDS, np.inf)
     for _ in range(_MAX_NEWTON_STEPS):
-        sums = _curvature_and_gradient(design, weights, logistic)
-        gradient = sums[:, :, -1] - weights @ penalty
-        step = np.linalg.solve(sums[:, :, :-1] + penalty, gradient[..., None])[..., 0]
-        weights = weights + step
+        tried = weights + step
+        sums = _curvature_and_gradient(design, tried, logistic)
+        loss = sums[:, 0, -1] + np.einsum("fi,ij,fj->f", tried, penalty, tried) / 2
+        gradient = sums[:, :, -2] - tried @ penalty
+        newton = np.linalg.solve(sums[:, :, :-2] + penalty, gradient[..., None])[..., 0]
+        # A fold whose step overshot tries half of it.
+        better = loss <= best_loss * (1 + 1e-9)
+        weights[better], best_loss[better] = tried[better], loss[better]
+        step = np.where(better[:, None], newton, step / 2)
         # Near the optimum, a Newton step leaves an error of about its own square.
-        if not logistic or np.abs(step).max() < 0.05:
-            break
-    return weights
+        if not logistic or better.all() and ((gradient * newton).sum(axis=1) < 1e-3 * (loss + 1)).all():
+            return weights + step
+    raise ArithmeticError(f"Logistic regression did not converge in {_MAX_NEWTON_STEPS} steps.")
 
 
 def linear_score(features: Sequence[str], weights: np.ndarray, fold: str = "fold") -> Column:
@@ -52,7 +75,7 @@ def linear_score(features: Sequence[str], weights: np.ndarray, fold: str = "fold
 
 
 def _curvature_and_gradient(design: DataFrame, weights: np.ndarray, logistic: bool) -> np.ndarray:
-    shape = (*weights.shape, weights.shape[1] + 1)
+    shape = (*weights.shape, weights.shape[1] + 2)
 
     def sum_partition(batches):
         sums = np.zeros(shape)
@@ -60,12 +83,13 @@ def _curvature_and_gradient(design: DataFrame, weights: np.ndarray, logistic: bo
             fold, label, *columns = (column.to_numpy() for column in batch.columns)
             x = np.column_stack(columns)
             for left_out, coefficients in enumerate(weights):
-                fitted = x @ coefficients
+                fitted = score = x @ coefficients
+                slope, loss = np.ones_like(score), (label - score) ** 2 / 2
                 if logistic:
-                    fitted = (1 + np.tanh(fitted / 2)) / 2
-                slope = fitted * (1 - fitted) if logistic else np.ones_like(fitted)
-                terms = np.column_stack([x * slope[:, None], label - fitted]) * (fold != left_out)[:, None]
-                sums[left_out] += np.einsum("ni,nj->ij", x, terms)
+                    fitted = (1 + np.tanh(score / 2)) / 2
+                    slope, loss = fitted * (1 - fitted), np.logaddexp(0, score) - label * score
+                terms = np.column_stack([x * slope[:, None], label - fitted, loss]) * (fold != left_out)[:, None]
+                sums[left_out] += x.T @ terms
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
     sums = np.zeros(shape)

@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffhouse.models.cross_fitting import FOLDS, clipped, cross_fit, fold_of, linear_score
+from staffhouse.concurrency import run_together
+from staffhouse.models.cross_fitting import FOLDS, cross_fit, fold_of, linear_score, measure_features
+from staffhouse.operators.lookup import HotKeys, lookup
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.tables import literal_table
 from staffhouse.warehouse.facts import extract_facts
@@ -14,17 +16,7 @@ from staffhouse.warehouse.model import GENDER_IDS
 
 GAP_TERMS = ("feminino", "idade_anos", "tempo_empresa_anos")
 
-_AGE = clipped("idade_anos", 16, 72, missing=40)
-_TENURE = clipped("tempo_empresa_anos", 0, 46, missing=7)
-SALARY_FEATURES = (
-    _AGE,
-    f"pow({_AGE}, 2)",
-    _TENURE,
-    f"pow({_TENURE}, 2)",
-    clipped("percentual_ultimo_aumento", -10, 40, missing=7),
-    "int(idade_anos NOT BETWEEN 16 AND 90)",
-    "int((tempo_empresa_anos BETWEEN 0 AND 70) IS NOT TRUE)",
-)
+_SALARY_PREDICTORS = ("idade_anos", "tempo_empresa_anos", "percentual_ultimo_aumento")
 
 
 def gap_within_places(facts: DataFrame) -> DataFrame:
@@ -61,26 +53,26 @@ def _solve_if_determined(scatter: np.ndarray, target: np.ndarray) -> list[float
 def expected_salaries(facts: DataFrame, prior_rows: int = 30) -> DataFrame:
     """Every paid fact with its `fold` and the `salario_previsto` of a model that never saw that fold.
 
-    Log salary is regressed on `SALARY_FEATURES`. What is left is averaged per state and then per city, and each
+    Log salary is regressed on age, tenure and raise. What is left is averaged per state and then per city, and each
     average is shrunk as if `prior_rows` more employees there had been paid as expected. Gender is never used.
     """
-    measures = ["idade_anos", "tempo_empresa_anos", "percentual_ultimo_aumento"]
-    paid = facts.where("salario > 0").select("emp_id", "state", "city", "salario", *measures)
+    paid = facts.where("salario > 0").select("emp_id", "state", "city", "salario", *_SALARY_PREDICTORS)
     paid = materialize(paid.withColumn("fold", fold_of("emp_id")))
-    weights = cross_fit(paid, SALARY_FEATURES, "ln(salario)")
-    return _with_place_effect(paid, weights, prior_rows).select(
+    features = measure_features(paid, [f"double({measure})" for measure in _SALARY_PREDICTORS])
+    weights = cross_fit(paid, features, "ln(salario)")
+    return _with_place_effect(paid, features, weights, prior_rows).select(
         "emp_id",
         F.col("state").alias("estado"),
         "salario",
         "fold",
-        F.exp(linear_score(SALARY_FEATURES, weights) + F.col("place_effect")).alias("salario_previsto"),
+        F.exp(linear_score(features, weights) + F.col("place_effect")).alias("salario_previsto"),
     )
 
 
-def _with_place_effect(paid: DataFrame, weights: np.ndarray, prior_rows: int) -> DataFrame:
+def _with_place_effect(paid: DataFrame, features: list[str], weights: np.ndarray, prior_rows: int) -> DataFrame:
     """Add how much more, in log salary, the other folds earn at the row's work place than its fold's model expects."""
     # The model is linear, so a group's mean residual follows from its mean features.
-    means = {f"mean_{position}": F.expr(f"avg({feature})") for position, feature in enumerate(SALARY_FEATURES)}
+    means = {f"mean_{position}": F.expr(f"avg({feature})") for position, feature in enumerate(features)}
     groups = paid.groupBy("state", "city", "fold").agg(
         F.count("*").alias("n"),
         F.avg(F.ln("salario")).alias("paid"),
@@ -90,9 +82,15 @@ def _with_place_effect(paid: DataFrame, weights: np.ndarray, prior_rows: int) ->
     excess = F.sum(F.col("n") * (F.col("paid") - linear_score(list(means), weights)))
     cities = materialize(training.groupBy("state", "city", "fold").agg(F.sum("n").alias("n"), excess.alias("excess")))
     states = cities.groupBy("state", "fold").agg(F.expr(f"sum(excess) / (sum(n) + {prior_rows}) AS state_effect"))
+    by_state, by_city = ["state", "fold"], ["state", "city", "fold"]
+    states, hot_states, hot_cities = run_together(
+        paid.sparkSession,
+        lambda: materialize(states),
+        lambda: HotKeys.find(paid, by_state),
+        lambda: HotKeys.find(paid, by_city),
+    )
     return (
-        paid.join(materialize(states), ["state", "fold"], "left")
-        .join(cities, ["state", "city", "fold"], "left")
+        lookup(lookup(paid, states, by_state, "left", hot_states), cities, by_city, "left", hot_cities)
         .fillna(0, ["state_effect", "excess", "n"])
         .withColumn("place_effect", F.expr(f"state_effect + (excess - n * state_effect) / (n + {prior_rows})"))
     )

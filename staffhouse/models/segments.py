@@ -63,7 +63,7 @@ def _cluster_cells(
         centres = np.array([np.average(cells[nearest == k], 0, weights[nearest == k]) for k in np.unique(nearest)])
 
 
-def _refine(points: DataFrame, axes: Sequence[str], centres: list, segments: int, max_scans: int = 100) -> list:
+def _refine(points: DataFrame, axes: Sequence[str], centres: list, segments: int, max_scans: int = 1000) -> list:
     """Lloyd's steps on all points, until under 0.5% of them are nearer to another segment's mean than to their own.
 
     `centres` are the means of the segments that the `earlier` centres made, so one scan both tests those segments and
@@ -87,7 +87,7 @@ def _refine(points: DataFrame, axes: Sequence[str], centres: list, segments: int
             if distance > 1e-20:
                 earlier, means = None, [*means, farthest]
         centres = means
-    return centres
+    raise ArithmeticError(f"The segments did not settle in {max_scans} scans.")
 
 
 def _distances(axes: Sequence[str], centres: list) -> Column:

@@ -112,6 +112,28 @@ def test_risk_stays_a_probability_when_the_label_is_constant_or_separable(spark,
     assert np.mean([(row.risk > 0.5) == row.departed for row in rows]) > 0.9
 
 
+def test_the_models_follow_values_of_any_range(spark):
+    random = np.random.default_rng(3)
+    ages, raises = random.integers(20, 86, 4000), random.integers(30, 61, 4000)
+    log_pay, leaves = 9.5 + 0.03 * ages + random.normal(0, 0.08, 4000), random.logistic(45, 3, 4000) > raises
+    rows = [
+        staff(n, age_in_yrs=ages[n], last_hike_percent=raises[n], salary=round(np.exp(log_pay[n]))) for n in range(4000)
+    ]
+    linear_error = np.sqrt(np.linalg.lstsq(with_constant(ages), log_pay)[1][0] / len(rows))
+    predicted = expected_salaries(facts(spark, rows))
+    assert predicted.selectExpr("sqrt(avg(pow(ln(salario_previsto / salario), 2)))").first()[0] <= 1.02 * linear_error
+    staying = typed(spark, [row for row, gone in zip(rows, leaves) if not gone])
+    risks = np.array([row.risk for row in sorted(leaving_risk(typed(spark, rows), staying).collect())])
+    assert area_under_curve(risks, leaves) >= area_under_curve(-raises, leaves) - 0.02
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr("staffhouse.models.cross_fitting._MAX_NEWTON_STEPS", 1)
+    rows = spark.range(100).selectExpr("int(id % 5) AS fold", "id / 10 AS x", "id > 30 AS y")
+    with pytest.raises(ArithmeticError):
+        cross_fit(rows, ["x"], "y", logistic=True)
+
+
 def best_kmeans_cost(points: np.ndarray, runs: int = 10) -> float:
     random, costs = np.random.default_rng(7), []
     for _ in range(runs):
