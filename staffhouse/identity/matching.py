@@ -1,14 +1,15 @@
 """Learning, without labels, which staging rows are one person, whatever their ids say.
 
-Two rows are compared on six traits, and the set of traits on which they agree is their *pattern*, a bit mask. A
-Fellegi-Sunter model gives each pattern the probability that its pairs are one person.
+The model (`match_model`) sees all pairs of records, yet no pair is listed. Grouping by a set of traits tells how many
+pairs agree on at least those, and inclusion-exclusion turns that into exact counts per pattern. Linking works alike:
+the records that share a sufficient set of traits are each tied to the first of their group.
 
-The model sees all pairs, yet no pair is listed. Grouping by a set of traits tells how many pairs agree on at least
-those, and inclusion-exclusion turns that into exact counts per pattern. Linking works alike: all rows that share a
-sufficient set of traits are one person, so each is tied to the first of its group.
+Most records are alone with their identifiers, with their parents and with any two of their other traits. That is found
+out first, and such a record is then left out of every larger set of traits.
 """
 
-from dataclasses import dataclass
+import json
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,50 +17,31 @@ from pyspark.sql import functions as F
 
 from staffhouse.concurrency import run_together
 from staffhouse.functions.text import letters_only
-from staffhouse.identity.persons import MAX_HOLDERS
-from staffhouse.operators.graph import connected_components, small_groups
-from staffhouse.operators.lookup import HotKeys, lookup
+from staffhouse.identity.match_model import BITS, HAS_TRAIT, IDENTIFIERS, MASKS, TRAITS, MatchModel, fit_match_model
+from staffhouse.operators.edit_distance import least_within_one_edit
+from staffhouse.operators.graph import connected_components
+from staffhouse.operators.lookup import HotKeys, lookup, split_by_group_size
 from staffhouse.operators.ordering import number_rows
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.tables import EXTRACT, read_table
 from staffhouse.warehouse.staging import typed_columns
 
-TRAITS = ("first_name", "last_name", "parents", "date_of_birth", "ssn", "email")
-IDENTIFIERS = ("ssn", "email")
-BITS = {trait: 1 << position for position, trait in enumerate(TRAITS)}
-
-_PATTERNS = np.arange(1 << len(TRAITS))
-_AGREES = np.array([_PATTERNS & bit > 0 for bit in BITS.values()]).T
-
-
-@dataclass(frozen=True)
-class MatchModel:
-    """Per trait, how often the rows of one person and of two persons agree; per pattern, the chance of one person."""
-
-    agreement_if_same: dict[str, float]
-    agreement_if_different: dict[str, float]
-    probabilities: tuple[float, ...]
-
-    def probability(self, one: str, other: str) -> Column:
-        """The chance that two struct columns of `TRAITS` describe one person."""
-        pattern = " + ".join(f"if({one}.{trait} = {other}.{trait}, {bit}, 0)" for trait, bit in BITS.items())
-        return F.expr(f"array({', '.join(f'{chance!r}D' for chance in self.probabilities)})[{pattern}]")
-
-    def sufficient_patterns(self, threshold: float) -> list[int]:
-        """The patterns that reach the threshold and have no trait to spare."""
-        enough = {pattern for pattern, chance in enumerate(self.probabilities) if chance >= threshold}
-        return [p for p in sorted(enough) if not any(p & bit and p - bit in enough for bit in BITS.values())]
+NAMES = ("first_name", "last_name")
+_PARENTS = ("fathers_name", "mothers_name", "mothers_maiden_name")
+_COMMON_TRAITS = (*NAMES, "date_of_birth")
+# The smallest sets of traits that few records share. Every larger set contains one of them.
+_PROBES = [*((trait,) for trait in TRAITS if trait not in _COMMON_TRAITS), *combinations(_COMMON_TRAITS, 2)]
 
 
 def identity_records(staged: DataFrame) -> DataFrame:
     """The distinct combinations of id and normalized traits, with a `record_id` and their `source_rows`.
 
-    `usable` marks the traits on which a record can agree with another. An identifier that is a placeholder, or that
-    nobody else has, is not among them.
+    Names are given in their usual spelling, so that a typo still agrees. `present` marks the traits that a record has,
+    `shared` the probes on which it meets another, and `ssn_holders` and `email_holders` say how many different people
+    have its identifiers.
     """
     typed = typed_columns()
-    given_names = [F.substring_index(F.trim(parent), " ", 1) for parent in ("fathers_name", "mothers_name")]
-    parents = [F.concat(letters_only(name), F.lit("/")) for name in (*given_names, "mothers_maiden_name")]
+    parents = [F.concat(letters_only(name), F.lit("/")) for name in _PARENTS]
     values = {
         "emp_id": typed["emp_id"],
         "first_name": letters_only("first_name"),
@@ -70,67 +52,95 @@ def identity_records(staged: DataFrame) -> DataFrame:
         "email": F.nullif(typed["email"], F.lit("")),
     }
     distinct = staged.withColumns(values).groupBy(*values).agg(F.count("*").alias("source_rows"))
-    records = number_rows(distinct, list(values), "record_id")
-    cells = ", ".join(f"{BITS[trait]}, {trait}" for trait in IDENTIFIERS)
-    tokens = records.selectExpr("record_id", f"stack({len(IDENTIFIERS)}, {cells}) AS (bit, token)").dropna()
-    holders = small_groups(tokens, ["bit", "token"], "record_id", MAX_HOLDERS)
-    shared = holders.selectExpr("explode(members) AS record_id", "bit").groupBy("record_id")
-    shared = materialize(shared.agg(F.bit_or("bit").alias("shared")))
-    present = " + ".join(f"if({trait} IS NULL, 0, {BITS[trait]})" for trait in TRAITS if trait not in IDENTIFIERS)
-    marked = records.join(shared, "record_id", "left").withColumn("usable", F.expr(f"coalesce(shared, 0) + {present}"))
-    return marked.drop("shared")
+    records = materialize(_with_usual_spellings(number_rows(distinct, list(values), "record_id")))
+    present = " + ".join(f"if({trait} IS NULL, 0, {bit})" for trait, bit in BITS.items())
+    marked = records.join(materialize(_meetings(records)), "record_id", "left").withColumn("present", F.expr(present))
+    return marked.fillna({"shared": 0} | {f"{identifier}_holders": 1 for identifier in IDENTIFIERS})
+
+
+def _with_usual_spellings(records: DataFrame) -> DataFrame:
+    """Replace each name by the commonest one within one edit, unless it is itself that for another name."""
+    cells = ", ".join(f"'{name}', {name}" for name in NAMES)
+    spellings = records.selectExpr(f"stack({len(NAMES)}, {cells}) AS (trait, spelling)").dropna()
+    rank = F.struct((-F.count("*")).alias("rarity"), "trait", "spelling").alias("rank")
+    ranked = materialize(spellings.groupBy("trait", "spelling").agg(rank))
+    nearest = materialize(least_within_one_edit(ranked, ["trait"], "spelling", "rank", "usual").where("rank != usual"))
+    typos = nearest.join(nearest.selectExpr("usual AS rank"), "rank", "left_anti")
+    for name in NAMES:
+        corrections = typos.where(f"rank.trait = '{name}'").selectExpr(f"rank.spelling AS {name}", "usual.spelling")
+        records = lookup(records, corrections, [name], "left")
+        records = records.withColumn(name, F.coalesce("spelling", name)).drop("spelling")
+    return records
+
+
+def _meetings(records: DataFrame) -> DataFrame:
+    """`shared` and the holders, for the records that meet another on any probe.
+
+    The people behind a value are counted as the median of its distinct first names, last names and birth dates. One
+    person thus stays one over any number of records, also through a marriage or a mistyped date.
+    """
+
+    def cell(number: int) -> str:
+        complete = " AND ".join(f"{trait} IS NOT NULL" for trait in _PROBES[number])
+        return f"{1 << number}, if({complete}, xxhash64({number}, {', '.join(_PROBES[number])}), NULL)"
+
+    cells = ", ".join(map(cell, range(len(_PROBES))))
+    probes = records.selectExpr("record_id", *_COMMON_TRAITS, f"stack({len(_PROBES)}, {cells}) AS (probe, value)")
+    met = materialize(split_by_group_size(probes.dropna(subset="value"), "value", max_rows=1)[1])
+    probe_of = {identifier: 1 << _PROBES.index((identifier,)) for identifier in IDENTIFIERS}
+    people = F.greatest(F.sort_array(F.array(*map(F.count_distinct, _COMMON_TRAITS)))[1], F.lit(1))
+    holders = met.where(F.col("probe").isin(*probe_of.values())).groupBy("value").agg(people.alias("holders"))
+    return lookup(met, holders, ["value"], "left").groupBy("record_id").agg(
+        F.bit_or("probe").alias("shared"),
+        *[F.expr(f"max(holders) FILTER (WHERE probe = {probe}) AS {name}_holders") for name, probe in probe_of.items()],
+    )
 
 
-def _masked_traits(mask: str) -> list[Column]:
-    return [F.expr(f"if({mask} & {bit} > 0, {trait}, NULL) AS {trait}") for trait, bit in BITS.items()]
+def per_pattern(records: DataFrame, patterns: list[int]) -> DataFrame:
+    """Each record once per pattern on which it may agree with another, with a hash of that pattern's `values`."""
 
+    def probes_within(pattern: int) -> int:
+        return sum(1 << n for n, probe in enumerate(_PROBES) if all(pattern & BITS[trait] for trait in probe))
 
-def _per_pattern(records: DataFrame, patterns: list[int]) -> DataFrame:
-    """Each record once per pattern that it can agree on, showing only that pattern's traits."""
-    listed = records.selectExpr("*", f"explode(CAST(array({', '.join(map(str, patterns))}) AS array<int>)) AS pattern")
-    return listed.where("pattern & usable = pattern").select("record_id", "pattern", *_masked_traits("pattern"))
+    listing = json.dumps([{"pattern": pattern, "probes": probes_within(pattern)} for pattern in patterns])
+    listed = records.select("*", F.inline(F.from_json(F.lit(listing), "array<struct<pattern: int, probes: int>>")))
+    values = ", ".join(f"if(pattern & {bit} > 0, {trait}, NULL)" for trait, bit in BITS.items())
+    possible = listed.where("pattern & present = pattern AND probes & shared = probes")
+    return possible.withColumn("values", F.expr(f"xxhash64({values})"))
 
 
 def pairs_per_pattern(records: DataFrame) -> np.ndarray:
-    """The number of pairs of records that agree on exactly each pattern."""
-    groups = _per_pattern(records, _PATTERNS.tolist()).groupBy("pattern", F.xxhash64(*TRAITS)).count()
-    pairs = np.zeros(len(_PATTERNS))
-    for pattern, at_least in groups.groupBy("pattern").agg(F.expr("sum(double(count) * (count - 1) / 2)")).collect():
-        pairs[pattern] = at_least
-    for agrees in _AGREES.T:
-        pairs[~agrees] -= pairs[agrees]
+    """The number of pairs of records per [compared, pattern]. An identifier of several people counts as missing."""
+    doubtful = " + ".join(f"if({identifier}_holders > 1, {BITS[identifier]}, 0)" for identifier in IDENTIFIERS)
+    listed = per_pattern(records.withColumn("present", F.expr(f"present - ({doubtful})")), MASKS.tolist())
+    kinds = listed.groupBy("pattern", "values", "present").agg(F.expr("double(count(*)) AS n"))
+    # A group has at most one entry per mask of present traits.
+    groups = kinds.groupBy("pattern", "values").agg(F.collect_list(F.struct("present", "n")).alias("kinds"))
+    met = groups.withColumn("a", F.explode("kinds")).withColumn("b", F.explode("kinds"))
+    at_least = F.expr("sum(a.n * (b.n - int(a.present = b.present))) / 2")
+    pairs = np.zeros((len(MASKS), len(MASKS)))
+    for compared, pattern, count in met.groupBy(F.expr("a.present & b.present"), "pattern").agg(at_least).collect():
+        pairs[compared, pattern] = count
+    for has in HAS_TRAIT.T:
+        pairs[:, ~has] -= pairs[:, has]
     return pairs.clip(min=0)
 
 
-def fit_match_model(pairs: np.ndarray, iterations: int = 200) -> MatchModel:
-    """Fit the model to pair counts by expectation maximization.
+def match_probability(model: MatchModel) -> Column:
+    """The chance of one person for a record with `present` traits and one with `other_present`, given their `pattern`.
 
-    Traits are not quite independent, which matters among the pairs that share no identifier. Repeated rehires lose
-    both identifiers together, so the number of such matches is read off the pairs that agree on everything else.
-    Siblings and namesakes agree more often than chance, so any excess over the matches counts as different persons.
+    An identifier that h people hold counts with weight 1/h, and otherwise as missing. So a placeholder says nothing.
     """
-    trusted = _PATTERNS & sum(BITS[trait] for trait in IDENTIFIERS) > 0
-    all_else = _PATTERNS[~trusted].max()
-
-    def independent_fit(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        agreement = (counts @ _AGREES + 0.5) / (counts.sum() + 1)
-        return agreement, (counts.sum() + 1e-9) * np.where(_AGREES, agreement, 1 - agreement).prod(axis=1)
-
-    matches = pairs * (trusted & (_AGREES.sum(axis=1) >= 3))
-    for _ in range(iterations):
-        (if_same, same), (if_different, different) = independent_fit(matches), independent_fit(pairs - matches)
-        same[~trusted] *= max((pairs[all_else] - different[all_else]) / same[all_else], 1)
-        different = np.where(trusted, different, np.maximum(different, pairs - same))
-        chances = same / (same + different)
-        matches = pairs * chances
-
-    # Agreeing on nothing is no evidence, and agreeing on one more trait never counts against a pair.
-    chances[0] = 0
-    for agrees in _AGREES.T:
-        chances[agrees] = np.maximum(chances[agrees], chances[~agrees])
-    return MatchModel(
-        dict(zip(TRAITS, if_same.tolist())), dict(zip(TRAITS, if_different.tolist())), tuple(chances.tolist())
-    )
+    table = F.from_json(F.lit(json.dumps(model.probabilities.ravel().tolist())), "array<double>")
+
+    def chance(undecided: tuple[str, ...], ignored: int) -> Column:
+        if not undecided:
+            return table[F.expr(f"(present & other_present & ~{ignored}) * {len(MASKS)} + (pattern & ~{ignored})")]
+        bit = BITS[undecided[0]]
+        weight = F.expr(f"if(pattern & {bit} > 0, 1 / {undecided[0]}_holders, 1)")
+        return weight * chance(undecided[1:], ignored) + (1 - weight) * chance(undecided[1:], ignored | bit)
+
+    return chance(IDENTIFIERS, 0)
 
 
 def resolve_persons(records: DataFrame, model: MatchModel, threshold: float = 0.9) -> DataFrame:
@@ -139,21 +149,21 @@ def resolve_persons(records: DataFrame, model: MatchModel, threshold: float = 0.
     `matched_record_id` and `match_probability` give its strongest link. `ids_of_person` above 1 shows a rehire, and
     `persons_of_id` above 1 an id that was used for several people.
     """
-    listed, group = _per_pattern(records, model.sufficient_patterns(threshold)), ["pattern", *TRAITS]
-    groups = listed.groupBy(*group).agg(F.min("record_id").alias("first_id"), F.count("*").alias("size"))
-    tied = lookup(listed, materialize(groups.where("size > 1")), group).where("record_id != first_id")
-    links = materialize(tied.selectExpr("record_id AS one_id", "first_id AS other_id").distinct())
-
-    scored, traits = links, records.select("record_id", F.struct(*_masked_traits("usable")))
-    for side in ("one", "other"):
-        scored = scored.join(traits.toDF(f"{side}_id", side), f"{side}_id")
+    shown = {trait: F.expr(f"if(pattern & {bit} > 0, {trait}, NULL)") for trait, bit in BITS.items()}
+    listed, group = per_pattern(records, model.promising_patterns(threshold)).withColumns(shown), ["pattern", *TRAITS]
+    firsts = listed.groupBy(*group, F.col("present").alias("other_present")).agg(F.min("record_id").alias("other_id"))
+    tied = lookup(listed, materialize(firsts), group).where("record_id != other_id")
+    best = F.max(match_probability(model)).alias("match_probability")
+    pairs = tied.groupBy(F.col("record_id").alias("one_id"), "other_id").agg(best)
+    scored = materialize(pairs.where(F.col("match_probability") >= threshold))
     both_ways = scored.select(
         F.expr("stack(2, one_id, other_id, other_id, one_id) AS (record_id, matched_record_id)"),
-        model.probability("one", "other").alias("match_probability"),
+        "match_probability",
     )
     strongest = both_ways.groupBy("record_id").agg(F.expr("max(struct(match_probability, matched_record_id)) AS link"))
 
-    components = connected_components(links).withColumnRenamed("node", "record_id").join(strongest, "record_id")
+    components = connected_components(scored.select("one_id", "other_id")).withColumnRenamed("node", "record_id")
+    components = components.join(strongest, "record_id")
     resolved = materialize(
         records.join(components, "record_id", "left").selectExpr(
             "record_id",

@@ -1,12 +1,14 @@
 """The match model on made-up people whose true identity the test knows, and against scoring every pair."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
+import numpy as np
 import pytest
 
 from staffhouse.identity import matching
+from staffhouse.identity.match_model import BITS, IDENTIFIERS, MASKS, fit_match_model
 from tests.records import staff, staged
 
 
@@ -40,8 +42,19 @@ def pairs_within(groups: dict) -> set[tuple]:
     return {(a, b) for a, b in combinations(sorted(groups), 2) if groups[a] == groups[b]}
 
 
-def pattern(one, other) -> int:
-    return sum(bit for trait, bit in matching.BITS.items() if one[trait] == other[trait]) & one["usable"]
+def comparison(one: dict, other: dict, ignored: int = 0) -> tuple[int, int]:
+    compared = one["present"] & other["present"] & ~ignored
+    return compared, sum(bit for trait, bit in BITS.items() if one[trait] == other[trait]) & compared
+
+
+def of_several_people(record: dict) -> int:
+    return sum(BITS[identifier] for identifier in IDENTIFIERS if record[f"{identifier}_holders"] > 1)
+
+
+def chance(model, one: dict, other: dict) -> float:
+    ssn, email = (1 / one[f"{name}_holders"] if one[name] == other[name] else 1 for name in IDENTIFIERS)
+    weights = product([(0, ssn), (BITS["ssn"], 1 - ssn)], [(0, email), (BITS["email"], 1 - email)])
+    return sum(a * b * model.probabilities[comparison(one, other, x | y)] for (x, a), (y, b) in weights if a * b)
 
 
 @pytest.fixture(scope="module")
@@ -49,21 +62,22 @@ def fitted(spark):
     rows, person_of = invented_rows()
     records = matching.identity_records(staged(spark, rows))
     pairs = matching.pairs_per_pattern(records)
-    model = matching.fit_match_model(pairs)
+    model = fit_match_model(pairs)
     resolved = matching.resolve_persons(records, model).collect()
     return person_of, [row.asDict() for row in records.collect()], pairs, model, resolved
 
 
 def test_pair_counts_equal_a_count_over_all_pairs(fitted):
     _, records, pairs, _, _ = fitted
-    assert +Counter(dict(enumerate(pairs))) == Counter(pattern(*pair) for pair in combinations(records, 2))
+    each = [comparison(a, b, of_several_people(a) | of_several_people(b)) for a, b in combinations(records, 2)]
+    assert +Counter(dict(np.ndenumerate(pairs))) == Counter(each)
 
 
 def test_persons_equal_the_closure_of_all_pairs_above_the_threshold(fitted):
     _, records, _, model, resolved = fitted
     person = {record["record_id"]: record["record_id"] for record in records}
     for one, other in combinations(records, 2):
-        if model.probabilities[pattern(one, other)] >= 0.9:
+        if chance(model, one, other) >= 0.9:
             kept, merged = sorted(person[record["record_id"]] for record in (one, other))
             person = {record: kept if owner == merged else owner for record, owner in person.items()}
     assert {row.record_id: row.person_id for row in resolved} == person
@@ -89,3 +103,32 @@ def test_a_reused_id_is_split(spark, fitted):
         (None, "ana", 1, 2, None),
         (1, "rui", 1, 1, 2),
     }
+
+
+def test_many_records_stay_one_person_and_placeholders_link_nobody(spark, fitted):
+    rows, person_of = [], {}
+
+    def add(person: str, times: int = 1, **fields) -> None:
+        for _ in range(times):
+            person_of[len(rows)] = person
+            rows.append(staff(len(rows), **{"first_name": person, "ssn": person, "email": person} | fields))
+
+    for person, records, born in (("Ana", 11, "1/2/1980"), ("Ruben", 50, "3/4/1970")):
+        add(person, records - 1, date_of_birth=born)
+        add(person, last_name="Silvq", date_of_birth=born)
+    for letter in "cdefghijklmnop":
+        add(letter * 5, ssn="000-00-0000", email="none@example.com", date_of_birth=f"5/{ord(letter) - 96}/1990")
+    found = matching.resolve_persons(matching.identity_records(staged(spark, rows)), fitted[3])
+    assert pairs_within(dict(found.select("emp_id", "person_id").collect())) == pairs_within(person_of)
+
+
+def test_a_typo_is_evidence_and_parents_are_compared_whole(spark):
+    parents = {"fathers_name": "Jo Dias", "mothers_name": "Eva Dias", "mothers_maiden_name": "Reis"}
+    rows = [staff(1, **parents), staff(2, last_name="Slva", **parents | {"fathers_name": "Jo Lima"})]
+    one, other = matching.identity_records(staged(spark, rows)).collect()
+    assert one.last_name == other.last_name and one.parents != other.parents
+
+
+def test_few_records_are_listed_under_larger_patterns(spark, sample_tables):
+    records = matching.identity_records(spark.read.parquet(f"{sample_tables}/rh_raw.parquet"))
+    assert matching.per_pattern(records, MASKS.tolist()).count() < 7 * records.count()
