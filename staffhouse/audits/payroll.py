@@ -1,5 +1,7 @@
 """Choosing salaries for an auditor to look at: a fair sample, and the implausible ones."""
 
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 from math import isqrt
 
 import pandas as pd
@@ -54,17 +56,18 @@ def _next_cuts(remaining: DataFrame, deviations: int, bins: int) -> DataFrame:
     def cut_state(key: tuple, summary: pd.DataFrame) -> pd.DataFrame:
         state, round_no = key
         # Python's integers keep the moments exact at any size, so a salary exactly at the limit is never removed.
-        kept = [tuple(map(int, row)) for row in summary[["n", "sum", "squares", "lowest", "highest"]].to_numpy()]
-        cuts, splits_a_bin = [], False
+        summary = summary.sort_values("lowest")
+        running = [list(accumulate(map(int, summary[moment]), initial=0)) for moment in ("n", "sum", "squares")]
+        lowest, highest = summary["lowest"].tolist(), summary["highest"].tolist()
+        cuts, splits_a_bin, first, end = [], False, 0, len(summary)
         while not splits_a_bin:
-            *moments, lowest, highest = zip(*kept)
-            n, total, squares = map(sum, moments)
+            n, total, squares = (sums[end] - sums[first] for sums in running)
             reach = isqrt(deviations**2 * (n * squares - total**2))
             low, high = -((reach - total) // n), (total + reach) // n
-            if low <= min(lowest) and max(highest) <= high:
+            if low <= lowest[first] and highest[end - 1] <= high:
                 break
-            kept = [(*sums, least, most) for *sums, least, most in kept if most >= low and least <= high]
-            splits_a_bin = any(least < low or most > high for *_, least, most in kept)
+            first, end = bisect_left(highest, low, first, end), bisect_right(lowest, high, first, end)
+            splits_a_bin = lowest[first] < low or highest[end - 1] > high
             cuts.append((state, round_no + len(cuts) + 1, low, high, splits_a_bin))
         return pd.DataFrame(cuts, columns=["state", "round_no", "low", "high", "splits_a_bin"])
 

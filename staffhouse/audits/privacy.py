@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffhouse.operators.lookup import lookup
+from staffhouse.operators.lookup import HotKeys, lookup
 from staffhouse.operators.ordering import as_of_join
 from staffhouse.operators.rows import union_all
 from staffhouse.operators.survivorship import latest_per_key
@@ -46,14 +46,19 @@ def generalize_pay(facts: DataFrame, safe_size: int = 5) -> DataFrame:
     details = list(DETAIL_LEVELS[0])
     shown = ["genero_id", "state AS estado", "city AS cidade", "year(data_admissao) AS ano_admissao"]
     pay = materialize(facts.selectExpr("emp_id", *shown, "salario"))
-    exposed = pay.select("emp_id", *details)
-    for number, level in enumerate(DETAIL_LEVELS, 1):
-        sizes = exposed.groupBy(*level).agg(F.count_distinct("emp_id").alias("size"))
-        safe = materialize(sizes.where(F.col("size") >= safe_size).selectExpr(*level, f"{number} AS safe_{number}"))
-        exposed = materialize(exposed.join(safe, list(level), "left_anti"))
-        pay = pay.join(safe, list(level), "left")
-    last_level = len(DETAIL_LEVELS)
-    nivel = F.coalesce(*[f"safe_{number + 1}" for number in range(last_level)], F.lit(last_level + 1))
+    # Levels are decided on distinct profiles. A crowded one is safe at once, so only thin ones go on to the next level.
+    employees = F.count_distinct("emp_id").alias("size")
+    profiles = materialize(pay.groupBy(*details).agg(employees, F.count("*").alias("count")))
+    hot, thin = HotKeys.from_counts(profiles, details), profiles.where(F.col("size") < safe_size).select(*details)
+    exposed = lookup(pay.select("emp_id", *details), thin, details, "left_semi", hot)
+    for number, level in enumerate(DETAIL_LEVELS[1:], 2):
+        exposed = materialize(exposed)
+        sizes = exposed.groupBy(*level).agg(employees)
+        safe = sizes.where(F.col("size") >= safe_size).selectExpr(*level, f"{number} AS safe_{number}")
+        exposed, thin = lookup(exposed, safe, level, "left_anti"), lookup(thin, safe, level, "left")
+    later = F.coalesce(*thin.columns[len(details) :], F.lit(len(DETAIL_LEVELS) + 1))
+    pay = lookup(pay, thin.select(*details, later.alias("later")), details, "left", hot)
+    nivel = F.coalesce("later", F.lit(1))
     kept = [F.when(nivel <= sum(name in level for level in DETAIL_LEVELS), F.col(name)).alias(name) for name in details]
     return with_labels(pay.select(nivel.alias("nivel"), *kept, "salario"))
 

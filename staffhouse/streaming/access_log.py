@@ -19,6 +19,7 @@ ALERTS = KeyedTable("security.denial_alerts", ("emp_id", "window_start"))
 VISITS = KeyedTable("security.visits", ("emp_id", "started_at"))
 USE_AFTER_LEAVING = "security.use_after_leaving"
 
+_LANES = "lanes_of_leavers"
 _VISIT_COUNTS = ("requests", "denied", "director_reads")
 
 
@@ -98,14 +99,20 @@ def _visit_changes(pieces: DataFrame, gap: str) -> DataFrame:
 
 
 def catch_use_after_leaving(
-    changes: DataFrame, requests: DataFrame, store: Store, every: str | None = None, days: int = 30, lanes: int = 8
+    changes: DataFrame, requests: DataFrame, store: Store, every: str | None = None, days: int = 30
 ) -> StreamingQuery:
     """Append to `USE_AFTER_LEAVING` each request made within `days` after a delete of its login, whichever came first.
 
     The streams are joined on login, period and lane. A request has one period and one lane; a delete is offered in
     the two periods that it reaches and in every lane. A busy login is thus spread over many tasks, and a request
-    meets only deletes that are near it in time.
+    meets only deletes that are near it in time. There is a lane per shuffle partition. Their number is stored at the
+    first start, since the stream's state depends on it.
     """
+    draft = store.draft()
+    if _LANES not in draft.notes:
+        draft.notes[_LANES] = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+        draft.publish()
+    lanes = draft.notes[_LANES]
 
     def period(moment: str) -> str:
         return f"floor(unix_date(date({moment})) / {days})"

@@ -109,3 +109,12 @@ def test_copies_that_make_a_third_of_the_rows_are_spread(spark, tmp_path, as_on_
 def test_reports_are_delivered_in_order(spark, sample_tables, as_on_a_cluster, job, keys):
     delivered = [row[:keys] for row in JOBS[job](spark, sample_tables).collect()]
     assert delivered == sorted(delivered)
+
+
+@pytest.mark.parametrize("job", ["salary_model", "anonymous_pay_extract"])
+def test_a_city_with_a_third_of_the_facts_is_spread(spark, tmp_path, as_on_a_cluster, configure, job):
+    configure({"spark.sql.shuffle.partitions": 40})
+    for part in range(4):
+        numbers = range(part * 3000, (part + 1) * 3000)
+        deliver(tmp_path, EXTRACT, [staff(n, salary=41000 + n, city=f"Town {n % 3 and n % 2000}") for n in numbers])
+    assert largest_share(JOBS[job](spark, str(tmp_path))) < 0.06

@@ -151,3 +151,15 @@ def test_a_session_may_choose_another_state_store(spark, awkward_tables, configu
     configure({"spark.sql.streaming.stateStore.providerClass": in_memory})
     findings = access_log.stream_access_after_leaving(spark, awkward_tables)
     assert_matches_sql(findings, awkward_tables, expected_queries()["stream_access_after_leaving"])
+
+
+def test_the_lanes_of_a_busy_login_follow_the_partitions_of_the_first_start(spark, store, tmp_path, configure):
+    deliver(tmp_path, CHANGES, [delete(1, 0, 0)])
+    lanes = []
+    for start, partitions in ((1, 32), (3001, 4)):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        deliver(tmp_path, ACCESS_REQUESTS, [request(number, number, 0) for number in range(start, start + 3000)])
+        streams = [stream_table(spark, str(tmp_path), table) for table in (CHANGES, ACCESS_REQUESTS)]
+        access_log.catch_use_after_leaving(*streams, store).awaitTermination()
+        lanes.append(store.current().notes["lanes_of_leavers"])
+    assert lanes == [32, 32] and store.current().read(access_log.USE_AFTER_LEAVING).count() == 6000
