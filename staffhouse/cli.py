@@ -10,14 +10,16 @@ from staffhouse.functions.dates import MONTH_NAMES
 from staffhouse.jobs import JOBS
 from staffhouse.plans.csv_loads import refresh_from_csv
 from staffhouse.plans.incremental import compact_store, update_warehouse
+from staffhouse.plans.publishing import publish_roles
 from staffhouse.plans.refresh import RefreshOptions, broken_constraints, layer_counts, refresh_warehouse
-from staffhouse.plans.serving import publish_roles
+from staffhouse.plans.retention import erase_employees
 from staffhouse.session import build_session
+from staffhouse.sources.catalog import Catalog
+from staffhouse.sources.filesystem import LeftoverFiles
 from staffhouse.sources.store import Store
-from staffhouse.sources.tables import CHANGES, EXTRACT, SCHEMAS, literal_table, read_parquet
+from staffhouse.sources.tables import CHANGES, ERASURE_REQUESTS, EXTRACT, SCHEMAS, literal_table, read_parquet
 from staffhouse.warehouse import star
 from staffhouse.warehouse.access import GRANTS, AccessDenied, read_as
-from staffhouse.warehouse.model import FACT
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -26,12 +28,16 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.format == "parquet":
         source = read_parquet(spark, options.source, SCHEMAS[EXTRACT])
         return layer_counts(refresh_warehouse(source, options.warehouse, how))
-    line_ending = "\r\n" if options.format == "csv-crlf" else "\n"
-    return layer_counts(refresh_from_csv(spark, options.source, options.warehouse, how, line_ending))
+    delivery = refresh_from_csv(spark, options.source, options.warehouse, how)
+    if not (refused := delivery.files.where("NOT accepted")).isEmpty():
+        refused.select("file_name", "accepted", "malformed", "first_record_no").show(100, truncate=False)
+    if not delivery.accepted:
+        raise SystemExit("No file was accepted, so nothing was loaded.")
+    return layer_counts(delivery.release)
 
 
 def apply_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Bring the fact up to date with the changes that arrived since the last run."""
+    """Bring the fact and its dimensions up to date with the changes not yet applied."""
     changes = read_parquet(spark, options.source, SCHEMAS[CHANGES])
     if options.since:
         changes = changes.where(changes.changed_at >= options.since)
@@ -47,34 +53,35 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite the tables that incremental loads or a stopped stream have left in many parts."""
     before = Store(spark, options.destination).current()
     after = compact_store(before.store)
-    if FACT.name in after:
-        star.expose_all(after)
     parts = [(table, len(before.folders(table)), len(after.folders(table))) for table in after.names()]
     return literal_table(spark, parts, "table_name string, parts_before int, parts_after int")
 
 
 def superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """List the folders of a warehouse or role that its current release no longer uses."""
+    """List the folders of a warehouse that its current release no longer uses."""
     folders = Store(spark, options.destination).superseded_folders()
     return literal_table(spark, [(folder,) for folder in folders], "folder string")
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write to each role's folder the views that it may read."""
-    star.expose(Store(spark, options.warehouse).current())
-    return publish_roles(spark, options.destination)
+    return publish_roles(_catalog(spark, options), options.destination)
+
+
+def erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take the employees named in a table of requests out of the warehouse and the role folders."""
+    requests = read_parquet(spark, options.requests, SCHEMAS[ERASURE_REQUESTS])
+    return layer_counts(erase_employees(Store(spark, options.warehouse), options.role_folders, requests))
 
 
 def read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Read one view as a role."""
-    star.expose(Store(spark, options.warehouse).current())
-    return read_as(spark, options.role, options.view)
+    return read_as(_catalog(spark, options), options.role, options.view)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a SQL statement over the warehouse's tables and views, as its owner."""
-    star.expose_all(Store(spark, options.warehouse).current())
-    return spark.sql(options.statement)
+    return _catalog(spark, options).spark.sql(options.statement)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -82,6 +89,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return JOBS[options.job](spark, options.tables)
 
 
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
+    return Catalog.for_store(star.expose_all(Store(spark, options.warehouse).current()).store)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staffhouse")
     commands = parser.add_subparsers(dest="name", required=True)
@@ -96,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     refreshing = command(refresh, "source", "warehouse")
-    refreshing.add_argument("--format", choices=["csv", "csv-crlf", "parquet"], default="csv")
+    refreshing.add_argument("--format", choices=["csv", "parquet"], default="csv")
     refreshing.add_argument("--language", choices=MONTH_NAMES, default="en", help="of month and weekday names")
     refreshing.add_argument("--strict", action="store_true", help="fail on anything unreadable or disputed")
     applying = command(apply_changes, "source", "warehouse")
@@ -106,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     command(compact, "destination")
     command(superseded, "destination")
     command(publish, "warehouse", "destination")
+    command(erase, "requests", "warehouse", "role_folders")
     command(read, "warehouse", "view").add_argument("--role", choices=GRANTS, required=True)
     command(sql, "warehouse", "statement")
     running = command(run)
@@ -124,7 +136,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("staffhouse").setLevel(logging.INFO)
     try:
         result = options.action(SparkSession.getActiveSession() or build_session(), options)
-    except AccessDenied as refusal:
+    except (AccessDenied, LeftoverFiles) as refusal:
         raise SystemExit(str(refusal)) from refusal
     if options.output:
         result.write.parquet(options.output)

@@ -35,7 +35,12 @@ from staffhouse.models.attrition import leaver_risk_model
 from staffhouse.models.pay import adjusted_pay_gap, salary_model
 from staffhouse.models.segments import workforce_segments
 from staffhouse.plans.csv_loads import csv_load_gate, csv_stage
-from staffhouse.plans.incremental import fact_incremental_load, mart_incremental_refresh
+from staffhouse.plans.incremental import (
+    changes_to_role_views,
+    fact_incremental_load,
+    mart_incremental_refresh,
+    warehouse_compaction,
+)
 from staffhouse.plans.loads import (
     dim_calendar_load,
     dim_employee_load,
@@ -46,9 +51,10 @@ from staffhouse.plans.loads import (
     repeatable_fact_keys,
 )
 from staffhouse.plans.merges import dim_employee_merge, dim_location_extend, staging_merge_changes
+from staffhouse.plans.publishing import audience_publish, dashboard_path_refresh
 from staffhouse.plans.refresh import warehouse_full_refresh, warehouse_refresh_restart
+from staffhouse.plans.retention import employee_erasure, old_load_purge
 from staffhouse.plans.serving import (
-    audience_publish,
     mart_band_by_gender,
     mart_flat,
     mart_hires_by_quarter,
@@ -101,6 +107,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         audience_publish,
         view_previews,
         view_reconciliation,
+        changes_to_role_views,
+        warehouse_compaction,
+        dashboard_path_refresh,
+        old_load_purge,
+        employee_erasure,
         audit_dropped_rows,
         band_gap_losses,
         date_measure_check,

@@ -30,13 +30,18 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add a first column `name` that counts the rows in `order` from `after` + 1, without gaps."""
+    return number_and_count_rows(rows, order, name, after)[0]
+
+
+def number_and_count_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> tuple[DataFrame, int]:
+    """`number_rows`, and the last number given, which is `after` if there are no rows."""
     sliced = sorted_slices(rows, order)
     shifts, numbered = [], after
     for slice_no, first, size in sorted(sliced.groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect()):
         shifts += [0] * (slice_no - len(shifts)) + [numbered + 1 - first]
         numbered += size
     shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(SLICE)]
-    return sliced.select((F.col(POSITION) + shift).alias(name), "*").drop(SLICE, POSITION)
+    return sliced.select((F.col(POSITION) + shift).alias(name), "*").drop(SLICE, POSITION), numbered
 
 
 def with_neighbour(sliced: DataFrame, keys: Sequence[str], value: Column, name: str, step: int) -> DataFrame:

@@ -1,14 +1,17 @@
 """Loading what offices deliver as CSV: leniently record by record, strictly file by file, or all the way to marts."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffhouse.concurrency import run_together
 from staffhouse.operators.rows import union_all
 from staffhouse.plans.refresh import RefreshOptions, load_with_reports, publish_warehouse
-from staffhouse.sources.csv_files import read_csv_records
-from staffhouse.sources.csv_records import malformed_records, parse_records, staged_records
-from staffhouse.sources.scratch import temporary_tables
+from staffhouse.sources.catalog import Catalog
+from staffhouse.sources.csv_files import CsvFolder, read_csv_folder
+from staffhouse.sources.csv_records import HEADER_NO, malformed_records, parse_records, staged_records, value_length
+from staffhouse.sources.scratch import materialize, new_folder, temporary_tables
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.sources.tables import CSV_RECORDS, STAGING_COLUMNS, read_table
 from staffhouse.warehouse import model, views
@@ -70,34 +73,72 @@ def load_valid_files(records: DataFrame, store: Store) -> DataFrame:
     return verdicts
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """What became of a folder of CSV files: whether any was `accepted`, and the `release` that stands afterwards.
+
+    `files` has each `file_name` and `line_ending`, whether it was `accepted`, its `staged` rows and the `characters` in
+    their values, and its `malformed` records, of which `first_record_no` is the first.
+    """
+
+    files: DataFrame
+    accepted: bool
+    release: Release
+
+
 def refresh_from_csv(
-    spark: SparkSession,
-    source: str,
-    destination: str,
-    options: RefreshOptions = RefreshOptions(),
-    line_ending: str = "\n",
-) -> Release:
+    spark: SparkSession, source: str, destination: str, options: RefreshOptions = RefreshOptions()
+) -> Delivery:
     """Replace the warehouse at `destination` with one built from the CSV files under `source`.
 
-    A file with a malformed record is refused whole and listed in `repositorio.refused_files`.
+    A file with a malformed record, or without even a header, is refused whole and listed in
+    `repositorio.refused_files`. If no file is accepted, a standing warehouse is left as it is.
     """
-    draft = Store(spark, destination).draft(from_scratch=True)
+    store, report = Store(spark, destination), new_folder(spark, "delivery")
     with temporary_tables(spark):
-        records = read_csv_records(spark, source, line_ending)
-        malformed = draft.replace(model.MALFORMED_RECORDS, malformed_records(parse_records(records)))
-        per_file = [F.count("*").alias("malformed"), F.min("record_no").alias("first_record_no")]
-        refused = draft.replace(model.REFUSED_FILES, malformed.groupBy("file_name").agg(*per_file))
-        sound = parse_records(records.join(refused, "file_name", "left_anti"))
-        staged = draft.replace(model.STAGING, sound.selectExpr(*STAGING_COLUMNS))
+        folder = read_csv_folder(spark, source)
+        files = materialize(_file_report(folder), folder=report)
+        accepted = not files.where("accepted").isEmpty()
+        if not accepted and model.FACT.name in store.current():
+            return Delivery(files, False, store.current())
+
+        draft, refused = store.draft(from_scratch=True), files.where("NOT accepted")
+        sound = parse_records(folder.records.join(refused, "file_name", "left_anti"))
+        malformed = malformed_records(parse_records(folder.records.where("NOT well_formed")))
+        staged, *_ = run_together(
+            spark,
+            lambda: draft.replace(model.STAGING, sound.selectExpr(*STAGING_COLUMNS)),
+            lambda: draft.replace(model.MALFORMED_RECORDS, malformed),
+            lambda: draft.replace(model.REFUSED_FILES, refused.select("file_name", "malformed", "first_record_no")),
+        )
     load_with_reports(draft, staged, options)
-    return publish_warehouse(draft, options)
+    return Delivery(files, accepted, publish_warehouse(draft, options))
+
+
+def _file_report(folder: CsvFolder) -> DataFrame:
+    per_file = folder.records.where(F.col("record_no") != HEADER_NO).groupBy("file_name").agg(
+        F.count("*").alias("records"),
+        F.sum(value_length(F.col("record_text"))).alias("characters"),
+        F.expr("count_if(NOT well_formed) AS malformed"),
+        F.expr("min(record_no) FILTER (WHERE NOT well_formed) AS first_record_no"),
+    )
+    counted = folder.files.join(per_file, "file_name", "left").fillna(0, ["records", "characters", "malformed"])
+    return counted.withColumn("accepted", F.expr("line_ending IS NOT NULL AND malformed = 0")).selectExpr(
+        "file_name",
+        "line_ending",
+        "accepted",
+        "if(accepted, records, 0) AS staged",
+        "if(accepted, characters, 0) AS characters",
+        "malformed",
+        "first_record_no",
+    )
 
 
-def stacked_marts(spark: SparkSession) -> DataFrame:
+def stacked_marts(catalog: Catalog) -> DataFrame:
     """The catalog's three summary marts in one table: two group labels, a count and a mean salary each."""
 
     def stacked(mart: views.View) -> DataFrame:
-        rows = spark.table(mart.name)
+        rows = catalog.table(mart.name)
         first, second, count, mean = rows.columns[:4]
         return rows.selectExpr(
             f"'{mart.name.partition('.')[2]}' AS mart",
@@ -112,8 +153,7 @@ def stacked_marts(spark: SparkSession) -> DataFrame:
 
 def marts_from_csv(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Run the whole job, from a folder of CSV files to the three summary marts that dashboards read."""
-    refresh_from_csv(spark, source, destination)
-    return stacked_marts(spark)
+    return stacked_marts(Catalog.for_store(refresh_from_csv(spark, source, destination).release.store))
 
 
 def csv_stage(spark: SparkSession, folder: str) -> DataFrame:

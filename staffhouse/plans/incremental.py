@@ -1,70 +1,106 @@
 """Keeping the stored fact and a stored summary current from batches of changes, without a reload."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from staffhouse.concurrency import run_together
 from staffhouse.functions.money import mean_sql
 from staffhouse.operators.lookup import lookup
-from staffhouse.plans.loads import highest_key, load_star, stored_star
+from staffhouse.operators.rows import union_all
+from staffhouse.plans.loads import (
+    append_facts,
+    hand_out_keys,
+    last_key,
+    load_shared_dimensions,
+    number_facts,
+    stored_star,
+)
+from staffhouse.plans.refresh import IntegrityError
+from staffhouse.sources.catalog import Catalog
 from staffhouse.sources.keyed_table import is_keyed
-from staffhouse.sources.scratch import temporary_tables
+from staffhouse.sources.scratch import materialize, temporary_tables
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.sources.tables import CHANGES, read_table
-from staffhouse.warehouse import star
-from staffhouse.warehouse.changes import APPLIED_CHANGES, arrival_batches, quarantine_rejected, take_newer_changes
-from staffhouse.warehouse.dimensions import identified
-from staffhouse.warehouse.facts import FACT_COLUMNS
-from staffhouse.warehouse.live_summary import LiveSummary
-from staffhouse.warehouse.model import FACT, RETIRED_FACTS
+from staffhouse.warehouse import star, views
+from staffhouse.warehouse.changes import (
+    APPLIED_CHANGES,
+    arrival_batches,
+    quarantine_rejected,
+    take_newer_changes,
+    unseen_changes,
+)
+from staffhouse.warehouse.dimensions import employees, identified
+from staffhouse.warehouse.facts import FACT_COLUMNS, accepted_facts
+from staffhouse.warehouse.live_summary import LiveSummary, is_ledger, netted
+from staffhouse.warehouse.model import EMPLOYEE, EMPLOYEE_ATTRIBUTES, EMPLOYEE_UPDATES, FACT, RETIRED_FACTS, TABLES
 from staffhouse.warehouse.staging import staging_typed, typed_rows
 
 SALARY_BY_STATE = LiveSummary("salario_por_estado", ("state",), with_extremes=True)
 
-# The release note that keeps the key of a retired fact from being handed out again.
-_LAST_FACT_KEY = "last_fact_key"
-
 
 def catch_up(
     store: Store, changes: DataFrame, name: str, apply: Callable[[Draft, DataFrame], None], batches: int = 2
 ) -> Release:
-    """Apply the changes that arrived since the last run, in order of arrival, publishing after each batch.
+    """Apply the changes that the job `name` has not seen yet, in order of arrival, publishing after each batch.
 
-    A release notes how far the job `name` has read the feed, so a run that was stopped continues with the next batch.
+    A release holds the ids of the changes seen, so a stopped run continues with the next batch, and a change is applied
+    however late its file lands.
     """
-    progress = f"feed_position_of_{name}"
-    for until, batch in arrival_batches(changes, batches, after=store.current().notes.get(progress)):
-        draft = store.draft()
-        with temporary_tables(store.spark):
-            apply(draft, batch)
-        draft.notes[progress] = until
-        draft.publish()
+    seen = f"repositorio.changes_seen_by_{name}"
+    with temporary_tables(store.spark):
+        for batch in arrival_batches(unseen_changes(store.current(), changes, seen), batches):
+            draft = store.draft()
+            with temporary_tables(store.spark):
+                run_together(store.spark, lambda: apply(draft, batch), lambda: draft.append(seen, batch[["change_id"]]))
+            draft.publish()
     return store.current()
 
 
 def merge_into_fact(draft: Draft, changes: DataFrame) -> None:
     """Let each employee's latest change replace all their facts: with one if it is accepted, else with none.
 
-    New dimension members and new facts are appended. The facts that they supersede are retired by one row per
-    employee, so a batch writes nothing in proportion to the standing fact, and untouched facts keep their keys.
+    New and changed members and new facts are appended. The facts that they supersede are retired by one row per
+    employee, so a batch writes nothing in proportion to the standing tables, and all keys stay as they are.
     """
 
     def merge() -> None:
         newer = take_newer_changes(draft, identified(typed_rows(changes)))
-        last_key = draft.notes.get(_LAST_FACT_KEY) or highest_key(draft.read(FACT.name), FACT)
-        retired = newer.selectExpr("emp_id AS retired_emp_id", f"{last_key}L AS retired_up_to")
-        added, _ = run_together(
+        upserts = newer.where("NOT is_delete")
+        retired = newer.selectExpr("emp_id AS retired_emp_id", f"{last_key(draft, FACT)}L AS retired_up_to")
+        numbered, members, *_ = run_together(
             draft.spark,
-            lambda: load_star(draft, newer.where("NOT is_delete"), after=last_key),
+            lambda: number_facts(draft, accepted_facts(upserts)),
+            lambda: _upsert_employees(draft, upserts),
+            lambda: load_shared_dimensions(draft, upserts),
             lambda: draft.append(RETIRED_FACTS, retired),
         )
-        draft.notes[_LAST_FACT_KEY] = highest_key(added, FACT) or last_key
+        append_facts(draft, numbered, members)
 
     run_together(draft.spark, merge, lambda: quarantine_rejected(draft, changes))
 
 
+def _upsert_employees(draft: Draft, upserts: DataFrame) -> DataFrame:
+    """With one scan of the dimension, add new members and update changed ones. Returns the batch's members' keys."""
+    attributes = F.struct(*EMPLOYEE_ATTRIBUTES)
+    standing = star.live_employees(draft, matching=upserts).select("emp_id", EMPLOYEE.key, attributes.alias("standing"))
+    joined = employees(upserts).join(standing, "emp_id", "left")
+    compared = materialize(joined.withColumn("changed", attributes != F.col("standing")).drop("standing"))
+
+    def insert() -> list[DataFrame]:
+        new = hand_out_keys(draft, EMPLOYEE, compared.where("changed IS NULL").drop(EMPLOYEE.key), ["emp_id"])
+        return [] if new is None else [draft.append(EMPLOYEE.name, EMPLOYEE.conform(new))]
+
+    def update() -> None:
+        changed = EMPLOYEE.conform(compared.where("changed"))
+        if not changed.isEmpty():
+            draft.append(EMPLOYEE_UPDATES, changed.withColumn("updated_in", F.lit(draft.number)))
+
+    return union_all([compared.where("changed IS NOT NULL"), *run_together(draft.spark, insert, update)[0]])
+
+
 def merge_into_summary(draft: Draft, changes: DataFrame) -> None:
     """Update the stored salary summary per state with one batch of changes."""
     SALARY_BY_STATE.apply(draft, SALARY_BY_STATE.project(changes))
@@ -76,25 +112,44 @@ def update_warehouse(store: Store, changes: DataFrame, batches: int = 2) -> Rele
 
 
 def compact_store(store: Store) -> Release:
-    """Rewrite the fact without its retired rows, and each appended table as one piece. No key or value changes."""
-    draft = store.draft()
-    if RETIRED_FACTS in draft:
-        draft.replace(FACT.name, star.live_facts(draft))
-        draft.omit(RETIRED_FACTS)
-    for table in draft.names():
-        if len(draft.folders(table)) > 1 and not is_keyed(draft, table):
-            draft.replace(table, draft.read(table))
-    return draft.publish()
-
-
-def facts_with_origin(release: Release) -> DataFrame:
-    """The live facts, each with the `change_id` that it came from, or null if it came from the extract."""
-    facts = star.resolved_facts(release)
+    """Rewrite each appended table as one piece, without retired facts, outdated members or entries that cancel out.
+
+    A warehouse is published, and its names are switched, only if all its tables and views have kept their rows.
+    """
+    before, draft = store.current(), store.draft()
+    appended = [table for table in before.names() if len(before.folders(table)) > 1 and not is_keyed(before, table)]
+    contents = {table: netted(before.read(table)) if is_ledger(table) else before.read(table) for table in appended}
+    amended = [(FACT, RETIRED_FACTS, star.live_facts), (EMPLOYEE, EMPLOYEE_UPDATES, star.live_employees)]
+    for table, side, live in amended:
+        if side in before:
+            contents[table.name] = live(before)
+            contents.pop(side, None)
+            draft.omit(side)
+    run_together(store.spark, *[partial(draft.replace, table, rows) for table, rows in contents.items()])
+    if FACT.name not in before:
+        return draft.publish()
+    old, new = run_together(store.spark, lambda: _checksums(before), lambda: _checksums(draft))
+    if old != new:
+        raise IntegrityError(f"Compaction would change {sorted({row.name for row in old ^ new})}.")
+    return star.expose_all(draft.publish())
+
+
+def _checksums(release: Release) -> set[Row]:
+    """For each table and view of the star, its number of rows and the sum of their hashes."""
+    queries = star.queries_of(release, tables=[table.name for table in TABLES])
+    hashes = [f"SELECT '{name}' AS name, xxhash64(*) AS h FROM ({sql})" for name, sql in queries.items()]
+    sums = f"SELECT name, count(*), sum(CAST(h AS decimal(38, 0))) FROM ({' UNION ALL '.join(hashes)}) GROUP BY name"
+    return set(release.spark.sql(sums).collect())
+
+
+def facts_with_origin(release: Release, *keys: str) -> DataFrame:
+    """The live facts, each with the `change_id` that it came from, null for the extract's, and any surrogate `keys`."""
+    facts = star.resolved_facts(release, *keys)
     if APPLIED_CHANGES.name in release:
         facts = lookup(facts, APPLIED_CHANGES.read(release), ["emp_id"], "left", star.hot_employees(release))
     else:
         facts = facts.withColumn("change_id", F.lit(None).cast("bigint"))
-    return facts.selectExpr("fato_id", "change_id", *FACT_COLUMNS)
+    return facts.selectExpr("fato_id", "change_id", "emp_id", *keys, *FACT_COLUMNS[1:])
 
 
 def salary_summary(release: Release) -> DataFrame:
@@ -121,3 +176,21 @@ def mart_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     SALARY_BY_STATE.start(draft, staging_typed(spark, folder))
     store = draft.publish().store
     return salary_summary(catch_up(store, read_table(spark, folder, CHANGES), "summary", merge_into_summary))
+
+
+def changes_to_role_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the change feed through to the directors' view, and add the masked social number that HR then sees."""
+    store = update_warehouse(stored_star(spark, folder).store, read_table(spark, folder, CHANGES)).store
+    catalog = Catalog.for_store(store)
+    masked = catalog.table(views.HR.name).select("fato_id", "ssn_mascarado")
+    return catalog.table(views.DIRECTOR.name).join(masked, "fato_id")
+
+
+def warehouse_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the change feed and compact the warehouse, giving the facts with all their keys before and after."""
+    before = catch_up(stored_star(spark, folder).store, read_table(spark, folder, CHANGES), "fact", merge_into_fact)
+    keys = [EMPLOYEE.key, "localizacao_id", *star.CALENDAR_ROLES.values()]
+    return union_all(
+        facts_with_origin(release, *keys).select(F.lit(moment).alias("moment"), "*")
+        for moment, release in (("before", before), ("after", compact_store(before.store)))
+    )

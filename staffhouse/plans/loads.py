@@ -14,16 +14,17 @@ from staffhouse.concurrency import run_together
 from staffhouse.functions.money import AMOUNT
 from staffhouse.operators.constraints import Table
 from staffhouse.operators.lookup import HotKeys, absent_from, lookup
-from staffhouse.operators.ordering import number_rows
+from staffhouse.operators.ordering import number_and_count_rows, number_rows
 from staffhouse.operators.rows import one_row_each, union_all
 from staffhouse.sources.scratch import materialize, temporary_tables
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.warehouse import dimensions, model, star
-from staffhouse.warehouse.facts import FACT_ORDER, FIXED_KEYS, accepted_facts, extract_facts, with_fixed_keys
+from staffhouse.warehouse.facts import FACT_COLUMNS, FACT_ORDER, FIXED_KEYS, extract_facts, judged_rows, with_fixed_keys
 from staffhouse.warehouse.staging import staging_typed
 
 # The release note that holds the calendar's language, so that days added later are named alike.
 LANGUAGE = "language"
+_PLACE = ["city", "state"]
 
 
 def highest_key(rows: DataFrame, table: Table) -> int:
@@ -31,18 +32,32 @@ def highest_key(rows: DataFrame, table: Table) -> int:
     return rows.agg(F.max(table.key)).first()[0] or 0
 
 
-def number_newcomers(members: DataFrame, standing: DataFrame | None, table: Table, by: Sequence[str]) -> DataFrame:
-    """The members whose natural key `by` is not standing yet, numbered in its order from the highest standing key."""
-    if standing is None:
-        return number_rows(members, by, table.key)
-    return number_rows(absent_from(members, standing, by), by, table.key, highest_key(standing, table))
+def last_key(draft: Draft, table: Table) -> int:
+    """The greatest key ever handed out, even if its row has since been retired or erased."""
+    if _key_note(table) in draft.notes or table.name not in draft:
+        return draft.notes.get(_key_note(table), 0)
+    return highest_key(draft.read(table.name), table)
+
+
+def hand_out_keys(draft: Draft, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
+    """The rows with the table's next keys, in `order`; None if there are no rows and the table is already there."""
+    after = last_key(draft, table)
+    numbered, last = number_and_count_rows(rows, order, table.key, after)
+    draft.notes[_key_note(table)] = last
+    return None if last == after and table.name in draft else numbered
+
+
+def _key_note(table: Table) -> str:
+    return f"last_key_of_{table.name}"
 
 
 def add_members(draft: Draft, table: Table, members: DataFrame) -> None:
-    """Append the members that the dimension lacks."""
-    standing = draft.read(table.name) if table.name in draft else None
+    """Append the members that the dimension lacks, numbered in the order of their natural key."""
+    if table.name in draft:
+        members = absent_from(members, draft.read(table.name), table.unique)
     with temporary_tables(draft.spark):
-        draft.append(table.name, table.conform(number_newcomers(members, standing, table, table.unique)))
+        if (newcomers := hand_out_keys(draft, table, members, table.unique)) is not None:
+            draft.append(table.name, table.conform(newcomers))
 
 
 def load_fixed_dimensions(draft: Draft) -> None:
@@ -55,33 +70,57 @@ def load_fixed_dimensions(draft: Draft) -> None:
 
 
 def load_geography(draft: Draft, typed: DataFrame) -> None:
-    """Add states, then their cities, and report the cities to which these rows give more than one region."""
-    standing = star.geography(draft) if model.LOCATION.name in draft else None
+    """Add states, then their cities, and add to the report the cities that now have more than one region."""
+    mentions = dimensions.place_mentions(typed).withColumn("is_new", F.lit(True))
+    if model.LOCATION.name in draft:
+        standing = star.geography(draft).selectExpr("city", "state", "struct(region) AS stored")
+        contradicts = "stored IS NOT NULL AND NOT region <=> stored.region"
+        judged = {"is_new": F.isnull("stored"), "regions": F.expr(f"greatest(regions, if({contradicts}, 2, 1))")}
+        mentions = mentions.join(standing, _PLACE, "left").withColumns(judged).drop("stored")
     with temporary_tables(draft.spark):
-        mentions = materialize(dimensions.place_mentions(typed))
-        places = mentions.where(dimensions.names_a_place())
+        news = materialize(mentions.where("is_new OR regions > 1"))
+        places = news.where(dimensions.names_a_place())
         cities, *_ = run_together(
             draft.spark,
-            lambda: number_newcomers(places, standing, model.LOCATION, ["city", "state"]),
-            lambda: add_members(draft, model.STATE, dimensions.states(mentions)),
-            lambda: draft.replace(model.DISPUTED_REGIONS, places.where("regions > 1")),
+            lambda: hand_out_keys(draft, model.LOCATION, places.where("is_new"), _PLACE),
+            lambda: add_members(draft, model.STATE, dimensions.states(news)),
+            lambda: _report_disputes(draft, places.where("regions > 1").drop("is_new")),
         )
-        draft.append(model.LOCATION.name, model.LOCATION.conform(cities.join(draft.read(model.STATE.name), "state")))
+        if cities is not None:
+            in_states = cities.join(draft.read(model.STATE.name), "state")
+            draft.append(model.LOCATION.name, model.LOCATION.conform(in_states))
 
 
-def load_dimensions(draft: Draft, typed: DataFrame) -> None:
-    """Bring all eight dimensions up to date with the typed rows."""
+def _report_disputes(draft: Draft, disputed: DataFrame) -> None:
+    """A city stays reported, with the figures of the load that first found it disputed."""
+    if model.DISPUTED_REGIONS in draft:
+        disputed = disputed.join(draft.read(model.DISPUTED_REGIONS), _PLACE, "left_anti")
+        if disputed.isEmpty():
+            return
+    draft.append(model.DISPUTED_REGIONS, disputed)
+
+
+def load_shared_dimensions(draft: Draft, typed: DataFrame) -> None:
+    """Bring all dimensions but that of the employees up to date with the typed rows."""
     run_together(
         draft.spark,
-        lambda: add_members(draft, model.EMPLOYEE, dimensions.employees(typed)),
         lambda: load_geography(draft, typed),
         lambda: add_members(draft, model.CALENDAR, dimensions.calendar(typed, draft.notes.get(LANGUAGE, "en"))),
         lambda: load_fixed_dimensions(draft),
     )
 
 
-def number_facts(draft: Draft, facts: DataFrame, after: int = 0) -> DataFrame:
-    """Give materialized facts their keys, from `after` + 1. This needs no dimension and can run while those load.
+def load_dimensions(draft: Draft, typed: DataFrame) -> None:
+    """Add to all eight dimensions the members that they lack."""
+    run_together(
+        draft.spark,
+        lambda: add_members(draft, model.EMPLOYEE, dimensions.employees(typed)),
+        lambda: load_shared_dimensions(draft, typed),
+    )
+
+
+def number_facts(draft: Draft, facts: DataFrame) -> DataFrame | None:
+    """`hand_out_keys` for materialized facts. This needs no dimension and can run while those load.
 
     A first load also notes the ids that dominate, so that every later join of facts on the id is salted.
     """
@@ -90,35 +129,43 @@ def number_facts(draft: Draft, facts: DataFrame, after: int = 0) -> DataFrame:
         if star.HOT_EMPLOYEES not in draft.notes:
             draft.notes[star.HOT_EMPLOYEES] = HotKeys.find(facts, ["emp_id"]).lanes
 
-    return run_together(draft.spark, lambda: number_rows(facts, FACT_ORDER, "fato_id", after), note_hot_employees)[0]
+    return run_together(draft.spark, lambda: hand_out_keys(draft, model.FACT, facts, FACT_ORDER), note_hot_employees)[0]
 
 
-def append_facts(draft: Draft, numbered: DataFrame) -> DataFrame:
-    """Look up the facts' employee, location and calendar keys, append them to the fact and return them as stored.
+def append_facts(draft: Draft, numbered: DataFrame | None, employees: DataFrame | None = None) -> None:
+    """Look up the facts' keys and append them. A batch brings its own few `employees`, to spare a scan of all.
 
     The lookups are outer joins: a missing member then shows in the constraint check instead of losing a fact.
     """
-    employee_keys = draft.read(model.EMPLOYEE.name).select("emp_id", "funcionario_id")
-    if model.FACT.name in draft:
-        # A batch needs few of the employees, and an outer join cannot broadcast the batch's side.
-        employee_keys = employee_keys.join(numbered.select("emp_id"), "emp_id", "left_semi")
-    facts = lookup(numbered, employee_keys, ["emp_id"], "left", star.hot_employees(draft))
+    if numbered is None:
+        return
+    keys = (draft.read(model.EMPLOYEE.name) if employees is None else employees).select("emp_id", "funcionario_id")
+    facts = lookup(numbered, keys, ["emp_id"], "left", star.hot_employees(draft))
     facts = facts.join(draft.read(model.STATE.name), "state", "left")
     facts = facts.join(draft.read(model.LOCATION.name), ["city", "estado_id"], "left")
     for date_column in star.CALENDAR_ROLES:
         facts = facts.join(star.calendar_in_role(draft, date_column), date_column, "left")
-    return draft.append(model.FACT.name, model.FACT.conform(facts))
+    draft.append(model.FACT.name, model.FACT.conform(facts))
+
 
+def parse_once(typed: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
+    """Store all that a load needs of the typed rows, and the `carried` expressions. Returns that, and its facts."""
+    needed = [*FACT_COLUMNS, *model.PERSONAL_COLUMNS, "region", "reason", *carried]
+    stored = materialize(judged_rows(typed).selectExpr(*needed))
+    typed_names = {"date_of_joining": "data_admissao", "date_of_birth": "data_nascimento"}
+    typed_names["last_hike_percent"] = "percentual_ultimo_aumento"
+    parsed = stored.withColumns({name: F.col(fact_column) for name, fact_column in typed_names.items()})
+    return parsed, stored.where("reason IS NULL").selectExpr(*FACT_COLUMNS)
 
-def load_star(draft: Draft, typed: DataFrame, after: int = 0) -> DataFrame:
-    """Store the dimensions, then the accepted rows as facts numbered from `after` + 1; return those as stored."""
+
+def load_star(draft: Draft, typed: DataFrame) -> None:
+    """Store the dimensions, then the accepted rows as facts."""
     with temporary_tables(draft.spark):
+        parsed, facts = parse_once(typed)
         numbered, _ = run_together(
-            draft.spark,
-            lambda: number_facts(draft, materialize(accepted_facts(typed)), after),
-            lambda: load_dimensions(draft, typed),
+            draft.spark, lambda: number_facts(draft, facts), lambda: load_dimensions(draft, parsed)
         )
-        return append_facts(draft, numbered)
+        append_facts(draft, numbered)
 
 
 def stored_star(spark: SparkSession, folder: str) -> Release:

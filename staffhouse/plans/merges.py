@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from staffhouse.concurrency import run_together
 from staffhouse.functions.parsing import whole_number
 from staffhouse.operators.lookup import HotKeys, lookup
-from staffhouse.operators.ordering import number_rows
 from staffhouse.operators.rows import union_all
-from staffhouse.plans.loads import add_members, highest_key, load_geography
+from staffhouse.plans.loads import add_members, hand_out_keys, last_key, load_geography
 from staffhouse.sources.keyed_table import KeyedTable
 from staffhouse.sources.scratch import materialize, temporary_tables
 from staffhouse.sources.store import Draft, Store
@@ -16,7 +15,7 @@ from staffhouse.sources.tables import CHANGES, EXTRACT, PREVIOUS_EXTRACT, STAGIN
 from staffhouse.warehouse import star
 from staffhouse.warehouse.changes import quarantine_rejected, take_newer_changes
 from staffhouse.warehouse.dimensions import employees, identified
-from staffhouse.warehouse.model import EMPLOYEE, EMPLOYEE_ATTRIBUTES, LOCATION, STAGING, STATE
+from staffhouse.warehouse.model import EMPLOYEE, EMPLOYEE_ATTRIBUTES, EMPLOYEE_UPDATES, LOCATION, STAGING, STATE
 from staffhouse.warehouse.staging import staging_typed, typed_rows
 
 MERGED_CHANGES = KeyedTable("repositorio.merged_changes", ("emp_id",))
@@ -50,7 +49,7 @@ def merge_employees(draft: Draft, typed: DataFrame) -> DataFrame:
     Returns each member with its `previous_id` and the `action` taken: inserted, updated, unchanged or absent.
     """
     attributes = F.struct(*EMPLOYEE_ATTRIBUTES)
-    stored = draft.read(EMPLOYEE.name)
+    stored = star.live_employees(draft)
     standing = stored.select("emp_id", F.col(EMPLOYEE.key).alias("previous_id"), attributes.alias("standing"))
     incoming = employees(typed).select("emp_id", attributes.alias("incoming"))
     action = """
@@ -63,15 +62,16 @@ def merge_employees(draft: Draft, typed: DataFrame) -> DataFrame:
         .select("previous_id", "emp_id", "merged.*", "action")
     )
     known = compared.where("previous_id IS NOT NULL").selectExpr(f"previous_id AS {EMPLOYEE.key}", "*")
-    new = number_rows(compared.where("previous_id IS NULL"), ["emp_id"], EMPLOYEE.key, highest_key(stored, EMPLOYEE))
-    merged = known.unionByName(new)
+    new = hand_out_keys(draft, EMPLOYEE, compared.where("previous_id IS NULL"), ["emp_id"])
+    merged = known if new is None else known.unionByName(new)
     draft.replace(EMPLOYEE.name, EMPLOYEE.conform(merged))
+    draft.omit(EMPLOYEE_UPDATES)
     return merged
 
 
 def extend_geography(draft: Draft, changes: DataFrame) -> DataFrame:
     """Add the states and cities that first appear in upserts, and return all locations with what is new marked."""
-    last_location, last_state = (highest_key(draft.read(table.name), table) for table in (LOCATION, STATE))
+    last_location, last_state = (last_key(draft, table) for table in (LOCATION, STATE))
     load_geography(draft, typed_rows(changes.where("NOT is_delete")))
     return star.geography(draft).withColumns(
         {"is_new": F.col(LOCATION.key) > last_location, "new_state": F.col(STATE.key) > last_state}

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from staffhouse.concurrency import run_together
 from staffhouse.operators.constraints import constraint_violations
 from staffhouse.operators.rows import union_all
-from staffhouse.plans.loads import LANGUAGE, append_facts, load_dimensions, number_facts
+from staffhouse.plans.loads import LANGUAGE, append_facts, load_dimensions, number_facts, parse_once
+from staffhouse.sources.catalog import Catalog, unpin
 from staffhouse.sources.scratch import materialize, temporary_tables
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.sources.tables import EXTRACT, PREVIOUS_EXTRACT, STAGING_COLUMNS, literal_table, read_table
 from staffhouse.warehouse import model, star
-from staffhouse.warehouse.facts import DECIDING_COLUMNS, FACT_COLUMNS, judged_rows
-from staffhouse.warehouse.staging import checked_rows, typed_rows
+from staffhouse.warehouse.facts import DECIDING_COLUMNS
+from staffhouse.warehouse.staging import checked_rows
 
 logger = logging.getLogger(__name__)
 
@@ -40,12 +42,14 @@ class RefreshOptions:
 
     `language` is that of the calendar's names. With `strict`, an unreadable value, a disputed region or a refused
     file fails the refresh instead of being reported. `before_step` hears of the steps 'dimensions', 'fact' and
-    'publish', and may raise to stop there.
+    'publish', and may raise to stop there. Once the new load stands, the older ones that this run wrote are removed,
+    unless `keep_old_loads` spares them for readers that are still at work.
     """
 
     language: str = "en"
     strict: bool = False
     before_step: Callable[[str], None] = _log_step
+    keep_old_loads: bool = False
 
 
 def refresh_warehouse(source: DataFrame, destination: str, options: RefreshOptions = RefreshOptions()) -> Release:
@@ -62,32 +66,23 @@ def refresh_warehouse(source: DataFrame, destination: str, options: RefreshOptio
 
 
 def load_with_reports(draft: Draft, staged: DataFrame, options: RefreshOptions) -> None:
-    """Store dimensions and fact, the rejected rows with their reasons, and the count of unreadable values."""
-
-    def judge_rows() -> DataFrame:
-        verdicts = materialize(_verdicts(staged))
-        rejected = verdicts.where("reason IS NOT NULL").select("reason", "as_staged.*")
-        unreadable = verdicts.selectExpr("explode(split(unreadable, ',')) AS column_name").groupBy("column_name")
+    """From one scan, store dimensions and fact, the rejected rows with their reasons, and the unreadable values."""
+    draft.notes[LANGUAGE] = options.language
+    with temporary_tables(draft.spark):
+        options.before_step("dimensions")
+        checked = checked_rows(staged.withColumn("as_staged", F.struct(*DECIDING_COLUMNS)))
+        parsed, facts = parse_once(checked, "unreadable", "nvl2(reason, as_staged, NULL) AS as_staged")
+        rejected = parsed.where("reason IS NOT NULL").select("reason", "as_staged.*")
+        unreadable = parsed.selectExpr("explode(split(unreadable, ',')) AS column_name").groupBy("column_name")
         numbered, *_ = run_together(
             draft.spark,
-            lambda: number_facts(draft, verdicts.where("reason IS NULL").selectExpr(*FACT_COLUMNS)),
+            lambda: number_facts(draft, facts),
+            lambda: load_dimensions(draft, parsed),
             lambda: draft.replace(model.REJECTED_ROWS, rejected),
             lambda: draft.replace(model.UNREADABLE_VALUES, unreadable.agg(F.count("*").alias("violations"))),
         )
-        return numbered
-
-    draft.notes[LANGUAGE] = options.language
-    with temporary_tables(draft.spark):
-        options.before_step("dimensions")
-        facts, _ = run_together(draft.spark, judge_rows, lambda: load_dimensions(draft, typed_rows(staged)))
         options.before_step("fact")
-        append_facts(draft, facts)
-
-
-def _verdicts(staged: DataFrame) -> DataFrame:
-    """From one parse of each row: its fact columns, what was `unreadable`, and if rejected, why and how it read."""
-    judged = judged_rows(checked_rows(staged.withColumn("as_staged", F.struct(*DECIDING_COLUMNS))))
-    return judged.selectExpr(*FACT_COLUMNS, "unreadable", "reason", "nvl2(reason, as_staged, NULL) AS as_staged")
+        append_facts(draft, numbered)
 
 
 def broken_constraints(release: Release) -> DataFrame:
@@ -105,18 +100,47 @@ def publish_warehouse(draft: Draft, options: RefreshOptions = RefreshOptions())
         problems += [f"see {report} at {draft.folders(report)[0]}" for report in filled]
     if problems:
         raise IntegrityError("; ".join(problems))
-    return star.expose_all(draft.publish())
+    release = star.expose_all(draft.publish())
+    if not options.keep_old_loads and (leftovers := purge_old_loads(draft.store)):
+        logger.warning("Earlier runs left %d superseded folders; the command `superseded` lists them.", len(leftovers))
+    return release
+
+
+def purge_old_loads(store: Store) -> list[str]:
+    """Remove the superseded loads and stopped attempts of this run, and return the folders of those of other runs."""
+    unpin(store.spark, store.purge())
+    return store.superseded_folders()
 
 
 def layer_counts(release: Release) -> DataFrame:
     """The number of stored rows in staging, the fact and each dimension."""
-    layers = {"staging": release.read(model.STAGING), "fato": star.live_facts(release)}
-    layers |= {table.short_name: release.read(table.name) for table in model.DIMENSIONS}
-    zeros = literal_table(release.spark, [(layer, 0) for layer in layers], "camada string, one bigint")
+    layers = {layer: release.read(table) for layer, table in model.COUNTED_LAYERS.items()}
+    return _row_counts(release.spark, layers | {"fato": star.live_facts(release)})
+
+
+def layer_counts_by_name(catalog: Catalog) -> DataFrame:
+    """The same counts, as the readers of the catalog's names get them."""
+    tables = run_together(catalog.spark, *[partial(catalog.table, table) for table in model.COUNTED_LAYERS.values()])
+    return _row_counts(catalog.spark, dict(zip(model.COUNTED_LAYERS, tables)))
+
+
+def _row_counts(spark: SparkSession, layers: dict[str, DataFrame]) -> DataFrame:
+    zeros = literal_table(spark, [(layer, 0) for layer in layers], "camada string, one bigint")
     ones = [rows.selectExpr(f"'{layer}' AS camada", "1L AS one") for layer, rows in layers.items()]
     return union_all([zeros, *ones]).groupBy("camada").agg(F.sum("one").alias("count"))
 
 
+def rehearse_stop(source: DataFrame, destination: str) -> None:
+    """For a drill: begin a refresh, and call it off between its dimensions and its fact."""
+
+    def stop_before_fact(step: str) -> None:
+        if step == "fact":
+            raise RefreshStopped
+
+    with suppress(RefreshStopped):
+        refresh_warehouse(source, destination, RefreshOptions(before_step=stop_before_fact))
+
+
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the whole warehouse from the current extract and count the rows of every layer."""
     return layer_counts(refresh_warehouse(read_table(spark, folder, EXTRACT), Store.scratch(spark).root))
@@ -126,17 +150,12 @@ def warehouse_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: what readers see before a refresh, after it is stopped halfway, and after its restart."""
     store, extract = Store.scratch(spark), read_table(spark, folder, EXTRACT)
 
-    def stop_before_fact(step: str) -> None:
-        if step == "fact":
-            raise RefreshStopped
-
     def seen_by_readers(moment: str) -> DataFrame:
-        return layer_counts(store.current()).select(F.lit(moment).alias("moment"), "*")
+        return materialize(layer_counts_by_name(Catalog.for_store(store)).select(F.lit(moment).alias("moment"), "*"))
 
     refresh_warehouse(read_table(spark, folder, PREVIOUS_EXTRACT), store.root)
     before = seen_by_readers("before")
-    with suppress(RefreshStopped):
-        refresh_warehouse(extract, store.root, RefreshOptions(before_step=stop_before_fact))
+    rehearse_stop(extract, store.root)
     stopped = seen_by_readers("stopped")
     refresh_warehouse(extract, store.root)
     return union_all([before, stopped, seen_by_readers("restarted")])

@@ -1,19 +1,18 @@
-"""Serving the warehouse: the marts and role views by name, and a folder of data sets per role."""
+"""Serving the warehouse: the marts and role views by name."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffhouse.concurrency import run_together
 from staffhouse.functions.money import TOTAL, total
 from staffhouse.operators.rows import union_all
 from staffhouse.plans.loads import stored_star
-from staffhouse.sources.store import Release, Store
-from staffhouse.sources.tables import literal_table
+from staffhouse.sources.catalog import Catalog
+from staffhouse.sources.store import Store
 from staffhouse.warehouse import star, views
-from staffhouse.warehouse.access import GRANTS, granted_views, read_as
+from staffhouse.warehouse.access import read_as
 from staffhouse.warehouse.staging import staging_typed
 from staffhouse.warehouse.views import View
 
@@ -30,8 +29,7 @@ def refresh_summary_mart(typed: DataFrame, mart: View, store: Store) -> DataFram
     """Compute one summary mart from an extract, store it and expose it by name, without building a warehouse."""
     draft = store.draft()
     draft.replace(mart.name, star.summarize_extract(typed, mart))
-    star.expose(draft.publish(), views=(), tables=[mart.name])
-    return store.spark.table(mart.name)
+    return star.expose(draft.publish(), views=(), tables=[mart.name]).table(mart.name)
 
 
 def largest_payrolls(by_state: DataFrame, places: int = 10) -> DataFrame:
@@ -41,72 +39,36 @@ def largest_payrolls(by_state: DataFrame, places: int = 10) -> DataFrame:
     return leading.select(F.row_number().over(Window.orderBy(*order)).alias("posicao"), "*").orderBy("posicao")
 
 
-def role_store(spark: SparkSession, destination: str, role: str) -> Store:
-    """The folder that holds a role's data sets."""
-    granted_views(role)
-    return Store(spark, f"{destination}/{role}")
-
-
-def publish_role(spark: SparkSession, destination: str, role: str, names: Sequence[str] | None = None) -> Release:
-    """Replace the data sets in the role's folder with the named catalog views, by default all that it may read.
-
-    An unknown role or an ungranted view raises AccessDenied before anything is written.
-    """
-    data_sets = {name: read_as(spark, role, name) for name in (granted_views(role) if names is None else names)}
-    draft = role_store(spark, destination, role).draft(from_scratch=True)
-    run_together(spark, *[partial(draft.replace, name, rows) for name, rows in data_sets.items()])
-    return draft.publish()
-
-
-def publish_roles(spark: SparkSession, destination: str) -> DataFrame:
-    """Publish to every role, then read the folders back: one row per role and view, with its size if it is there."""
-    run_together(spark, *[partial(publish_role, spark, destination, role) for role in GRANTS])
-    listing, rows = [], []
-    for role in GRANTS:
-        held = role_store(spark, destination, role).current()
-        for name in (view.name for view in views.VIEWS):
-            listing.append((role, name, name in held, len(held.schema(name)) if name in held else None))
-        for name in held.names():
-            rows.append(held.read(name).selectExpr(f"'{role}' AS role_name", f"'{name}' AS view_name"))
-    counts = union_all(rows).groupBy("role_name", "view_name").count()
-    return (
-        literal_table(spark, listing, "role_name string, view_name string, published boolean, column_count int")
-        .join(counts, ["role_name", "view_name"], "left")
-        .withColumn("row_count", F.expr("if(published, coalesce(count, 0), NULL)"))
-        .select("role_name", "view_name", "published", "row_count", "column_count")
-    )
-
-
-def preview_views(spark: SparkSession) -> DataFrame:
+def preview_views(catalog: Catalog) -> DataFrame:
     """A few rows of each row-level view in the catalog, in the columns that all of them have."""
     shared = ["fato_id", "nome_completo", "genero", "cidade", "estado"]
     samples = union_all(
-        read_as(spark, role, view.name).select(F.lit(view.name).alias("view_name"), *shared).limit(size)
+        read_as(catalog, role, view.name).select(F.lit(view.name).alias("view_name"), *shared).limit(size)
         for view, (role, size) in PREVIEWS.items()
     )
     line_no = F.row_number().over(Window.partitionBy("view_name").orderBy("fato_id"))
     return samples.select("view_name", line_no.alias("line_no"), *shared)
 
 
-def reconcile_views(spark: SparkSession) -> DataFrame:
+def view_figures(name: str) -> list[Column]:
+    """Aggregates over a view's rows: their `row_count`, and the `facts` and `payroll` that they account for."""
+    [view] = [view for view in views.VIEWS if view.name == name]
+    facts = F.coalesce(F.sum(view.count_column), F.lit(0)) if view.count_column else F.count("*")
+    payroll = total(view.payroll_column) if view.payroll_column else F.lit(None).cast(TOTAL)
+    return [F.count("*").alias("row_count"), facts.alias("facts"), payroll.alias("payroll")]
+
+
+def reconcile_views(catalog: Catalog) -> DataFrame:
     """Per view in the catalog: its rows, and the facts and payroll that it accounts for."""
 
-    def measure(view: View) -> DataFrame:
-        facts = F.coalesce(F.sum(view.count_column), F.lit(0)) if view.count_column else F.count("*")
-        payroll = total(view.payroll_column) if view.payroll_column else F.lit(None).cast(TOTAL)
-        return spark.table(view.name).select(
-            F.lit(view.name).alias("view_name"),
-            F.count("*").alias("row_count"),
-            facts.alias("facts"),
-            payroll.alias("payroll"),
-        )
+    def measure(name: str) -> DataFrame:
+        return catalog.table(name).select(F.lit(name).alias("view_name"), *view_figures(name))
 
-    return union_all(map(measure, views.VIEWS))
+    return union_all(run_together(catalog.spark, *[partial(measure, view.name) for view in views.VIEWS]))
 
 
 def _load_and_read(spark: SparkSession, folder: str, view: View) -> DataFrame:
-    star.expose(stored_star(spark, folder), [view])
-    return spark.table(view.name)
+    return star.expose(stored_star(spark, folder), [view]).table(view.name)
 
 
 def mart_flat(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,19 +113,11 @@ def top_payroll(spark: SparkSession, folder: str) -> DataFrame:
     return largest_payrolls(star.summarize_extract(staging_typed(spark, folder), views.SALARY_BY_STATE))
 
 
-def audience_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Write to each role's folder exactly the views that it may read, and list what the folders hold."""
-    star.expose(stored_star(spark, folder))
-    return publish_roles(spark, Store.scratch(spark).root)
-
-
 def view_previews(spark: SparkSession, folder: str) -> DataFrame:
     """After a load, a few rows of each row-level view, each read as a role that is allowed to."""
-    star.expose(stored_star(spark, folder), list(PREVIEWS))
-    return preview_views(spark)
+    return preview_views(star.expose(stored_star(spark, folder), list(PREVIEWS)))
 
 
 def view_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """After a load, show that each of the seven views accounts for every fact and the whole payroll."""
-    star.expose(stored_star(spark, folder))
-    return reconcile_views(spark)
+    return reconcile_views(star.expose(stored_star(spark, folder)))

@@ -1,38 +1,90 @@
-"""Naming stored tables and views in the Spark catalog, where SQL clients and BI tools find them."""
+"""Naming stored tables and views in the Spark catalog, where SQL clients and BI tools find them.
 
-from collections.abc import Iterable
+A catalog changes one name at a time, but readers must never see two loads at once. So one view, the *pointer*, holds
+the queries of all names as the branches of a union, and each name is a fixed view that selects its branch; the
+optimizer drops the others. Redefining the pointer switches every name in one statement.
+"""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
-from staffhouse.sources.store import Release
+from pyspark.sql import DataFrame, SparkSession
+
+from staffhouse.concurrency import run_together
+from staffhouse.sources.store import Release, Store
 
 FILES_DATABASE = "staffhouse_files"
+_LASTING = "Points at a warehouse that outlasts the application."
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """The names of one warehouse, such as `datamart.vw_fato_rh`, each behind a `prefix`."""
+
+    spark: SparkSession
+    prefix: str = ""
+
+    @classmethod
+    def for_store(cls, store: Store) -> "Catalog":
+        """The plain names, unless a scratch store would take them from a lasting one: it then gets `scratch_` names."""
+        plain, known = cls(store.spark), store.spark.catalog
+        taken = known.tableExists(plain.pointer) and known.getTable(plain.pointer).description == _LASTING
+        return cls(store.spark, "scratch_") if taken and store.is_scratch else plain
+
+    @property
+    def pointer(self) -> str:
+        return f"{FILES_DATABASE}.{self.prefix}current_release"
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(self.prefix + name)
+
+    def switch(self, store: Store, queries: Mapping[str, str]) -> None:
+        """Give all names their queries at once. A name that is not among them can no longer be read."""
+        create_databases(store, {self.prefix + name.partition(".")[0] for name in queries})
+        columns = {name: name.replace(".", "__") for name in queries}
 
+        def branch(name: str) -> str:
+            rows = [f"{'struct(*)' if other == name else 'NULL'} AS {column}" for other, column in columns.items()]
+            return f"SELECT '{name}' AS name, {', '.join(rows)} FROM ({queries[name]})"
 
-def create_databases(release: Release, names: Iterable[str]) -> None:
+        comment = "" if store.is_scratch else f"COMMENT '{_LASTING}'"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.pointer} {comment} AS {' UNION ALL '.join(map(branch, queries))}")
+
+        def define(name: str) -> None:
+            if not self.spark.catalog.tableExists(self.prefix + name):
+                query = f"SELECT {columns[name]}.* FROM {self.pointer} WHERE name = '{name}'"
+                self.spark.sql(f"CREATE VIEW {self.prefix}{name} WITH SCHEMA EVOLUTION AS {query}")
+
+        run_together(self.spark, *[partial(define, name) for name in queries])
+
+
+def create_databases(store: Store, names: Iterable[str] = ()) -> None:
     """Create the databases that are missing, inside the store's folder."""
     for name in {FILES_DATABASE, *names}:
-        location = _quoted(f"{release.store.root}/{name}")
-        release.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
+        store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(f'{store.root}/{name}')}")
 
 
 def pinned_relation(release: Release, table: str) -> str:
-    """SQL for a table exactly as this release has it.
-
-    Each folder becomes an external table that never changes. A view over such relations is switched to another
-    release by one statement, so it cannot show the facts of one load with the dimensions of another.
-    """
+    """SQL for a table exactly as this release has it. Each folder becomes an external table that never changes."""
     columns = release.schema(table).toDDL()
     selects = []
     for folder in release.folders(table):
-        name = f"{FILES_DATABASE}.{'_'.join(folder.split('/')[-2:])}"
+        name = _pinned_name(folder)
         release.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_quoted(folder)}")
         selects.append(f"SELECT * FROM {name}")
     return f"({' UNION ALL '.join(selects)})"
 
 
-def define_view(spark: SparkSession, name: str, query: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+def unpin(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Forget the external tables over folders that are gone."""
+    if spark.catalog.databaseExists(FILES_DATABASE):
+        for folder in folders:
+            spark.sql(f"DROP TABLE IF EXISTS {_pinned_name(folder)}")
+
+
+def _pinned_name(folder: str) -> str:
+    return f"{FILES_DATABASE}.{'_'.join(folder.split('/')[-2:])}"
 
 
 def _quoted(text: str) -> str:

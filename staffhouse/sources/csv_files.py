@@ -3,38 +3,103 @@
 Spark's `multiLine` option gives a whole file to one task. Here files are read as lines, in blocks. A line starts
 inside a quoted field exactly if an odd number of quotes precede it in its file, and that count is a running sum
 inside the block plus one number per earlier block. Only the lines of multi-line records are shuffled.
+
+Each file's line ending, LF or CRLF, is that of its header. Line breaks inside quotes are never changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffhouse.functions.text import occurrences
 from staffhouse.operators.lookup import broadcast_up_to, lookup
-from staffhouse.sources.csv_records import HEADER_NO, separator_count
-from staffhouse.sources.scratch import materialize
+from staffhouse.sources.csv_records import HEADER_NO, is_well_formed, separator_count
+from staffhouse.sources.filesystem import Location
+from staffhouse.sources.scratch import materialize, new_folder
 from staffhouse.sources.tables import STAGING_COLUMNS
 
+# The names that Spark's readers pass over without a word.
+_HIDDEN = re.compile(r"(^|/)[_.]|\._COPYING_(/|$)")
+_FORMS_A_RECORD = f"sum(odd) = 2 AND count(commas) = count(*) AND sum(commas) = {len(STAGING_COLUMNS) - 1}"
+_MAX_BROADCAST_BLOCKS = 1_000_000
+
 
-def read_csv_records(spark: SparkSession, folder: str, line_ending: str = "\n") -> DataFrame:
-    """`file_name`, `record_no` and `record_text` for the UTF-8 files under `folder`.
+@dataclass(frozen=True)
+class CsvFolder:
+    """`files` has every `file_name`, relative to the folder, and its `line_ending`, which is null for an empty file.
 
-    `record_no` is the line on which the record starts. Lines that a stray quote has run together do not form a
-    record and are returned one by one, so those with the stray quote show up as malformed.
+    `records` has `file_name`, `record_no`, `record_text` and `well_formed`. `record_no` is the line on which the record
+    starts. Lines that a stray quote has run together do not form a record and are returned one by one, so those with
+    the stray quote show up as malformed.
     """
-    lines = _place_lines(materialize(_read_lines(spark, folder, line_ending)))
-    spans_lines = (F.col("odd") == 1) | (F.col("odd_before") % 2 == 1)
-    single = lines.where(~spans_lines).selectExpr("file_name", "line_no AS record_no", "line AS record_text")
-    joined = _join_lines(materialize(lines.where(spans_lines)), line_ending)
-    return single.unionByName(materialize(joined))
+
+    files: DataFrame
+    records: DataFrame
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> CsvFolder:
+    """Read all UTF-8 files in and below `folder`, whatever their names."""
+    names, paths = _list_files(spark, folder)
+    stored = materialize(_read_lines(spark, paths))
+    blocks = materialize(_block_shifts(stored).join(names, "path"))
+    headers = materialize(_headers(_placed(stored, blocks.where("open_header OR block = 0"))))
+    lines = _placed(stored, materialize(blocks.join(headers, "file_name")))
+
+    # A header that opens a quote in vain ends with its line. A record of a CRLF file that ends in a bare LF keeps it.
+    is_header = F.col("line_no") == HEADER_NO
+    lines = lines.withColumns(
+        {
+            "odd": F.when(F.col("cut") & is_header, 0).otherwise(F.col("odd")),
+            "odd_before": F.col("odd_before") - (F.col("cut") & ~is_header).cast("int"),
+        }
+    )
+    ended = F.when(F.col("has_cr") | F.col("is_last"), _without_cr()).otherwise(F.concat("line", F.lit("\n")))
+    needs_cr = F.expr("crlf AND (odd_before + odd) % 2 = 0")
+    lines = lines.withColumn("line", F.when(needs_cr, ended).otherwise(F.col("line")))
+
+    spans_lines = F.expr("odd = 1 OR odd_before % 2 = 1")
+    sound = "sound_alone AND if(crlf, has_cr OR is_last, NOT has_cr) AS well_formed"
+    single = lines.where(~spans_lines).selectExpr("file_name", "line_no AS record_no", "line AS record_text", sound)
+    endings = headers.selectExpr("file_name", "if(crlf, 'CRLF', 'LF') AS line_ending")
+    return CsvFolder(
+        files=names.select("file_name").join(endings, "file_name", "left"),
+        records=single.unionByName(materialize(_join_lines(materialize(lines.where(spans_lines))))),
+    )
+
+
+def _list_files(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """Each `file_name` with the `path` at which it is read, and what to read. Hidden files are read from a copy."""
+    root, paths, read_at = Location(spark, folder), [folder], {}
+    for name, file in root.files().items():
+        if _HIDDEN.search(name):
+            paths.append(f"{new_folder(spark, 'hidden')}/copy{re.sub(r'[^A-Za-z0-9.]', '', name)[-20:]}")
+            file = file.copy_to(paths[-1])
+        read_at[name] = file.uri_path()
+    names = {"file_name": pa.array(read_at.keys(), pa.string()), "path": pa.array(read_at.values(), pa.string())}
+    return spark.createDataFrame(pa.table(names)), paths
 
 
-def _read_lines(spark: SparkSession, folder: str, line_ending: str) -> DataFrame:
+def _without_cr() -> Column:
+    return F.expr("if(has_cr, left(line, length(line) - 1), line)")
+
+
+def _commas(line: Column) -> Column:
+    """The separators in a piece of a record, or null if the piece breaks the grammar."""
+    opening, closing = (F.expr(f"""repeat('"', ({quotes}) % 2)""") for quotes in ("odd_before", "odd_before + odd"))
+    return separator_count(F.concat(opening, line, closing))
+
+
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each line, whether it has an `odd` number of quotes, and how many such lines precede it in its partition."""
-    lines = spark.read.text(folder, lineSep=line_ending, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
+        F.col("value").endswith("\r").alias("has_cr"),
         (occurrences(F.col("value"), '"') % 2).alias("odd"),
     )
 
@@ -46,47 +111,60 @@ def _read_lines(spark: SparkSession, folder: str, line_ending: str) -> DataFrame
             yield batch.append_column("odd_before", seen + odd.cumsum(dtype="int64") - odd)
             seen += int(odd.sum())
 
-    return lines.mapInArrow(count_odd_lines, f"{lines.schema.toNullable().toDDL()}, odd_before bigint")
+    counted = lines.mapInArrow(count_odd_lines, f"{lines.schema.toNullable().toDDL()}, odd_before bigint")
+    return counted.withColumn("sound_alone", is_well_formed(_without_cr()))
 
 
-def _place_lines(lines: DataFrame) -> DataFrame:
-    """Restate `position` as `line_no`, and `odd_before`, relative to the start of the line's file."""
-    file = Window.partitionBy("file_name").orderBy("block")
-    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = lines.groupBy("file_name", "block").agg(
+def _block_shifts(lines: DataFrame) -> DataFrame:
+    """Per block, what restates `position` and `odd_before` relative to the start of its file."""
+    file = Window.partitionBy("uri").orderBy("block")
+    blocks = lines.groupBy("uri", "block").agg(
         F.count("*").alias("lines"),
         F.sum("odd").alias("odd_lines"),
         F.min("position").alias("first_position"),
         F.min("odd_before").alias("first_odd_before"),
         F.min_by("odd", "position").alias("first_odd"),
     )
-    # A header may say anything: if it opens a quote and the file's quotes do not pair up, it ends with its line.
-    cut_header = F.first("first_odd").over(file) * (F.sum("odd_lines").over(whole_file) % 2)
-    lines_before = F.sum("lines").over(file) - F.col("lines")
-    odd_lines_before = F.sum("odd_lines").over(file) - F.col("odd_lines") + cut_header
-    shifts = blocks.select(
-        "file_name",
+    return blocks.select(
+        "uri",
+        F.regexp_replace("uri", "^[^/]*(//[^/]*)?", "").alias("path"),
         "block",
-        (lines_before + 1 - F.col("first_position")).alias("line_shift"),
-        (odd_lines_before - F.col("first_odd_before")).alias("odd_shift"),
+        (F.sum("lines").over(file) - F.col("lines") + 1 - F.col("first_position")).alias("line_shift"),
+        (F.sum("odd_lines").over(file) - F.col("odd_lines") - F.col("first_odd_before")).alias("odd_shift"),
+        (F.first("first_odd").over(file) == 1).alias("open_header"),
+        F.sum("lines").over(Window.partitionBy("uri")).alias("last_line"),
     )
-    return lines.join(broadcast_up_to(materialize(shifts), 1_000_000), ["file_name", "block"]).selectExpr(
-        "file_name", "position + line_shift AS line_no", "line", "odd", "odd_before + odd_shift AS odd_before"
+
+
+def _placed(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    placed = lines.join(broadcast_up_to(blocks, _MAX_BROADCAST_BLOCKS), ["uri", "block"])
+    line_no, odd_before = F.expr("position + line_shift"), F.expr("odd_before + odd_shift")
+    shifted = {"line_no": line_no, "is_last": line_no == F.col("last_line"), "odd_before": odd_before}
+    return placed.withColumns(shifted).drop("uri", "path", "position", "line_shift", "odd_shift", "last_line")
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file: whether the header ends in `crlf`, and whether it is `cut` off after a first line that opens a quote.
+
+    A header may say anything, but it takes in further lines only if that makes it a well-formed record and none of
+    them is one alone.
+    """
+    in_reach = lines.where(f"line_no = {HEADER_NO} OR open_header AND odd_before = 1")
+    whole = f"({_FORMS_A_RECORD} AND NOT bool_or(sound_alone))"
+    return in_reach.withColumn("commas", _commas(_without_cr())).groupBy("file_name").agg(
+        F.expr(f"bool_or(open_header) AND {whole} IS NOT TRUE AS cut"),
+        F.expr(f"if({whole}, max_by(has_cr, line_no), min_by(has_cr, line_no)) AS crlf"),
     )
 
 
-def _join_lines(lines: DataFrame, line_ending: str) -> DataFrame:
+def _join_lines(lines: DataFrame) -> DataFrame:
     """Put multi-line records together. They are validated line by line first, so a runaway quote gathers nothing."""
-    closed_line = F.expr("""concat(repeat('"', odd_before % 2), line, repeat('"', (odd_before + odd) % 2))""")
-    pieces = lines.withColumns({"span": F.expr("odd_before DIV 2"), "commas": separator_count(closed_line)})
-    is_record = f"""
-        sum(odd) = 2 AND count(commas) = count(*)
-        AND (sum(commas) = {len(STAGING_COLUMNS) - 1} OR min(line_no) = {HEADER_NO})
-    """
-    spans = pieces.groupBy("file_name", "span").agg(F.expr(f"if({is_record}, min(line_no), NULL) AS first_line"))
+    pieces = lines.withColumns({"span": F.expr("odd_before DIV 2"), "commas": _commas(F.col("line"))})
+    spans = pieces.groupBy("file_name", "span").agg(F.expr(f"if({_FORMS_A_RECORD}, min(line_no), NULL) AS first_line"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     return (
         lookup(pieces, spans, ["file_name", "span"])
         .groupBy("file_name", F.coalesce("first_line", "line_no").alias("record_no"))
-        .agg(F.array_join(in_order, line_ending).alias("record_text"))
+        .agg(F.array_join(in_order, "\n").alias("record_text"))
+        .withColumn("well_formed", is_well_formed(F.col("record_text")))
     )

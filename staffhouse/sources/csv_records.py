@@ -28,6 +28,15 @@ def separator_count(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), occurrences(outside_quotes, ","))
 
 
+def value_length(text: Column) -> Column:
+    """The number of code points in the values of a well-formed record, without splitting it.
+
+    Quotes pair up into quoted stretches. Where one stretch directly follows another, the value has a quote.
+    """
+    inner_quotes = F.length(F.array_join(F.regexp_extract_all(text, F.lit('"[^"]*+"(?=("?))')), ""))
+    return F.length(text) - (len(STAGING_COLUMNS) - 1) - occurrences(text, '"') + inner_quotes
+
+
 def _values(text: Column) -> Column:
     """The fields of a well-formed record, unquoted. A bare empty field is null."""
 
@@ -40,11 +49,15 @@ def _values(text: Column) -> Column:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Leave out headers, and add `well_formed` and the staging columns, which are null for a malformed record."""
+    """Leave out headers, and add the staging columns, which are null unless the record is `well_formed`.
+
+    Records that already have that column are not checked again.
+    """
     text = F.col("record_text")
+    well_formed = F.col("well_formed") if "well_formed" in records.columns else is_well_formed(text)
     return (
         records.where(F.col("record_no") != HEADER_NO)
-        .select("file_name", "record_no", text, is_well_formed(text).alias("well_formed"))
+        .select("file_name", "record_no", text, well_formed.alias("well_formed"))
         .withColumn("fields", F.when(F.col("well_formed"), _values(text)))
         .selectExpr("*", *[f"get(fields, {position}) AS {column}" for position, column in enumerate(STAGING_COLUMNS)])
         .drop("fields")

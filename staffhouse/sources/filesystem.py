@@ -1,9 +1,22 @@
-"""The few file operations that DataFrames lack, on whichever file system Spark resolves a path to."""
+"""The few file operations that DataFrames lack, on whichever file system Spark resolves a path to.
+
+A run removes only what it has made itself. Whatever it finds in place is left to its owner.
+"""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
+
+class LeftoverFiles(RuntimeError):
+    """Paths that have to go were not made by this run."""
+
+    def __init__(self, paths: list[str]):
+        super().__init__("These were not written by this run. Remove them, then run it again:\n" + "\n".join(paths))
+        self.paths = paths
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -21,6 +34,36 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_own(self) -> bool:
+        """Whether this run made the file or folder."""
+        return self.qualified() in _made_in_this_run
+
+    def remove(self) -> None:
+        """Delete what this run has made here, if anything. Something else at this path raises LeftoverFiles."""
+        if self.is_own():
+            self._system.delete(self._path, True)
+            _made_in_this_run.discard(self.qualified())
+        elif self.exists():
+            raise LeftoverFiles([self.qualified()])
+
+    def uri_path(self) -> str:
+        """The absolute path as it is written in a URI."""
+        return self._system.makeQualified(self._path).toUri().getRawPath()
+
+    def files(self) -> dict[str, "Location"]:
+        """Every file in or below this folder by its relative name, hidden ones included; or just this file."""
+        listing, root, found = self._system.listFiles(self._path, True), self.qualified(), {}
+        while listing.hasNext():
+            path = listing.next().getPath().toString()
+            found[path[len(root) + 1 :] or self._path.getName()] = Location(self._spark, path)
+        return found
+
+    def copy_to(self, path: str) -> "Location":
+        """Stream this file's bytes into a new file."""
+        copy, streams = Location(self._spark, path), self._spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils
+        streams.copyBytes(self._system.open(self._path), copy._system.create(copy._path, False), self._system.getConf())
+        return copy
+
     def matches(self) -> list[str]:
         """Taking the path as a glob pattern, everything that it matches."""
         return [match.getPath().toString() for match in self._system.globStatus(self._path) or []]
@@ -61,17 +104,24 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(pending._path, self._path):
             raise FileExistsError(self.qualified())
+        _made_in_this_run.add(self.qualified())
 
 
 class OwnFolder(Location):
-    """A folder with a fresh random name. Only such a folder can be removed, as nobody else has files in it."""
+    """A folder with a fresh random name, which this run may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{prefix}_{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
-
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+        _made_in_this_run.add(self.qualified())
+
+    def move_to(self, path: str) -> None:
+        """Give the folder a name that is not taken yet."""
+        target = Location(self._spark, path)
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target.qualified())
+        _made_in_this_run.add(target.qualified())
 
     def keep_until_exit(self) -> None:
         """Create the folder now and remove it when the application ends."""

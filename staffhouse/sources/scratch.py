@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffhouse.sources.filesystem import OwnFolder
+from staffhouse.sources.filesystem import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +40,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_block_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def in_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a qualified path will go when the application ends."""
+    return any(path.startswith(f"{Location(spark, folder).qualified()}/") for folder in _run_folders.values())
+
+
 def lasting_folder(spark: SparkSession, purpose: str) -> str:
     """An unused shared path that lasts until the application ends."""
     return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -1,20 +1,19 @@
 """Parquet tables that change together.
 
-Every write goes to a new folder, and no stored file is ever changed or removed. A *release* is a small JSON file
+Every write goes to a new folder, and no stored file is ever changed. A *release* is a small JSON file
 that lists the folders of each table. Readers use the last release, so a job that stops before publishing leaves
 nothing that they can see, and starting it again needs no clean-up.
 """
 
 import json
 import re
-import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staffhouse.sources.filesystem import Location
-from staffhouse.sources.scratch import new_folder
+from staffhouse.sources.filesystem import Location, OwnFolder
+from staffhouse.sources.scratch import in_scratch, new_folder
 
 
 class Release:
@@ -75,8 +74,8 @@ class Draft(Release):
         return Release(self.store, self.number, dict(self._tables), dict(self.notes))
 
     def _write(self, table: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = f"{table.replace('.', '/')}/r{self.number}_{uuid.uuid4().hex}"
-        path = f"{self.store.root}/{folder}"
+        path = OwnFolder(self.spark, f"{self.store.root}/{table.replace('.', '/')}", f"r{self.number}").path
+        folder = path.removeprefix(f"{self.store.root}/")
         rows.write.parquet(path)
         self._tables[table] = {"schema": rows.schema.toNullable().jsonValue(), "folders": [*kept, folder]}
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -94,6 +93,10 @@ class Store:
         """An empty store in shared scratch space, for a job whose tables need not outlast the application."""
         return cls(spark, new_folder(spark, "store"))
 
+    @property
+    def is_scratch(self) -> bool:
+        return in_scratch(self.spark, self.root)
+
     def release_file(self, number: int) -> str:
         return f"{self.root}/_releases/{number:010d}.json"
 
@@ -112,14 +115,26 @@ class Store:
         tables, notes = ({}, {}) if from_scratch else (current._tables, current.notes)
         return Draft(self, current.number + 1, tables, notes)
 
+    def written_folders(self, table: str = "*.*") -> list[str]:
+        """Every folder that a release or a stopped attempt has written for the table, by default for any."""
+        return Location(self.spark, f"{self.root}/{table.replace('.', '/')}/r*_*").matches()
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier releases and stopped attempts. They may be expired once nobody still reads them."""
         current = self.current()
         in_use = {folder for table in current.names() for folder in current.folders(table)}
-        written = Location(self.spark, f"{self.root}/*/*/r*_*").matches()
+        written = self.written_folders()
         numbered = {folder: re.search(r"/r(\d+)_[0-9a-f]{32}$", folder) for folder in written if folder not in in_use}
         # A higher number belongs to a draft that may still be running.
         return [folder for folder, number in numbered.items() if number and int(number[1]) <= current.number]
 
+    def purge(self) -> list[str]:
+        """Remove the superseded folders and release files that this run wrote, and return those folders."""
+        earlier_releases = Location(self.spark, f"{self.root}/_releases/*.json").matches()[:-1]
+        removed = [path for path in earlier_releases + self.superseded_folders() if Location(self.spark, path).is_own()]
+        for path in removed:
+            Location(self.spark, path).remove()
+        return [path for path in removed if path not in earlier_releases]
+
     def _load(self, file: str) -> Release:
         return Release(self, **json.loads(Location(self.spark, file).read_text()))

@@ -26,6 +26,7 @@ PREVIOUS_EXTRACT = "rh_prev"
 CSV_RECORDS = "rh_csv"
 CHANGES = "rh_changes"
 ACCESS_REQUESTS = "access_requests"
+ERASURE_REQUESTS = "erasure_requests"
 BAND_RULES = "band_rules"
 
 SCHEMAS = {
@@ -38,6 +39,7 @@ SCHEMAS = {
     ACCESS_REQUESTS: (
         "request_id bigint, requested_at timestamp_ntz, emp_id string, role_name string, object_name string"
     ),
+    ERASURE_REQUESTS: "erasure_id bigint, requested_at timestamp_ntz, emp_id string",
     BAND_RULES: (
         "band_id bigint, scheme_name string, measure_name string, faixa string, "
         "valor_min decimal(12,2), valor_max decimal(12,2)"

@@ -4,10 +4,13 @@ Spark has no privileges of its own. These rules decide what a role is handed and
 the storage permissions on each role's folder must enforce them.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffhouse.functions.parsing import whole_number
+from staffhouse.sources.catalog import Catalog
 from staffhouse.warehouse.views import DIRECTOR, DIRECTORY, HR, MARTS, View
 
 # Roles do not inherit, and none may read staging or the warehouse's tables.
@@ -30,11 +33,16 @@ def granted_views(role: str) -> list[str]:
     return [view.name for view in GRANTS[role]]
 
 
-def read_as(spark: SparkSession, role: str, name: str) -> DataFrame:
-    """Read a view from the catalog by its qualified name, on behalf of a role."""
-    if name not in granted_views(role):
-        raise AccessDenied(f"Role {role!r} may not read {name}.")
-    return spark.table(name)
+def check_grants(role: str, names: Iterable[str]) -> None:
+    """Refuse an unknown role, and any name that it may not read."""
+    if withheld := set(names) - set(granted_views(role)):
+        raise AccessDenied(f"Role {role!r} may not read {', '.join(sorted(withheld))}.")
+
+
+def read_as(catalog: Catalog | SparkSession, role: str, name: str) -> DataFrame:
+    """Read a view by its qualified name, on behalf of a role."""
+    check_grants(role, [name])
+    return catalog.table(name)
 
 
 def decided_requests(requests: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from staffhouse.operators.lookup import absent_from
 from staffhouse.operators.survivorship import latest_per_key
 from staffhouse.sources.keyed_table import KeyedTable
 from staffhouse.sources.scratch import materialize
-from staffhouse.sources.store import Draft
+from staffhouse.sources.store import Draft, Release
 from staffhouse.warehouse.facts import DECIDING_COLUMNS, rejected_rows
 from staffhouse.warehouse.model import REJECTED_CHANGES
 
@@ -51,18 +51,24 @@ def quarantine_rejected(draft: Draft, changes: DataFrame) -> None:
     draft.append(REJECTED_CHANGES, rejected)
 
 
-def arrival_batches(changes: DataFrame, batches: int, after: str | None = None) -> Iterator[tuple[str, DataFrame]]:
-    """Cut the changes received since `after` into equal periods: each one's end, in ISO form, and its changes."""
+def unseen_changes(release: Release, changes: DataFrame, seen: str) -> DataFrame:
+    """The changes whose id is not in the table `seen`, whenever they claim to have arrived. Only ids are compared."""
+    if seen not in release:
+        return changes
+    unseen = materialize(changes.select("change_id").distinct().join(release.read(seen), "change_id", "left_anti"))
+    return materialize(changes.join(unseen, "change_id", "left_semi"))
+
+
+def arrival_batches(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Cut the changes into equal periods of arrival."""
     received = F.col("received_at")
-    if after:
-        changes = changes.where(received > _moment(after))
     first, last = changes.agg(F.min(received).cast("string"), F.max(received).cast("string")).first()
     if first is None:
         return
     start, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
     for number in range(1, batches + 1):
         until = (start + (end - start) * number // batches).isoformat()
-        yield until, changes.where(received <= _moment(until))
+        yield changes.where(received <= _moment(until))
         changes = changes.where(received > _moment(until))
 
 

@@ -1,6 +1,5 @@
 """A stored salary summary that follows the change feed by taking old figures back and adding new ones."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,7 +24,8 @@ class LiveSummary:
     """Table `datamart.<name>`: `facts` and `payroll` per group of fact columns, and optionally `lowest` and `highest`.
 
     Beside it lies an append-only ledger of what each employee contributes, with a positive `weight` for facts that
-    were added and a negative one for facts that were taken back. A batch writes only what it changes.
+    were added and a negative one for facts that were taken back. A batch writes only what it changes. Extremes are
+    recounted from a second ledger, which has just each group's distinct salaries.
     """
 
     name: str
@@ -40,14 +40,20 @@ class LiveSummary:
     def _ledger(self) -> str:
         return f"dw.{self.name}_ledger"
 
+    @property
+    def _salary_ledger(self) -> str:
+        return f"dw.{self.name}_salary_ledger"
+
     def start(self, draft: Draft, typed: DataFrame) -> None:
         """Store the summary of a full extract."""
         entries = accepted_facts(typed).selectExpr("emp_id", *self.groups, "salario", "1L AS weight")
         ledger = draft.replace(self._ledger, entries)
-        hot, _ = run_together(
+        draft.omit(self._salary_ledger)
+        hot, *_ = run_together(
             draft.spark,
             lambda: HotKeys.find(ledger, ["emp_id"]),
             lambda: draft.replace(self.table, self._summarize(ledger)),
+            lambda: self._enter_salaries(draft, ledger),
         )
         draft.notes.setdefault(HOT_EMPLOYEES, hot.lanes)
 
@@ -62,7 +68,7 @@ class LiveSummary:
         entry = ["emp_id", *self.groups, "salario"]
         newer = take_newer_changes(draft, projected, KeyedTable(f"dw.{self.name}_changes", ("emp_id",)))
         changed = newer.select("emp_id")
-        standing = _net(lookup(draft.read(self._ledger), changed, ["emp_id"], "left_semi", hot_employees(draft)), entry)
+        standing = netted(lookup(draft.read(self._ledger), changed, ["emp_id"], "left_semi", hot_employees(draft)))
         added = newer.where("makes_fact").selectExpr(*entry, "1L AS weight")
         entries = draft.append(self._ledger, added.unionByName(standing.withColumn("weight", -F.col("weight"))))
 
@@ -70,17 +76,22 @@ class LiveSummary:
         sums = [F.sum("facts").alias("facts"), total("payroll").alias("payroll")]
         summary = parts.groupBy(*self.groups).agg(*sums, *self._extremes("lowest", "highest")).where("facts > 0")
         if self.with_extremes:
-            summary = self._mend_extremes(draft, summary, entries.where("weight < 0"))
+            summary = self._mend_extremes(draft, summary, entries)
         draft.replace(self.table, summary)
 
-    def _mend_extremes(self, draft: Draft, summary: DataFrame, taken_back: DataFrame) -> DataFrame:
-        """Recount from the ledger only the groups in which a lowest or highest salary was taken back."""
-        groups = list(self.groups)
+    def _enter_salaries(self, draft: Draft, entries: DataFrame) -> None:
+        if self.with_extremes:
+            draft.append(self._salary_ledger, netted(entries.drop("emp_id")))
+
+    def _mend_extremes(self, draft: Draft, summary: DataFrame, entries: DataFrame) -> DataFrame:
+        """Recount only the groups in which a lowest or highest salary was taken back."""
+        groups, taken_back = list(self.groups), entries.where("weight < 0")
         taken = taken_back.groupBy(*groups).agg(F.min("salario").alias("least"), F.max("salario").alias("most"))
         stale = F.expr("least <=> lowest OR most <=> highest")
-        marked = materialize(summary.join(taken, groups, "left").select(*summary.columns, stale.alias("stale")))
-        affected = draft.read(self._ledger).join(marked.where("stale"), groups, "left_semi")
-        recounted = self._summarize(_net(affected, [*groups, "salario"]))
+        judged = summary.join(taken, groups, "left").select(*summary.columns, stale.alias("stale"))
+        marked, _ = run_together(draft.spark, lambda: materialize(judged), lambda: self._enter_salaries(draft, entries))
+        affected = draft.read(self._salary_ledger).join(marked.where("stale"), groups, "left_semi")
+        recounted = self._summarize(netted(affected))
         return marked.where("NOT stale").drop("stale").unionByName(recounted)
 
     def _summarize(self, entries: DataFrame) -> DataFrame:
@@ -91,6 +102,10 @@ class LiveSummary:
         return [F.min(low).alias("lowest"), F.max(high).alias("highest")] if self.with_extremes else []
 
 
-def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+def is_ledger(table: str) -> bool:
+    return table.endswith("_ledger")
+
+
+def netted(entries: DataFrame) -> DataFrame:
     """What is left of ledger entries once those that cancel out are gone."""
-    return entries.groupBy(*keys).agg(F.sum("weight").alias("weight")).where("weight != 0")
+    return entries.groupBy(entries.drop("weight").columns).agg(F.sum("weight").alias("weight")).where("weight != 0")

@@ -8,8 +8,6 @@ from staffhouse.functions.bands import Band
 from staffhouse.functions.money import AMOUNT
 from staffhouse.operators.constraints import Table
 
-LAYERS = ("repositorio", "dw", "datamart", "security")
-
 STAGING = "repositorio.rh_raw"
 REJECTED_ROWS = "repositorio.rejected_rows"
 REJECTED_CHANGES = "repositorio.rejected_changes"
@@ -18,6 +16,7 @@ DISPUTED_REGIONS = "repositorio.disputed_regions"
 MALFORMED_RECORDS = "repositorio.malformed_records"
 REFUSED_FILES = "repositorio.refused_files"
 RETIRED_FACTS = "dw.retired_facts"
+EMPLOYEE_UPDATES = "dw.employee_updates"
 
 MEASURE = "decimal(5,2)"
 
@@ -132,3 +131,4 @@ FACT = Table(
 
 DIMENSIONS = (COUNTRY, STATE, LOCATION, EMPLOYEE, GENDER, AGE_BAND, SALARY_BAND, CALENDAR)
 TABLES = (*DIMENSIONS, FACT)
+COUNTED_LAYERS = {"staging": STAGING, "fato": FACT.name} | {table.short_name: table.name for table in DIMENSIONS}

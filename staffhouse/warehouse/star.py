@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staffhouse.concurrency import run_together
 from staffhouse.operators.lookup import HotKeys
-from staffhouse.sources.catalog import create_databases, define_view, pinned_relation
+from staffhouse.sources.catalog import Catalog, create_databases, pinned_relation
 from staffhouse.sources.keyed_table import is_keyed
 from staffhouse.sources.store import Release
 from staffhouse.warehouse import dimensions, model
@@ -52,6 +52,36 @@ def live_facts(release: Release) -> DataFrame:
     return release.spark.sql(_live_facts_sql(release), fact=facts, retired=retired).drop("lane")
 
 
+def _live_employees_sql(release: Release) -> str:
+    """SQL over `{employee}` and `{updates}` for the members as they are now.
+
+    An incremental load does not rewrite the dimension either. It appends each changed member, under its old key.
+    """
+    if model.EMPLOYEE_UPDATES not in release:
+        return "SELECT * FROM {employee}"
+    return f"""
+        SELECT * FROM {{employee}} LEFT ANTI JOIN {{updates}} USING (funcionario_id)
+        UNION ALL
+        SELECT newest.* FROM (
+            SELECT max_by(struct({", ".join(model.EMPLOYEE.columns)}), updated_in) AS newest
+            FROM {{updates}} GROUP BY funcionario_id
+        )
+    """
+
+
+def live_employees(release: Release, matching: DataFrame | None = None) -> DataFrame:
+    """The employee dimension with all updates. `matching` has an `emp_id` and narrows it before it is shuffled."""
+
+    def read(table: str) -> DataFrame:
+        rows = release.read(table)
+        return rows if matching is None else rows.join(matching.select("emp_id"), "emp_id", "semi").select(rows.columns)
+
+    if model.EMPLOYEE_UPDATES not in release:
+        return read(model.EMPLOYEE.name)
+    parts = {"employee": read(model.EMPLOYEE.name), "updates": read(model.EMPLOYEE_UPDATES)}
+    return release.spark.sql(_live_employees_sql(release), **parts)
+
+
 def geography(release: Release) -> DataFrame:
     """The stored locations, each with the name of its state."""
     joined = release.read(model.LOCATION.name).join(release.read(model.STATE.name), "estado_id")
@@ -64,8 +94,8 @@ def calendar_in_role(release: Release, date_column: str) -> DataFrame:
     return days.selectExpr(f"data_completa AS {date_column}", f"tempo_id AS {CALENDAR_ROLES[date_column]}")
 
 
-def resolved_facts(release: Release) -> DataFrame:
-    """The stored facts with places and dates in place of their keys: the shape that every report takes.
+def resolved_facts(release: Release, *keys: str) -> DataFrame:
+    """The stored facts with places and dates, the shape that every report takes, and any surrogate `keys` asked for.
 
     Dimensions are joined one by one. Spark knows the size of a stored table, but takes a join of two for huge and
     would shuffle the fact to meet it.
@@ -75,23 +105,30 @@ def resolved_facts(release: Release) -> DataFrame:
         facts = facts.join(release.read(table.name), table.key)
     for date_column, key in CALENDAR_ROLES.items():
         facts = facts.join(calendar_in_role(release, date_column), key)
-    return facts.selectExpr("fato_id", *FACT_COLUMNS)
+    return facts.selectExpr("fato_id", *FACT_COLUMNS, *keys)
 
 
-def expose(release: Release, views: Sequence[View] = VIEWS, tables: Sequence[str] = ()) -> None:
-    """Point the catalog's `views`, and the names of stored `tables`, at this release."""
-    spark = release.spark
-    create_databases(release, model.LAYERS)
-    in_star = {model.RETIRED_FACTS, *(table.name for table in model.TABLES)}
+def queries_of(release: Release, views: Sequence[View] = VIEWS, tables: Sequence[str] = ()) -> dict[str, str]:
+    """By name, SQL for the `views` and stored `tables` as this release has them."""
+    create_databases(release.store)
+    in_star = {model.RETIRED_FACTS, model.EMPLOYEE_UPDATES, *(table.name for table in model.TABLES)}
     names = [name for name in release.names() if name in tables or name in in_star]
-    pinned = dict(zip(names, run_together(spark, *[partial(pinned_relation, release, name) for name in names])))
+    pinned = dict(zip(names, run_together(release.spark, *[partial(pinned_relation, release, name) for name in names])))
     queries = {table: pinned[table] for table in tables}
     if views or model.FACT.name in tables:
         relations = _stored_relations(release, pinned)
         queries |= {view.name: view.sql.format(**relations) for view in views}
-        if model.FACT.name in tables:
-            queries[model.FACT.name] = f"SELECT * EXCEPT (lane) FROM {relations['fact']}"
-    run_together(spark, *[partial(define_view, spark, name, query) for name, query in queries.items()])
+        for table, relation in ((model.FACT, "fact"), (model.EMPLOYEE, "live_employee")):
+            if table.name in tables:
+                queries[table.name] = f"SELECT {', '.join(table.columns)} FROM {relations[relation]}"
+    return queries
+
+
+def expose(release: Release, views: Sequence[View] = VIEWS, tables: Sequence[str] = ()) -> Catalog:
+    """Switch the catalog, all at once, to this release's `views` and stored `tables`."""
+    catalog = Catalog.for_store(release.store)
+    catalog.switch(release.store, queries_of(release, views, tables))
+    return catalog
 
 
 def expose_all(release: Release) -> Release:
@@ -104,10 +141,13 @@ def _stored_relations(release: Release, pinned: dict[str, str]) -> dict[str, str
     if model.FACT.name not in release:
         raise LookupError(f"No warehouse has been published at {release.store.root}.")
     facts = _live_facts_sql(release).format(fact=pinned[model.FACT.name], retired=pinned.get(model.RETIRED_FACTS))
+    members = {"employee": pinned[model.EMPLOYEE.name], "updates": pinned.get(model.EMPLOYEE_UPDATES)}
+    employees = f"({_live_employees_sql(release).format(**members)})"
     lanes = hot_employees(release).every_lane(["emp_id"])
     return {
         "fact": f"({facts})",
-        "employee": f"(SELECT *, {lanes} AS lane FROM {pinned[model.EMPLOYEE.name]})",
+        "live_employee": employees,
+        "employee": f"(SELECT *, {lanes} AS lane FROM {employees})",
         "location": pinned[model.LOCATION.name],
         "state": pinned[model.STATE.name],
         "country": pinned[model.COUNTRY.name],

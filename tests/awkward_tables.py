@@ -5,7 +5,7 @@ from pathlib import Path
 from random import Random
 
 from staffhouse.sources import tables
-from tests.records import csv_line, csv_records, delete, deliver, request, staff, upsert
+from tests.records import FEED_START, csv_line, csv_records, delete, deliver, request, staff, upsert
 
 _USUAL = {
     "name_prefix": ["Mr.", "Ms.", "Dr."],
@@ -143,6 +143,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     }
     others = [staff(random.randrange(200, 320), **_fields(random)) for _ in range(100)]
     contents[tables.PREVIOUS_EXTRACT] = contents[tables.EXTRACT][:450] + others
+    asked = [{"erasure_id": number, "requested_at": FEED_START, **staff(_emp_id(random))} for number in range(60)]
+    contents[tables.ERASURE_REQUESTS] = asked
     for name, rows in contents.items():
         for part in range(3):
             deliver(folder, name, rows[part::3])

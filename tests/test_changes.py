@@ -1,6 +1,7 @@
 """Merges and incremental loads: any batching, replay or stop leads to the same tables."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -57,6 +58,48 @@ def test_a_batch_writes_only_what_it_changes(spark, store, standing_warehouse):
     assert +Counter(added) == {"fato_rh": 2, "dim_funcionario": 1, "dim_localizacao": 1}
 
 
+def test_a_batch_without_new_or_changed_members_writes_no_dimension(spark, store, standing_warehouse):
+    draft = store.draft()
+    incremental.merge_into_fact(draft, feed(spark, [upsert(1, 1, 2, salary=61000), delete(2, 1, 3)]))
+    written = {table for table in draft.names() if table not in standing_warehouse or len(draft.folders(table)) > 1}
+    assert {table for table in written if table.startswith("dw.")} == {model.FACT.name, model.RETIRED_FACTS}
+
+
+def test_changes_that_land_after_a_run_count_whatever_their_time_of_arrival(spark, store, standing_warehouse):
+    draft = store.draft()
+    incremental.SALARY_BY_STATE.start(draft, typed(spark, STANDING))
+    draft.publish()
+    same_instant, landed_late = delete(2, 9, 2), upsert(3, 1, 3, salary=70000)
+    for rows in ([upsert(1, 9, 1, salary=61000)], [upsert(1, 9, 1, salary=61000), same_instant, landed_late]):
+        incremental.catch_up(store, feed(spark, rows), "summary", incremental.merge_into_summary, batches=1)
+        release = incremental.update_warehouse(store, feed(spark, rows), batches=1)
+    assert_same_rows(spark.table(views.DIRECTOR.name).select("emp_id", "salario"), [(1, 61000), (3, 70000), (4, 50000)])
+    assert_same_rows(incremental.salary_summary(release).drop("salario_medio"), [("IL", 3, 50000, 70000, 181000)])
+
+
+def test_changed_members_keep_their_keys_and_disputes_stay_reported(spark, store):
+    draft = store.draft()
+    load_star(draft, typed(spark, [staff(1), staff(2, region="South"), staff(3, city="Salem")]))
+    keys = draft.publish().read(model.EMPLOYEE.name).select("funcionario_id", "emp_id")
+    rows = [upsert(1, 1, 1, first_name="Bia"), upsert(2, 9, 1, first_name="Zoe", email=None, ssn="")]
+    rows += [upsert(3, 9, 3, city="Salem", region="West")]
+    for step in (partial(incremental.update_warehouse, changes=feed(spark, rows)), incremental.compact_store):
+        release = step(store)
+        shown = spark.table(views.DIRECTOR.name).where("emp_id = 1").select("nome_completo", "email", "ssn_completo")
+        assert_same_rows(shown, [("Zoe Silva", None, "")])
+        assert_same_rows(spark.table(model.EMPLOYEE.name).select(keys.columns), keys)
+        assert_same_rows(release.read(model.DISPUTED_REGIONS).select("city"), [("Springfield",), ("Salem",)])
+    assert model.EMPLOYEE_UPDATES not in release and model.RETIRED_FACTS not in release
+
+
+def test_compaction_keeps_every_fact_and_key(spark, awkward_tables):
+    result = incremental.warehouse_compaction(spark, awkward_tables)
+    before, after = (result.where(f"moment = '{moment}'").drop("moment") for moment in ("before", "after"))
+    assert_same_rows(before, after)
+    keys = ["funcionario_id", "localizacao_id", "tempo_id_admissao", "tempo_id_nascimento"]
+    assert_matches_sql(after.drop(*keys), awkward_tables, expected_queries()["fact_incremental_load"])
+
+
 def test_incremental_fact_resumes_ignores_replays_and_compacts(spark, store, standing_warehouse):
     changes, sizes = feed(spark, FEED + FEED[:4]), []
 
@@ -107,6 +150,8 @@ def test_summary_forgets_extremes_and_states_that_are_gone(spark, store):
     assert_same_rows(incremental.salary_summary(draft), [("IL", 2, 25, 20, 30, 50)])
     incremental.merge_into_summary(draft, feed(spark, [upsert(4, 2, 4, salary=2)]))
     assert_same_rows(incremental.salary_summary(draft), [("IL", 2, 11, 2, 20, 22)])
+    compacted = incremental.compact_store(draft.publish().store)
+    assert [compacted.read(table).count() for table in compacted.names() if table.endswith("_ledger")] == [2, 2]
 
 
 def test_staging_merge_in_parts_and_twice(spark, store):

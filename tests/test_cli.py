@@ -24,7 +24,7 @@ def test_refresh_apply_changes_compact_publish_and_read(spark, tmp_path):
     source, warehouse, output = (str(tmp_path / name) for name in ("staff.csv", "warehouse", "output"))
     (tmp_path / "staff.csv").write_bytes(f"header\r\n{csv_line(staff(1))}\r\n{csv_line(staff(2))}".encode())
     deliver(tmp_path, CHANGES, [delete(0, -1, 2), delete(1, 1, 1), upsert(2, 1, 3, salary=70000)])
-    main(["refresh", source, warehouse, "--format", "csv-crlf"])
+    main(["refresh", source, warehouse])
     main(["apply-changes", str(tmp_path / f"{CHANGES}.parquet"), warehouse, "--since", "2024-07-01"])
     main(["sql", warehouse, "SELECT emp_id FROM dw.fato_rh", "--output", f"{output}-ids"])
     assert_same_rows(spark.read.parquet(f"{output}-ids"), [(2,), (3,)])

@@ -3,12 +3,11 @@
 from itertools import product
 from pathlib import Path
 from random import Random
-from urllib.parse import unquote
 
 import pytest
 
-from staffhouse.plans.csv_loads import FILE_FACTS, load_valid_files, marts_from_csv
-from staffhouse.sources.csv_files import read_csv_records
+from staffhouse.plans.csv_loads import FILE_FACTS, load_valid_files, marts_from_csv, refresh_from_csv
+from staffhouse.sources.csv_files import read_csv_folder
 from staffhouse.sources.csv_records import malformed_records, parse_records, staged_records
 from staffhouse.sources.tables import CSV_RECORDS, STAGING_COLUMNS
 from staffhouse.warehouse.model import REFUSED_FILES
@@ -30,8 +29,8 @@ def write_files(folder: Path, files: dict[str, list[str]], line_ending: str = "\
     return str(folder)
 
 
-def base_names(rows) -> set[str]:
-    return {unquote(row.file_name).rpartition("/")[2] for row in rows.collect()}
+def file_names(rows) -> set[str]:
+    return {row.file_name for row in rows.collect()}
 
 
 def test_fields_are_unquoted_and_otherwise_unchanged(spark):
@@ -79,7 +78,7 @@ def test_files_survive_a_round_trip_when_blocks_end_inside_quotes(spark, tmp_pat
         for number, size in enumerate([40, 1, 0, 7])
     }
     written = {name: ["any header", *map(csv_line, rows)] for name, rows in files.items()}
-    records = parse_records(read_csv_records(spark, write_files(tmp_path, written, line_ending), line_ending))
+    records = parse_records(read_csv_folder(spark, write_files(tmp_path, written, line_ending)).records)
     read_back = records.orderBy("file_name", "record_no").select(*STAGING_COLUMNS).collect()
     assert [row.asDict() for row in read_back] == [row for rows in files.values() for row in rows]
 
@@ -91,12 +90,37 @@ def test_stray_quotes_mark_their_file_and_headers_may_say_anything(spark, tmp_pa
         "cut header and record": ['"header', SOUND, CUT_OFF],
         "blank line": ["header", SOUND, ""],
         "cut header": ['"header', SOUND, SOUND + '"two\nlines"'],
-        "header of two lines": ['"emp\nid",name', SOUND],
+        "header of two lines": ['"emp\nid"' + ",name" * 36, SOUND],
+        "header that would swallow records": ['"emp_id,name', SOUND, SOUND, SOUND, SOUND + '"', SOUND, SOUND],
+        "header that would swallow one and be whole": ['"emp', SOUND, 'id"' + ",name" * 36],
         "empty": [],
     }
-    records = parse_records(read_csv_records(spark, write_files(tmp_path, files)))
-    assert base_names(malformed_records(records)) == {"cut once", "cut twice", "cut header and record", "blank line"}
-    assert staged_records(records).count() == 9
+    records = parse_records(read_csv_folder(spark, write_files(tmp_path, files)).records)
+    assert file_names(malformed_records(records)) == files.keys() - {"cut header", "header of two lines", "empty"}
+    assert staged_records(records).count() == 15
+
+
+def test_every_file_is_accounted_for_and_a_refused_delivery_changes_nothing(spark, tmp_path, store):
+    odd = staff(2, phone='"a""\r\n😀,', password="")
+    write_files(tmp_path / "first", {"_b.csv": ["header", SOUND], "a+b 100%.csv": ["header"], "_SUCCESS": []})
+    windows = {".c.csv": ["header", csv_line(odd)], "mixed.csv": ["header", f"{SOUND}\n{SOUND}"]}
+    write_files(tmp_path / "first" / "below", windows, "\r\n")
+    first = refresh_from_csv(spark, str(tmp_path / "first"), store.root)
+    characters = [sum(len(value or "") for value in row.values()) for row in (staff(password=None), odd)]
+    assert_same_rows(
+        first.files.select("file_name", "line_ending", "accepted", "staged", "characters"),
+        [
+            ("_b.csv", "LF", True, 1, characters[0]),
+            ("a+b 100%.csv", "LF", True, 0, 0),
+            ("_SUCCESS", None, False, 0, 0),
+            ("below/.c.csv", "CRLF", True, 1, characters[1]),
+            ("below/mixed.csv", "CRLF", False, 0, 0),
+        ],
+    )
+    refused = write_files(tmp_path / "second", {"bad.csv": ["header", CUT_OFF], "_SUCCESS": []})
+    second = refresh_from_csv(spark, refused, store.root)
+    assert not second.accepted and store.current().number == first.release.number
+    assert_same_rows(spark.table("dw.fato_rh").select("emp_id"), [(1,), (2,)])
 
 
 def test_folder_to_marts_refuses_broken_files_and_a_rerun_adds_nothing(spark, tmp_path, store):
@@ -112,7 +136,7 @@ def test_folder_to_marts_refuses_broken_files_and_a_rerun_adds_nothing(spark, tm
             ("vw_faixa_genero", "40k a 70k", "Feminino", 2, 55000.5),
         ],
     )
-    assert base_names(store.current().read(REFUSED_FILES)) == {"bad.csv"}
+    assert file_names(store.current().read(REFUSED_FILES)) == {"bad.csv"}
 
 
 def test_the_gate_stores_a_file_once_and_only_when_it_passes(spark, store):

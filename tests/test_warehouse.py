@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from staffhouse.plans.publishing import publish_roles, publish_views
 from staffhouse.plans.refresh import (
     IntegrityError,
     RefreshOptions,
@@ -14,7 +15,9 @@ from staffhouse.plans.refresh import (
     publish_warehouse,
     refresh_warehouse,
 )
-from staffhouse.plans.serving import preview_views, publish_role, publish_roles, role_store
+from staffhouse.plans.serving import mart_salary_by_state, preview_views, view_hr
+from staffhouse.sources.catalog import Catalog
+from staffhouse.sources.filesystem import LeftoverFiles
 from staffhouse.warehouse import model, star, views
 from staffhouse.warehouse.access import AccessDenied, read_as
 from tests.comparison import assert_same_rows
@@ -121,7 +124,7 @@ def test_a_role_reads_exactly_its_views(spark, release, role):
 
 
 def test_previews_show_real_rows_once_each(spark, release):
-    previews = preview_views(spark)
+    previews = preview_views(Catalog(spark))
     real = set(spark.table(views.FLAT.name).select(*previews.columns[2:]).collect())
     rows = previews.collect()
     for view, size in [(views.FLAT, 10), (views.DIRECTORY, 5), (views.HR, 5), (views.DIRECTOR, 5)]:
@@ -131,24 +134,66 @@ def test_previews_show_real_rows_once_each(spark, release):
 
 
 def test_role_folders_hold_exactly_the_granted_views_with_the_same_keys(spark, release, tmp_path):
-    publish_roles(spark, str(tmp_path))
+    publish_roles(Catalog(spark), str(tmp_path))
     directory = spark.table(views.DIRECTORY.name).drop("data_admissao")
     for role, names in READABLE.items():
         folder = tmp_path / role
         assert {".".join(file.relative_to(folder).parts[:2]) for file in folder.rglob("*.parquet")} == names
-        own_view = role_store(spark, str(tmp_path), role).current().read(f"security.vw_{role}")
+        own_view = spark.read.parquet(f"{folder}/security/vw_{role}")
         assert_same_rows(own_view.select(*directory.columns), directory)
         assert ("900-00-0001" in str(own_view.collect())) == (role == "diretor")
 
 
 def test_publishing_again_replaces_and_refusals_write_nothing(spark, release, tmp_path):
-    for role, names in [("admin", None), ("admin", []), ("rh", ["security.vw_rh", "security.vw_diretor"])]:
+    for role, names in [("admin", MARTS), ("admin", []), ("rh", ["security.vw_rh", "security.vw_diretor"])]:
         with pytest.raises(AccessDenied):
-            publish_role(spark, str(tmp_path), role, names)
+            publish_views(Catalog(spark), str(tmp_path), {role: names})
     assert not list(tmp_path.iterdir())
-    publish_role(spark, str(tmp_path), "rh")
-    again = publish_role(spark, str(tmp_path), "rh", ["security.vw_rh"])
-    assert (again.names(), again.read("security.vw_rh").count()) == (["security.vw_rh"], 12)
+    publish_views(Catalog(spark), str(tmp_path), {"rh": sorted(READABLE["rh"])})
+    publish_views(Catalog(spark), str(tmp_path), {"rh": ["security.vw_rh"]})
+    assert {file.parent for file in tmp_path.rglob("*") if file.is_file()} == {tmp_path / "rh/security/vw_rh"}
+    assert spark.read.parquet(f"{tmp_path}/rh/security/vw_rh").count() == 12
+
+
+def test_publishing_leaves_alone_what_it_did_not_write(spark, release, tmp_path):
+    (tmp_path / "rh/security/vw_rh").mkdir(parents=True)
+    (foreign := tmp_path / "rh/security/vw_rh/notes.txt").touch()
+    with pytest.raises(LeftoverFiles, match="vw_rh"):
+        publish_views(Catalog(spark), str(tmp_path))
+    assert [file for file in tmp_path.rglob("*") if file.is_file()] == [foreign]
+
+
+def test_scratch_jobs_do_not_take_the_names_of_a_standing_warehouse(spark, release, sample_tables):
+    assert mart_salary_by_state(spark, sample_tables).count() > 3 and view_hr(spark, sample_tables).count() > 12
+    assert [spark.table(name).count() for name in (views.SALARY_BY_STATE.name, views.HR.name)] == [3, 12]
+
+
+def test_all_names_show_one_load_after_every_catalog_statement(spark, loaded, store, monkeypatch):
+    other = refresh_warehouse(staged(spark, [staff(99)]), store.root)
+    star.expose_all(loaded)
+    names, seen, execute = [views.HR.name, views.DIRECTOR.name, model.FACT.name, model.EMPLOYEE.name], set(), spark.sql
+
+    def execute_and_look(statement, **arguments):
+        if "VIEW" in statement:
+            seen.add(tuple(spark.table(name).count() for name in names))
+        return execute(statement, **arguments)
+
+    monkeypatch.setattr(spark, "sql", execute_and_look)
+    star.expose_all(other)
+    assert seen == {(12, 12, 12, 21)} and [spark.table(name).count() for name in names] == [1] * 4
+
+
+def test_a_refresh_reads_its_source_twice(spark, store):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    source = staged(spark, EXTRACT)
+    refresh_warehouse(source.mapInArrow(counted, source.schema), store.root)
+    assert rows_read.value == 2 * len(EXTRACT)
 
 
 @pytest.mark.parametrize(
