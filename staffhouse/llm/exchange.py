@@ -3,6 +3,9 @@
 As rows of their own they would cost several times their size. Instead, all records that one batch sends to one
 bucket travel as a single compressed *packet*. With more buckets than `fan_out`, packets take several hops, as in a
 radix sort, so that they stay large however large the corpus is.
+
+What is in a packet depends on which rows shared a batch. Rows and packets are therefore put in a fixed order first, so
+that a task which is run again after a lost executor sends the very same packets.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffhouse.llm.arrays import run_offsets, scramble
+from staffhouse.llm.tasks import map_texts
 from staffhouse.operators.rows import union_all
 
 PACKETS = "bucket int, packet binary"
@@ -88,6 +92,11 @@ class Exchange:
     def bucket_of(self, keys: np.ndarray) -> np.ndarray:
         return scramble(keys) % self.buckets
 
+    def send(self, docs: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]]) -> DataFrame:
+        """Rows of `PACKETS` with the records that `work` makes of each batch of rows that have a `text`."""
+        in_order = docs.sortWithinPartitions(docs.columns)
+        return map_texts(in_order, lambda batch: map(self.scatter, work(batch)), PACKETS)
+
     def scatter(self, columns: Columns, stride: int | None = None) -> pa.RecordBatch:
         """Rows of `PACKETS` for the records, which keep their order within a packet."""
         targets = (self.bucket_of(columns[0]) // (stride or self.first_stride)).astype(np.min_scalar_type(self.buckets))
@@ -112,7 +121,7 @@ class Exchange:
         arrived = [self._relayed(inputs[side], relay).withColumn("side", F.lit(side)) for side in sides]
 
         def run(bucket: pa.Table) -> pa.Table:
-            packets = [bucket.filter(pc.field("side") == side)["packet"].to_pylist() for side in sides]
+            packets = [sorted(bucket.filter(pc.field("side") == side)["packet"].to_pylist()) for side in sides]
             return pa.Table.from_batches([work(*packets)])
 
         return union_all(arrived).repartitionById(self.buckets, "bucket").groupBy("bucket").applyInArrow(run, schema)
@@ -125,7 +134,7 @@ class Exchange:
         finer = stride // self.fan_out
 
         def run(lane: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([relay(lane["packet"].to_pylist(), finer)])
+            return pa.Table.from_batches([relay(sorted(lane["packet"].to_pylist()), finer)])
 
         lanes = packets.select("bucket", "packet", F.pmod(F.xxhash64("packet"), F.lit(stride)).alias("lane"))
         return self._relayed(lanes.groupBy("bucket", "lane").applyInArrow(run, PACKETS), relay, finer)

@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffhouse.llm.arrays import look_up, offsets_of, rows_of, run_offsets, scramble, sum_by_key
-from staffhouse.llm.exchange import PACKETS, Exchange, pack, packet_rows, unpack_all
-from staffhouse.llm.tasks import map_texts
+from staffhouse.llm.exchange import PACKETS, Columns, Exchange, pack, packet_rows, unpack_all
 from staffhouse.llm.words import Words, hash_strings
 from staffhouse.sources.scratch import materialize
 
@@ -95,10 +94,10 @@ def count_bigrams(docs: DataFrame, n_bigrams: int, exchange: Exchange) -> Bigram
     """Count all `n_bigrams` of the `text` and `lang` of at least one row. Each batch adds up its own first."""
     common_count = max(COMMON_SHARE * n_bigrams, 2)
 
-    def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def tally(batch: pa.RecordBatch) -> Iterator[Columns]:
         keys = np.sort(bigrams(batch)[0])
         runs = run_offsets(keys)
-        yield exchange.scatter([keys[runs[:-1]], np.diff(runs)])
+        yield keys[runs[:-1]], np.diff(runs)
 
     def count(packets: list[bytes]) -> pa.RecordBatch:
         keys, counts = sum_by_key(*unpack_all(packets))
@@ -114,7 +113,7 @@ def count_bigrams(docs: DataFrame, n_bigrams: int, exchange: Exchange) -> Bigram
     def add_up(packets: list[bytes]) -> pa.RecordBatch:
         return _one_packet(sum_by_key(*unpack_all(packets)))
 
-    sent = map_texts(docs.select("lang", "text"), send, PACKETS)
+    sent = exchange.send(docs.select("lang", "text"), tally)
     counted = materialize(exchange.gather([sent], count, f"{PACKETS}, kind string"))
     shards, words, common, counts = (counted.where(F.col("kind") == k) for k in ("shard", "words", "common", "counts"))
     top = discounts(sum_by_key(*_collected(counts, 2))[1])
@@ -127,7 +126,7 @@ def total_surprise(docs: DataFrame, model: BigramModel) -> DataFrame:
     exchange = model.exchange
     shared = docs.sparkSession.sparkContext.broadcast((model.words, model.common))
 
-    def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
         """Common bigrams are answered here. Their sum per text goes along with the questions, as a negative key."""
         words, (common, common_counts) = shared.value
         keys, offsets = bigrams(batch)
@@ -135,8 +134,8 @@ def total_surprise(docs: DataFrame, model: BigramModel) -> DataFrame:
         keys, doc_keys = keys[order], batch["doc_key"].to_numpy()[rows_of(offsets)[order]]
         known = look_up(common, words.surprise(common, common_counts), keys, -1)
         answered, sums = sum_by_key(doc_keys[known >= 0], known[known >= 0])
-        yield exchange.scatter([keys[known < 0], doc_keys[known < 0]])
-        yield exchange.scatter([~(sums << 16 | scramble(answered) & 0xFFFF), answered])
+        yield keys[known < 0], doc_keys[known < 0]
+        yield ~(sums << 16 | scramble(answered) & 0xFFFF), answered
 
     def answer(questions: list[bytes], shard: list[bytes]) -> pa.RecordBatch:
         stored = sum_by_key(*unpack_all(shard)) if shard else np.zeros((2, 0), np.int64)
@@ -152,7 +151,7 @@ def total_surprise(docs: DataFrame, model: BigramModel) -> DataFrame:
         doc_keys, units = sum_by_key(*unpack_all(packets))
         return pa.record_batch({"doc_key": doc_keys, "nats": units / UNITS_PER_NAT})
 
-    questions = map_texts(docs.select("doc_key", "lang", "text"), ask, PACKETS)
+    questions = exchange.send(docs.select("doc_key", "lang", "text"), ask)
     answers = exchange.gather([questions, model.shards], answer, PACKETS)
     return exchange.gather([answers], add_up, "doc_key bigint, nats double")
 

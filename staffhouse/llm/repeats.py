@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staffhouse.llm.arrays import row_sums, run_offsets, scramble
-from staffhouse.llm.exchange import PACKETS, Exchange, unpack_all
-from staffhouse.llm.tasks import list_column, map_texts
+from staffhouse.llm.exchange import PACKETS, Columns, Exchange, unpack_all
+from staffhouse.llm.tasks import list_column
 from staffhouse.sources.scratch import materialize
 
 Keys = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -34,9 +34,9 @@ def find_repeats(docs: DataFrame, keys_of: Keys, exchange: Exchange) -> Repeats:
     eighth of its bucket, so there are fewer than eight such keys per bucket.
     """
 
-    def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def records(batch: pa.RecordBatch) -> Iterator[Columns]:
         keys, rows, places = keys_of(batch["text"])
-        yield exchange.scatter(_thinned(keys, batch["doc_id"].to_numpy()[rows], places))
+        yield _thinned(keys, batch["doc_id"].to_numpy()[rows], places)
 
     def judge(packets: list[bytes]) -> pa.RecordBatch:
         keys, counts, doc_ids, places = unpack_all(packets)
@@ -50,7 +50,7 @@ def find_repeats(docs: DataFrame, keys_of: Keys, exchange: Exchange) -> Repeats:
         all_in_first_row = np.minimum(np.arange(len(found) + 1), 1) * len(crowded)
         return found.append_column("crowded", list_column(crowded, all_in_first_row))
 
-    sent = map_texts(docs.select("doc_id", "text"), send, PACKETS)
+    sent = exchange.send(docs.select("doc_id", "text"), records)
     judged = materialize(exchange.gather([sent], judge, f"{PACKETS}, crowded array<bigint>"))
     places = exchange.gather([judged], _places_by_document, "doc_id bigint, places array<int>")
     return Repeats(places, judged.selectExpr("explode(crowded) AS key"))

@@ -49,3 +49,13 @@ def test_repeated_and_crowded_keys(spark, exchange):
     expected = {doc_id: [n for n, word in enumerate(text.split()) if counts[word] > 1] for doc_id, text in rows}
     assert dict(repeats.places.collect()) == expected
     assert hash_strings(pa.array(["hot"]))[0] in [row.key for row in repeats.crowded.collect()]
+
+
+def test_packets_do_not_depend_on_the_order_in_which_rows_arrive(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+
+    def packets(ids):
+        docs = spark.createDataFrame([(number, "text") for number in ids], "doc_id bigint, text string").coalesce(1)
+        return Exchange(3).send(docs, lambda batch: [[batch["doc_id"].to_numpy()]]).collect()
+
+    assert packets(range(50)) == packets(reversed(range(50)))
