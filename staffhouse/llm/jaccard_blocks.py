@@ -3,7 +3,8 @@
 * Two rows can only link if they share one of their rarest shingles, their *prefix* (Bayardo, Ma and Srikant, "Scaling
   up all pairs similarity search", 2007). Such rows form a *family* and lie together, and two blocks are multiplied only
   if the prefixes of their families meet. Boilerplate is in few prefixes, so it makes no work.
-* Within a family rows lie in order of size, and two blocks whose sizes are too far apart are not multiplied.
+* Within a family rows lie in order of size, and two blocks are not multiplied if their sizes are too far apart or ask
+  for more overlap than their rows have to offer. Pages that share a template but too little else end here.
 * Jaccard distance obeys the triangle inequality. The rows within half the allowed distance of a large family's typical
   set are thus all linked, a *clique*, and are not multiplied with each other. A page that comes a billion times with
   another date costs one comparison per copy.
@@ -53,15 +54,18 @@ def _prefixes(rows: DataFrame, percent: int) -> DataFrame:
     shared = lookup(cells, frequencies, ["shingle"], hot=HotKeys.from_counts(frequencies, ["shingle"]))
     commonest_first = Window.partitionBy("owner").orderBy(F.desc("count"), "shingle")
     ranked = shared.withColumn("place", F.row_number().over(commonest_first).cast("bigint"))
-    return materialize(ranked.where(100 * F.col("place") >= percent * F.col("n")).select("owner", "shingle"))
+    return materialize(ranked.where(100 * F.col("place") >= percent * F.col("n")).drop("n", "count"))
 
 
 def _family_cells(prefixes: DataFrame) -> DataFrame:
-    """The shingles that are in several prefixes, with their owner's `family`: the least row that it shares one with."""
+    """The shingles that are in several prefixes, with their owner's `family`: the least row that it shares one with.
+
+    A pair's rarest common shingle is one of these, so its place bounds the `overlap` that the owner can have.
+    """
     leaders = materialize(prefixes.groupBy("shingle").agg(F.min("owner").alias("leader"), F.count("*").alias("count")))
     led = lookup(prefixes, leaders.where("count > 1"), ["shingle"], hot=HotKeys.from_counts(leaders, ["shingle"]))
-    family = F.min("leader").over(Window.partitionBy("owner"))
-    return materialize(led.select("owner", "shingle", family.alias("family")))
+    family, overlap = (figure.over(Window.partitionBy("owner")) for figure in (F.min("leader"), F.max("place")))
+    return materialize(led.select("owner", "shingle", family.alias("family"), overlap.alias("overlap")))
 
 
 def _cliques(rows: DataFrame, related: DataFrame, percent: int, min_shingles: int) -> DataFrame:
@@ -86,12 +90,14 @@ def _tiles(cells: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     """The pairs of blocks to multiply, `left` and `right`, with each `family` and `block` whose rows they need."""
     columns = cells.select("shingle", "family").distinct()
     meetings = columns.toDF("shingle", "a").join(columns.toDF("shingle", "b"), "shingle").select("a", "b").distinct()
-    extents = placed.groupBy("family", "block").agg(F.min("n"), F.max("n"), F.every(F.isnotnull("clique")))
+    extent = F.expr("struct(min(n) AS least, max(overlap) AS overlap, every(clique IS NOT NULL) AS in_clique)")
+    extents = placed.groupBy("family", "block").agg(extent)
     tiles = (
-        meetings.join(extents.toDF("a", "left", "a_least", "a_most", "a_in_clique"), "a")
-        .join(extents.toDF("b", "right", "b_least", "b_most", "b_in_clique"), "b")
-        .where("left <= right AND NOT (a = b AND a_in_clique AND b_in_clique)")
-        .where(f"100 * least(a_most, b_most) >= {percent} * greatest(a_least, b_least)")
+        meetings.join(extents.toDF("a", "left", "x"), "a")
+        .join(extents.toDF("b", "right", "y"), "b")
+        .where("left <= right AND NOT (a = b AND x.in_clique AND y.in_clique)")
+        .where(f"100 * least(x.overlap, y.overlap) >= {percent} * greatest(x.least, y.least)")
+        .where(f"{100 + percent} * least(x.overlap, y.overlap) >= {percent} * (x.least + y.least)")
     )
     return tiles.selectExpr("left", "right", "stack(2, a, left, b, right) AS (family, block)").distinct()
 
