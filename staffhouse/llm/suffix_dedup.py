@@ -83,10 +83,12 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     A character that a cut runs through goes with the cut. A document goes if the cuts leave nothing of it; one that
     was null or empty to begin with stays as it is.
     """
-    others = F.struct(*docs.drop("text").columns).alias("others")
-    joined, cuts = _with_cuts(docs.select("doc_id", "text", others), min_bytes, None)
-    text = F.arrow_udf(_kept_text, "string")("text", cuts).alias("text")
-    kept = joined.where(cuts != F.array(F.lit(0), F.octet_length("text"))).select("others.*", text).select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row")).withColumn("row", F.col("row").dropFields("text"))
+    joined, cuts = _with_cuts(rows, min_bytes, None)
+    columns = {name: F.col("row")[name] for name in docs.columns}
+    columns["text"] = F.arrow_udf(_kept_text, "string")("text", cuts)
+    left_over = joined.where(cuts != F.array(F.lit(0), F.octet_length("text")))
+    kept = left_over.select(*(column.alias(name) for name, column in columns.items()))
     return kept.withColumn("n_chars", F.length(text_or_empty()).cast("bigint")) if "n_chars" in docs.columns else kept
 
 

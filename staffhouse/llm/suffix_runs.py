@@ -13,7 +13,7 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from staffhouse.llm.anchors import Anchors, seed_length
-from staffhouse.llm.arrays import offsets_of, ranges, rows_of, run_offsets
+from staffhouse.llm.arrays import ranges, rows_of, run_offsets
 from staffhouse.llm.exchange import pack, unpack
 from staffhouse.llm.loser_tree import merge_runs
 

@@ -72,7 +72,7 @@ def test_every_shard_is_a_sample_of_the_mix_and_reruns_agree(spark, as_on_a_clus
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     mixed = mix_documents(docs, Recipe(one_two_three, share=3))
-    unchanged = [name for name in docs.columns if name not in ("shard", "position", "pass")]
+    unchanged = [f"`{name}`" for name in docs.columns if name not in ("shard", "position", "pass")]
     assert_same_rows(mixed.select(unchanged), docs.select(unchanged).collect() * 3)
 
 

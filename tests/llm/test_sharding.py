@@ -77,7 +77,7 @@ def test_odd_rows_are_written_whole(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     write_shards(assign_shards(docs, shards=3), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
-    unchanged = [name for name in docs.columns if name not in ("size", "shard", "slot")]
+    unchanged = [f"`{name}`" for name in docs.columns if name not in ("size", "shard", "slot")]
     assert_same_rows(stored.select(unchanged), docs.select(unchanged))
     rows = stored.collect()
     assert set(loads(rows)) == {0, 1, 2}

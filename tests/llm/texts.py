@@ -62,4 +62,4 @@ def odd_rows() -> list[tuple]:
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
-    return table.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
+    return table.withColumns({name: F.lit("extra") for name in [*CLASHING_NAMES, "odd name.with a dot"]})
