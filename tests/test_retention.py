@@ -5,7 +5,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from staffhouse.plans.csv_loads import refresh_from_csv
 from staffhouse.plans.incremental import update_warehouse
