@@ -15,18 +15,18 @@ The model scores the corpus that it has counted. A bigram that is not found was
 need not store those.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staffhouse.llm.arrays import look_up, offsets_of, rows_of, run_offsets, scramble, sum_by_key
-from staffhouse.llm.exchange import PACKETS, Columns, Exchange, pack, packet_rows, unpack_all
+from staffhouse.llm.exchange import PACKETS, Columns, Exchange, pack, packet_rows, unpack, unpack_all
 from staffhouse.llm.words import Words, hash_strings
-from staffhouse.sources.scratch import materialize
+from staffhouse.sources.scratch import materialize, new_folder, temporary_tables
 
 WORD_BITS = 22
 COMMON_SHARE = 1e-6
@@ -60,15 +60,22 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return np.append(0, estimates) if (estimates > 0).all() else _FALLBACK_DISCOUNTS
 
 
-@dataclass(frozen=True)
 class WordTable:
     """Per sorted word hash: its count as a context, its reserve and its lower-order probability."""
 
-    words: np.ndarray
-    totals: np.ndarray
-    reserves: np.ndarray
-    lower: np.ndarray
-    discounts: np.ndarray
+    def __init__(self, packets: Sequence[bytes], top: np.ndarray):
+        """From packets of `_word_statistics`, and the discounts of bigrams."""
+        columns = [], [], [], []
+        for words, totals, once, twice, more, predecessors in map(unpack, packets):
+            reserves = top[1] * once + top[2] * twice + top[3] * more
+            for column, values in zip(columns, (words, totals, reserves, predecessors)):
+                column.append(values.astype(np.float32))
+        order = np.argsort(np.concatenate(columns[0]))
+        words, self.totals, self.reserves, predecessors = (np.concatenate(column)[order] for column in columns)
+        predecessors = predecessors.astype(np.int64)
+        taken = discounts(_count_of_counts(predecessors))[np.minimum(predecessors, 3)]
+        self.lower = ((predecessors - taken + taken.mean()) / predecessors.sum()).astype(np.float32)
+        self.words, self.discounts = words.astype(np.int32), top
 
     def surprise(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """-log P in units, for bigrams with these `counts`."""
@@ -80,12 +87,29 @@ class WordTable:
         return np.rint(-UNITS_PER_NAT * np.log(chance)).astype(np.int64)
 
 
+@dataclass(frozen=True)
+class SharedCounts:
+    """What every task gets: packets of `words` and of `common` bigrams, which each worker unpacks once."""
+
+    words: Sequence[bytes]
+    common: Sequence[bytes]
+    discounts: np.ndarray
+
+    @cached_property
+    def word_table(self) -> WordTable:
+        return WordTable(self.words, self.discounts)
+
+    @cached_property
+    def common_surprise(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = _sorted_counts(self.common)
+        return keys, self.word_table.surprise(keys, counts)
+
+
 @dataclass(frozen=True)
 class BigramModel:
-    """`shards` has packets of sorted (bigram, count); `common` has the two rows of the bigrams that are in none."""
+    """`shards` has packets of the sorted (bigram, count) that are not `shared`."""
 
-    words: WordTable
-    common: np.ndarray
+    shared: SharedCounts
     shards: DataFrame
     exchange: Exchange
 
@@ -114,36 +138,36 @@ def count_bigrams(docs: DataFrame, n_bigrams: int, exchange: Exchange) -> Bigram
         return _one_packet(sum_by_key(*unpack_all(packets)))
 
     sent = exchange.send(docs.select("lang", "text"), tally)
-    counted = materialize(exchange.gather([sent], count, f"{PACKETS}, kind string"))
-    shards, words, common, counts = (counted.where(F.col("kind") == k) for k in ("shard", "words", "common", "counts"))
-    top = discounts(sum_by_key(*_collected(counts, 2))[1])
-    word_table = _word_table(_collected(exchange.gather([words], add_up, PACKETS), 6), top)
-    return BigramModel(word_table, _collected(common, 2), shards, exchange)
+    model_folder = new_folder(docs.sparkSession, "bigrams")
+    with temporary_tables(docs.sparkSession):
+        counted = materialize(exchange.gather([sent], count, f"{PACKETS}, kind string"))
+        shards, words, common, counts = (counted.where(f"kind = '{k}'") for k in ("shard", "words", "common", "counts"))
+        top = discounts(_sorted_counts(_collected(counts))[1])
+        shared = SharedCounts(_collected(exchange.gather([words], add_up, PACKETS)), _collected(common), top)
+        return BigramModel(shared, materialize(shards, folder=model_folder), exchange)
 
 
 def total_surprise(docs: DataFrame, model: BigramModel) -> DataFrame:
     """Per `doc_key`, the sum of -log P over the `text` of its rows, in `nats`. The model must have counted them."""
     exchange = model.exchange
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.common))
+    shared = docs.sparkSession.sparkContext.broadcast(model.shared)
 
     def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
         """Common bigrams are answered here. Their sum per text goes along with the questions, as a negative key."""
-        words, (common, common_counts) = shared.value
         keys, offsets = bigrams(batch)
         order = np.argsort(keys)
         keys, doc_keys = keys[order], batch["doc_key"].to_numpy()[rows_of(offsets)[order]]
-        known = look_up(common, words.surprise(common, common_counts), keys, -1)
+        known = look_up(*shared.value.common_surprise, keys, -1)
         answered, sums = sum_by_key(doc_keys[known >= 0], known[known >= 0])
         yield keys[known < 0], doc_keys[known < 0]
         yield ~(sums << 16 | scramble(answered) & 0xFFFF), answered
 
     def answer(questions: list[bytes], shard: list[bytes]) -> pa.RecordBatch:
-        stored = sum_by_key(*unpack_all(shard)) if shard else np.zeros((2, 0), np.int64)
-        sums = []
+        stored, sums = _sorted_counts(shard), []
         for start in range(0, len(questions), step := len(questions) // 4 + 1):
             keys, doc_keys = unpack_all(questions[start : start + step])
             units, asked = ~keys >> 16, keys >= 0
-            units[asked] = shared.value[0].surprise(keys[asked], look_up(*stored, keys[asked], 1))
+            units[asked] = shared.value.word_table.surprise(keys[asked], look_up(*stored, keys[asked], 1))
             sums.append(sum_by_key(doc_keys, units))
         return exchange.scatter(sum_by_key(*np.hstack(sums)))
 
@@ -164,14 +188,6 @@ def _word_statistics(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return sum_by_key(np.append(contexts, ends), *columns)
 
 
-def _word_table(statistics: np.ndarray, top: np.ndarray) -> WordTable:
-    words, totals, once, twice, more, predecessors = statistics
-    reserves = top[1] * once + top[2] * twice + top[3] * more
-    taken = discounts(_count_of_counts(predecessors))[np.minimum(predecessors, 3)]
-    lower = (predecessors - taken + taken.mean()) / predecessors.sum()
-    return WordTable(words.astype(np.int32), *(column.astype(np.float32) for column in (totals, reserves, lower)), top)
-
-
 def _count_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
 
@@ -180,11 +196,9 @@ def _one_packet(columns: list[np.ndarray]) -> pa.RecordBatch:
     return packet_rows([0], [pack(columns)]) if len(columns[0]) else packet_rows([], [])
 
 
-def _collected(packets: DataFrame, n_columns: int) -> np.ndarray:
-    """The records of a bounded set of packets, sorted by their first column."""
-    found = [row.packet for row in packets.select("packet").collect()]
-    records = unpack_all(found) if found else np.zeros((n_columns, 0), np.int64)
-    order = np.argsort(records[0])
-    for column in records:
-        column[:] = column[order]
-    return records
+def _sorted_counts(packets: Sequence[bytes]) -> Columns:
+    return sum_by_key(*unpack_all(packets)) if packets else np.zeros((2, 0), np.int64)
+
+
+def _collected(packets: DataFrame) -> list[bytes]:
+    return [row.packet for row in packets.select("packet").collect()]
