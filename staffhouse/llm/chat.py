@@ -10,7 +10,8 @@ therefore pose as a marker, all other text is unchanged, and taking one backslas
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffhouse.llm.corpus import text_or_empty
+from staffhouse.operators.lookup import HotKeys, lookup, split_by_group_size
+from staffhouse.operators.ordering import number_rows
 
 START, SEPARATOR = "<s>", "[SEP]"
 # What opens and closes a message. Any other role is named inside its message, as its first part.
@@ -36,17 +37,16 @@ def format_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     """From rows of (`conv_id`, `turn`, `role`, `text`), make rows of (`conv_id`, `segment`, `text`, `loss_spans`).
 
     `loss_spans` has the 0-based `start` and the `length`, in code points, of each assistant text as it stands there.
-    Turn numbers are cut into segments of `segment_turns`, each formatted as a training example of its own, so that an
-    endless conversation never has to fit one row. Nearly all conversations are just segment 0.
+    A conversation is one segment, number 0, unless it has more than `segment_turns` turns. It is then cut into several,
+    each formatted as a training example of its own, so that an endless one never has to fit a row or a task.
 
-    A null text or role is empty. Turns without a number form a last segment, whose number is null. Turns with one
-    number are ordered by role and text, and repeated rows are all kept. Null ids are one conversation. Texts are never
-    shortened, other columns are ignored, and no rows give no rows.
+    A null text or role is empty. Turns without a number come last, turns with one number are ordered by role and text,
+    and repeated rows are all kept. Null ids are one conversation. Texts are never shortened, other columns are ignored,
+    and no rows give no rows.
     """
-    role = F.coalesce("role", F.lit("")).alias("role")
-    segment = F.expr(f"(turn - pmod(turn, {segment_turns})) div {segment_turns}").alias("segment")
-    entries = turns.select("conv_id", segment, F.struct("turn", role, text_or_empty().alias("text")).alias("entry"))
-    collected = entries.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    cleaned = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    collected = _with_segment(cleaned, segment_turns).groupBy("conv_id", "segment").agg(in_order.alias("turns"))
     messages = collected.select("conv_id", "segment", _merged(F.col("turns")).alias("messages"))
     pieces = F.concat(F.array(_piece(F.lit(START))), F.flatten(F.transform("messages", _pieces)))
     return messages.select("conv_id", "segment", pieces.alias("pieces")).select(
@@ -81,6 +81,16 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
 
 
+def _with_segment(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Only the turns of long conversations are counted off, and by many tasks."""
+    short, long = split_by_group_size(turns.withColumn("key", F.xxhash64("conv_id")), "key", segment_turns)
+    numbered = number_rows(long, turns.columns, "number")
+    firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"), F.count("*").alias("count"))
+    counted = lookup(numbered, firsts, ["conv_id"], hot=HotKeys.from_counts(firsts, ["conv_id"]))
+    cut = counted.selectExpr(*turns.columns, f"(number - first) div {segment_turns} AS segment")
+    return short.selectExpr(*turns.columns, "0L AS segment").union(cut)
+
+
 def _merged(turns: Column) -> Column:
     """Fold sorted turns into messages of (`role`, `texts`), one per run of a role."""
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from staffhouse.llm.chat import format_conversations, read_loss_texts, read_turns
@@ -49,20 +50,19 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     texts = [*ODD_TEXTS, prose(1, 60_000)]
     rows = [(1, number, "assistant", text) for number, text in enumerate(texts)]
     rows += [(None, 5, "user", "b"), (None, 5, "user", "a"), (None, 5, "user", "a"), (None, 5, None, None)]
-    rows += [(None, None, "user", "unnumbered"), (None, -1, "user", "early")]
+    rows += [(None, None, "user", "unnumbered"), (None, -1, "user", "early"), (None, 10**15, "user", "late")]
     assert read_back(format_conversations(with_clashing_columns(spark.createDataFrame(rows, CONVERSATIONS)))) == {
         (1, 0): with_loss([("assistant", text or "") for text in texts]),
-        (None, -1): with_loss([("user", "early")]),
-        (None, 0): with_loss([("", ""), ("user", "a"), ("user", "a"), ("user", "b")]),
-        (None, None): with_loss([("user", "unnumbered")]),
+        (None, 0): with_loss([(text and "user", text) for text in ["early", "", "a", "a", "b", "late", "unnumbered"]]),
     }
 
 
-def test_an_endless_conversation_is_cut_into_segments_without_python(spark):
-    turns = spark.range(3000).selectExpr("7L AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text")
+@pytest.mark.parametrize("turn", ["id", "0L"])
+def test_an_endless_conversation_is_cut_into_segments_without_python(spark, as_on_a_cluster, turn):
+    turns = spark.range(1000, 4000).selectExpr("7L conv_id", f"{turn} turn", "'assistant' role", "string(id) text")
     formatted = format_conversations(turns, segment_turns=100)
     found = read_back(formatted)
-    assert len(found) == 30 and [text for key in sorted(found) for text in found[key][1]] == list(map(str, range(3000)))
+    assert len(found) == 30 and [int(text) for key in sorted(found) for text in found[key][1]] == [*range(1000, 4000)]
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()
 
 
