@@ -1,7 +1,7 @@
 """Rejecting documents that are too short, too repetitive, or too far from the usual perplexity of their language.
 
-High perplexity marks junk such as markup, symbol noise and shouting. Low perplexity marks templates and text that is
-copied all over the corpus.
+High perplexity marks common words in unheard-of orders. Low perplexity marks templates, text that is copied all over
+the corpus, and shouting or symbol noise, whose words the model can only have learnt from the document itself.
 """
 
 from collections.abc import Iterator, Mapping
