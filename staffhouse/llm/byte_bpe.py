@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffhouse.llm.corpus import read_documents, tokenizer_file
-from staffhouse.llm.tasks import on_all_cores, ship_library
+from staffhouse.llm.tasks import on_all_cores, prepare_workers
 from staffhouse.sources.filesystem import Location
 
 # The pattern that the public byte-level vocabularies were trained with. Merges never cross its matches.
@@ -38,7 +38,7 @@ class BytePairCodec:
     @classmethod
     def load(cls, spark: SparkSession, rank_file: str, chunk_chars: int = CHUNK_CHARS) -> "BytePairCodec":
         """From a file with a line per token: its bytes in Base64 and its rank."""
-        ship_library(spark)
+        prepare_workers(spark)
         return cls(spark.sparkContext.broadcast(Location(spark, rank_file).read_bytes()), chunk_chars)
 
     def encode(self, docs: DataFrame) -> DataFrame:

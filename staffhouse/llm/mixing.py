@@ -19,7 +19,7 @@ from staffhouse.llm.arrays import offsets_of, ranges, scramble
 from staffhouse.llm.corpus import WORD, read_documents, text_or_empty
 from staffhouse.llm.offsets import with_offset
 from staffhouse.llm.splitting_tree import permuted, share_of_shard
-from staffhouse.llm.tasks import on_all_cores, ship_library, shuffles_freed
+from staffhouse.llm.tasks import on_all_cores, prepare_workers, shuffles_freed
 from staffhouse.operators.lookup import HotKeys, lookup
 from staffhouse.sources.scratch import materialize, new_folder, temporary_tables
 
@@ -160,7 +160,7 @@ def _source_plans(rows: DataFrame, recipe: Recipe) -> pa.Table:
 
 def _draws(spark: SparkSession, sources: pa.Table, recipe: Recipe) -> DataFrame:
     """Which `block` of the source with which `number` stands at each `position` of each `shard`."""
-    ship_library(spark)
+    prepare_workers(spark)
     quotas, blocks, seed = sources["quota"].to_numpy(), sources["blocks"].to_numpy(), recipe.seed
     total = int(quotas.sum())
     shards = min(max(recipe.min_shards, -(-total // recipe.blocks_per_shard)), total)

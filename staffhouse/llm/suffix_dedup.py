@@ -30,7 +30,7 @@ from staffhouse.llm.tasks import list_column, map_texts, on_all_cores, shuffles_
 from staffhouse.llm.words import utf8_bytes
 from staffhouse.sources.scratch import materialize, new_folder, temporary_tables
 
-_SUFFIXES_PER_SORT = 250_000
+_SUFFIXES_PER_SORT = 100_000
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 50, exchange: Exchange | None = None) -> DataFrame:

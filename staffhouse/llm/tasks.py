@@ -21,8 +21,17 @@ BATCH_BYTES = 8 << 20
 _PACKAGE = Path(__file__).parents[1]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep Arrow batches small unless the session has chosen their size.
+
+    A batch is held several times over on its way, outside the heap on both sides.
+    """
+    fill_in_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES * 3 // 4)})
+    _ship_library(spark)
+
+
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library although only the submitting machine has its source folder."""
     if not _PACKAGE.is_dir():
         return
@@ -45,12 +54,13 @@ def bounded_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[sl
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """Replace each bounded batch of rows that have a `text` with the batches that `work` makes of it."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_slices(batch["text"]):
                 yield from work(batch[rows])
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
 

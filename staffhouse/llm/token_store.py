@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from staffhouse.llm.arrays import offsets_of, run_offsets
 from staffhouse.llm.corpus import id_or_last, read_documents, tokenizer_file
-from staffhouse.llm.tasks import BATCH_BYTES, bounded_slices, ship_library, shuffles_freed
+from staffhouse.llm.tasks import BATCH_BYTES, bounded_slices, prepare_workers, shuffles_freed
 from staffhouse.llm.token_files import Part, TokenFiles, train_dictionary
 from staffhouse.llm.word_encoder import shared_encoder
 from staffhouse.sources.filesystem import Location
@@ -66,7 +66,7 @@ class TokenStore:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """`doc_id`, `start` (the ids before it), `n_tokens`, and `token_ids` as little-endian 32-bit integers."""
-        ship_library(spark)
+        prepare_workers(spark)
         files, parts = self.files, spark.sparkContext.broadcast(self.parts)
 
         def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +89,7 @@ def write_tokens(
     A task that is run again writes new files, and the manifest names only those of the attempts that succeeded.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     folder = Location(spark, folder).qualified()
     manifest = Location(spark, f"{folder}/manifest.json")
     if manifest.exists():

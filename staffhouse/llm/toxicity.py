@@ -21,7 +21,7 @@ from staffhouse.llm.arrays import look_up, offsets_of, run_offsets
 from staffhouse.llm.corpus import read_documents, read_labels
 from staffhouse.llm.identity_terms import IDENTITY_TERMS, swapped_sentences
 from staffhouse.llm.logit_pairing import fit_paired_logistic, sigmoid
-from staffhouse.llm.tasks import bounded_slices, list_column, map_texts, on_all_cores, ship_library, shuffles_freed
+from staffhouse.llm.tasks import bounded_slices, list_column, map_texts, on_all_cores, prepare_workers, shuffles_freed
 from staffhouse.llm.words import Words, hash_strings, utf8_bytes
 from staffhouse.sources.scratch import materialize, temporary_tables
 
@@ -104,7 +104,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
