@@ -183,6 +183,13 @@ def test_all_names_show_one_load_after_every_catalog_statement(spark, loaded, st
     assert seen == {(12, 12, 12, 21)} and [spark.table(name).count() for name in names] == [1] * 4
 
 
+def test_a_name_scans_only_its_own_table_with_pruning_and_pushdown(spark, release, capsys):
+    spark.sql("SELECT salario FROM dw.fato_rh WHERE emp_id = 7").explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("ReadSchema") == 1 and "struct<emp_id:bigint,salario:decimal(12,2)>" in plan
+    assert "EqualTo(emp_id,7)" in plan
+
+
 def test_a_refresh_reads_its_source_twice(spark, store):
     rows_read = spark.sparkContext.accumulator(0)
 
