@@ -54,7 +54,8 @@ class BytePairCodec:
             encoded = (encode_text(encoding, text.as_py() or "", self.chunk_chars) for text in texts)
             return pa.array(encoded, pa.binary())
 
-        with_ids = docs.withColumn("token_ids", token_ids("text"))
+        # Otherwise Catalyst would copy the call into a later Python function, and every text would be encoded twice.
+        with_ids = docs.withColumn("token_ids", token_ids.asNondeterministic()("text"))
         return with_ids.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
