@@ -34,11 +34,11 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """From rows of (`conv_id`, `turn`, `role`, `text`), make rows of (`conv_id`, `segment`, `text`, `loss_spans`).
+    """From (`conv_id`, `turn`, `role`, `text`), make (`conv_id`, `segment`, `is_whole`, `text`, `loss_spans`).
 
     `loss_spans` has the 0-based `start` and the `length`, in code points, of each assistant text as it stands there.
-    A conversation is one segment, number 0, unless it has more than `segment_turns` turns. It is then cut into several,
-    each formatted as a training example of its own, so that an endless one never has to fit a row or a task.
+    A conversation stays whole, as segment 0, unless it has more than `segment_turns` turns. It is then cut into
+    several, each a training example of its own, so that an endless one never has to fit a row or a task.
 
     A null text or role is empty. Turns without a number come last, turns with one number are ordered by role and text,
     and repeated rows are all kept. Null ids are one conversation. Texts are never shortened, other columns are ignored,
@@ -46,14 +46,12 @@ def format_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     """
     cleaned = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    collected = _with_segment(cleaned, segment_turns).groupBy("conv_id", "segment").agg(in_order.alias("turns"))
-    messages = collected.select("conv_id", "segment", _merged(F.col("turns")).alias("messages"))
+    keys = ["conv_id", "segment", "is_whole"]
+    collected = _with_segment(cleaned, segment_turns).groupBy(keys).agg(in_order.alias("turns"))
+    messages = collected.select(*keys, _merged(F.col("turns")).alias("messages"))
     pieces = F.concat(F.array(_piece(F.lit(START))), F.flatten(F.transform("messages", _pieces)))
-    return messages.select("conv_id", "segment", pieces.alias("pieces")).select(
-        "conv_id",
-        "segment",
-        F.array_join("pieces.text", "").alias("text"),
-        _loss_spans(F.col("pieces")).alias("loss_spans"),
+    return messages.select(*keys, pieces.alias("pieces")).select(
+        *keys, F.array_join("pieces.text", "").alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans")
     )
 
 
@@ -87,8 +85,8 @@ def _with_segment(turns: DataFrame, segment_turns: int) -> DataFrame:
     numbered = number_rows(long, turns.columns, "number")
     firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"), F.count("*").alias("count"))
     counted = lookup(numbered, firsts, ["conv_id"], hot=HotKeys.from_counts(firsts, ["conv_id"]))
-    cut = counted.selectExpr(*turns.columns, f"(number - first) div {segment_turns} AS segment")
-    return short.selectExpr(*turns.columns, "0L AS segment").union(cut)
+    cut = counted.selectExpr(*turns.columns, f"(number - first) div {segment_turns} AS segment", "false AS is_whole")
+    return short.selectExpr(*turns.columns, "0L AS segment", "true AS is_whole").union(cut)
 
 
 def _merged(turns: Column) -> Column:
