@@ -25,6 +25,7 @@ from staffhouse.operators.rows import union_all
 
 PACKETS = "bucket int, packet binary"
 TEXT_BYTES_PER_BUCKET = 16 << 20
+_LEAST_BYTES_PER_BUCKET = 128 << 10
 
 Columns = Sequence[np.ndarray]
 
@@ -76,10 +77,10 @@ class Exchange:
 
     @classmethod
     def sized_for(cls, docs: DataFrame) -> "Exchange":
-        """Enough buckets for the records of one to fit a task, and at least one per shuffle partition."""
+        """Enough buckets for the records of one to fit a task, and one per shuffle partition unless the text is tiny."""
         text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(max(partitions, text_bytes // TEXT_BYTES_PER_BUCKET + 1))
+        return cls(max(min(partitions, text_bytes // _LEAST_BYTES_PER_BUCKET), text_bytes // TEXT_BYTES_PER_BUCKET + 1))
 
     @property
     def first_stride(self) -> int:
