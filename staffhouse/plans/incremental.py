@@ -118,7 +118,8 @@ def compact_store(store: Store) -> Release:
     """
     before, draft = store.current(), store.draft()
     appended = [table for table in before.names() if len(before.folders(table)) > 1 and not is_keyed(before, table)]
-    contents = {table: netted(before.read(table)) if is_ledger(table) else before.read(table) for table in appended}
+    contents = {table: before.read(table) for table in appended}
+    contents |= {table: netted(rows) for table, rows in contents.items() if is_ledger(before, table)}
     amended = [(FACT, RETIRED_FACTS, star.live_facts), (EMPLOYEE, EMPLOYEE_UPDATES, star.live_employees)]
     for table, side, live in amended:
         if side in before:

@@ -11,7 +11,7 @@ from staffhouse.operators.lookup import HotKeys, lookup
 from staffhouse.operators.rows import union_all
 from staffhouse.sources.keyed_table import KeyedTable
 from staffhouse.sources.scratch import materialize
-from staffhouse.sources.store import Draft
+from staffhouse.sources.store import Draft, Release
 from staffhouse.warehouse.changes import CHANGE_ORDER, take_newer_changes
 from staffhouse.warehouse.dimensions import identified
 from staffhouse.warehouse.facts import accepted_facts, judged_rows
@@ -102,8 +102,9 @@ class LiveSummary:
         return [F.min(low).alias("lowest"), F.max(high).alias("highest")] if self.with_extremes else []
 
 
-def is_ledger(table: str) -> bool:
-    return table.endswith("_ledger")
+def is_ledger(release: Release, table: str) -> bool:
+    """Whether the stored table holds weighted entries that can cancel out."""
+    return table.endswith("_ledger") and "weight" in release.schema(table).names
 
 
 def netted(entries: DataFrame) -> DataFrame:
