@@ -12,7 +12,8 @@ word therefore has a fixed greatest size and goes to all tasks, as do the at mos
 All other bigrams stay in their shard, as sorted arrays, and texts send their questions there.
 
 The model scores the corpus that it has counted. A bigram that is not found was therefore seen exactly once, and shards
-need not store those.
+need not store those. It also follows that copies of a text lower each other's perplexity. They add no distinct bigram,
+though, so the *continuation perplexity*, which is that under `lower` alone, is the same with them as without.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,9 +22,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from staffhouse.llm.arrays import look_up, offsets_of, rows_of, run_offsets, scramble, sum_by_key
+from staffhouse.llm.arrays import look_up, offsets_of, row_sums, rows_of, run_offsets, scramble, sum_by_key
 from staffhouse.llm.exchange import PACKETS, Columns, Exchange, pack, packet_rows, unpack, unpack_all
 from staffhouse.llm.words import Words, hash_strings
 from staffhouse.sources.scratch import materialize, new_folder, temporary_tables
@@ -79,12 +81,20 @@ class WordTable:
 
     def surprise(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """-log P in units, for bigrams with these `counts`."""
-        place = np.zeros(_WORD_SLOTS, np.int32)
-        place[self.words] = np.arange(len(self.words), dtype=np.int32)
+        place = self._places()
         before, after = place[keys >> WORD_BITS], place[keys & (_WORD_SLOTS - 1)]
         kept = counts - self.discounts[np.minimum(counts, 3)]
         chance = (kept + self.reserves[before] * self.lower[after]) / self.totals[before]
-        return np.rint(-UNITS_PER_NAT * np.log(chance)).astype(np.int64)
+        return _in_units(chance)
+
+    def continuation_surprise(self, keys: np.ndarray) -> np.ndarray:
+        """-log lower(w) in units, for the last words of these bigrams."""
+        return _in_units(self.lower[self._places()[keys & (_WORD_SLOTS - 1)]])
+
+    def _places(self) -> np.ndarray:
+        places = np.zeros(_WORD_SLOTS, np.int32)
+        places[self.words] = np.arange(len(self.words), dtype=np.int32)
+        return places
 
 
 @dataclass(frozen=True)
@@ -109,7 +119,7 @@ class SharedCounts:
 class BigramModel:
     """`shards` has packets of the sorted (bigram, count) that are not `shared`."""
 
-    shared: SharedCounts
+    shared: Broadcast[SharedCounts]
     shards: DataFrame
     exchange: Exchange
 
@@ -144,13 +154,13 @@ def count_bigrams(docs: DataFrame, n_bigrams: int, exchange: Exchange) -> Bigram
         shards, words, common, counts = (counted.where(f"kind = '{k}'") for k in ("shard", "words", "common", "counts"))
         top = discounts(_sorted_counts(_collected(counts))[1])
         shared = SharedCounts(_collected(exchange.gather([words], add_up, PACKETS)), _collected(common), top)
-        return BigramModel(shared, materialize(shards, folder=model_folder), exchange)
+        shards = materialize(shards, folder=model_folder)
+    return BigramModel(docs.sparkSession.sparkContext.broadcast(shared), shards, exchange)
 
 
 def total_surprise(docs: DataFrame, model: BigramModel) -> DataFrame:
     """Per `doc_key`, the sum of -log P over the `text` of its rows, in `nats`. The model must have counted them."""
-    exchange = model.exchange
-    shared = docs.sparkSession.sparkContext.broadcast(model.shared)
+    exchange, shared = model.exchange, model.shared
 
     def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
         """Common bigrams are answered here. Their sum per text goes along with the questions, as a negative key."""
@@ -180,6 +190,16 @@ def total_surprise(docs: DataFrame, model: BigramModel) -> DataFrame:
     return exchange.gather([answers], add_up, "doc_key bigint, nats double")
 
 
+def continuation_perplexity(batch: pa.RecordBatch, shared: SharedCounts) -> np.ndarray:
+    """The perplexity of each `text` in its `lang` under the model's lower order, which needs no shard."""
+    keys, offsets = bigrams(batch)
+    return np.exp(row_sums(shared.word_table.continuation_surprise(keys), offsets) / np.diff(offsets) / UNITS_PER_NAT)
+
+
+def _in_units(chances: np.ndarray) -> np.ndarray:
+    return np.rint(-UNITS_PER_NAT * np.log(chances)).astype(np.int64)
+
+
 def _word_statistics(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """Per word: its count as a context, its followers seen once, twice and more often, and its predecessors."""
     contexts, *as_context = sum_by_key(keys >> WORD_BITS, counts, counts == 1, counts == 2, counts > 2)

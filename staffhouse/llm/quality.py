@@ -1,11 +1,13 @@
 """Rejecting documents that are too short, too repetitive, or too far from the usual perplexity of their language.
 
-High perplexity marks common words in unheard-of orders. Low perplexity marks templates, text that is copied all over
-the corpus, and shouting or symbol noise, whose words the model can only have learnt from the document itself.
+Both orders of a Kneser-Ney model have a say. A high bigram perplexity marks common words in unheard-of orders. A high
+continuation perplexity marks shouting and symbol noise, whose words follow next to nothing else in the corpus, and a
+low one marks menus and tables, in which separators and filler words take the place of prose.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -14,35 +16,42 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffhouse.llm.arrays import row_sums, rows_of, run_offsets, scramble
-from staffhouse.llm.corpus import id_or_last, read_documents
+from staffhouse.llm.corpus import WORD, id_or_last, read_documents, text_or_empty
 from staffhouse.llm.exchange import Exchange
-from staffhouse.llm.kneser_ney import count_bigrams, total_surprise
+from staffhouse.llm.kneser_ney import BigramModel, continuation_perplexity, count_bigrams, total_surprise
 from staffhouse.llm.tasks import map_texts, on_all_cores, shuffles_freed
 from staffhouse.llm.words import Words, utf8_bytes
 from staffhouse.operators.lookup import broadcast_up_to, lookup
 from staffhouse.sources.scratch import materialize, new_folder, temporary_tables
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+PERPLEXITIES = ("perplexity", "continuation_perplexity")
+LIMITS = ("lowest", "highest", "lowest_continuation", "highest_continuation")
 SYMBOLS = b"#*$%&|<>"
 _BROADCAST_ROWS = 100_000
 _LEAST_SPREAD = 0.1
+_MEASURED = {"doc_id": "bigint", "lang": "string"} | dict.fromkeys(MEASURES, "bigint")
+_JUDGED = _MEASURED | {"base_failed": "boolean"} | dict.fromkeys(PERPLEXITIES + LIMITS, "double") | {"kept": "boolean"}
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rules, and how each language's band of perplexity is set.
+    """The base rules, and how each language's bands of perplexity are set.
 
-    Bands follow from the quartiles of log perplexity among a language's documents that pass the base rules. Unlike
-    fixed percentiles, they reject next to nothing from a clean corpus. The lower limit is `below` interquartile ranges
-    under the first quartile. Copies and boilerplate stretch only the lower half, so the upper limit is set by the upper
-    half alone: it lies over the third quartile by `above` times that quartile's distance from the median.
+    Bands follow from the quartiles of log perplexity among a language's distinct texts that pass the base rules.
+    Unlike fixed percentiles, they reject little from a clean corpus. The band of continuation perplexity reaches
+    `fence` interquartile ranges beyond either quartile.
 
-    `bands` gives languages a (lowest, highest) perplexity outright.
+    A low bigram perplexity shows only that a text has copies, which is for deduplication to settle, so no lower limit
+    is learnt for it. Its upper limit is set by the upper half alone, which copies do not stretch: it lies over the
+    third quartile by `above` times that quartile's distance from the median.
+
+    `bands` gives languages a (lowest, highest) bigram perplexity outright, in place of all their learnt limits.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    below: float = 3.0
+    fence: float = 3.0
     above: float = 2.0
     bands: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
@@ -64,8 +73,8 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per input row, with the verdict `kept` and all that led to it.
 
-    The columns are `doc_id`, `lang`, the `MEASURES`, `base_failed`, `perplexity` under a model of all the documents
-    (`kneser_ney`), the language's `lowest` and `highest` accepted perplexity, and `kept`.
+    The columns are `doc_id`, `lang`, the `MEASURES`, `base_failed`, the `PERPLEXITIES` under a model of all the
+    documents (`kneser_ney`), the language's `LIMITS` for them, and `kept`.
 
     Texts are read whole. A null text is empty and fails the base rules. A null language is a language of its own. Rows
     with a null or repeated id are each judged by their own text. Other columns are ignored, and no rows give no rows.
@@ -74,25 +83,25 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     result = new_folder(spark, "quality")
     with temporary_tables(spark), shuffles_freed(spark):
         texts = _keyed(docs)
-
-        def measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            names = ("doc_key", "doc_id", "lang")
-            yield pa.record_batch({name: batch[name] for name in names} | measure_texts(batch["text"]))
-
-        schema = "doc_key bigint, doc_id bigint, lang string, " + ", ".join(f"{name} bigint" for name in MEASURES)
-        measured = materialize(map_texts(texts, measure, schema))
+        n_bigrams = docs.agg(F.sum(F.regexp_count(text_or_empty(), F.lit(WORD)) + 1)).first()[0]
+        if not n_bigrams:
+            return spark.createDataFrame([], _schema(_JUDGED))
+        model = count_bigrams(texts, n_bigrams, Exchange.sized_for(texts))
         failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-        scored = materialize(_with_perplexity(texts, measured).withColumn("base_failed", F.expr(failed)))
+        scored = materialize(_scored(texts, model).withColumn("base_failed", F.expr(failed)))
         bands = broadcast_up_to(materialize(_bands(scored.where("NOT base_failed"), rules)), _BROADCAST_ROWS)
-        kept = F.expr("NOT base_failed AND perplexity BETWEEN lowest AND highest").alias("kept")
-        columns = ["doc_id", "lang", *MEASURES, "base_failed", "perplexity", "lowest", "highest", kept]
-        return materialize(lookup(scored, bands, ["lang"], "left").select(*columns), folder=result)
+        kept = F.expr(
+            "NOT base_failed AND perplexity BETWEEN lowest AND highest"
+            " AND continuation_perplexity BETWEEN lowest_continuation AND highest_continuation"
+        )
+        judged = lookup(scored, bands, ["lang"], "left").withColumn("kept", kept)
+        return materialize(judged.select(*_JUDGED), folder=result)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures, and whether the base rules and its language's perplexity band keep it."""
     judged = judge_quality(on_all_cores(read_documents(spark, folder)))
-    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "perplexity")
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept", *PERPLEXITIES)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -104,30 +113,54 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return marked.withColumn("doc_key", F.when(F.isnull("count"), F.col("doc_key")).otherwise(unique)).drop("count")
 
 
-def _with_perplexity(texts: DataFrame, measured: DataFrame) -> DataFrame:
-    predictions = F.sum(F.col("n_words") + 1).alias("predictions")
-    n_bigrams = measured.agg(predictions).first()[0]
-    if not n_bigrams:
-        return measured.withColumn("perplexity", F.lit(None).cast("double"))
-    surprise = total_surprise(texts, count_bigrams(texts, n_bigrams, Exchange.sized_for(texts)))
-    per_key = measured.groupBy("doc_key").agg(predictions).join(surprise, "doc_key")
+def _scored(texts: DataFrame, model: BigramModel) -> DataFrame:
+    """Replace each row's text with its `MEASURES` and `PERPLEXITIES`."""
+    shared = model.shared
+
+    def measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        figures = measure_texts(batch["text"])
+        figures["continuation_perplexity"] = continuation_perplexity(batch, shared.value)
+        yield pa.record_batch({name: batch[name] for name in ("doc_key", "doc_id", "lang")} | figures)
+
+    schema = _schema({"doc_key": "bigint"} | _MEASURED | {"continuation_perplexity": "double"})
+    measured = materialize(map_texts(texts, measure, schema))
+    predictions = measured.groupBy("doc_key").agg(F.sum(F.col("n_words") + 1).alias("predictions"))
+    per_key = predictions.join(total_surprise(texts, model), "doc_key")
     return lookup(measured, per_key.selectExpr("doc_key", "exp(nats / predictions) AS perplexity"), ["doc_key"])
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Quartiles come from a histogram of all documents in steps of 1%, a few thousand rows per language at most."""
-    histogram = scored.groupBy("lang", F.round(F.log("perplexity"), 2).alias("level")).count()
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
-    first, median, third = (F.min(F.when(F.col("share") >= part, F.col("level"))) for part in (0.25, 0.5, 0.75))
-    whole, upper = (F.greatest(third - quartile, F.lit(_LEAST_SPREAD)) for quartile in (first, median))
-
-    def limit(side: int, learnt: Column) -> Column:
-        given = [F.when(F.col("lang") == lang, float(band[side])) for lang, band in rules.bands.items()]
-        return F.coalesce(*given, F.exp(learnt))
-
-    lowest, highest = limit(0, first - rules.below * whole), limit(1, third + rules.above * upper)
-    return histogram.withColumn("share", share).groupBy("lang").agg(lowest.alias("lowest"), highest.alias("highest"))
+    """Quartiles come from histograms of all documents in steps of 1%, a few thousand rows per language at most.
+
+    Copies have equal figures and count once, so that a flood of one text cannot pull a band its way.
+    """
+    texts = scored.select("lang", *MEASURES, *PERPLEXITIES).distinct()
+    levels = texts.selectExpr("lang", "stack(2, 2, perplexity, 1, continuation_perplexity) AS (order, value)")
+    histogram = levels.groupBy("lang", "order", F.round(F.log("value"), 2).alias("level")).count()
+    whole = Window.partitionBy("lang", "order")
+    share = F.sum("count").over(whole.orderBy("level")) / F.sum("count").over(whole)
+
+    def quartile(order: int, number: int) -> Column:
+        return F.min(F.when((F.col("order") == order) & (F.col("share") >= number / 4), F.col("level")))
+
+    def beyond(level: Column, times: float, spread: Column) -> Column:
+        return F.exp(level + times * F.greatest(spread, F.lit(_LEAST_SPREAD)))
+
+    limits = [
+        F.lit(0.0),
+        beyond(quartile(2, 3), rules.above, quartile(2, 3) - quartile(2, 2)),
+        beyond(quartile(1, 1), -rules.fence, quartile(1, 3) - quartile(1, 1)),
+        beyond(quartile(1, 3), rules.fence, quartile(1, 3) - quartile(1, 1)),
+    ]
+    for lang, band in rules.bands.items():
+        given = (F.when(F.col("lang") == lang, float(limit)) for limit in (*band, 0, inf))
+        limits = list(map(F.coalesce, given, limits))
+    named = [limit.alias(name) for name, limit in zip(LIMITS, limits)]
+    return histogram.withColumn("share", share).groupBy("lang").agg(*named)
+
+
+def _schema(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
 def _repeated_lines(texts: pa.Array) -> np.ndarray:

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -71,6 +72,23 @@ def test_each_language_has_its_own_band_with_two_ends(spark):
     assert judge_quality(docs, wide).where("lang = 'rich' AND NOT kept").isEmpty()
 
 
+def test_copies_do_not_count_against_a_text_but_separators_and_shouting_do(spark):
+    text = partial(prose, n_words=150, vocabulary=100_000)
+    rows = [(n, text(n)) for n in range(200)]
+    # Spoilt on purpose for the test.
+    rows += [(n, text(n).replace(" ", " | ")) for n in range(200, 205)]
+    rows += [(205, text(205).upper().replace(" ", "!! "))]
+    copies = [(n, text(0)) for n in range(300, 400)]
+    alone, copied = (judge_quality(documents(spark, table)) for table in (rows, rows + copies))
+    outside = "continuation_perplexity NOT BETWEEN lowest_continuation AND highest_continuation"
+    assert_same_rows(copied.where(outside).select("doc_id", "kept"), [(n, False) for n in range(200, 206)])
+    rejected = {row.doc_id for row in copied.where("NOT kept").collect()}
+    assert rejected.isdisjoint([0, *range(300, 400)]) and len(rejected & set(range(200))) <= 2
+    assert copied.where("continuation_perplexity < lowest_continuation AND NOT base_failed").count() == 5
+    unmoved = ["doc_id", "continuation_perplexity", "lowest_continuation", "highest_continuation"]
+    assert_same_rows(copied.where("doc_id < 300").select(unmoved), alone.select(unmoved))
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (50, "a b c " * 30), (51, "# * $ % & | < > x" * 9), (52, "a b"), (53, "c a b c")]
     judged = judge_quality(with_clashing_columns(documents(spark, rows, 1)))
@@ -90,4 +108,4 @@ def test_sample_corpus_keeps_good_documents_and_drops_junk(spark, large_tables):
     assert_same_rows(verdicts.select("doc_id", *MEASURES, "base_failed"), expected)
     judged = verdicts.where("NOT base_failed").join(read_labels(spark, large_tables), "doc_id").collect()
     good, junk = ([row.kept for row in judged if row.quality == label] for label in (1, 0))
-    assert sum(good) >= 0.95 * len(good) and sum(junk) <= 0.5 * len(junk)
+    assert sum(good) >= 0.97 * len(good) and sum(junk) <= 0.1 * len(junk)
