@@ -53,7 +53,7 @@ from staffhouse.plans.loads import (
 from staffhouse.plans.merges import dim_employee_merge, dim_location_extend, staging_merge_changes
 from staffhouse.plans.publishing import audience_publish, dashboard_path_refresh
 from staffhouse.plans.refresh import warehouse_full_refresh, warehouse_refresh_restart
-from staffhouse.plans.retention import employee_erasure, old_load_purge
+from staffhouse.plans.retention import employee_erasure, erasure_after_changes, old_load_purge
 from staffhouse.plans.serving import (
     mart_band_by_gender,
     mart_flat,
@@ -112,6 +112,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         dashboard_path_refresh,
         old_load_purge,
         employee_erasure,
+        erasure_after_changes,
         audit_dropped_rows,
         band_gap_losses,
         date_measure_check,

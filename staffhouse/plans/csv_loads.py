@@ -16,6 +16,7 @@ from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.sources.tables import CSV_RECORDS, STAGING_COLUMNS, read_table
 from staffhouse.warehouse import model, views
 from staffhouse.warehouse.dimensions import names_a_place, regions_disagree
+from staffhouse.warehouse.erased import ERASED, without_erased
 from staffhouse.warehouse.facts import accepted_facts, judged_rows
 from staffhouse.warehouse.staging import checked_rows, typed_rows
 
@@ -92,7 +93,8 @@ def refresh_from_csv(
     """Replace the warehouse at `destination` with one built from the CSV files under `source`.
 
     A file with a malformed record, or without even a header, is refused whole and listed in
-    `repositorio.refused_files`. If no file is accepted, a standing warehouse is left as it is.
+    `repositorio.refused_files`. If no file is accepted, a standing warehouse is left as it is. Records of erased
+    people count in the report on their file, but are not stored.
     """
     store, report = Store(spark, destination), new_folder(spark, "delivery")
     with temporary_tables(spark):
@@ -102,13 +104,13 @@ def refresh_from_csv(
         if not accepted and model.FACT.name in store.current():
             return Delivery(files, False, store.current())
 
-        draft, refused = store.draft(from_scratch=True), files.where("NOT accepted")
+        draft, refused = store.draft(from_scratch=True, keeping=[ERASED]), files.where("NOT accepted")
         sound = parse_records(folder.records.join(refused, "file_name", "left_anti"))
         malformed = malformed_records(parse_records(folder.records.where("NOT well_formed")))
         staged, *_ = run_together(
             spark,
-            lambda: draft.replace(model.STAGING, sound.selectExpr(*STAGING_COLUMNS)),
-            lambda: draft.replace(model.MALFORMED_RECORDS, malformed),
+            lambda: draft.replace(model.STAGING, without_erased(draft, sound.selectExpr(*STAGING_COLUMNS))),
+            lambda: draft.replace(model.MALFORMED_RECORDS, without_erased(draft, malformed)),
             lambda: draft.replace(model.REFUSED_FILES, refused.select("file_name", "malformed", "first_record_no")),
         )
     load_with_reports(draft, staged, options)

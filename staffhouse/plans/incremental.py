@@ -33,6 +33,7 @@ from staffhouse.warehouse.changes import (
     unseen_changes,
 )
 from staffhouse.warehouse.dimensions import employees, identified
+from staffhouse.warehouse.erased import without_erased
 from staffhouse.warehouse.facts import FACT_COLUMNS, accepted_facts
 from staffhouse.warehouse.live_summary import LiveSummary, is_ledger, netted
 from staffhouse.warehouse.model import EMPLOYEE, EMPLOYEE_ATTRIBUTES, EMPLOYEE_UPDATES, FACT, RETIRED_FACTS, TABLES
@@ -47,14 +48,15 @@ def catch_up(
     """Apply the changes that the job `name` has not seen yet, in order of arrival, publishing after each batch.
 
     A release holds the ids of the changes seen, so a stopped run continues with the next batch, and a change is applied
-    however late its file lands.
+    however late its file lands. Changes to erased people are seen, but not applied.
     """
     seen = f"repositorio.changes_seen_by_{name}"
     with temporary_tables(store.spark):
         for batch in arrival_batches(unseen_changes(store.current(), changes, seen), batches):
             draft = store.draft()
             with temporary_tables(store.spark):
-                run_together(store.spark, lambda: apply(draft, batch), lambda: draft.append(seen, batch[["change_id"]]))
+                admitted, ids = without_erased(draft, batch), batch.select("change_id")
+                run_together(store.spark, partial(apply, draft, admitted), partial(draft.append, seen, ids))
             draft.publish()
     return store.current()
 

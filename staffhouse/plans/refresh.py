@@ -18,6 +18,7 @@ from staffhouse.sources.scratch import materialize, temporary_tables
 from staffhouse.sources.store import Draft, Release, Store
 from staffhouse.sources.tables import EXTRACT, PREVIOUS_EXTRACT, STAGING_COLUMNS, literal_table, read_table
 from staffhouse.warehouse import model, star
+from staffhouse.warehouse.erased import ERASED, without_erased
 from staffhouse.warehouse.facts import DECIDING_COLUMNS
 from staffhouse.warehouse.staging import checked_rows
 
@@ -56,9 +57,11 @@ def refresh_warehouse(source: DataFrame, destination: str, options: RefreshOptio
     """Replace the warehouse at `destination` with one built from the staff records `source`, and name its views.
 
     If the refresh fails or is stopped, readers keep the previous warehouse and it can simply be started again.
+    People who were erased from the previous warehouse stay out of the new one.
     """
-    draft = Store(source.sparkSession, destination).draft(from_scratch=True)
-    staged = source.selectExpr(*[f"string({column}) AS {column}" for column in STAGING_COLUMNS])
+    draft = Store(source.sparkSession, destination).draft(from_scratch=True, keeping=[ERASED])
+    as_text = source.selectExpr(*[f"string({column}) AS {column}" for column in STAGING_COLUMNS])
+    staged = without_erased(draft, as_text)
     run_together(
         draft.spark, lambda: load_with_reports(draft, staged, options), lambda: draft.replace(model.STAGING, staged)
     )

@@ -1,15 +1,16 @@
 """Making personal data go away: old loads after a rerun, and the people who have asked to be erased."""
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffhouse.concurrency import run_together
 from staffhouse.functions.parsing import whole_number
 from staffhouse.operators.lookup import HotKeys, lookup
 from staffhouse.operators.rows import union_all
+from staffhouse.plans.incremental import catch_up, facts_with_origin, merge_into_fact, update_warehouse
+from staffhouse.plans.loads import stored_star
 from staffhouse.plans.publishing import held_views, publish_views, published_figures
 from staffhouse.plans.refresh import purge_old_loads, refresh_warehouse, rehearse_stop
 from staffhouse.plans.serving import view_figures
@@ -17,22 +18,11 @@ from staffhouse.sources.catalog import Catalog
 from staffhouse.sources.filesystem import LeftoverFiles
 from staffhouse.sources.scratch import materialize, temporary_tables
 from staffhouse.sources.store import Draft, Release, Store
-from staffhouse.sources.tables import ERASURE_REQUESTS, EXTRACT, PREVIOUS_EXTRACT, read_table
+from staffhouse.sources.tables import CHANGES, ERASURE_REQUESTS, EXTRACT, PREVIOUS_EXTRACT, read_table
 from staffhouse.warehouse import model, star, views
 from staffhouse.warehouse.access import GRANTS
-
-# The columns by which a stored table names an employee, and how each is read. A malformed record starts with its id.
-_ID_COLUMNS: dict[tuple[str, str], Callable[[], Column]] = {
-    ("emp_id", "bigint"): lambda: F.col("emp_id"),
-    ("emp_id", "string"): lambda: whole_number("emp_id"),
-    ("retired_emp_id", "bigint"): lambda: F.col("retired_emp_id"),
-    ("record_text", "string"): lambda: whole_number("""replace(substring_index(record_text, ',', 1), '"', '')"""),
-}
-
-
-def employee_of(rows: DataFrame) -> Column | None:
-    """The typed id of the employee that each row is about, or None for a table that is not about employees."""
-    return next((read() for column, read in _ID_COLUMNS.items() if column in rows.dtypes), None)
+from staffhouse.warehouse.changes import arrival_batches
+from staffhouse.warehouse.erased import employee_of, readmit, remember_erased
 
 
 def erase_employees(store: Store, role_folders: str, requests: DataFrame) -> Release:
@@ -40,12 +30,13 @@ def erase_employees(store: Store, role_folders: str, requests: DataFrame) -> Rel
 
     Unreadable, unknown and repeated ids do no harm, nor does erasing again. Earlier copies are removed if this run
     wrote them. If other runs have left any, LeftoverFiles lists them once the warehouse itself is clean; remove them
-    and erase again.
+    and erase again. Later changes and refreshes leave these ids out, until `readmit_employees` is called for them.
     """
     draft = store.draft()
     with temporary_tables(store.spark):
         ids = materialize(_distinct_ids(requests))
         changed = run_together(store.spark, *[partial(_erase_from, draft, table, ids) for table in draft.names()])
+        changed = [*changed, remember_erased(draft, requests)]
     release = star.expose_all(draft.publish() if any(changed) else store.current())
     leftovers = purge_old_loads(store)
     held = {role: held_views(store.spark, role_folders, role) for role in GRANTS}
@@ -58,6 +49,13 @@ def erase_employees(store: Store, role_folders: str, requests: DataFrame) -> Rel
     return release
 
 
+def readmit_employees(store: Store, people: DataFrame) -> Release:
+    """Let the changes and extracts that come from now on load each erased `emp_id` of `people` again."""
+    draft = store.draft()
+    readmit(draft, people)
+    return star.expose_all(draft.publish())
+
+
 def stock_of_copies(store: Store, extract: DataFrame) -> DataFrame:
     """Per layer, the rows in all its stored copies, reachable or not, and how many are about ids the extract lacks."""
     release = store.current()
@@ -99,6 +97,14 @@ def employee_erasure(spark: SparkSession, folder: str) -> DataFrame:
     return before.join(after.withColumnRenamed("row_count", "rows_after"), ["holder", "dataset"])
 
 
+def erasure_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase people halfway through the change feed, then deliver all of it: no fact of theirs comes back."""
+    store, changes = stored_star(spark, folder).store, read_table(spark, folder, CHANGES)
+    catch_up(store, next(arrival_batches(changes, 2), changes), "fact", merge_into_fact, batches=1)
+    erase_employees(store, Store.scratch(spark).root, read_table(spark, folder, ERASURE_REQUESTS))
+    return facts_with_origin(update_warehouse(store, changes, batches=1)).drop("fato_id")
+
+
 def _distinct_ids(rows: DataFrame) -> DataFrame:
     return rows.select(whole_number("emp_id").alias("_id")).dropna().distinct()
 

@@ -7,6 +7,7 @@ nothing that they can see, and starting it again needs no clean-up.
 
 import json
 import re
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,10 +110,11 @@ class Store:
         last = Location(self.spark, f"{self.root}/_releases/*.json").last_match()
         return self._load(last) if last else Release(self, 0, {}, {})
 
-    def draft(self, from_scratch: bool = False) -> Draft:
-        """Begin the next release, with the current tables and notes unless it starts from scratch."""
+    def draft(self, from_scratch: bool = False, keeping: Collection[str] = ()) -> Draft:
+        """Begin the next release with the current tables and notes, or from scratch with just those it is `keeping`."""
         current = self.current()
-        tables, notes = ({}, {}) if from_scratch else (current._tables, current.notes)
+        kept = {table: entry for table, entry in current._tables.items() if table in keeping}
+        tables, notes = (kept, {}) if from_scratch else (current._tables, current.notes)
         return Draft(self, current.number + 1, tables, notes)
 
     def written_folders(self, table: str = "*.*") -> list[str]:

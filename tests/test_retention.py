@@ -10,10 +10,10 @@ from staffhouse.plans.csv_loads import refresh_from_csv
 from staffhouse.plans.incremental import update_warehouse
 from staffhouse.plans.publishing import publish_views
 from staffhouse.plans.refresh import RefreshOptions, broken_constraints, purge_old_loads, refresh_warehouse
-from staffhouse.plans.retention import erase_employees
+from staffhouse.plans.retention import erase_employees, readmit_employees
 from staffhouse.sources.catalog import Catalog
 from staffhouse.sources.tables import ERASURE_REQUESTS
-from staffhouse.warehouse import model, views
+from staffhouse.warehouse import model, star, views
 from tests.comparison import assert_same_rows
 from tests.records import csv_line, feed, staff, staged, table, upsert
 
@@ -53,3 +53,31 @@ def test_an_erased_person_is_in_no_file_and_everyone_else_keeps_their_keys(spark
     assert spark.read.parquet(f"{roles}/rh/datamart/vw_salario_por_estado").first().qtd_funcionarios == 3
     assert broken_constraints(release).isEmpty()
     assert erase_employees(store, roles, requests).number == update_warehouse(store, changes).number == release.number
+
+
+def test_no_change_extract_or_delivery_brings_an_erased_person_back(spark, tmp_path):
+    erased, warehouse = 987654321, tmp_path / "dw"
+    store = refresh_warehouse(staged(spark, [staff(1), staff(erased)]), str(warehouse)).store
+    requests = table(spark, ERASURE_REQUESTS, [{"emp_id": str(erased)}, {"emp_id": None}])
+    erase_employees(store, str(tmp_path / "roles"), requests)
+
+    def employed() -> set[int]:
+        return {row.emp_id for row in star.live_facts(store.current()).collect()}
+
+    changes = [upsert(1, 1, f"0{erased}"), upsert(2, 2, erased, gender="X"), upsert(3, 2, 2)]
+    update_warehouse(store, feed(spark, changes), batches=1)
+    assert employed() == {1, 2} and str(erased) not in stored_text(warehouse)
+
+    release = refresh_warehouse(staged(spark, [staff(3), staff(erased), staff(None)]), str(warehouse))
+    assert employed() == {3} and str(erased) not in stored_text(warehouse)
+    assert release.read(model.STAGING).count() == 2
+
+    (delivery := tmp_path / "delivery").mkdir()
+    (delivery / "good.csv").write_text("\n".join(["header", csv_line(staff(4)), csv_line(staff(erased))]))
+    (delivery / "bad.csv").write_text(f"header\n{erased},cut off\n")
+    refresh_from_csv(spark, str(delivery), str(warehouse))
+    assert employed() == {4} and str(erased) not in stored_text(warehouse)
+
+    readmit_employees(store, requests)
+    update_warehouse(store, feed(spark, [upsert(4, 3, erased)]), batches=1)
+    assert employed() == {4, erased}
