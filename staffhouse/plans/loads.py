@@ -51,12 +51,18 @@ def _key_note(table: Table) -> str:
     return f"last_key_of_{table.name}"
 
 
-def add_members(draft: Draft, table: Table, members: DataFrame) -> None:
-    """Append the members that the dimension lacks, numbered in the order of their natural key."""
+def add_members(draft: Draft, table: Table, members: DataFrame, wide: bool = False) -> None:
+    """Append the members that the dimension lacks, numbered in the order of their natural key.
+
+    Of `wide` members, which come grouped by a non-null natural key, only that key is sorted. The numbers are then
+    merged into the groups where they are, so the attributes are neither shuffled again nor stored twice.
+    """
+    lacking = members.select(*table.unique) if wide else members
     if table.name in draft:
-        members = absent_from(members, draft.read(table.name), table.unique)
+        lacking = absent_from(lacking, draft.read(table.name), table.unique)
     with temporary_tables(draft.spark):
-        if (newcomers := hand_out_keys(draft, table, members, table.unique)) is not None:
+        if (numbered := hand_out_keys(draft, table, lacking, table.unique)) is not None:
+            newcomers = members.join(numbered.hint("merge"), list(table.unique)) if wide else numbered
             draft.append(table.name, table.conform(newcomers))
 
 
@@ -114,7 +120,7 @@ def load_dimensions(draft: Draft, typed: DataFrame) -> None:
     """Add to all eight dimensions the members that they lack."""
     run_together(
         draft.spark,
-        lambda: add_members(draft, model.EMPLOYEE, dimensions.employees(typed)),
+        lambda: add_members(draft, model.EMPLOYEE, dimensions.employees(typed), wide=True),
         lambda: load_shared_dimensions(draft, typed),
     )
 
@@ -229,7 +235,7 @@ def dim_calendar_load(spark: SparkSession, folder: str) -> DataFrame:
 def dim_employee_load(spark: SparkSession, folder: str) -> DataFrame:
     """Store the employee dimension, collapsing all rows of a repeated id into one."""
     draft = Store.scratch(spark).draft()
-    add_members(draft, model.EMPLOYEE, dimensions.employees(staging_typed(spark, folder)))
+    add_members(draft, model.EMPLOYEE, dimensions.employees(staging_typed(spark, folder)), wide=True)
     return draft.publish().read(model.EMPLOYEE.name)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffhouse.concurrency import run_together
+from staffhouse.functions.text import MASKED_SSN
 from staffhouse.operators.rows import union_all
 from staffhouse.plans.loads import stored_star
 from staffhouse.plans.refresh import refresh_warehouse
@@ -21,7 +22,7 @@ from staffhouse.sources.store import Store
 from staffhouse.sources.tables import EXTRACT, PREVIOUS_EXTRACT, literal_table, read_table
 from staffhouse.warehouse import star
 from staffhouse.warehouse.access import GRANTS, check_grants, granted_views
-from staffhouse.warehouse.views import VIEWS
+from staffhouse.warehouse.views import CONTAINED_IN, VIEWS
 
 
 def view_path(role: str, name: str) -> str:
@@ -50,12 +51,10 @@ def publish_views(catalog: Catalog, destination: str, wanted: Mapping[str, Seque
     if foreign := [path for path in held if not Location(spark, path).is_own()]:
         raise LeftoverFiles(foreign)
 
-    names = sorted({name for names in wanted.values() for name in names})
-    rows = dict(zip(names, run_together(spark, *[partial(catalog.table, name) for name in names])))
     pairs = [(role, name) for role, names in wanted.items() for name in set(names)]
     incoming = {(role, name): OwnFolder(spark, f"{destination}/{role}", "_incoming") for role, name in pairs}
     try:
-        run_together(spark, *[partial(rows[name].write.parquet, incoming[role, name].path) for role, name in pairs])
+        _write_views(catalog, {folder.path: name for (_, name), folder in incoming.items()})
         for path in held:
             Location(spark, path).remove()
         for pair, folder in incoming.items():
@@ -65,6 +64,27 @@ def publish_views(catalog: Catalog, destination: str, wanted: Mapping[str, Seque
             folder.remove()
 
 
+def _write_views(catalog: Catalog, folders: Mapping[str, str]) -> None:
+    """Fill each folder with the view named for it, joining the star as seldom as possible.
+
+    Running a row-level view shuffles all facts and all employees. So a view that a second role gets, or that a wider
+    one contains, is read off the files just written.
+    """
+    spark, first_folder = catalog.spark, {name: folder for folder, name in folders.items()}
+    views = dict(zip(first_folder, run_together(spark, *[partial(catalog.table, name) for name in first_folder])))
+    sources = {name: CONTAINED_IN[name] if CONTAINED_IN.get(name) in views else name for name in views}
+    joined = {first_folder[name]: views[name] for name in sources.values()}
+    run_together(spark, *[partial(rows.write.parquet, folder) for folder, rows in joined.items()])
+
+    def read_off(folder: str, name: str) -> None:
+        rows = spark.read.schema(views[sources[name]].schema).parquet(first_folder[sources[name]])
+        if "ssn_completo" in rows.columns:
+            rows = rows.withColumn("ssn", F.col("ssn_completo")).withColumn("ssn_mascarado", F.expr(MASKED_SSN))
+        rows.select(views[name].columns).write.parquet(folder)
+
+    run_together(spark, *[partial(read_off, folder, name) for folder, name in folders.items() if folder not in joined])
+
+
 def published_figures(spark: SparkSession, destination: str) -> DataFrame:
     """What an outside reader finds at each path now: its `column_names`, `row_count`, `facts` and `payroll`."""
 

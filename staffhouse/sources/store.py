@@ -77,7 +77,7 @@ class Draft(Release):
     def _write(self, table: str, rows: DataFrame, kept: list[str]) -> DataFrame:
         path = OwnFolder(self.spark, f"{self.store.root}/{table.replace('.', '/')}", f"r{self.number}").path
         folder = path.removeprefix(f"{self.store.root}/")
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         self._tables[table] = {"schema": rows.schema.toNullable().jsonValue(), "folders": [*kept, folder]}
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -132,3 +132,6 @@ BAND_BY_GENDER = View(
 SUMMARY_MARTS = (SALARY_BY_STATE, HIRES_BY_QUARTER, BAND_BY_GENDER)
 MARTS = (FLAT, *SUMMARY_MARTS)
 VIEWS = (*MARTS, DIRECTORY, HR, DIRECTOR)
+
+# Every row-level view has one row per fact, so a narrow one can be read off a wider one that has its fields.
+CONTAINED_IN = {DIRECTORY.name: FLAT.name, HR.name: DIRECTOR.name}

@@ -4,8 +4,10 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from staffhouse.plans.loads import load_dimensions
 from staffhouse.plans.publishing import publish_roles, publish_views
 from staffhouse.plans.refresh import (
     IntegrityError,
@@ -21,7 +23,7 @@ from staffhouse.sources.filesystem import LeftoverFiles
 from staffhouse.warehouse import model, star, views
 from staffhouse.warehouse.access import AccessDenied, read_as
 from tests.comparison import assert_same_rows
-from tests.records import staff, staged
+from tests.records import staff, staged, typed
 
 EXTRACT = [
     staff(1),
@@ -68,6 +70,19 @@ def release(loaded):
     return star.expose_all(loaded)
 
 
+@pytest.fixture
+def written(release, monkeypatch) -> list[DataFrame]:
+    """Every table that the test writes as Parquet."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        tables.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return tables
+
+
 def test_layer_counts(release):
     assert dict(layer_counts(release).collect()) == COUNTS | FIXED_COUNTS
 
@@ -144,6 +159,24 @@ def test_role_folders_hold_exactly_the_granted_views_with_the_same_keys(spark, r
         assert ("900-00-0001" in str(own_view.collect())) == (role == "diretor")
 
 
+def test_publishing_joins_the_employees_twice_and_every_path_equals_its_view(spark, written, tmp_path):
+    publish_views(Catalog(spark), str(tmp_path))
+    assert sum(model.EMPLOYEE.short_name in str(rows.inputFiles()) for rows in written) == 2
+    for role, names in READABLE.items():
+        for name in names:
+            published = spark.read.parquet(f"{tmp_path}/{role}/{name.replace('.', '/')}")
+            assert published.dtypes == spark.table(name).dtypes
+            assert_same_rows(published, spark.table(name))
+
+
+def test_employees_are_numbered_without_storing_their_attributes_twice(spark, release, written, store):
+    load_dimensions(draft := store.draft(), typed(spark, EXTRACT))
+    assert sum("email" in rows.columns for rows in written) == 1
+    members = draft.read(model.EMPLOYEE.name)
+    assert [row.funcionario_id for row in members.orderBy("emp_id").collect()] == list(range(1, 22))
+    assert_same_rows(members, release.read(model.EMPLOYEE.name))
+
+
 def test_publishing_again_replaces_and_refusals_write_nothing(spark, release, tmp_path):
     for role, names in [("admin", MARTS), ("admin", []), ("rh", ["security.vw_rh", "security.vw_diretor"])]:
         with pytest.raises(AccessDenied):
