@@ -20,8 +20,9 @@ from staffhouse.functions.text import letters_only
 from staffhouse.identity.match_model import BITS, HAS_TRAIT, IDENTIFIERS, MASKS, TRAITS, MatchModel, fit_match_model
 from staffhouse.operators.edit_distance import least_within_one_edit
 from staffhouse.operators.graph import connected_components
-from staffhouse.operators.lookup import HotKeys, lookup, split_by_group_size
+from staffhouse.operators.lookup import HotKeys, broadcast_up_to, lookup
 from staffhouse.operators.ordering import number_rows
+from staffhouse.operators.rows import union_all
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.tables import EXTRACT, read_table
 from staffhouse.warehouse.staging import typed_columns
@@ -31,6 +32,7 @@ _PARENTS = ("fathers_name", "mothers_name", "mothers_maiden_name")
 _COMMON_TRAITS = (*NAMES, "date_of_birth")
 # The smallest sets of traits that few records share. Every larger set contains one of them.
 _PROBES = [*((trait,) for trait in TRAITS if trait not in _COMMON_TRAITS), *combinations(_COMMON_TRAITS, 2)]
+_TYPOS_WORTH_BROADCASTING = 500_000
 
 
 def identity_records(staged: DataFrame) -> DataFrame:
@@ -52,10 +54,9 @@ def identity_records(staged: DataFrame) -> DataFrame:
         "email": F.nullif(typed["email"], F.lit("")),
     }
     distinct = staged.withColumns(values).groupBy(*values).agg(F.count("*").alias("source_rows"))
-    records = materialize(_with_usual_spellings(number_rows(distinct, list(values), "record_id")))
+    records = _with_usual_spellings(number_rows(distinct, list(values), "record_id"))
     present = " + ".join(f"if({trait} IS NULL, 0, {bit})" for trait, bit in BITS.items())
-    marked = records.join(materialize(_meetings(records)), "record_id", "left").withColumn("present", F.expr(present))
-    return marked.fillna({"shared": 0} | {f"{identifier}_holders": 1 for identifier in IDENTIFIERS})
+    return _with_holders(materialize(_with_shared_probes(records).withColumn("present", F.expr(present))))
 
 
 def _with_usual_spellings(records: DataFrame) -> DataFrame:
@@ -65,35 +66,46 @@ def _with_usual_spellings(records: DataFrame) -> DataFrame:
     rank = F.struct((-F.count("*")).alias("rarity"), "trait", "spelling").alias("rank")
     ranked = materialize(spellings.groupBy("trait", "spelling").agg(rank))
     nearest = materialize(least_within_one_edit(ranked, ["trait"], "spelling", "rank", "usual").where("rank != usual"))
-    typos = nearest.join(nearest.selectExpr("usual AS rank"), "rank", "left_anti")
+    typos = materialize(nearest.join(nearest.selectExpr("usual AS rank"), "rank", "left_anti"))
     for name in NAMES:
         corrections = typos.where(f"rank.trait = '{name}'").selectExpr(f"rank.spelling AS {name}", "usual.spelling")
-        records = lookup(records, corrections, [name], "left")
+        records = lookup(records, broadcast_up_to(corrections, _TYPOS_WORTH_BROADCASTING), [name], "left")
         records = records.withColumn(name, F.coalesce("spelling", name)).drop("spelling")
     return records
 
 
-def _meetings(records: DataFrame) -> DataFrame:
-    """`shared` and the holders, for the records that meet another on any probe.
+def _with_shared_probes(records: DataFrame) -> DataFrame:
+    """Add `shared`: the probes that a record has, less those on which it is alone.
 
-    The people behind a value are counted as the median of its distinct first names, last names and birth dates. One
-    person thus stays one over any number of records, also through a marriage or a mistyped date.
+    A group of one names its record, so counting is enough and no probe is joined back to its group.
     """
+    cells, held = [], []
+    for number, probe in enumerate(_PROBES):
+        complete = " AND ".join(f"{trait} IS NOT NULL" for trait in probe)
+        cells.append(f"{1 << number}, if({complete}, xxhash64({number}, {', '.join(probe)}), NULL)")
+        held.append(f"if({complete}, {1 << number}, 0)")
+    probes = records.selectExpr("record_id", f"stack({len(_PROBES)}, {', '.join(cells)}) AS (probe, value)").dropna()
+    groups = probes.groupBy("probe", "value").agg(F.min("record_id").alias("record_id"), F.count("*").alias("size"))
+    alone = groups.where("size = 1").groupBy("record_id").agg(F.bit_or("probe").alias("alone"))
+    shared = F.expr(f"({' + '.join(held)}) & ~coalesce(alone, 0)")
+    return records.join(alone.hint("merge"), "record_id", "left").withColumn("shared", shared).drop("alone")
 
-    def cell(number: int) -> str:
-        complete = " AND ".join(f"{trait} IS NOT NULL" for trait in _PROBES[number])
-        return f"{1 << number}, if({complete}, xxhash64({number}, {', '.join(_PROBES[number])}), NULL)"
 
-    cells = ", ".join(map(cell, range(len(_PROBES))))
-    probes = records.selectExpr("record_id", *_COMMON_TRAITS, f"stack({len(_PROBES)}, {cells}) AS (probe, value)")
-    met = materialize(split_by_group_size(probes.dropna(subset="value"), "value", max_rows=1)[1])
-    probe_of = {identifier: 1 << _PROBES.index((identifier,)) for identifier in IDENTIFIERS}
+def _with_holders(records: DataFrame) -> DataFrame:
+    """Add the holders of each identifier to stored records. Only the few that share an identifier are moved.
+
+    The people behind a value are counted as the median of its distinct first names, last names and birth dates. One
+    person thus stays one over any number of records, also through a marriage or a mistyped date.
+    """
+    shares = {identifier: f"shared & {1 << _PROBES.index((identifier,))} > 0" for identifier in IDENTIFIERS}
+    shares_any = F.expr(" OR ".join(shares.values()))
     people = F.greatest(F.sort_array(F.array(*map(F.count_distinct, _COMMON_TRAITS)))[1], F.lit(1))
-    holders = met.where(F.col("probe").isin(*probe_of.values())).groupBy("value").agg(people.alias("holders"))
-    return lookup(met, holders, ["value"], "left").groupBy("record_id").agg(
-        F.bit_or("probe").alias("shared"),
-        *[F.expr(f"max(holders) FILTER (WHERE probe = {probe}) AS {name}_holders") for name, probe in probe_of.items()],
-    )
+    sharing = records.where(shares_any)
+    for identifier, shares_it in shares.items():
+        holders = records.where(shares_it).groupBy(identifier).agg(people.alias(f"{identifier}_holders"))
+        sharing = lookup(sharing, materialize(holders.where(f"{identifier}_holders > 1")), [identifier], "left")
+    marked = union_all([records.where(~shares_any), materialize(sharing)])
+    return marked.fillna({f"{identifier}_holders": 1 for identifier in IDENTIFIERS})
 
 
 def per_pattern(records: DataFrame, patterns: list[int]) -> DataFrame:
@@ -179,10 +191,17 @@ def resolve_persons(records: DataFrame, model: MatchModel, threshold: float = 0.
     )
     ids = resolved.groupBy("person_id").agg(F.count_distinct("emp_id").alias("ids_of_person"))
     holders = resolved.groupBy("emp_id").agg(F.count_distinct("person_id").alias("persons_of_id")).dropna()
-    hot_persons, hot_ids = run_together(
-        records.sparkSession, lambda: HotKeys.find(resolved, ["person_id"]), lambda: HotKeys.find(resolved, ["emp_id"])
+    # Nearly every count is one, so only the others are looked up.
+    other_ids, other_holders, hot_persons, hot_ids = run_together(
+        records.sparkSession,
+        lambda: materialize(ids.where("ids_of_person != 1")),
+        lambda: materialize(holders.where("persons_of_id != 1")),
+        lambda: HotKeys.find(resolved, ["person_id"]),
+        lambda: HotKeys.find(resolved, ["emp_id"]),
     )
-    return lookup(lookup(resolved, ids, ["person_id"], hot=hot_persons), holders, ["emp_id"], "left", hot_ids)
+    counted = lookup(resolved, other_ids, ["person_id"], "left", hot_persons).fillna({"ids_of_person": 1})
+    counted = lookup(counted, other_holders, ["emp_id"], "left", hot_ids)
+    return counted.withColumn("persons_of_id", F.expr("nvl2(emp_id, coalesce(persons_of_id, 1), NULL)"))
 
 
 def employee_match_model(spark: SparkSession, folder: str) -> DataFrame:

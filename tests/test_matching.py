@@ -132,3 +132,14 @@ def test_a_typo_is_evidence_and_parents_are_compared_whole(spark):
 def test_few_records_are_listed_under_larger_patterns(spark, sample_tables):
     records = matching.identity_records(spark.read.parquet(f"{sample_tables}/rh_raw.parquet"))
     assert matching.per_pattern(records, MASKS.tolist()).count() < 7 * records.count()
+
+
+def test_records_are_marked_once_and_not_joined_again_by_each_reader(spark, capsys):
+    # The social numbers are made up for the test.
+    other = {"first_name": "Rui", "last_name": "Dias", "date_of_birth": "5/5/1975", "email": None}
+    alone = {"first_name": "Eva", "last_name": "Reis", "date_of_birth": None, "ssn": "9", "email": "e@example.com"}
+    records = matching.identity_records(staged(spark, [staff(1), staff(2), staff(3, **other), staff(4, **alone)]))
+    marks = records.selectExpr("emp_id", "bit_count(shared)", "ssn_holders", "email_holders")
+    assert set(marks.collect()) == {(1, 5, 2, 1), (2, 5, 2, 1), (3, 1, 2, 1), (4, 0, 1, 1)}
+    records.explain()
+    assert "Exchange" not in capsys.readouterr().out
