@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staffhouse.operators.rows import union_all
 from staffhouse.sources.keyed_table import DELETED, KeyedTable
 from staffhouse.sources.scratch import materialize
 from staffhouse.sources.store import Draft, Store
 from staffhouse.sources.tables import ACCESS_REQUESTS, CHANGES, stream_table
-from staffhouse.streaming.redeliveries import first_deliveries, thin_out_copies
+from staffhouse.streaming.redeliveries import first_deliveries
 from staffhouse.streaming.sink import write_to_store
 from staffhouse.warehouse.access import ALLOWED, decided_requests
 from staffhouse.warehouse.dimensions import identified
@@ -18,8 +19,10 @@ from staffhouse.warehouse.views import DIRECTOR
 ALERTS = KeyedTable("security.denial_alerts", ("emp_id", "window_start"))
 VISITS = KeyedTable("security.visits", ("emp_id", "started_at"))
 USE_AFTER_LEAVING = "security.use_after_leaving"
+LOGIN_EVENTS = "security.login_events"
 
 _LANES = "lanes_of_leavers"
+_REQUESTS_WORTH_A_LANE = 100
 _VISIT_COUNTS = ("requests", "denied", "director_reads")
 
 
@@ -103,10 +106,10 @@ def catch_use_after_leaving(
 ) -> StreamingQuery:
     """Append to `USE_AFTER_LEAVING` each request made within `days` after a delete of its login, whichever came first.
 
-    The streams are joined on login, period and lane. A request has one period and one lane; a delete is offered in
-    the two periods that it reaches and in every lane. A busy login is thus spread over many tasks, and a request
-    meets only deletes that are near it in time. There is a lane per shuffle partition. Their number is stored at the
-    first start, since the stream's state depends on it.
+    Each delete and request passes once and is stored in `LOGIN_EVENTS`. A pair is found by the batch that brings the
+    later of its two events, and by no other. So the findings, which for a shared login are its deletes times its
+    requests, go straight to their files, through no shuffle and into no state. A busy login gets up to a lane per
+    shuffle partition of the first start, which is the number that a stream keeps.
     """
     draft = store.draft()
     if _LANES not in draft.notes:
@@ -114,25 +117,58 @@ def catch_use_after_leaving(
         draft.publish()
     lanes = draft.notes[_LANES]
 
-    def period(moment: str) -> str:
-        return f"floor(unix_date(date({moment})) / {days})"
+    def write_batch(draft: Draft, batch: DataFrame) -> None:
+        earlier = draft.read(LOGIN_EVENTS) if LOGIN_EVENTS in draft else None
+        left, asked = _deletes_and_requests(draft.append(LOGIN_EVENTS, batch))
+        sides = [(left, asked)]
+        if earlier is not None:
+            left_before, asked_before = _deletes_and_requests(earlier)
+            sides.append((left_before.join(asked.select("emp_id").distinct(), "emp_id", "left_semi"), asked))
+            sides.append((left, asked_before.join(left.select("emp_id"), "emp_id", "left_semi")))
+        draft.append(USE_AFTER_LEAVING, union_all(_uses_after_leaving(*side, days, lanes) for side in sides))
 
     deletes = identified(typed_rows(changes.where("is_delete")))
-    offered = (
-        first_deliveries(deletes.selectExpr("change_id", "emp_id", "changed_at AS left_at"), "change_id")
-        .withColumn("period", F.expr(f"explode(array({period('left_at')}, {period('left_at')} + 1))"))
-        .withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
-    )
-    asked = thin_out_copies(_login_requests(requests), "request_id").selectExpr(
-        "*", f"{period('requested_at')} AS period", f"pmod(xxhash64(request_id), {lanes}) AS lane"
+    events = [
+        first_deliveries(deletes.selectExpr("change_id", "emp_id", "changed_at AS left_at"), "change_id"),
+        first_deliveries(_login_requests(requests).drop("saw_full_ssn"), "request_id"),
+    ]
+    return write_to_store(union_all(events), store, "leavers", write_batch, every)
+
+
+def _deletes_and_requests(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        events.where("change_id IS NOT NULL").select("change_id", "emp_id", "left_at"),
+        events.where("request_id IS NOT NULL").select("request_id", "emp_id", "requested_at", "allowed"),
     )
-    findings = (
-        asked.join(offered, ["emp_id", "period", "lane"])
+
+
+def _uses_after_leaving(deletes: DataFrame, requests: DataFrame, days: int, lanes: int) -> DataFrame:
+    """Each pair of a delete and a request of its login in the `days` after it, joined on login, period and lane.
+
+    A request has one period and one lane; a delete is offered in the two periods that it reaches and in all their
+    lanes. Only a period with many requests has more than one lane, so the deletes of other logins are not multiplied.
+    """
+
+    def period(moment: str) -> str:
+        return f"floor(unix_date(date({moment})) / {days})"
+
+    keys = ["emp_id", "period"]
+    asked = requests.withColumn("period", F.expr(period("requested_at")))
+    offered = deletes.withColumn("period", F.expr(f"explode(array({period('left_at')}, {period('left_at')} + 1))"))
+    needed = F.expr(f"least(ceil(count(*) / {_REQUESTS_WORTH_A_LANE}), {lanes}) AS lanes")
+    busy = materialize(asked.groupBy(*keys).agg(needed).where("lanes > 1"))
+
+    def dealt(events: DataFrame, lane: str) -> DataFrame:
+        in_lanes = events.join(busy, keys, "left").fillna({"lanes": 1}).withColumn("lane", F.expr(lane)).drop("lanes")
+        # Spark would merge partitions by the size of the join's input, which says little about its output.
+        return in_lanes.repartition(lanes, *keys, "lane").hint("merge")
+
+    return (
+        dealt(asked, "pmod(xxhash64(request_id), lanes)")
+        .join(dealt(offered, "explode(sequence(0L, lanes - 1))"), [*keys, "lane"])
         .where(f"requested_at > left_at AND requested_at <= left_at + INTERVAL {days} DAYS")
         .select("change_id", "request_id", "emp_id", "left_at", "requested_at", "allowed")
-        .dropDuplicates(["change_id", "request_id"])
     )
-    return write_to_store(findings, store, "leavers", lambda draft, rows: draft.append(USE_AFTER_LEAVING, rows), every)
 
 
 def stream_denied_access(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,3 +163,15 @@ def test_the_lanes_of_a_busy_login_follow_the_partitions_of_the_first_start(spar
         access_log.catch_use_after_leaving(*streams, store).awaitTermination()
         lanes.append(store.current().notes["lanes_of_leavers"])
     assert lanes == [32, 32] and store.current().read(access_log.USE_AFTER_LEAVING).count() == 6000
+
+
+def test_the_state_of_a_shared_login_grows_with_its_events_and_not_with_their_pairs(spark, store, tmp_path):
+    for part in range(2):
+        deliver(tmp_path, CHANGES, [delete(number, 0, 0) for number in range(10 * (part + 1))])
+        deliver(tmp_path, ACCESS_REQUESTS, [request(number, number + 1, 0) for number in range(300 * (part + 1))])
+        streams = [stream_table(spark, str(tmp_path), table) for table in (CHANGES, ACCESS_REQUESTS)]
+        query = access_log.catch_use_after_leaving(*streams, store)
+        query.awaitTermination()
+        assert sum(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) == 310
+    findings = store.current().read(access_log.USE_AFTER_LEAVING).select("change_id", "request_id")
+    assert_same_rows(findings, [(change, asked) for change in range(20) for asked in range(600)])
