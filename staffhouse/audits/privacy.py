@@ -91,7 +91,9 @@ def requests_of_outsiders(requests: DataFrame, typed: DataFrame, changes: DataFr
     asked = identified(decided_requests(requests)).select("request_id", "emp_id", "requested_at", "decision").distinct()
     dated = as_of_join(asked, instants, ["emp_id"], at="requested_at", since="changed_at", name="change")
     removed = dated.where("change.is_delete").withColumn("status", F.lit("removed"))
-    unknown = lookup(dated.where("change IS NULL"), typed.select("emp_id").distinct(), ["emp_id"], "left_anti")
+    # Spark takes one column of a wide extract for small, and would hand every task a hash table of the whole staff.
+    staff_ids = typed.select("emp_id").distinct().hint("merge")
+    unknown = lookup(dated.where("change IS NULL"), staff_ids, ["emp_id"], "left_anti")
     outsiders = removed.unionByName(unknown.withColumn("status", F.lit("unknown")))
     return outsiders.selectExpr(*asked.columns, "status", "change.changed_at AS removed_at")
 

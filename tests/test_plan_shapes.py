@@ -65,6 +65,10 @@ def test_ranges_and_totals_need_no_nested_loop(spark, sample_tables, job):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_no_task_is_handed_the_ids_of_the_whole_staff(spark, sample_tables):
+    assert "Broadcast" not in final_plan(JOBS["access_outside_employment"](spark, sample_tables))
+
+
 def test_only_a_large_file_of_one_row_group_is_dealt_out(spark, tmp_path):
     numbers = pa.table({"n": range(120_000), "unused": range(120_000)})
     for name, group_size in [("whole", 120_000), ("split", 60_000)]:
